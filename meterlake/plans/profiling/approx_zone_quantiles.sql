@@ -1,0 +1,13 @@
+-- The exact percentiles of bills and distances per pickup zone.
+WITH cells AS (
+    UNPIVOT (SELECT * FROM trips WHERE trip_distance > 0 AND total_amount > 0)
+    ON total_amount, trip_distance INTO NAME column_name VALUE value
+), gathered AS (
+    SELECT pulocationid, column_name, count(*) AS n, list_sort(list(value)) AS sorted
+    FROM cells
+    WHERE isfinite(value)
+    GROUP BY ALL
+)
+SELECT pulocationid, column_name, n, sorted[(n + 1) // 2] AS p50, sorted[(9 * n + 9) // 10] AS p90,
+       sorted[(99 * n + 99) // 100] AS p99
+FROM gathered
