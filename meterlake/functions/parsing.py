@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 # Eighteen digits always fit a 64-bit integer.
 ID_PATTERN = "[0-9]{1,18}"
-# The shape of 'YYYY-MM-DD HH:MM:SS'. Whether the date exists is left to the cast.
-TIME_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+
+# A 'YYYY-MM-DD HH:MM:SS' that exists. With the calendar in the pattern no cast ever has to fail,
+# which matters because a failing try_cast raises and catches an exception on every such row.
+_EVERY_YEARS_DAY = "(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+_MULTIPLE_OF_FOUR = "(?:0[48]|[2468][048]|[13579][26])"
+_LEAP_YEAR = f"[0-9]{{2}}{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00"
+_DATE = f"(?!0000)[0-9]{{4}}-(?:{_EVERY_YEARS_DAY})|(?:{_LEAP_YEAR})-02-29"
+TIME_PATTERN = f"(?:{_DATE}) (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -18,4 +24,4 @@ def matches(text: Column, pattern: str) -> Column:
 
 def parse_id(text: Column) -> Column:
     """The number written as 1 to 18 ASCII digits; null for any other text."""
-    return F.when(matches(text, ID_PATTERN), text.try_cast("bigint"))
+    return F.when(matches(text, ID_PATTERN), text.cast("bigint"))

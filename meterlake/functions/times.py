@@ -15,15 +15,33 @@ from meterlake.sources.schemas import DROPOFF, PICKUP
 SHORTEST_TRIP_MINUTES = 1
 LONGEST_TRIP_MINUTES = 180
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
+
 
 def minutes(count: int) -> Column:
     """A constant interval."""
     return F.expr(f"INTERVAL {count:d} MINUTES")
 
 
+def microseconds(interval: Column) -> Column:
+    """The length of an interval as a whole number."""
+    return F.call_function("div", interval, F.expr(_MICROSECOND))
+
+
 def seconds(interval: Column) -> Column:
     """The length of an interval in fractional seconds."""
-    return interval.cast("decimal(18,6)").cast("double")
+    return microseconds(interval) / 1e6
+
+
+def to_ticks(name: str) -> Column:
+    """A time as microseconds since 1970, for arithmetic that needs no calendar."""
+    return microseconds(F.col(name) - F.expr(_EPOCH))
+
+
+def from_ticks(name: str) -> Column:
+    """The inverse of ``to_ticks``."""
+    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * F.col(name)
 
 
 def duration() -> Column:
@@ -61,10 +79,6 @@ def on_weekend() -> Column:
     return F.weekday(PICKUP) >= 5
 
 
-def slot_start(name: str, slot_minutes: int) -> Column:
-    """The time cut down to the start of its slot, with slots counted from midnight."""
-    if slot_minutes <= 0 or 24 * 60 % slot_minutes:
-        raise ValueError(f"a day cannot be divided into slots of {slot_minutes} minutes")
-    minute_of_day = F.hour(name) * 60 + F.minute(name)
-    offset = F.make_dt_interval(mins=minute_of_day - minute_of_day % slot_minutes)
-    return F.to_date(name).cast("timestamp_ntz") + offset
+def hour_start(name: str) -> Column:
+    """The time cut down to the whole hour."""
+    return F.to_date(name).cast("timestamp_ntz") + minutes(60) * F.hour(name)

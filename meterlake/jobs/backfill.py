@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
 from meterlake.operators.layouts import unify_layouts
 from meterlake.sources import sinks
 from meterlake.sources.run_record import RunRecord
-from meterlake.sources.trip_csv import parse_trip_lines
+from meterlake.sources.trip_csv import malformed_trip_lines, parse_trip_lines
 
 # The columns whose type has changed between layouts, and the type that holds all their values.
 UNIFIED_TYPES = {
@@ -36,13 +35,12 @@ def land_csv_trips(lines: DataFrame, bronze_root: str) -> tuple[sinks.Stored, si
 
     ``lines`` has ``line_id``, ``file_name`` and ``line``. Returns both datasets; no line fails the job.
     """
-    parsed, well_formed = parse_trip_lines(lines), F.isnull("problem")
-    malformed = parsed.where(~well_formed).select("line_id", "file_name", "line", "problem")
+    malformed = malformed_trip_lines(lines).hint("rebalance")
     record = RunRecord(lines.sparkSession, bronze_root, "bronze")
     with record.stage("trips_csv") as stage:
-        trips = sinks.replace(parsed.where(well_formed).drop("line", "problem"), f"{bronze_root}/trips_csv")
+        trips = sinks.replace(parse_trip_lines(lines), f"{bronze_root}/trips_csv")
         stage.rows = trips.rows
     with record.stage("trips_csv_quarantine") as stage:
-        quarantine = sinks.replace(malformed.hint("rebalance"), f"{bronze_root}/trips_csv_quarantine")
+        quarantine = sinks.replace(malformed, f"{bronze_root}/trips_csv_quarantine")
         stage.rows = quarantine.rows
     return trips, quarantine

@@ -31,7 +31,7 @@ class CorrectedTrips:
             rows = keep_clean(raw_trips).withColumn("correction_id", F.lit(None).cast("bigint"))
             if self.ledger.exists:
                 rows = apply_corrections(rows, self.ledger.read())
-            stage.rows = self.trips.commit(rows, self.trips.periods)
+            stage.rows = self.trips.commit(rows, self.trips.periods, regroup=False)
 
     def merge(self, corrections: DataFrame) -> None:
         """Update, insert and withdraw trips. Readers see the earlier table until the merge is whole.
@@ -41,4 +41,4 @@ class CorrectedTrips:
         with self._record.stage("merge") as stage:
             periods = self.ledger.merge(corrections, latest_corrections)
             merged = apply_corrections(self.trips.read(periods), self.ledger.read(periods))
-            stage.rows = self.trips.commit(merged, periods)
+            stage.rows = self.trips.commit(merged, periods, regroup=False)

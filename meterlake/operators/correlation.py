@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.measures import is_finite
 from meterlake.operators.lookups import lookup
-from meterlake.operators.ordering import count_values, mean_ranks
-from meterlake.operators.profiling import stack_columns
+from meterlake.operators.ordering import mean_ranks
+from meterlake.operators.profiling import count_cells
 from meterlake.sources.workspace import materialise
 
 
@@ -24,7 +24,7 @@ def correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     the second looks up every row's centred values and ranks, and sums their products.
     """
     rows = table.select(*columns).where(reduce(and_, map(is_finite, columns)))
-    counts = count_values(stack_columns(rows, columns), ["column_name"], F.col("value"))
+    counts = materialise(count_cells(rows, [], {name: F.col(name).cast("double") for name in columns}))
     centred = materialise(_centre(mean_ranks(counts, ["column_name"]), counts.read())).read()
     for at, name in enumerate(columns):
         own = centred.where(F.col("column_name") == name)

@@ -6,14 +6,16 @@ passes then run over the cells, whose number is bounded by the factors and not b
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, MapType
 
 from meterlake.sources.workspace import materialise
 
@@ -25,19 +27,27 @@ _PRIOR_ROWS = 4.0
 
 @dataclass(frozen=True)
 class EffectsModel:
-    """A fitted model. Where there was nothing to tell apart, it predicts one ``constant``."""
+    """A fitted model, as plain numbers. ``effects`` maps each factor's levels, as text, to their effect."""
 
-    factors: Sequence[str]
-    pipeline: PipelineModel | None
-    constant: float | None = None
+    intercept: float | None
+    effects: Mapping[str, Mapping[str | None, float]] = field(default_factory=dict)
+    slopes: Mapping[str, float] = field(default_factory=dict)
+    logistic: bool = False
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction``. A null is a level like any other; an unseen level has no effect."""
-        if self.pipeline is None:
-            return rows.withColumn("prediction", F.lit(self.constant).cast("double"))
-        return self.pipeline.transform(rows.withColumn("_levels", _levels(self.factors))).select(
-            *rows.columns, "prediction"
-        )
+        """Add ``prediction``. A null is a level like any other; an unseen level has no effect.
+
+        The model becomes one generated expression, which is many times faster than MLlib's vectors.
+        """
+        total = F.lit(self.intercept).cast("double")
+        for factor, levels in self.effects.items():
+            listed = json.dumps({level: effect for level, effect in levels.items() if level is not None})
+            typed = MapType(rows.select(factor).schema[0].dataType, DoubleType())
+            effect = F.try_element_at(F.from_json(F.lit(listed), "map<string, double>").cast(typed), factor)
+            total += F.when(F.isnull(factor), levels.get(None, 0.0)).otherwise(F.coalesce(effect, F.lit(0.0)))
+        for name, slope in self.slopes.items():
+            total += slope * F.col(name)
+        return rows.withColumn("prediction", 1 / (1 + F.exp(-total)) if self.logistic else total)
 
 
 def fit_effects(
@@ -67,21 +77,29 @@ def fit_effects(
         F.max("_target").alias("high"),
     )
     if stored.metrics["low"] == stored.metrics["high"]:
-        return EffectsModel(factors, None, stored.metrics["low"])
+        return EffectsModel(intercept=stored.metrics["low"])
     stages = [
         CountVectorizer(inputCol="_levels", outputCol="_indicators", vocabSize=_MAX_LEVELS),
         VectorAssembler(inputCols=["_indicators", *slopes], outputCol="_features"),
         _solver(logistic, _PRIOR_ROWS / stored.metrics["weight"]),
     ]
-    return EffectsModel(factors, Pipeline(stages=stages).fit(stored.read()))
+    vectorizer, _, fitted = Pipeline(stages=stages).fit(stored.read()).stages
+
+    vocabulary, coefficients = vectorizer.vocabulary, fitted.coefficients.toArray().tolist()
+    effects: dict[str, dict[str | None, float]] = {factor: {} for factor in factors}
+    for term, effect in zip(vocabulary, coefficients):
+        factor, has_level, level = term.partition("=")
+        effects[factor][level if has_level else None] = effect
+    return EffectsModel(fitted.intercept, effects, dict(zip(slopes, coefficients[len(vocabulary) :])), logistic)
 
 
 def _solver(logistic: bool, penalty: float) -> Estimator:
     common = {"featuresCol": "_features", "labelCol": "_target", "weightCol": "_weight", "regParam": penalty}
     if logistic:
-        return GeneralizedLinearRegression(family="binomial", tol=1e-2, **common)
+        return GeneralizedLinearRegression(family="binomial", tol=1e-2, maxIter=10, **common)
     return LinearRegression(solver="normal", standardization=False, **common)
 
 
 def _levels(factors: Sequence[str]) -> Column:
+    """A row's terms: 'factor=level', or the bare factor for a null."""
     return F.array(*(F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in factors))

@@ -1,103 +1,149 @@
 """Iterative graph algorithms as repeated joins.
 
-Edges have ``origin`` and ``destination``. State is written to shared storage between iterations,
-so plans stay short and a lost executor costs one iteration at most.
+Edges have ``origin`` and ``destination``. State is written to shared storage every few steps, so
+plans stay short and a lost executor costs those few steps at most.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.operators.lookups import broadcast_if_small
-from meterlake.sources.workspace import materialise
+from meterlake.operators.lookups import broadcast_if_small, is_small
+from meterlake.sources.sinks import Stored
+from meterlake.sources.workspace import materialise, session_with
 
-_STEPS_PER_CHECK = 8
+_WALK_STEPS = 16
+_PATH_STEPS = 4
+_JOINED_ROWS_PER_TASK = 250_000
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The long-run share (``score``) of a random walk's time at each ``node``.
 
     The walk follows an edge, chosen by ``weight``, with probability ``damping``; otherwise, and
-    from dead ends, it jumps to any node. The errors of all scores add up to less than ``tolerance``.
+    from dead ends, it jumps to any node. It is followed until the errors of all scores together
+    are provably of the order of ``tolerance``.
     """
     ends = edges.select(F.col("origin").alias("node"), "weight").union(edges.select("destination", F.lit(0)))
     nodes = materialise(ends.groupBy("node").agg(F.sum("weight").alias("outflow")))
     even = 1 / max(nodes.rows, 1)
+    stored_moves = materialise(_moves(edges, nodes.read(), even))
+    session = _stepping_session(stored_moves, stored_moves.rows)
+    moves = broadcast_if_small(stored_moves.read(session))
 
-    # Dead ends lead to a hub, the null node, that leads to all others. Leaving the hub out at the
-    # end gives the same shares, and no step has to wait for a sum over the whole graph.
-    hub, known = F.lit(None), nodes.read()
-    moves = (
-        edges.join(known, F.col("origin") == F.col("node"))
-        .select("origin", "destination", (F.col("weight") / F.col("outflow")).alias("chance"))
-        .union(known.where(F.col("outflow") == 0).select("node", hub, F.lit(1.0)))
-        .union(known.select(hub, "node", F.lit(even)))
-    )
-    moves = broadcast_if_small(materialise(moves).read())
     jumps = F.when(F.isnull("destination"), 0.0).otherwise((1 - damping) * even)
-    inflow = (jumps + damping * F.sum(F.col("score") * F.col("chance"))).alias("score")
+    inflow = jumps + damping * F.sum(F.col("score") * F.col("chance"))
     leaves_node = F.equal_null("node", "origin")
-
-    scores = known.select("node", F.lit(even).alias("score"))
-    shrinkage, error = damping**_STEPS_PER_CHECK, 2.0
+    scores = nodes.read(session).select("node", F.lit(even).alias("score"))
+    shrinkage, error = damping**_WALK_STEPS, 2.0
     while error > tolerance:
         walked = scores
-        for _ in range(_STEPS_PER_CHECK):
+        for _ in range(_WALK_STEPS):
             walked = walked.join(moves, leaves_node).groupBy("destination").agg(inflow).toDF("node", "score")
         both = walked.withColumn("change", F.col("score")).union(scores.select("node", F.lit(0.0), -F.col("score")))
         state = materialise(
             both.groupBy("node").agg(F.sum("score").alias("score"), F.sum("change").alias("change")),
             F.sum(F.abs("change")).alias("change"),
+            F.sum(F.when(F.isnotnull("node"), F.col("score"))).alias("outside_hub"),
         )
-        scores = state.read().drop("change")
+        scores = state.read(session).drop("change")
         error = shrinkage * min(error, (state.metrics["change"] or 0.0) / (1 - shrinkage))
 
-    real = scores.where(F.isnotnull("node"))
-    return real.withColumn("score", F.col("score") / real.agg(F.sum("score")).scalar())
+    share = F.col("score") / F.lit(state.metrics["outside_hub"])
+    return state.read(edges.sparkSession).where(F.isnotnull("node")).select("node", share.alias("score"))
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """The least total ``length`` from each origin to every other node it can reach.
 
-    Bellman-Ford from all origins at once: each iteration extends only the paths that the one
-    before improved, until none does. Lengths must be positive, with one edge per pair.
+    Bellman-Ford from all origins at once: each step extends only the paths that the step before
+    improved, until none does. Lengths must be positive.
     """
-    onward = broadcast_if_small(edges.select("origin", "destination", "length").toDF("via", "next", "leg"))
-    paths = edges.where(F.col("origin") != F.col("destination")).select("origin", "destination", "length")
-    improved = paths
+    stored_legs = materialise(_legs(edges), F.count_if(~F.col("improved")).alias("nodes"))
+    session = _stepping_session(stored_legs, stored_legs.rows * stored_legs.metrics["nodes"])
+    legs = stored_legs.read(session)
+    paths = legs.where(F.col("leg") > 0).toDF("origin", "improved", "destination", "length")
+    legs = broadcast_if_small(legs)
+
+    best, before = F.min(F.col("length") + F.col("leg")), F.min(F.when(F.col("leg") == 0, F.col("length")))
+    outcome = [best.alias("length"), (~best.eqNullSafe(before)).alias("improved")]
     while True:
-        extended = improved.join(onward, (F.col("destination") == F.col("via")) & (F.col("origin") != F.col("next")))
-        candidates = paths.withColumn("before", F.col("length")).union(
-            extended.select("origin", "next", F.col("length") + F.col("leg"), F.lit(math.inf))
-        )
-        best = candidates.groupBy("origin", "destination").agg(
-            F.min("length").alias("length"), (F.min("length") < F.min("before")).alias("improved")
-        )
-        state = materialise(best, F.count_if("improved").alias("improved"))
-        stored = state.read()
-        paths, improved = stored.drop("improved"), stored.where("improved")
+        for _ in range(_PATH_STEPS):
+            extended = paths.join(legs, ["destination", "improved"]).where(F.col("origin") != F.col("next"))
+            paths = extended.groupBy("origin", F.col("next").alias("destination")).agg(*outcome)
+        state = materialise(paths, F.count_if("improved").alias("improved"))
         if not state.metrics["improved"]:
-            return paths
+            return state.read(edges.sparkSession).drop("improved")
+        paths = state.read(session)
 
 
 def pointer_components(pointers: DataFrame) -> DataFrame:
     """Add the connected ``component`` in a graph where each ``node`` points to at most one ``target``.
 
     Every target must itself be a node. Following the pointers leads into the component's only
-    cycle, whose lowest node names it. Each iteration doubles the distance covered, so n nodes take
-    log2(n) iterations however they are chained.
+    cycle, whose lowest node names it. Each iteration doubles the stretch walked, so n nodes take
+    about log2(n) iterations at worst. Once two stretches in a row have the same lowest node, the
+    walk has passed that node twice, and so has been all the way through the cycle.
+    """
+    start = {"reached": F.coalesce("target", "node"), "lowest": F.col("node"), "component": F.lit(None)}
+    walks = materialise(pointers).read().withColumns(start)
+    while True:
+        onward = walks.select("node", "reached", "lowest").toDF("reached", "beyond", "lowest_beyond")
+        doubled = walks.join(broadcast_if_small(onward), "reached").select(
+            *pointers.columns,
+            F.col("beyond").alias("reached"),
+            F.least("lowest", "lowest_beyond").alias("lowest"),
+            F.col("lowest_beyond").alias("component"),
+            F.equal_null("component", "lowest_beyond").alias("settled"),
+        )
+        state = materialise(doubled, F.count_if("settled").alias("settled"))
+        walks = state.read()
+        if state.metrics["settled"] == state.rows:
+            return walks.select(*pointers.columns, "component")
+
+
+def _moves(edges: DataFrame, nodes: DataFrame, even: float) -> DataFrame:
+    """The ``chance`` of each move of the walk.
+
+    Dead ends lead to a hub, the null node, that leads to all others. Leaving the hub out at the
+    end gives the same shares, and no step has to wait for a sum over the whole graph.
     """
-    state = materialise(pointers.withColumns({"reached": F.coalesce("target", "node"), "lowest": F.col("node")}))
-    doubled = [F.col("beyond").alias("reached"), F.least("lowest", "lowest_beyond").alias("lowest")]
-    for _ in range(max(state.rows - 1, 0).bit_length()):
-        state = materialise(_walk_on(state.read()).select(*pointers.columns, *doubled))
-    return _walk_on(state.read()).select(*pointers.columns, F.col("lowest_beyond").alias("component"))
+    hub = F.lit(None)
+    return (
+        edges.join(nodes, F.col("origin") == F.col("node"))
+        .select("origin", "destination", (F.col("weight") / F.col("outflow")).alias("chance"))
+        .union(nodes.where(F.col("outflow") == 0).select("node", hub, F.lit(1.0)))
+        .union(nodes.select(hub, "node", F.lit(even)))
+    )
+
 
+def _legs(edges: DataFrame) -> DataFrame:
+    """How a path can go on from its destination: any path may stay, an improved one may take an edge."""
+    onward = edges.select("origin", F.lit(True), "destination", "length")
+    stays = edges.select("destination").distinct().withColumn("improved", F.explode(F.lit([False, True])))
+    legs = onward.union(stays.select("*", "destination", F.lit(0.0)))
+    return legs.toDF("destination", "improved", "next", "leg")
 
-def _walk_on(walks: DataFrame) -> DataFrame:
-    """Join each walk to the one that starts where it ends."""
-    onward = walks.select("node", "reached", "lowest").toDF("reached", "beyond", "lowest_beyond")
-    return walks.join(broadcast_if_small(onward), "reached")
+
+def _stepping_session(moves: Stored, joined_rows: int) -> SparkSession:
+    """The session in which to chain many steps.
+
+    With the moves broadcast, no join can be skewed and the size of every step is known. Planning
+    again after each shuffle would then cost more than the step itself, so it is turned off.
+    """
+    if not is_small(moves.read()):
+        return moves.spark
+    most_tasks = moves.spark.sparkContext.defaultParallelism
+    tasks = min(max(math.ceil(joined_rows / _JOINED_ROWS_PER_TASK), 1), most_tasks)
+    return session_with(
+        moves.spark,
+        {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": str(tasks),
+            # Lets all steps share one compiled class.
+            "spark.sql.codegen.useIdInClassName": "false",
+        },
+    )

@@ -14,14 +14,17 @@ from meterlake.errors import DuplicateKeyError
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 
-def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark a stored table for broadcast if its files are known to be small.
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table's files are within the broadcast limit. An unknown size counts as large."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= BROADCAST_LIMIT_BYTES
 
-    A table that is larger, or of unknown size, is left to a shuffle join, in which adaptive
-    execution splits the partitions of hot keys.
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it is small.
+
+    Any other is left to a shuffle join, in which adaptive execution splits the partitions of hot keys.
     """
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(table) if size <= limit_bytes else table
+    return F.broadcast(table) if is_small(table) else table
 
 
 def require_unique(table: DataFrame, key: str, what: str) -> None:

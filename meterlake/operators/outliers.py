@@ -19,7 +19,7 @@ Gaussian = tuple[np.ndarray, np.ndarray]
 
 
 def outlier_scores(
-    rows: DataFrame, features: Sequence[str], segment: str, segments: Sequence[str], noise: float, refits: int = 2
+    rows: DataFrame, features: Sequence[str], segment: str, segments: Sequence[str], noise: float, refits: int = 1
 ) -> DataFrame:
     """Add ``anomaly_score`` and the ``main_factor``, the feature that the others explain worst.
 
@@ -29,20 +29,24 @@ def outlier_scores(
     must be finite or null; a row is judged on those it has. ``noise`` is the least spread assumed
     of any feature, which keeps a constant one from making every deviation infinite.
     """
-    complete = rows.dropna(subset=list(features))
+    complete = rows.withColumn("_learn", F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in features)))
     models = _fit(complete, features, segment, segments, noise)
     for _ in range(refits):
-        ordinary = _score(complete, features, segment, models).where(F.col("anomaly_score") <= _TRIM_SCORE)
-        models = _fit(ordinary, features, segment, segments, noise)
+        ordinary = F.col("_learn") & (F.col("anomaly_score") <= _TRIM_SCORE)
+        trimmed = _score(complete, features, segment, models).withColumn("_learn", ordinary)
+        models = _fit(trimmed, features, segment, segments, noise)
     return _score(rows, features, segment, models)
 
 
 def _fit(
     rows: DataFrame, features: Sequence[str], segment: str, segments: Sequence[str], noise: float
 ) -> dict[str, Gaussian]:
+    """Each segment's model, from its rows marked ``_learn``."""
     terms = ["1D", *(f"`{name}`" for name in features)]
     products = F.expr(f"array({', '.join(f'sum({a} * {b})' for a, b in combinations_with_replacement(terms, 2))})")
-    totals = dict(rows.where(F.col(segment).isin(*segments)).groupBy(segment).agg(products).collect())
+    # The mark goes into the key: as a filter it would be inlined, with the whole score, into the scan.
+    learning = F.when(F.col("_learn") & F.col(segment).isin(*segments), F.col(segment))
+    totals = {name: sums for name, sums in rows.groupBy(learning).agg(products).collect() if name is not None}
 
     def gaussian(upper_triangle: Sequence[float]) -> Gaussian:
         moments = np.zeros((len(terms), len(terms)))

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, TimestampNTZType
 
-from meterlake.operators.ordering import count_values, counted_values, exact_quantiles
+from meterlake.operators.ordering import counted_values, exact_quantiles
 from meterlake.sources.sinks import Stored
+from meterlake.sources.workspace import materialise
 
 QUARTILES = {"p25": 25, "p50": 50, "p75": 75}
 STATISTICS = ("n", "mean_value", "min_value", *QUARTILES, "max_value")
@@ -36,9 +39,15 @@ def list_columns(table: DataFrame) -> DataFrame:
     )
 
 
-def stack_columns(table: DataFrame, columns: Sequence[str], *keep: Column | str) -> DataFrame:
-    """Numeric columns one above the other, as ``column_name`` and a double ``value``."""
-    return table.unpivot(list(keep), [F.col(name).cast("double").alias(name) for name in columns], "column_name", "value")
+def count_cells(
+    table: DataFrame, keys: Sequence[str], cells: Mapping[str, Column], *aggregates: Column
+) -> DataFrame:
+    """How often (``n``) each ``value`` occurs per key in each named column of one type, from one scan."""
+    # Columns are told apart by number until they are counted, which is twice as fast as by name.
+    stacked = table.select("*", F.posexplode(F.array(*cells.values())).alias("_position", "_value"))
+    counts = stacked.groupBy(*keys, "_position", "_value").agg(F.count("*").alias("n"), *aggregates)
+    named = counts.withColumn("_position", F.get(F.lit(list(cells)), "_position"))
+    return named.withColumnsRenamed({"_position": "column_name", "_value": "value"})
 
 
 def describe_counts(counts: Stored, keys: Sequence[str]) -> DataFrame:
@@ -62,27 +71,25 @@ def with_blank_row(table: DataFrame) -> DataFrame:
 
 def describe(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row of ``STATISTICS`` per numeric column, from a single scan."""
-    values = stack_columns(with_blank_row(table.select(*columns)), columns)
-    return describe_counts(count_values(values, ["column_name"], F.col("value")), ["column_name"])
+    cells = {name: F.col(name).cast("double") for name in columns}
+    return describe_counts(materialise(count_cells(with_blank_row(table), [], cells)), ["column_name"])
 
 
 def value_counts(table: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """How often (``n``) each value of each column occurs per key, from a single scan.
+    """``count_cells`` for columns of mixed types, each of which is read once.
 
     A value stands in the one of ``VALUE_SLOTS`` that suits its type; for null all four are null.
     """
-    blank = {slot: F.lit(None).cast(data_type).alias(slot) for slot, data_type in VALUE_SLOTS.items()}
-    cells = []
-    for position, field in enumerate(table.select(*columns).schema):
+    by_slot: dict[str, dict[str, Column]] = defaultdict(dict)
+    for name, field in zip(columns, table.select(*columns).schema):
         slot = _slot_of(field.dataType)
-        filled = blank | {slot: F.col(field.name).cast(VALUE_SLOTS[slot]).alias(slot)}
-        cells.append(F.struct(F.lit(position).alias("position"), *filled.values()))
+        by_slot[slot][name] = F.col(name).cast(VALUE_SLOTS[slot])
+    blank = {slot: F.lit(None).cast(data_type) for slot, data_type in VALUE_SLOTS.items()}
     counts = (
-        table.select(*keys, F.inline(F.array(*cells)))
-        .groupBy(*keys, "position", *VALUE_SLOTS)
-        .agg(F.count("*").alias("n"))
+        count_cells(table, keys, cells).withColumns(blank | {slot: F.col("value")}).drop("value")
+        for slot, cells in by_slot.items()
     )
-    return counts.select(*keys, F.get(F.lit(list(columns)), "position").alias("column_name"), *VALUE_SLOTS, "n")
+    return reduce(DataFrame.unionByName, counts)
 
 
 def _slot_of(data_type: DataType) -> str:

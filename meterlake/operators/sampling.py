@@ -23,12 +23,12 @@ def stratified_sample(rows: DataFrame, stratum: str, one_in: int, seed: int) ->
     """
     strata = materialise(_quotas(rows, stratum, one_in), F.sum("_quota").alias("rows_due"))
     quotas = broadcast_if_small(strata.read())
-    # xxhash64 skips nulls; without the flags, values could move between columns unnoticed.
-    content = [*rows.columns, *map(F.isnull, rows.columns)]
-    digests = {name: F.xxhash64(F.lit(seed), F.lit(name), *content) for name in _DIGEST}
-    entrants = join_null_safe(rows.withColumns(digests), quotas, [stratum])
+    # xxhash64 skips nulls; without their pattern, values could move between columns unnoticed.
+    nulls = F.expr(" ^ ".join(f"IF(`{name}` IS NULL, xxhash64({at}), 0)" for at, name in enumerate(rows.columns)))
+    entrants = rows.withColumns({name: F.xxhash64(F.lit(f"{seed}{name}"), nulls, *rows.columns) for name in _DIGEST})
 
-    tickets = materialise(_low_tickets(entrants, stratum))
+    copies = entrants.groupBy(*_DIGEST, stratum).count()
+    tickets = materialise(_low_tickets(join_null_safe(copies, quotas, [stratum]), stratum))
     drawn = with_positions(tickets, [stratum, "_quota"], wanted=F.col("below") < F.col("_quota"))
     winners = materialise(drawn.select(*_DIGEST, "_copy"))
     if winners.rows != (strata.metrics["rows_due"] or 0):
@@ -36,8 +36,9 @@ def stratified_sample(rows: DataFrame, stratum: str, one_in: int, seed: int) ->
 
     later_copies = winners.read().where(F.col("_copy") > 1).select(*_DIGEST, F.lit(True).alias("_copy_won"))
     flagged = entrants.join(broadcast_if_small(materialise(later_copies.distinct()).read()), _DIGEST, "left")
-    hopeful = flagged.where((_ticket(F.lit(1)) < F.col("_cutoff")) | F.col("_copy_won"))
-    return hopeful.select(*_DIGEST, *rows.columns, "weight").distinct().join(winners.read(), _DIGEST).drop(*_DIGEST, "_copy")
+    hopeful = join_null_safe(flagged, quotas, [stratum]).where(_first_ticket_is_low() | F.col("_copy_won"))
+    once_each = hopeful.select(*_DIGEST, *rows.columns, "weight").distinct()
+    return once_each.join(winners.read(), _DIGEST).drop(*_DIGEST, "_copy")
 
 
 def _quotas(rows: DataFrame, stratum: str, one_in: int) -> DataFrame:
@@ -54,14 +55,17 @@ def _ticket(copy: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*_DIGEST, copy.cast("bigint")), 11) / float(1 << 53)
 
 
-def _low_tickets(entrants: DataFrame, stratum: str) -> DataFrame:
+def _first_ticket_is_low() -> Column:
+    return _ticket(F.lit(1)) < F.col("_cutoff")
+
+
+def _low_tickets(counted: DataFrame, stratum: str) -> DataFrame:
     """Every ticket under the cutoff. Copies of a much repeated row are numbered in chunks, by many tasks."""
     copies, start, cutoff = F.col("count"), F.col("_start"), F.col("_cutoff")
-    counted = entrants.groupBy(*_DIGEST, stratum, "_quota", "_cutoff").count()
     chunks = (
-        counted.where((copies > 1) | (_ticket(F.lit(1)) < cutoff))
+        counted.where((copies > 1) | _first_ticket_is_low())
         .withColumn("_start", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_CHUNK))))
-        .repartition(entrants.sparkSession.sparkContext.defaultParallelism, *_DIGEST, "_start")
+        .repartition(counted.sparkSession.sparkContext.defaultParallelism, *_DIGEST, "_start")
     )
     numbered = chunks.withColumn("_copy", F.explode(F.sequence(start, F.least(start + _COPIES_PER_CHUNK - 1, copies))))
     tickets = numbered.withColumn("value", _ticket(F.col("_copy"))).where(F.col("value") < cutoff)

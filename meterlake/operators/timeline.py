@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.measures import sums
-from meterlake.functions.times import minutes, slot_start
+from meterlake.functions.times import from_ticks, minutes, to_ticks
 
 
 def concurrency(intervals: DataFrame, start: str, end: str, slot_minutes: int = 30) -> DataFrame:
@@ -16,20 +15,19 @@ def concurrency(intervals: DataFrame, start: str, end: str, slot_minutes: int =
     enters anew at the start of each later slot it reaches. Every slot can then be swept by itself,
     over one row per distinct instant.
     """
-    begin, finish, instant = F.col(start), F.col(end), F.col("instant")
-    slot_starts = F.sequence(slot_start(start, slot_minutes), finish, minutes(slot_minutes))
-    moments = F.concat(F.array(begin, finish), slot_starts)
-    events = intervals.where(finish > begin).select(start, F.posexplode(moments).alias("role", "instant"))
+    slot, begin, finish, tick = F.lit(slot_minutes * 60_000_000), F.col("begin"), F.col("finish"), F.col("tick")
+    spans = intervals.where(F.col(end) > F.col(start)).select(to_ticks(start), to_ticks(end)).toDF("begin", "finish")
+    moments = F.concat(F.array(begin, finish), F.sequence(begin - F.pmod(begin, slot), finish, slot))
     is_start, is_end = F.col("role") == 0, F.col("role") == 1
     changes = (
-        events.where(is_start | (instant > begin))
-        .select("instant", is_start.cast("int").alias("started"), F.when(is_end, -1).otherwise(1).alias("change"))
-        .groupBy("instant")
-        .agg(*sums("started", "change"))
+        spans.select(begin, F.posexplode(moments).alias("role", "tick"))
+        .where(is_start | (tick > begin))
+        .groupBy(tick)
+        .agg(F.count_if(is_start).alias("started"), F.sum(F.when(is_end, -1).otherwise(1)).alias("change"))
     )
-    sweep = Window.partitionBy(slot_start("instant", slot_minutes)).orderBy("instant")
-    levels = changes.select("instant", "started", F.sum("change").over(sweep).alias("under_way"))
-    return levels.where(F.col("started") > 0)
+    sweep = Window.partitionBy(tick - F.pmod(tick, slot)).orderBy(tick)
+    levels = changes.withColumn("under_way", F.sum("change").over(sweep)).where(F.col("started") > 0)
+    return levels.select(from_ticks("tick").alias("instant"), "started", "under_way")
 
 
 def silences(events: DataFrame, key: str, time: str, longer_than_hours: int) -> DataFrame:

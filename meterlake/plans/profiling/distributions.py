@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.measures import finite, is_finite
 from meterlake.jobs.profile import profile
 from meterlake.operators.cleaning import is_clean
 from meterlake.operators.correlation import correlations
-from meterlake.operators.profiling import describe_counts, stack_columns, with_blank_row
+from meterlake.operators.profiling import count_cells, describe_counts, with_blank_row
 from meterlake.plans.inputs import clean_trips, raw_trips
 from meterlake.sources.readers import table_path
 from meterlake.sources.schemas import MEASURES
@@ -23,23 +23,23 @@ CORRELATED_COLUMNS = ("fare_amount", "passenger_count", "tip_amount", "tolls_amo
 
 def describe_layers(trips: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
     """Exact statistics of each column's finite values in the layers 'raw' and 'clean', from one scan."""
-    values = stack_columns(with_blank_row(trips).withColumn("is_clean", is_clean()), columns, "is_clean")
-    counts = values.groupBy("column_name", finite("value").alias("value")).agg(
-        F.count("*").alias("raw"), F.count_if("is_clean").alias("clean")
+    marked = with_blank_row(trips).withColumn("is_clean", is_clean())
+    counts = count_cells(marked, [], {name: F.col(name) for name in columns}, F.count_if("is_clean").alias("clean"))
+    layers = counts.withColumns({"raw": F.col("n"), "value": finite("value")}).unpivot(
+        ["column_name", "value"], ["raw", "clean"], "layer", "n"
     )
-    layers = counts.unpivot(["column_name", "value"], ["raw", "clean"], "layer", "n")
     return describe_counts(materialise(layers.where((F.col("n") > 0) | F.isnull("value"))), ["layer", "column_name"])
 
 
 def histograms(trips: DataFrame, columns: Sequence[str] = HISTOGRAM_COLUMNS, top_bin: int = 200) -> DataFrame:
     """Finite values counted in bins of width 1. Negative ones share bin -1, the long tail ``top_bin``."""
-    clamped = F.least(F.greatest("value", F.lit(-1.0)), F.lit(top_bin))
-    bins = (
-        stack_columns(trips, columns)
-        .where(is_finite("value"))
-        .groupBy("column_name", F.floor(clamped).cast("int").alias("bin"))
-        .agg(F.count("*").alias("n"))
-    )
+
+    def bin_of(name: str) -> Column:
+        clamped = F.least(F.greatest(name, F.lit(-1.0)), F.lit(top_bin))
+        return F.when(is_finite(name), F.floor(clamped).cast("int"))
+
+    counts = count_cells(trips, [], {name: bin_of(name) for name in columns})
+    bins = counts.where(F.isnotnull("value")).withColumnRenamed("value", "bin")
     column = Window.partitionBy("column_name")
     return bins.withColumn("cumulative_share", F.sum("n").over(column.orderBy("bin")) / F.sum("n").over(column))
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from meterlake.functions.measures import is_finite, sums
 from meterlake.functions.times import pickup_date
 from meterlake.operators.labels import with_borough
-from meterlake.operators.ordering import count_values, exact_quantiles
-from meterlake.operators.profiling import stack_columns
+from meterlake.operators.ordering import exact_quantiles
+from meterlake.operators.profiling import count_cells
 from meterlake.operators.sampling import stratified_sample
 from meterlake.plans.inputs import clean_trips, zone_lookup
 from meterlake.sources import sinks
@@ -30,8 +30,8 @@ def zone_quantiles(trips: DataFrame, columns: Sequence[str] = ("total_amount", "
     estimates therefore come out exact.
     """
     keys = ["pulocationid", "column_name"]
-    values = stack_columns(trips, columns, "pulocationid").where(is_finite("value"))
-    counts = count_values(values, keys, F.col("value"))
+    cells = count_cells(trips, ["pulocationid"], {name: F.col(name) for name in columns})
+    counts = materialise(cells.where(is_finite("value")))
     return exact_quantiles(counts, keys, {"p50": 50, "p90": 90, "p99": 99}, F.sum("n").alias("n"))
 
 

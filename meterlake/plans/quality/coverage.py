@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.parsing import ID_PATTERN
 from meterlake.jobs.audit import audit
+from meterlake.operators.profiling import count_cells
 from meterlake.plans.inputs import clean_trips, code_dictionary, raw_trips, zone_lookup
 from meterlake.sources.dictionary import CATEGORIES, codes_of
 from meterlake.sources.readers import read_table
@@ -42,15 +43,9 @@ def unlisted_values(trips: DataFrame, zones: DataFrame, dictionary: DataFrame) -
     lookups = {column: zones.select("locationid") for column in ROUTE}
     lookups |= {column: codes_of(dictionary, column).select("code") for column in CATEGORIES}
     listed = reduce(DataFrame.union, (codes.select(F.lit(column), "*") for column, codes in lookups.items()))
-    used = (
-        trips.unpivot("file_month", list(lookups), "column_name", "code")
-        .groupBy("column_name", F.col("code").cast("bigint").alias("code"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.min("file_month").alias("first_file"),
-            F.max("file_month").alias("last_file"),
-        )
-    )
+    cells = {column: F.col(column).cast("bigint") for column in lookups}
+    counts = count_cells(trips, [], cells, F.min("file_month"), F.max("file_month"))
+    used = counts.toDF("column_name", "code", "n_rows", "first_file", "last_file")
     return used.join(listed.toDF("column_name", "code"), ["column_name", "code"], "left_anti")
 
 

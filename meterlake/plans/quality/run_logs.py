@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.parsing import ID_PATTERN, TIME_PATTERN
+from meterlake.functions.parsing import TIME_PATTERN, parse_id
 from meterlake.sources.readers import read_table
 from meterlake.sources.run_record import END_MESSAGE, ROWS_MESSAGE, START_MESSAGE
 from meterlake.sources.workspace import materialise
@@ -13,16 +13,18 @@ from meterlake.sources.workspace import materialise
 BLOCK_LINES = 1 << 18
 
 _STAMP_LENGTH = len("YYYY-MM-DD HH:MM:SS,mmm")
-_FACTS = ("started_at", "last_line", "last_rows", "failed", "ended")
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
-    """``logged_at``, ``level`` and ``message`` of the lines that read 'time - LEVEL - message'."""
+    """``stamp``, ``level`` and ``message`` of the lines that read 'time - LEVEL - message'."""
     stamped = lines.where(F.col("line").rlike(rf"\A{TIME_PATTERN},[0-9]{{3}} - [A-Z]+ - "))
-    logged_at = F.translate(F.substring("line", 1, _STAMP_LENGTH), ",", ".").try_cast("timestamp_ntz")
-    parts = F.split("line", " - ", 3)
-    parsed = stamped.withColumns({"logged_at": logged_at, "level": F.get(parts, 1), "message": F.get(parts, 2)})
-    return parsed.where(F.isnotnull("logged_at")).drop("line")
+    rest = F.substr("line", F.lit(_STAMP_LENGTH + len(" - ") + 1))
+    return (
+        stamped.withColumns({"stamp": F.substring("line", 1, _STAMP_LENGTH), "line": rest})
+        .withColumn("level", F.substring_index("line", " ", 1))
+        .withColumn("message", F.substr("line", F.length("level") + len(" - ") + 1))
+        .drop("line")
+    )
 
 
 def summarise_runs(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
@@ -34,27 +36,30 @@ def summarise_runs(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFram
     Neither a file nor a run has to fit in one task. Each block of ``block_lines`` ids is summarised
     alone; the lines before a block's first start are then credited to the last run begun before it.
     """
-    message, line_id = F.col("message"), F.col("line_id")
-    starts = message == START_MESSAGE
-    rows = F.regexp_extract(message, rf"\A{ROWS_MESSAGE}({ID_PATTERN})\z", 1).try_cast("bigint")
+    message, line_id, starts = F.col("message"), F.col("line_id"), F.col("starts")
+    rows = F.when(message.startswith(ROWS_MESSAGE), parse_id(F.substr(message, F.lit(len(ROWS_MESSAGE) + 1))))
     events = parse_log_lines(lines).select(
         "log_file",
         "line_id",
+        "stamp",
         F.expr(f"line_id div {block_lines:d}").alias("block"),
-        F.when(starts, line_id).alias("start_line_id"),
-        F.when(starts, F.col("logged_at")).alias("started_at"),
-        F.struct("line_id", "logged_at").alias("last_line"),
-        F.when(rows.isNotNull(), F.struct("line_id", rows.alias("rows"))).alias("last_rows"),
+        (message == START_MESSAGE).alias("starts"),
+        rows.alias("rows"),
         (F.col("level") == "ERROR").alias("failed"),
         (message == END_MESSAGE).alias("ended"),
     )
-    combined = [F.max(fact).alias(fact) for fact in _FACTS]
-    latest_start = F.max("start_line_id")
-
     in_block = Window.partitionBy("log_file", "block").orderBy("line_id")
-    assigned = events.withColumn("start_line_id", latest_start.over(in_block))
+    assigned = events.withColumn("start_line_id", F.max(F.when(starts, line_id)).over(in_block)).withColumns(
+        {
+            "first_stamp": F.when(starts, F.col("stamp")),
+            "last_line": F.struct("line_id", "stamp"),
+            "last_rows": F.when(F.isnotnull("rows"), F.struct("line_id", "rows")),
+        }
+    )
+    combined = [F.max(fact).alias(fact) for fact in ("first_stamp", "last_line", "last_rows", "failed", "ended")]
     pieces = materialise(assigned.groupBy("log_file", "block", "start_line_id").agg(*combined)).read()
 
+    latest_start = F.max("start_line_id")
     earlier_blocks = Window.partitionBy("log_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = pieces.groupBy("log_file", "block").agg(latest_start.alias("start_line_id"))
     open_runs = blocks.withColumn("start_line_id", latest_start.over(earlier_blocks))
@@ -64,8 +69,8 @@ def summarise_runs(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFram
     return runs.agg(*combined).select(
         "start_line_id",
         "log_file",
-        "started_at",
-        F.col("last_line.logged_at").alias("last_seen_at"),
+        _to_time("first_stamp").alias("started_at"),
+        _to_time("last_line.stamp").alias("last_seen_at"),
         F.col("last_rows.rows").alias("rows_processed"),
         F.when(F.col("failed"), "failed").when(F.col("ended"), "succeeded").otherwise("unfinished").alias("status"),
     )
@@ -74,3 +79,7 @@ def summarise_runs(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFram
 def run_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged run with its rows and status, exposing those that failed quietly or never finished."""
     return summarise_runs(read_table(spark, data_dir, "run_log"))
+
+
+def _to_time(stamp: str) -> Column:
+    return F.replace(stamp, F.lit(","), F.lit(".")).cast("timestamp_ntz")

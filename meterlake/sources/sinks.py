@@ -23,9 +23,9 @@ class Stored:
     rows: int
     metrics: dict[str, Any]
 
-    def read(self) -> DataFrame:
+    def read(self, spark: SparkSession | None = None) -> DataFrame:
         """The dataset as it is on storage, with its columns in the order they were written."""
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        return (spark or self.spark).read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
 
 def replace(

@@ -34,25 +34,21 @@ _LINE_PATTERN = ",".join(f"(?:{_PATTERNS[data_type]})?" for data_type in _TYPES.
 
 
 def parse_trip_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed fields and a ``problem`` to every ``line`` that is not empty or a header.
+    """Each well-formed ``line`` replaced by its typed fields; an empty field is null.
 
-    ``problem`` is 'field_count', 'bad_value' or null, and all fields are null where it is set.
-    An empty field is null. Values are checked for form only: cleaning is Silver's concern.
+    Values are checked for form only. Whether they are plausible is Silver's concern.
     """
-    line = F.col("line")
-    records = lines.where((line != "") & ~line.rlike("(?i)^vendorid,"))
-    # A generator is evaluated once per line. A projection would be inlined into any later
-    # filter on ``problem``, which would then split and match each line several times.
-    cut = F.struct(F.split(line, ",").alias("fields"), matches(line, _LINE_PATTERN).alias("well_shaped"))
-    split = records.select("*", F.inline(F.array(cut)))
-
-    texts = {name: F.get("fields", position) for position, name in enumerate(EXPORT_FIELDS)}
-    values = {name: text.try_cast(_TYPES[name]) for name, text in texts.items()}
-    real_pickup, real_dropoff = ((texts[name] == "") | values[name].isNotNull() for name in (PICKUP, DROPOFF))
-    problem = F.when(F.size("fields") != len(EXPORT_FIELDS), "field_count").when(
-        ~(F.col("well_shaped") & real_pickup & real_dropoff), "bad_value"
-    )
-    accepted = F.isnull("problem")
-    return split.withColumn("problem", problem).select(
-        *lines.columns, *(F.when(accepted, value).alias(name) for name, value in values.items()), "problem"
+    fields = (
+        F.expr(f"CAST(nullif(_fields[{position}], '') AS {data_type})").alias(name)
+        for position, (name, data_type) in enumerate(_TYPES.items())
     )
+    well_formed = lines.where(matches(F.col("line"), _LINE_PATTERN)).withColumn("_fields", F.split("line", ","))
+    return well_formed.select(*lines.drop("line").columns, *fields)
+
+
+def malformed_trip_lines(lines: DataFrame) -> DataFrame:
+    """The other lines, but for empty ones and headers, with their ``problem``: 'field_count' or 'bad_value'."""
+    line = F.col("line")
+    malformed = lines.where(~matches(line, _LINE_PATTERN) & (line != "") & ~line.rlike("(?i)^vendorid,"))
+    complete = F.size(F.split(line, ",")) == len(EXPORT_FIELDS)
+    return malformed.withColumn("problem", F.when(complete, "bad_value").otherwise("field_count"))

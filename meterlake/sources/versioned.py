@@ -67,14 +67,17 @@ class VersionedTable:
         self.commit(combine(together), periods, **progress)
         return periods
 
-    def commit(self, rows: DataFrame, periods: Collection[str], **progress: Any) -> int:
+    def commit(self, rows: DataFrame, periods: Collection[str], regroup: bool = True, **progress: Any) -> int:
         """Make ``rows`` the whole content of ``periods`` and note ``progress``, in one step.
 
-        Returns the number of rows written.
+        Rows are shuffled into files of a good size, unless ``regroup`` is off because they come in
+        files of about one period each. Returns the number of rows written.
         """
         number = self._version["number"] + 1
         folder = f"data/{number}-{uuid.uuid4().hex[:12]}"
-        laid_out = rows.withColumn("period", self._period()).hint("rebalance", "period")
+        laid_out = rows.withColumn("period", self._period())
+        if regroup:
+            laid_out = laid_out.hint("rebalance", "period")
         stored = sinks.replace(laid_out, f"{self.path}/{folder}", partition_by=["period"])
 
         names = files.children(self._spark, stored.path)

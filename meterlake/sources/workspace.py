@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -39,3 +40,13 @@ def materialise(rows: DataFrame, *metrics: Column) -> sinks.Stored:
     estimated size into a measured one on which a broadcast can be decided.
     """
     return sinks.replace(rows, work_folder(rows.sparkSession, "step"), metrics=metrics)
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A sibling session for work that needs settings of its own; the caller's session is not touched."""
+    sibling = spark.newSession()
+    inherited = sibling.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
+            sibling.conf.set(key, value)
+    return sibling

@@ -34,7 +34,7 @@ def start_corrections(
     ledger = VersionedTable(spark, f"{gold_root}/correction_ledger", PICKUP, grain)
     mart = daily_revenue(spark, gold_root, grain)
     if not bills.exists:
-        bills.commit(keep_clean(trips).select(*TRIP_KEY, "payment_type", "total_amount"), [])
+        bills.commit(keep_clean(trips).select(*TRIP_KEY, "payment_type", "total_amount"), [], regroup=False)
     if not mart.exists:
         mart.commit(_daily_totals(bills.read()), [])
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.functions.measures import finite, sum_or_zero, traffic
-from meterlake.functions.times import minutes, pickup_date, slot_start
+from meterlake.functions.times import hour_start, minutes, pickup_date
 from meterlake.operators.cleaning import keep_clean
 from meterlake.sources.schemas import PICKUP
 from meterlake.sources.versioned import VersionedTable
@@ -31,7 +31,7 @@ def start_zone_hourly(arrivals: DataFrame, gold_root: str, every: str | None = N
         add_totals(zone_hourly(batch.sparkSession, gold_root), batch.groupBy(*keys).agg(*traffic()), keys, batch_id)
 
     timed = keep_clean(arrivals).where(F.isnotnull(PICKUP))
-    needed = timed.select(slot_start(PICKUP, 60).alias("hour_start"), "pulocationid", "total_amount")
+    needed = timed.select(hour_start(PICKUP).alias("hour_start"), "pulocationid", "total_amount")
     return start(needed.writeStream.foreachBatch(update), gold_root, "zone_hourly", every)
 
 
