@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.measures import revenue
+from meterlake.jobs.parallel import run_together
 from meterlake.sources import files, sinks
 from meterlake.sources.dictionary import conform_dictionary, read_dictionary
 from meterlake.sources.readers import read_parquet
@@ -25,6 +27,11 @@ def date_folder(ingest_date: date) -> str:
     return "/".join(f"{part}={value}" for part, value in _date_parts(ingest_date).items())
 
 
+def folder_date(folder: str) -> date:
+    """The inverse of ``date_folder``."""
+    return date(*(int(name.partition("=")[2]) for name in folder.split("/")))
+
+
 def with_ingest_date(rows: DataFrame, ingest_date: date) -> DataFrame:
     """Add the partition columns. They are written zero-padded, so that folders sort by date."""
     return rows.withColumns({part: F.lit(value) for part, value in _date_parts(ingest_date).items()})
@@ -52,7 +59,7 @@ def ingest_dates(spark: SparkSession, path: str) -> list[date]:
     """The ingestion dates of a finished dated dataset, oldest first, from its folder names alone."""
     files.require_complete(spark, path)
     return sorted(
-        date(*(int(name.partition("=")[2]) for name in (year, month, day)))
+        folder_date(f"{year}/{month}/{day}")
         for year in files.children(spark, path)
         for month in files.children(spark, f"{path}/{year}")
         for day in files.children(spark, f"{path}/{year}/{month}")
@@ -124,32 +131,35 @@ def ingest(
     dictionary_path: str | None = None,
     keep_history: bool = False,
     file_count: int | None = None,
-) -> Bronze:
-    """Land Parquet trips, the zone CSV and the code dictionary (the standard one by default)."""
+) -> int:
+    """Land Parquet trips, the zone CSV and the code dictionary (the standard one by default).
+
+    Returns the number of trips. Every input is opened and checked before anything is replaced, so
+    that a missing or faulty one leaves the last load intact.
+    """
     bronze = Bronze(spark, root)
     with RunRecord(spark, root, "bronze").stage("ingest") as stage:
-        # Every input is opened first, so that a missing one leaves the last load intact.
         for source in filter(None, (trips_path, zones_path, dictionary_path)):
             bronze.require_outside(source)
         trips = read_parquet(spark, trips_path)
         zones = read_zones(spark, zones_path)
-        dictionary = read_dictionary(spark, dictionary_path)
-
-        bronze.land_dictionary(dictionary, ingest_date, keep_history)
-        bronze.land_zones(zones)
-        stage.rows = bronze.land_trips(trips, ingest_date, keep_history, file_count)
-    return bronze
-
-
-def ingest_trips(
-    spark: SparkSession, trips_path: str, root: str, ingest_date: date, keep_history: bool = False
-) -> Bronze:
-    """Land a delivery of trips alone, leaving the lookups as they are."""
+        dictionary = conform_dictionary(read_dictionary(spark, dictionary_path))
+        writes = [
+            partial(bronze.land_trips, trips, ingest_date, keep_history, file_count),
+            partial(bronze.land_zones, zones),
+            partial(write_dated, dictionary, bronze.dictionary_path, ingest_date, keep_history),
+        ]
+        stage.rows, *_ = run_together(spark, writes)
+    return stage.rows
+
+
+def ingest_trips(spark: SparkSession, trips_path: str, root: str, ingest_date: date, keep_history: bool = False) -> int:
+    """Land a delivery of trips alone, leaving the lookups as they are, and return their number."""
     bronze = Bronze(spark, root)
     with RunRecord(spark, root, "bronze").stage("trips") as stage:
         bronze.require_outside(trips_path)
         stage.rows = bronze.land_trips(read_parquet(spark, trips_path), ingest_date, keep_history)
-    return bronze
+    return stage.rows
 
 
 def _date_parts(ingest_date: date) -> dict[str, str]:

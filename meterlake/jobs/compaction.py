@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from functools import partial
+from typing import NamedTuple
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.errors import ReconciliationError
-from meterlake.operators.lookups import broadcast_if_small, join_null_safe
+from meterlake.errors import LakeError, ReconciliationError
+from meterlake.jobs.parallel import run_together
 from meterlake.sources import files, sinks
-from meterlake.sources.readers import read_parquet
-from meterlake.sources.workspace import materialise
+from meterlake.sources.listing import list_folders
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
@@ -19,68 +21,58 @@ TARGET_FILE_BYTES = 256 * 1024 * 1024
 WORK_FOLDER = "_compaction"
 
 
+class Compacted(NamedTuple):
+    """A folder that was rewritten, named relative to its dataset."""
+
+    folder: str
+    n_rows: int
+    files_before: int
+    files_after: int
+
+
 def compact(
-    spark: SparkSession,
-    path: str,
-    partition_column: str,
-    max_files: int | None = None,
-    target_bytes: int = TARGET_FILE_BYTES,
-) -> DataFrame:
-    """Rewrite each folder as files of about ``target_bytes``, and at most ``max_files`` of them.
-
-    New folders are written out of sight and take over, one rename each, only once all their row
-    counts match. Nothing is deleted: the folders they replace stay under ``_compaction`` as a way
-    back. No other job may write to the dataset meanwhile. Returns ``n_rows``, ``files_before`` and
-    ``files_after`` per folder.
+    spark: SparkSession, path: str, max_files: int | None = None, target_bytes: int = TARGET_FILE_BYTES
+) -> list[Compacted]:
+    """Rewrite the folders with more than ``max_files`` files, or else with more than their size calls for.
+
+    Files are packed together as they are read, so no row is shuffled, and folders that are compact
+    already are not read at all. New folders are written out of sight and take over by renaming,
+    only once all their row counts match. Nothing is deleted: the folders they replace stay under
+    ``_compaction`` as a way back. No other job may write to the dataset meanwhile.
     """
+    if files.exists(spark, f"{path}/{files.STREAM_LOG}"):
+        raise LakeError(f"{path} belongs to a stream, whose log would still name the old files")
     _finish_interrupted(spark, path)
+    quota = F.lit(max_files) if max_files else F.ceil(F.col("n_bytes") / target_bytes)
+    splintered = list_folders(spark, path).withColumn("quota", quota).where("n_files > quota").collect()
+    if any(not listed.folder for listed in splintered):
+        raise LakeError(f"{path} has no partition folders to swap; recode it to a new place instead")
+
     work = f"{path}/{WORK_FOLDER}/{uuid.uuid4().hex}"
-    rows = read_parquet(spark, path)
-    before = materialise(_folder_sizes(rows, partition_column, max_files, target_bytes), F.sum("_quota").alias("files"))
-
-    # A row's place in its file spreads rows evenly, identical ones too, and is the same on a retry.
-    placed = rows.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    quotas = broadcast_if_small(before.read().select(partition_column, "_quota"))
-    regrouped = join_null_safe(placed, quotas, [partition_column]).repartition(
-        2 * (before.metrics["files"] or 1), partition_column, F.pmod("_place", "_quota")
-    )
-    compacted = sinks.replace(regrouped.select(*rows.columns), f"{work}/new", [partition_column], maxRecordsPerFile="0")
-
-    after = _folder_sizes(read_parquet(spark, compacted.path), partition_column, max_files, target_bytes)
-    report = materialise(
-        join_null_safe(
-            before.read().select(partition_column, "n_rows", F.col("n_files").alias("files_before")),
-            after.select(partition_column, F.col("n_rows").alias("rows_after"), F.col("n_files").alias("files_after")),
-            [partition_column],
-            "full",
-        ),
-        F.count_if(~F.equal_null("n_rows", "rows_after")).alias("mismatches"),
-    )
-    if report.metrics["mismatches"]:
-        raise ReconciliationError(f"compaction changed the rows of {report.metrics['mismatches']} folders in {path}")
-    folders = files.children(spark, compacted.path)
-    if renamed := set(folders) - set(files.children(spark, path)):
-        raise ReconciliationError(f"compaction made folders that {path} does not have: {sorted(renamed)}")
-
-    for folder in folders:
-        files.move(spark, f"{path}/{folder}", f"{work}/old/{folder}")
-        files.move(spark, f"{work}/new/{folder}", f"{path}/{folder}")
-    return report.read().drop("rows_after")
-
-
-def _folder_sizes(rows: DataFrame, partition_column: str, max_files: int | None, target_bytes: int) -> DataFrame:
-    """Rows and files per folder, and the number of files (``_quota``) that it should have."""
-    per_file = rows.groupBy(partition_column, "_metadata.file_path", "_metadata.file_size").count()
-    return per_file.groupBy(partition_column).agg(
-        F.sum("count").alias("n_rows"),
-        F.count("*").alias("n_files"),
-        F.least(F.ceil(F.sum("file_size") / target_bytes), F.lit(max_files)).alias("_quota"),
-    )
+    rewritten = sorted(run_together(spark, (partial(_rewrite, spark, path, work, listed) for listed in splintered)))
+    for folder, *_ in rewritten:
+        files.move(spark, f"{path}/{folder}", f"{work}/old/{_flat(folder)}")
+        files.move(spark, f"{work}/new/{_flat(folder)}", f"{path}/{folder}")
+    return rewritten
+
+
+def _rewrite(spark: SparkSession, path: str, work: str, listed: Row) -> Compacted:
+    rows = spark.read.parquet(f"{path}/{listed.folder}", mergeSchema=True)
+    packed = sinks.replace(rows.coalesce(listed.quota), f"{work}/new/{_flat(listed.folder)}", maxRecordsPerFile="0")
+    before, after = rows.count(), packed.read().count()
+    if before != after:
+        raise ReconciliationError(f"compaction turned the {before} rows of {path}/{listed.folder} into {after}")
+    return Compacted(listed.folder, after, listed.n_files, len(files.children(spark, packed.path)))
 
 
 def _finish_interrupted(spark: SparkSession, path: str) -> None:
     """Put in place any checked folder whose run stopped between its two renames."""
     for run in files.children(spark, f"{path}/{WORK_FOLDER}"):
         work = f"{path}/{WORK_FOLDER}/{run}"
-        for folder in set(files.children(spark, f"{work}/old")) & set(files.children(spark, f"{work}/new")):
-            files.move(spark, f"{work}/new/{folder}", f"{path}/{folder}")
+        for name in set(files.children(spark, f"{work}/old")) & set(files.children(spark, f"{work}/new")):
+            if not files.exists(spark, f"{path}/{unquote(name)}"):
+                files.move(spark, f"{work}/new/{name}", f"{path}/{unquote(name)}")
+
+
+def _flat(folder: str) -> str:
+    return quote(folder, safe="")

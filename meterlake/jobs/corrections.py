@@ -33,12 +33,14 @@ class CorrectedTrips:
                 rows = apply_corrections(rows, self.ledger.read())
             stage.rows = self.trips.commit(rows, self.trips.periods, regroup=False)
 
-    def merge(self, corrections: DataFrame) -> None:
+    def merge(self, corrections: DataFrame) -> int:
         """Update, insert and withdraw trips. Readers see the earlier table until the merge is whole.
 
         Merging the same corrections again changes nothing, so a merge that stopped is simply repeated.
+        Returns the number of rows in the periods that were rewritten.
         """
         with self._record.stage("merge") as stage:
             periods = self.ledger.merge(corrections, latest_corrections)
             merged = apply_corrections(self.trips.read(periods), self.ledger.read(periods))
             stage.rows = self.trips.commit(merged, periods, regroup=False)
+        return stage.rows

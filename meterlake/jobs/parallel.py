@@ -1,0 +1,24 @@
+"""Independent writes submitted side by side, so that a small one does not leave the cluster idle."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Result = TypeVar("Result")
+
+MOST_AT_ONCE = 32
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """The results of ``actions``, in order. All have ended by the time the first failure is raised.
+
+    Each keeps the caller's job group and tags, so cancelling the caller's work cancels theirs.
+    """
+    with ThreadPoolExecutor(MOST_AT_ONCE) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.errors import LakeError, ReconciliationError
 from meterlake.functions.times import pickup_date
-from meterlake.jobs.bronze import Bronze, date_folder, ingest_dates, write_dated
+from meterlake.jobs.bronze import Bronze, folder_date, write_dated
+from meterlake.jobs.parallel import run_together
 from meterlake.operators.cleaning import keep_clean, rejected
 from meterlake.operators.labels import check_silver_lookups, with_silver_labels
 from meterlake.sources import files, sinks
+from meterlake.sources.listing import list_folders
 from meterlake.sources.readers import read_parquet
 from meterlake.sources.run_record import RunRecord
 
@@ -38,31 +41,28 @@ def build(spark: SparkSession, bronze_root: str, silver_root: str) -> sinks.Stor
     return stored
 
 
-def update(spark: SparkSession, bronze_root: str, silver_root: str) -> list[date]:
-    """Extend Silver by the ingestion dates it lacks, and return those dates.
+def update(spark: SparkSession, bronze_root: str, silver_root: str) -> dict[date, int]:
+    """Extend Silver by the ingestion dates it lacks, and return the rows written for each of them.
 
     Silver then has Bronze's date folders. Each gets a marker once it is complete, naming the
     Bronze files it was made from, so a date that stopped halfway or was landed again is redone,
     and no other date's rows are read or written. Finished dates keep the labels they were given.
     """
     bronze, path = Bronze(spark, bronze_root), f"{silver_root}/{TRIPS}"
-    processed, lookups = [], None
+    lookups = cache(partial(_checked_lookups, bronze))
+    written = {}
     with RunRecord(spark, silver_root, "silver_update").stage(TRIPS) as stage:
-        if any("=" not in name for name in files.children(spark, path)):
-            raise LakeError(f"{path} was made by a full rebuild and has no date folders to extend")
-        stage.rows = 0
-        for ingest_date in ingest_dates(spark, bronze.trips_path):
-            folder = date_folder(ingest_date)
-            marker = f"{path}/{folder}/{_PROCESSED_MARKER}"
-            source = files.fingerprint(spark, f"{bronze.trips_path}/{folder}")
-            if files.read_json(spark, marker) == source:
-                continue
-            lookups = lookups or _checked_lookups(bronze)
-            rows = _refine(bronze.trips(ingest_date), *lookups)
-            stage.rows += write_dated(rows, path, ingest_date, keep_history=True)
-            files.write_json(spark, marker, source)
-            processed.append(ingest_date)
-    return processed
+        if not all(name.startswith("year=") for name in files.children(spark, path)):
+            raise LakeError(f"{path} was made by a full rebuild or a stream, and has no date folders to extend")
+        files.require_complete(spark, bronze.trips_path)
+        for load in sorted(list_folders(spark, bronze.trips_path).collect()):
+            marker = f"{path}/{load.folder}/{_PROCESSED_MARKER}"
+            if files.read_json(spark, marker) != load.fingerprint:
+                day = folder_date(load.folder)
+                written[day] = write_dated(_refine(bronze.trips(day), *lookups()), path, day, keep_history=True)
+                files.write_json(spark, marker, load.fingerprint)
+        stage.rows = sum(written.values())
+    return written
 
 
 def read_trips(spark: SparkSession, silver_root: str) -> DataFrame:
@@ -79,10 +79,11 @@ def preview(spark: SparkSession, silver_root: str, rows: int = 10) -> DataFrame:
 
 def quarantine(trips: DataFrame, silver_root: str) -> tuple[sinks.Stored, sinks.Stored]:
     """Store clean trips and rejected ones apart, the latter with their faults, and return both."""
-    with RunRecord(trips.sparkSession, silver_root, "silver").stage(QUARANTINE) as stage:
-        kept = sinks.replace(keep_clean(trips), f"{silver_root}/{KEPT}")
-        set_aside = sinks.replace(rejected(trips).hint("rebalance"), f"{silver_root}/{QUARANTINE}")
-        stage.rows = trips.count()
+    spark = trips.sparkSession
+    with RunRecord(spark, silver_root, "silver").stage(QUARANTINE) as stage:
+        store_kept = partial(sinks.replace, keep_clean(trips), f"{silver_root}/{KEPT}")
+        store_rejected = partial(sinks.replace, rejected(trips).hint("rebalance"), f"{silver_root}/{QUARANTINE}")
+        kept, set_aside, stage.rows = run_together(spark, [store_kept, store_rejected, trips.count])
         if kept.rows + set_aside.rows != stage.rows:
             raise ReconciliationError(f"{kept.rows} kept and {set_aside.rows} rejected of {stage.rows} trips")
     return kept, set_aside

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.measures import is_finite
-from meterlake.operators.lookups import lookup
+from meterlake.operators.lookups import broadcast_if_few, lookup
 from meterlake.operators.ordering import mean_ranks
 from meterlake.operators.profiling import count_cells
 from meterlake.sources.workspace import materialise
@@ -21,26 +21,31 @@ def correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``pearson`` and ``spearman`` for each pair of columns, over the ``n`` rows in which all are finite.
 
     Both are null if either column is constant. The first scan ranks each column's distinct values;
-    the second looks up every row's centred values and ranks, and sums their products.
+    the second looks up every row's centred values and ranks, and sums their products. Only a column
+    with too many distinct values to broadcast costs a shuffle of the rows.
     """
     rows = table.select(*columns).where(reduce(and_, map(is_finite, columns)))
     counts = materialise(count_cells(rows, [], {name: F.col(name).cast("double") for name in columns}))
-    centred = materialise(_centre(mean_ranks(counts, ["column_name"]), counts.read())).read()
+    belongs = {name: F.col("column_name") == name for name in columns}
+    centred = materialise(
+        _centre(mean_ranks(counts, ["column_name"]), counts.read()),
+        F.array(*map(F.count_if, belongs.values())).alias("sizes"),
+    )
     for at, name in enumerate(columns):
-        own = centred.where(F.col("column_name") == name)
+        own = broadcast_if_few(centred.read().where(belongs[name]), centred.metrics["sizes"][at])
         rows = lookup(rows, own, name, "value", {f"_value{at}": "centred_value", f"_rank{at}": "centred_rank"})
 
     pairs = [
         F.struct(
             F.lit(columns[a]).alias("column_a"),
             F.lit(columns[b]).alias("column_b"),
-            _cosine(f"_value{a}", f"_value{b}").alias("pearson"),
-            _cosine(f"_rank{a}", f"_rank{b}").alias("spearman"),
+            _products(f"_value{a}", f"_value{b}").alias("pearson"),
+            _products(f"_rank{a}", f"_rank{b}").alias("spearman"),
         )
         for a, b in combinations(range(len(columns)), 2)
     ]
-    summed = rows.agg(F.count("*").alias("n"), F.array(*pairs).alias("pairs"))
-    return summed.select("n", F.inline("pairs")).select("column_a", "column_b", "n", "pearson", "spearman")
+    summed = rows.agg(F.count("*").alias("n"), F.array(*pairs).alias("pairs")).select("n", F.inline("pairs"))
+    return summed.select("column_a", "column_b", "n", _cosine("pearson"), _cosine("spearman"))
 
 
 def _centre(ranks: DataFrame, counts: DataFrame) -> DataFrame:
@@ -50,7 +55,8 @@ def _centre(ranks: DataFrame, counts: DataFrame) -> DataFrame:
         (F.max("value") - F.min("value")).alias("range"),
         ((F.sum("n") + 1) / 2).alias("mean_rank"),
     )
-    return ranks.join(columns, "column_name").select(
+    # One row per correlated column, whatever the size of the table.
+    return ranks.join(F.broadcast(columns), "column_name").select(
         "column_name",
         "value",
         F.try_divide(F.col("value") - F.col("mean"), "range").alias("centred_value"),
@@ -58,7 +64,12 @@ def _centre(ranks: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def _cosine(a: str, b: str) -> Column:
-    """The correlation of two centred columns, held within -1 and 1 against floating-point error."""
-    cosine = f"try_divide(sum({a} * {b}), sqrt(sum({a} * {a}) * sum({b} * {b})))"
-    return F.expr(f"IF(abs({cosine}) > 1, sign({cosine}), {cosine})")
+def _products(a: str, b: str) -> Column:
+    return F.expr(f"struct(sum({a} * {b}) AS ab, sum({a} * {a}) AS aa, sum({b} * {b}) AS bb)")
+
+
+def _cosine(products: str) -> Column:
+    """The correlation that ``_products`` stand for, held within -1 and 1 against floating-point error."""
+    summed = F.col(products)
+    cosine = F.try_divide(summed["ab"], F.sqrt(summed["aa"] * summed["bb"]))
+    return F.when(F.abs(cosine) > 1, F.signum(cosine)).otherwise(cosine).alias(products)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 from itertools import zip_longest
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,19 @@ def compare_layouts(current: DataFrame, archive: DataFrame) -> DataFrame:
     )
 
 
+def compare_copy(original: DataFrame, copy: DataFrame) -> DataFrame:
+    """Per column name: its type and non-null count on each side, and whether it is the ``same``.
+
+    Values are compared by a checksum that ignores their order, so no row has to be shuffled.
+    """
+    sides = {"original": original, "copy": copy}
+    before, after = (_census(table, side, checksum=_checksum) for side, table in sides.items())
+    same = reduce(and_, (F.equal_null(f"original_{fact}", f"copy_{fact}") for fact in ("type", "values", "checksum")))
+    return before.join(after, "column_name", "full").select(
+        "column_name", "original_type", "copy_type", "original_values", "copy_values", same.alias("same")
+    )
+
+
 def unify_layouts(layouts: Mapping[str, DataFrame], types: Mapping[str, DataType]) -> DataFrame:
     """Stack deliveries by column name, adding the name of each one's ``layout``. No row is lost.
 
@@ -66,8 +80,17 @@ def _convert(value: Column, source: DataType, target: DataType) -> Column:
     return value.try_cast(target)
 
 
-def _census(table: DataFrame, side: str) -> DataFrame:
-    counts = table.agg(F.array(*map(F.count, table.columns)).alias(f"{side}_values"))
-    names = F.lit([name.lower() for name in table.columns]).alias("column_name")
-    types = F.lit([data_type for _, data_type in table.dtypes]).alias(f"{side}_type")
-    return counts.select(F.inline(F.arrays_zip(names, types, f"{side}_values")))
+def _census(table: DataFrame, side: str, **aggregates: Callable[[str], Column]) -> DataFrame:
+    """One row per column, from one scan: its type, its non-null values and any further aggregates."""
+    facts = {
+        "column_name": F.lit([name.lower() for name in table.columns]),
+        f"{side}_type": F.lit([data_type for _, data_type in table.dtypes]),
+    }
+    for fact, aggregate in {"values": F.count, **aggregates}.items():
+        facts[f"{side}_{fact}"] = F.array(*map(aggregate, table.columns))
+    return table.agg(*(fact.alias(name) for name, fact in facts.items())).select(F.inline(F.arrays_zip(*facts)))
+
+
+def _checksum(name: str) -> Column:
+    # Sixteen bits per value leave room for 10**14 rows in a 64-bit sum.
+    return F.sum(F.hash(name).bitwiseAND(0xFFFF))

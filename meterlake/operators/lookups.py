@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from meterlake.errors import DuplicateKeyError
 
-BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+# Parquet grows about tenfold when it is unpacked into a hash table.
+BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+BROADCAST_LIMIT_ROWS = 1_000_000
 
 
 def is_small(table: DataFrame) -> bool:
@@ -27,6 +29,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
+def broadcast_if_few(table: DataFrame, counted_rows: int) -> DataFrame:
+    """``broadcast_if_small`` for a counted part of a table of numbers, which file sizes would overstate."""
+    return F.broadcast(table) if counted_rows <= BROADCAST_LIMIT_ROWS else table
+
+
 def require_unique(table: DataFrame, key: str, what: str) -> None:
     """Fail if a key is listed twice. Null keys match nothing in a join, so they may repeat."""
     counts = table.where(F.isnotnull(key)).groupBy(key).count()

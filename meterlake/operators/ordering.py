@@ -1,9 +1,9 @@
 """Exact quantiles and ranks of groups of any size.
 
 Spark's exact ``percentile`` and a window over a group both pull the whole group into one task.
-Here rows are first collapsed to one per distinct value. If many remain, the value axis is cut into
-bands of bounded size: one window runs over a group's band totals, another within each band, and
-their offsets add up to each value's exact position.
+Here rows are first collapsed to one per distinct value. If a group still has many, the value axis
+is cut into bands of bounded size: one window runs over a group's band totals, another within each
+band, and their offsets add up to each value's exact position.
 """
 
 from __future__ import annotations
@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.measures import sum_or_zero
-from meterlake.operators.lookups import join_null_safe
+from meterlake.operators.lookups import broadcast_if_small, join_null_safe
 from meterlake.sources.sinks import Stored
 from meterlake.sources.workspace import materialise
 
-# About the most rows that a single task is asked to put in order.
+# About the most rows of one group that a single task is asked to put in order.
 BAND_ROWS = 500_000
 
 
@@ -31,31 +31,26 @@ def count_values(rows: DataFrame, keys: Sequence[str], value: Column, *aggregate
 
 def counted_values() -> Column:
     """An aggregate over value counts: the number of non-null values they stand for."""
-    return sum_or_zero(F.when(F.isnotnull("value"), F.col("n")))
+    return sum_or_zero(_places_taken())
 
 
-def with_positions(
-    counts: Stored, keys: Sequence[str], wanted: Column | None = None, band_rows: int = BAND_ROWS
-) -> DataFrame:
-    """Add to each counted, non-null ``value`` the count ``below`` it and the ``total`` of its group.
+def with_positions(counts: Stored, keys: Sequence[str], band_rows: int = BAND_ROWS) -> DataFrame:
+    """Add to each counted ``value`` the count ``below`` it and the ``total`` of its group.
 
-    The ``n`` copies of a value hold positions ``below + 1`` to ``below + n``; NaN comes last.
-    ``wanted`` keeps the rows whose span contains a position of interest. It may use ``below``,
-    ``n``, ``total`` and the keys, and is tried on whole bands first, so the others are never sorted.
+    The ``n`` copies of a value hold positions ``below + 1`` to ``below + n``. NaN comes last, and
+    null holds no position.
     """
-    values = counts.read().where(F.isnotnull("value"))
-    wanted = F.lit(True) if wanted is None else wanted
-    edges = _band_edges(values, math.ceil(counts.rows / band_rows))
+    values = counts.read().withColumn("_places", _places_taken())
+    edges = _band_edges(counts, keys, band_rows)
     if not edges:
-        return _with_spans(values, keys, "value").where(wanted)
+        return _with_spans(values, keys, "value")
 
-    bucketizer = Bucketizer(
-        splits=[-math.inf, *edges, math.inf], inputCol="value", outputCol="band", handleInvalid="keep"
-    )
-    banded = bucketizer.transform(values)
-    bands = _with_spans(banded.groupBy(*keys, "band").agg(F.sum("n").alias("n")), keys, "band")
-    inside = join_null_safe(banded, bands.where(wanted).drop("n"), [*keys, "band"])
-    return inside.withColumn("below", F.col("below") + _count_before([*keys, "band"], "value")).where(wanted).drop("band")
+    splits = [-math.inf, *edges, math.inf]
+    banded = Bucketizer(splits=splits, inputCol="value", outputCol="_band", handleInvalid="keep").transform(values)
+    band = [*keys, "_band"]
+    offsets = _with_spans(banded.groupBy(*band).agg(F.sum("_places").alias("_places")), keys, "_band")
+    placed = join_null_safe(banded, broadcast_if_small(materialise(offsets).read()), band)
+    return placed.withColumn("below", F.col("below") + _places_before(band, "value")).drop("_band", "_places")
 
 
 def exact_quantiles(
@@ -70,33 +65,44 @@ def exact_quantiles(
     A quantile is the least value with at least that share of the non-null values at or below it.
     It is never interpolated, and null if the group has no values.
     """
-    ranks = {name: F.expr(f"greatest((total * {percent:d} + 99) div 100, 1)") for name, percent in percents.items()}
-    first, last = F.col("below") + 1, F.col("below") + F.col("n")
-    holds = {name: rank.between(first, last) for name, rank in ranks.items()}
-    found = with_positions(counts, keys, F.array_contains(F.array(*holds.values()), True), band_rows)
-    picks = found.select(*keys, *(F.when(held, F.col("value")).alias(name) for name, held in holds.items()))
-    together = counts.read().unionByName(picks, allowMissingColumns=True)
-    return together.groupBy(*keys).agg(*aggregates, *(F.min(name).alias(name) for name in percents))
+    at_or_below = F.col("below") + F.col("n")
+    quantiles = (
+        F.min(F.when(100 * at_or_below >= percent * F.col("total"), F.col("value"))).alias(name)
+        for name, percent in percents.items()
+    )
+    return with_positions(counts, keys, band_rows).groupBy(*keys).agg(*aggregates, *quantiles)
 
 
 def mean_ranks(counts: Stored, keys: Sequence[str], band_rows: int = BAND_ROWS) -> DataFrame:
     """The ``rank`` of each counted value in its group, from 1; equal values share their mean rank."""
     rank = F.col("below") + (F.col("n") + 1) / 2
-    return with_positions(counts, keys, band_rows=band_rows).select(*keys, "value", "n", rank.alias("rank"))
+    placed = with_positions(counts, keys, band_rows).where(F.isnotnull("value"))
+    return placed.select(*keys, "value", "n", rank.alias("rank"))
 
 
-def _band_edges(values: DataFrame, bands: int) -> list[float]:
-    """Cuts that leave about equally many rows in each band. They affect balance, never results."""
-    if bands <= 1:
+def _band_edges(counts: Stored, keys: Sequence[str], band_rows: int) -> list[float]:
+    """Cuts that divide the oversized groups evenly, if there are any. They affect balance, never results."""
+    if counts.rows <= band_rows:
         return []
-    cuts = values.approxQuantile("value", [band / bands for band in range(1, bands)], 0.1 / bands)
+    sizes = counts.read().groupBy(*keys).count()
+    oversized = materialise(sizes.where(F.col("count") > band_rows), F.sum("count").alias("values"))
+    if not oversized.rows:
+        return []
+    bands = math.ceil(oversized.metrics["values"] / band_rows)
+    crowded = join_null_safe(counts.read(), broadcast_if_small(oversized.read()), keys, "left_semi")
+    cuts = crowded.approxQuantile("value", [band / bands for band in range(1, bands)], 0.1 / bands)
     return sorted(set(filter(math.isfinite, cuts)))
 
 
-def _count_before(keys: Sequence[str], order: str) -> Column:
+def _places_taken() -> Column:
+    return F.when(F.isnotnull("value"), F.col("n")).otherwise(0)
+
+
+def _places_before(keys: Sequence[str], order: str) -> Column:
     so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum("n").over(so_far) - F.col("n")
+    return F.sum("_places").over(so_far) - F.col("_places")
 
 
 def _with_spans(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    return rows.withColumns({"below": _count_before(keys, order), "total": F.sum("n").over(Window.partitionBy(*keys))})
+    spans = {"below": _places_before(keys, order), "total": F.sum("_places").over(Window.partitionBy(*keys))}
+    return rows.withColumns(spans).drop("_places")

@@ -29,7 +29,7 @@ def stratified_sample(rows: DataFrame, stratum: str, one_in: int, seed: int) ->
 
     copies = entrants.groupBy(*_DIGEST, stratum).count()
     tickets = materialise(_low_tickets(join_null_safe(copies, quotas, [stratum]), stratum))
-    drawn = with_positions(tickets, [stratum, "_quota"], wanted=F.col("below") < F.col("_quota"))
+    drawn = with_positions(tickets, [stratum]).where(F.col("below") < F.col("_quota"))
     winners = materialise(drawn.select(*_DIGEST, "_copy"))
     if winners.rows != (strata.metrics["rows_due"] or 0):
         raise ValueError(f"seed {seed} left a stratum short of low tickets; choose another")

@@ -3,51 +3,49 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.jobs.bronze import DATE_PARTS, Bronze, ingest, ingest_trips
+from meterlake.jobs.bronze import Bronze, ingest, ingest_dates, ingest_trips
 from meterlake.jobs.recode import recode
 from meterlake.jobs.zones import upsert
-from meterlake.plans.inputs import INGEST_DATE, code_dictionary, zone_lookup
+from meterlake.operators.layouts import compare_copy
+from meterlake.operators.profiling import shape
+from meterlake.plans.inputs import INGEST_DATE, code_dictionary, raw_trips, zone_lookup
 from meterlake.sources.readers import read_table, table_path
 from meterlake.sources.workspace import work_folder
-from meterlake.sources.zone_csv import parse_zone_lines, write_zone_file
+from meterlake.sources.zone_csv import parse_zone_lines
 
 
 def describe_bronze(bronze: Bronze) -> DataFrame:
     """One row per stored dataset: its rows, its columns and its newest ingestion date, if it has dates."""
 
-    def describe(name: str, rows: DataFrame) -> DataFrame:
-        dated = set(DATE_PARTS) <= set(rows.columns)
-        newest = F.max(F.make_date(*DATE_PARTS)) if dated else F.lit(None).cast("date")
-        return rows.agg(
-            F.lit(name).alias("dataset"),
-            F.count("*").alias("n_rows"),
-            F.lit(len(rows.columns)).alias("n_columns"),
-            F.year(newest).alias("year"),
-            F.month(newest).alias("month"),
-            F.day(newest).alias("day"),
-        )
+    def describe(name: str, rows: DataFrame, dated_path: str | None = None) -> DataFrame:
+        newest = F.lit(dated_path and ingest_dates(bronze.spark, dated_path)[-1]).cast("date")
+        parts = F.year(newest).alias("year"), F.month(newest).alias("month"), F.day(newest).alias("day")
+        return shape(rows).select(F.lit(name).alias("dataset"), "*", *parts)
 
-    datasets = {"trips": bronze.trips(), "zones": bronze.zones(), "data_dictionary": bronze.dictionary()}
-    return reduce(DataFrame.unionByName, (describe(name, rows) for name, rows in datasets.items()))
+    return (
+        describe("trips", bronze.trips(), bronze.trips_path)
+        .union(describe("zones", bronze.zones()))
+        .union(describe("data_dictionary", bronze.dictionary(), bronze.dictionary_path))
+    )
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str, ingest_date: date = INGEST_DATE) -> DataFrame:
     """Land trips, the zone CSV and the code dictionary, and report what each dataset now holds."""
-    work = work_folder(spark, "ingest")
-    zone_file = f"{work}/zone_file"
-    write_zone_file(read_table(spark, data_dir, "zone_csv_lines"), zone_file)
-    trips, dictionary = table_path(data_dir, "trips"), table_path(data_dir, "data_dictionary")
-    return describe_bronze(ingest(spark, trips, zone_file, f"{work}/bronze", ingest_date, dictionary))
+    trips, zones, dictionary = (table_path(data_dir, name) for name in ("trips", "zone_csv_lines", "data_dictionary"))
+    root = work_folder(spark, "bronze")
+    ingest(spark, trips, zones, root, ingest_date, dictionary)
+    return describe_bronze(Bronze(spark, root))
 
 
 def bronze_trips(spark: SparkSession, data_dir: str, ingest_date: date = INGEST_DATE) -> DataFrame:
     """Land the raw trips, unchanged, under the date of ingestion."""
-    return ingest_trips(spark, table_path(data_dir, "trips"), work_folder(spark, "bronze"), ingest_date).trips()
+    root = work_folder(spark, "bronze")
+    ingest_trips(spark, table_path(data_dir, "trips"), root, ingest_date)
+    return Bronze(spark, root).trips()
 
 
 def bronze_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +72,8 @@ def zones_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def recode_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompress the trip files as Snappy, check the copy, and return it."""
     return recode(spark, table_path(data_dir, "trips"), work_folder(spark, "snappy")).copy
+
+
+def schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recompress the trip files, and show column by column that types and values survived."""
+    return compare_copy(raw_trips(spark, data_dir), recode_parquet(spark, data_dir))

@@ -6,6 +6,7 @@ import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlake.jobs import gold
 from meterlake.jobs.medallion import Medallion
@@ -44,16 +45,22 @@ def medallion_run(spark: SparkSession, data_dir: str, ingest_date: date = INGEST
 
 
 def gold_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold the monthly files one by one into the daily zone mart, and return the mart."""
-    gold_root = work_folder(spark, "gold")
-    gold.merge_new_files(raw_trips(spark, data_dir), gold_root)
+    """Fold the monthly files one by one into the daily zone mart, and return the mart.
+
+    The newest file is offered a second time, as a retry would offer it, and is turned away.
+    """
+    trips, gold_root = raw_trips(spark, data_dir), work_folder(spark, "gold")
+    applied = gold.merge_new_files(trips, gold_root)
+    gold.merge_new_files(trips.where(F.col("file_month").isin(applied[-1:])), gold_root)
     return gold.daily_mart(spark, gold_root).read()
 
 
 def gold_publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the monthly zone mart and the zones in a new database, and query them there by name."""
-    database = f"gold_{uuid.uuid4().hex[:12]}"
-    gold.publish_monthly(clean_trips(spark, data_dir), zone_lookup(spark, data_dir), work_folder(spark, "gold"), database)
+    """Publish the monthly zone mart and the zones in a new database, refresh them, and query them by name."""
+    database, root = f"gold_{uuid.uuid4().hex[:12]}", work_folder(spark, "gold")
+    tables = gold.monthly_tables(clean_trips(spark, data_dir), zone_lookup(spark, data_dir))
+    gold.publish(spark, tables, root, database)
+    gold.publish(spark, tables, root, database)
     return spark.sql(
         f"""
         SELECT mart.pickup_month, zones.service_zone, sum(trip_count) AS trip_count, sum(revenue) AS revenue

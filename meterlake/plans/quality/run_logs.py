@@ -5,27 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.parsing import TIME_PATTERN, parse_id
+from meterlake.functions.parsing import parse_id
+from meterlake.functions.times import seconds
+from meterlake.sources.job_log import END_MESSAGE, ROWS_MESSAGE, START_MESSAGE, parse_log_lines
 from meterlake.sources.readers import read_table
-from meterlake.sources.run_record import END_MESSAGE, ROWS_MESSAGE, START_MESSAGE
 from meterlake.sources.workspace import materialise
 
 BLOCK_LINES = 1 << 18
 
-_STAMP_LENGTH = len("YYYY-MM-DD HH:MM:SS,mmm")
-
-
-def parse_log_lines(lines: DataFrame) -> DataFrame:
-    """``stamp``, ``level`` and ``message`` of the lines that read 'time - LEVEL - message'."""
-    stamped = lines.where(F.col("line").rlike(rf"\A{TIME_PATTERN},[0-9]{{3}} - [A-Z]+ - "))
-    rest = F.substr("line", F.lit(_STAMP_LENGTH + len(" - ") + 1))
-    return (
-        stamped.withColumns({"stamp": F.substring("line", 1, _STAMP_LENGTH), "line": rest})
-        .withColumn("level", F.substring_index("line", " ", 1))
-        .withColumn("message", F.substr("line", F.length("level") + len(" - ") + 1))
-        .drop("line")
-    )
-
 
 def summarise_runs(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """One row per run in ``line_id``, ``log_file``, ``line``; a run lasts until its file's next start.
@@ -76,10 +63,29 @@ def summarise_runs(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFram
     )
 
 
+def daily_throughput(runs: DataFrame) -> DataFrame:
+    """Per starting date of summarised runs: how they ended, and how fast those went that succeeded."""
+    status, elapsed = F.col("status"), seconds(F.col("last_seen_at") - F.col("started_at"))
+    timed = (status == "succeeded") & F.isnotnull("rows_processed") & (elapsed > 0)
+    rows, taken = F.when(timed, F.col("rows_processed").cast("double")), F.when(timed, elapsed)
+    return runs.groupBy(F.to_date("started_at").alias("run_date")).agg(
+        F.count("*").alias("runs"),
+        F.count_if(status == "failed").alias("failed_runs"),
+        F.count_if(status == "unfinished").alias("unfinished_runs"),
+        F.max(taken).alias("longest_seconds"),
+        (F.sum(rows) / F.sum(taken)).alias("rows_per_second"),
+    )
+
+
 def run_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged run with its rows and status, exposing those that failed quietly or never finished."""
     return summarise_runs(read_table(spark, data_dir, "run_log"))
 
 
+def run_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures and rows per second of the logged runs day by day, to notice loads that are slowing down."""
+    return daily_throughput(run_log_report(spark, data_dir))
+
+
 def _to_time(stamp: str) -> Column:
     return F.replace(stamp, F.lit(","), F.lit(".")).cast("timestamp_ntz")

@@ -60,6 +60,6 @@ def enrich_code_left(spark: SparkSession, data_dir: str) -> DataFrame:
 def _build_layers(spark: SparkSession, data_dir: str, ingest_date: date) -> str:
     root = work_folder(spark, "lake")
     trips, zones, dictionary = (table_path(data_dir, name) for name in ("trips", "zones", "data_dictionary"))
-    bronze = ingest(spark, trips, zones, f"{root}/bronze", ingest_date, dictionary)
-    silver.build(spark, bronze.root, f"{root}/silver")
+    ingest(spark, trips, zones, f"{root}/bronze", ingest_date, dictionary)
+    silver.build(spark, f"{root}/bronze", f"{root}/silver")
     return f"{root}/silver"

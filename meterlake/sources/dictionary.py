@@ -16,7 +16,7 @@ CATEGORIES = {"payment_type": "payment_type", "ratecodeid": "RatecodeID", "vendo
 CARD, CASH, UNKNOWN_PAYMENT = 1, 2, 5
 METERED_RATE = 1
 
-# The published codes of New York yellow cab records, used when a load brings no dictionary.
+# The standard payment, tariff and vendor codes of meter records, for a load that brings no dictionary.
 STANDARD_CODES = {
     "payment_type": {
         1: "Credit card",

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
 import uuid
 from typing import Any
@@ -12,6 +11,7 @@ from pyspark.sql import SparkSession
 from meterlake.errors import IncompleteDatasetError
 
 SUCCESS_MARKER = "_SUCCESS"
+STREAM_LOG = "_spark_metadata"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -29,23 +29,6 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest that changes when a file or folder is added to or written again; no file is opened.
-
-    It covers the number and total size of the files, and the name and time of one of them.
-    """
-    file_system, pattern = _resolve(spark, path)
-    facts = []
-    for match in file_system.globStatus(pattern) or []:
-        summary = file_system.getContentSummary(match.getPath())
-        facts += [summary.getFileCount(), summary.getLength()]
-        listing = file_system.listFiles(match.getPath(), True)
-        if listing.hasNext():
-            first = listing.next()
-            facts += [first.getPath().toString(), first.getModificationTime()]
-    return hashlib.sha256(repr(facts).encode()).hexdigest()
-
-
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder. Nothing is ever replaced: an existing target is an error."""
     file_system, destination = _resolve(spark, target)
@@ -89,18 +72,19 @@ def mark_complete(spark: SparkSession, path: str) -> None:
 
 def require_complete(spark: SparkSession, path: str) -> None:
     """Fail unless a write of the dataset was committed, by a batch job or by a stream."""
-    if not any(exists(spark, f"{path}/{marker}") for marker in (SUCCESS_MARKER, "_spark_metadata")):
+    if not any(exists(spark, f"{path}/{marker}") for marker in (SUCCESS_MARKER, STREAM_LOG)):
         raise IncompleteDatasetError(f"no finished dataset at {path}")
 
 
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Fail if one path is or holds the other, since replacing the target would destroy input."""
-    first, second = (_qualified(spark, path).rstrip("/") + "/" for path in (source, target))
+    first, second = (qualified(spark, path).rstrip("/") + "/" for path in (source, target))
     if first.startswith(second) or second.startswith(first):
         raise ValueError(f"output {target} overlaps input {source}")
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme, as listings give it."""
     file_system, location = _resolve(spark, path)
     return file_system.makeQualified(location).toString()
 

@@ -6,15 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.measures import sums
+from meterlake.sources.listing import list_data_files
 
 _CHUNK_SCHEMA = "path string, column_name string, codec string, n_values bigint, compressed_bytes bigint"
 
 
-def list_data_files(spark: SparkSession, path: str) -> DataFrame:
-    """``path``, ``length`` and ``modificationTime`` of every data file under ``path``; none is opened."""
-    return spark.read.format("binaryFile").load(path, recursiveFileLookup=True).drop("content")
-
-
 def column_chunks(spark: SparkSession, path: str) -> DataFrame:
     """One row per column of every row group of every file. Executors fetch the footers only."""
 
