@@ -10,7 +10,7 @@ from meterlake.operators.ordering import with_positions
 from meterlake.sources.workspace import materialise
 
 _DIGEST = ["_digest_high", "_digest_low"]
-_COPIES_PER_CHUNK = 1 << 18
+COPIES_PER_CHUNK = 1 << 18
 
 
 def stratified_sample(rows: DataFrame, stratum: str, one_in: int, seed: int) -> DataFrame:
@@ -64,9 +64,9 @@ def _low_tickets(counted: DataFrame, stratum: str) -> DataFrame:
     copies, start, cutoff = F.col("count"), F.col("_start"), F.col("_cutoff")
     chunks = (
         counted.where((copies > 1) | _first_ticket_is_low())
-        .withColumn("_start", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_CHUNK))))
+        .withColumn("_start", F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_CHUNK))))
         .repartition(counted.sparkSession.sparkContext.defaultParallelism, *_DIGEST, "_start")
     )
-    numbered = chunks.withColumn("_copy", F.explode(F.sequence(start, F.least(start + _COPIES_PER_CHUNK - 1, copies))))
+    numbered = chunks.withColumn("_copy", F.explode(F.sequence(start, F.least(start + COPIES_PER_CHUNK - 1, copies))))
     tickets = numbered.withColumn("value", _ticket(F.col("_copy"))).where(F.col("value") < cutoff)
     return tickets.select(*_DIGEST, "_copy", stratum, "_quota", "value", F.lit(1).alias("n"))

@@ -27,7 +27,9 @@ def reconcile_fares(trips: DataFrame) -> DataFrame:
     """
     verifiable = reduce(and_, map(is_finite, ("total_amount", *CHARGES)))
     difference = F.col("total_amount") - reduce(add, map(F.col, CHARGES))
-    gaps = trips.fillna(0.0, list(CHARGES)).withColumn("gap", F.when(verifiable, difference))
+    # Not fillna, which would also turn a NaN charge into zero.
+    levied = trips.withColumns({charge: F.coalesce(charge, F.lit(0.0)) for charge in CHARGES})
+    gaps = levied.withColumn("gap", F.when(verifiable, difference))
     gap, size = F.col("gap"), F.abs("gap")
     return gaps.groupBy("file_month", "vendorid").agg(
         F.count_if(size <= HALF_CENT).alias("n_balanced"),

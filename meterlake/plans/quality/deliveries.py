@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.measures import finite, sum_or_zero
-from meterlake.functions.times import LONGEST_TRIP_MINUTES, duration, minutes, seconds
+from meterlake.functions.measures import finite, sum_or_zero, traffic
+from meterlake.functions.times import LONGEST_TRIP_MINUTES, duration, minutes, pickup_month, seconds
 from meterlake.operators.cleaning import is_clean
 from meterlake.operators.profiling import VALUE_SLOTS, value_counts
 from meterlake.operators.timeline import silences
-from meterlake.plans.inputs import file_range, raw_trips
+from meterlake.plans.inputs import clean_trips, file_range, raw_trips
 from meterlake.sources.schemas import DROPOFF, PICKUP, ROUTE
 from meterlake.sources.workspace import materialise
 
@@ -61,6 +61,16 @@ def timing_audit(trips: DataFrame) -> DataFrame:
     )
 
 
+def arrival_history(trips: DataFrame) -> DataFrame:
+    """Traffic and revenue of each pickup month by the file that brought them.
+
+    ``known_share`` is the share of the month's trips that had arrived once that file was in.
+    """
+    totals = trips.where(F.isnotnull(PICKUP)).groupBy(pickup_month(), "file_month").agg(*traffic())
+    month, arrived = Window.partitionBy("pickup_month"), F.sum("trip_count")
+    return totals.withColumn("known_share", arrived.over(month.orderBy("file_month")) / arrived.over(month))
+
+
 def drift(trips: DataFrame, band_width: float = 5.0) -> DataFrame:
     """How far each file's mix of values lies from that of the file before, per column.
 
@@ -115,6 +125,11 @@ def trip_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing_audit(raw_trips(spark, data_dir))
 
 
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each month was after each file, which tells how long to wait before closing one."""
+    return arrival_history(clean_trips(spark, data_dir))
+
+
 def monthly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each monthly file's codes, zones and bills have moved from the file before."""
     return drift(raw_trips(spark, data_dir))

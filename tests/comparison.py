@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -53,7 +55,16 @@ def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection,
     answer = connection.sql(sql)
     types = [str(data_type).lower() for data_type in answer.types]
     assert result.dtypes == [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(answer.columns, types)]
-    assert_rows(result, answer.fetchall())
+    # Only the rows that are not exactly equal need the slow, tolerant comparison.
+    found, wanted = connection.from_arrow(result.toArrow()), connection.from_arrow(answer.to_arrow_table())
+    assert_rows(found.except_(wanted).fetchall(), wanted.except_(found).fetchall())
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
 
 
 def _order(row: tuple) -> tuple:
