@@ -18,6 +18,7 @@ from meterlake.jobs.recode import CODECS
 from meterlake.plans.catalog import named_queries
 from meterlake.session import build_session
 from meterlake.sources.job_log import END_MESSAGE, LOG_FORMAT, ROWS_MESSAGE, START_MESSAGE
+from meterlake.sources.versioned import GRAINS
 
 log = logging.getLogger("meterlake")
 
@@ -43,6 +44,7 @@ OPTIONS = {
     "rows": {"help": "number of rows", "type": int},
     "columns": {"help": "numeric columns to profile (default: the trip measures)", "nargs": "+"},
     "codec": {"help": "codec of the copy (default: snappy)", "choices": CODECS},
+    "grain": {"help": "stretch of pickups that one correction rewrites (default: month)", "choices": GRAINS},
     "database": {"help": "catalog database of the tables"},
     "every": {"help": "keep watching at this interval, such as '1 minute' (default: take what is there and stop)"},
     "name": {"help": "one of: %(choices)s", "metavar": "NAME", "choices": sorted(named_queries())},
@@ -51,7 +53,7 @@ OPTIONS = {
 
 def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
     """The chosen command and its options. One without a default is required."""
-    parser = argparse.ArgumentParser(prog="meterlake", description="A Bronze / Silver / Gold lake of taxi meter records.")
+    parser = argparse.ArgumentParser(prog="meterlake", description="Build, maintain and query a lake of taxi trips.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():
         options = commands.add_parser(name, help=function.__doc__, description=function.__doc__)

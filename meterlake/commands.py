@@ -140,9 +140,11 @@ def audit_load(spark: SparkSession, bronze_root: str, target: str) -> DataFrame:
 
 
 @command("correct")
-def merge_corrections(spark: SparkSession, source: str, silver_root: str, trips: str | None = None) -> int:
+def merge_corrections(
+    spark: SparkSession, source: str, silver_root: str, trips: str | None = None, grain: str = "month"
+) -> int:
     """Merge vendors' corrections into stored trips, which are first loaded anew if trips are given."""
-    table = CorrectedTrips(spark, silver_root)
+    table = CorrectedTrips(spark, silver_root, grain)
     if trips:
         table.load(read_parquet(spark, trips))
     return table.merge(read_parquet(spark, source))
@@ -206,11 +208,11 @@ def stream_close(spark: SparkSession, landing: str, gold_root: str, every: str |
 
 @command("stream-corrections")
 def stream_corrections(
-    spark: SparkSession, landing: str, trips: str, gold_root: str, every: str | None = None
+    spark: SparkSession, landing: str, trips: str, gold_root: str, grain: str = "month", every: str | None = None
 ) -> StreamingQuery:
     """Keep daily revenue right as corrections arrive in any order."""
     arrivals = read_landing(spark, landing, CORRECTION_SCHEMA)
-    return start_corrections(arrivals, read_parquet(spark, trips), gold_root, every=every)
+    return start_corrections(arrivals, read_parquet(spark, trips), gold_root, grain, every)
 
 
 @command("runs")

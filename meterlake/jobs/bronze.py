@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.measures import revenue
-from meterlake.jobs.parallel import run_together
+from meterlake.parallel import run_together
 from meterlake.sources import files, sinks
 from meterlake.sources.dictionary import conform_dictionary, read_dictionary
 from meterlake.sources.readers import read_parquet

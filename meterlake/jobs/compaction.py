@@ -11,7 +11,7 @@ from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.errors import LakeError, ReconciliationError
-from meterlake.jobs.parallel import run_together
+from meterlake.parallel import run_together
 from meterlake.sources import files, sinks
 from meterlake.sources.listing import list_folders
 

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.errors import LakeError, ReconciliationError
 from meterlake.functions.times import pickup_date
 from meterlake.jobs.bronze import Bronze, folder_date, write_dated
-from meterlake.jobs.parallel import run_together
 from meterlake.operators.cleaning import keep_clean, rejected
 from meterlake.operators.labels import check_silver_lookups, with_silver_labels
+from meterlake.parallel import run_together
 from meterlake.sources import files, sinks
 from meterlake.sources.listing import list_folders
 from meterlake.sources.readers import read_parquet

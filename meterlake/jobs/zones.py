@@ -19,9 +19,13 @@ def merge_edition(zones: DataFrame, edition: DataFrame) -> DataFrame:
     because old trips still point to them.
     """
     labels, old, new = F.struct(*ZONE_LABELS), F.col("old"), F.col("new")
-    latest = edition.where(F.isnotnull("locationid")).groupBy("locationid").agg(F.max_by(labels, "line_no").alias("new"))
+    identified = edition.where(F.isnotnull("locationid"))
+    latest = identified.groupBy("locationid").agg(F.max_by(labels, "line_no").alias("new"))
     status = (
-        F.when(old.isNull(), "inserted").when(new.isNull(), "retired").when(old == new, "unchanged").otherwise("updated")
+        F.when(old.isNull(), "inserted")
+        .when(new.isNull(), "retired")
+        .when(old == new, "unchanged")
+        .otherwise("updated")
     )
     return (
         zones.select("locationid", labels.alias("old"))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.measures import is_finite
 from meterlake.operators.cleaning import keep_clean
-from meterlake.operators.lookups import broadcast_if_small, join_null_safe
+from meterlake.operators.lookups import broadcast_if_small, is_small, join_null_safe
 from meterlake.sources.schemas import TRIP_KEY
+from meterlake.sources.workspace import materialise
 
 
 def collapse_copies(trips: DataFrame, delivered: str = "file_month") -> DataFrame:
@@ -24,13 +25,16 @@ def match_reversals(trips: DataFrame) -> DataFrame:
     """For each trip and amount that was billed negatively, how many charges that cancels.
 
     A reversal cancels at most one charge of exactly its amount. Both kinds are counted rather than
-    paired, so the work stays linear however often a trip repeats.
+    paired, so the work stays linear however often a trip repeats. Reversals are rare: if their
+    digests can be broadcast, charges that have none are dropped before the shuffle.
     """
-    bill = F.col("total_amount")
-    counts = (
-        trips.where(is_finite("total_amount") & (bill != 0))
-        .groupBy(*TRIP_KEY, F.abs(bill).alias("amount"))
-        .agg(F.count_if(bill > 0).alias("n_charges"), F.count_if(bill < 0).alias("n_reversals"))
+    bill, amount = F.col("total_amount"), F.abs("total_amount")
+    billed, digest = trips.where(is_finite("total_amount") & (bill != 0)), F.xxhash64(*TRIP_KEY, amount)
+    reversals = materialise(billed.where(bill < 0).select(digest.alias("_digest")).distinct()).read()
+    if is_small(reversals):
+        billed = billed.join(F.broadcast(reversals), digest == F.col("_digest"), "left_semi")
+    counts = billed.groupBy(*TRIP_KEY, amount.alias("amount")).agg(
+        F.count_if(bill > 0).alias("n_charges"), F.count_if(bill < 0).alias("n_reversals")
     )
     matched = F.least("n_charges", "n_reversals")
     return counts.where(F.col("n_reversals") > 0).withColumns(

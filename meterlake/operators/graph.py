@@ -11,6 +11,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.functions.measures import sum_or_zero
 from meterlake.operators.lookups import broadcast_if_small, is_small
 from meterlake.sources.sinks import Stored
 from meterlake.sources.workspace import materialise, session_with
@@ -33,24 +34,24 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     stored_moves = materialise(_moves(edges, nodes.read(), even))
     session = _stepping_session(stored_moves, stored_moves.rows)
     moves = broadcast_if_small(stored_moves.read(session))
-
-    jumps = F.when(F.isnull("destination"), 0.0).otherwise((1 - damping) * even)
-    inflow = jumps + damping * F.sum(F.col("score") * F.col("chance"))
-    leaves_node = F.equal_null("node", "origin")
     scores = nodes.read(session).select("node", F.lit(even).alias("score"))
-    shrinkage, error = damping**_WALK_STEPS, 2.0
+
+    leaves_node, flow = F.equal_null("node", "origin"), F.col("score") * F.col("chance")
+    inflow = F.when(F.isnull("destination"), 0.0).otherwise((1 - damping) * even) + damping * F.sum(flow)
+    # The last step before a write also keeps each node's earlier score, which is the sum of what leaves it.
+    both_ends = "stack(2, destination, chance, 0D, origin, 0D, chance) AS (destination, chance, spent)"
+    error = 2.0
     while error > tolerance:
-        walked = scores
-        for _ in range(_WALK_STEPS):
-            walked = walked.join(moves, leaves_node).groupBy("destination").agg(inflow).toDF("node", "score")
-        both = walked.withColumn("change", F.col("score")).union(scores.select("node", F.lit(0.0), -F.col("score")))
+        for _ in range(_WALK_STEPS - 1):
+            scores = scores.join(moves, leaves_node).groupBy("destination").agg(inflow).toDF("node", "score")
+        last_step = scores.join(moves, leaves_node).selectExpr("score", both_ends).groupBy("destination")
         state = materialise(
-            both.groupBy("node").agg(F.sum("score").alias("score"), F.sum("change").alias("change")),
-            F.sum(F.abs("change")).alias("change"),
+            last_step.agg(inflow, F.sum(F.col("score") * F.col("spent"))).toDF("node", "score", "earlier"),
+            sum_or_zero(F.abs(F.col("score") - F.col("earlier"))).alias("change"),
             F.sum(F.when(F.isnotnull("node"), F.col("score"))).alias("outside_hub"),
         )
-        scores = state.read(session).drop("change")
-        error = shrinkage * min(error, (state.metrics["change"] or 0.0) / (1 - shrinkage))
+        scores = state.read(session).drop("earlier")
+        error = min(error * damping**_WALK_STEPS, state.metrics["change"] * damping / (1 - damping))
 
     share = F.col("score") / F.lit(state.metrics["outside_hub"])
     return state.read(edges.sparkSession).where(F.isnotnull("node")).select("node", share.alias("score"))

@@ -1,99 +1,39 @@
-"""Repeatable k-means with several starts.
-
-MLlib's starting points depend on how rows are partitioned, and it fits one start at a time. Here
-starting points are hashed from the ids, and all starts advance together in each pass over the
-points. Only the centres, ``starts * k`` vectors, are ever collected.
-"""
+"""MLlib's k-means, made repeatable and given several starts."""
 
 from __future__ import annotations
 
-import json
 import math
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-Centres = list[list[float]]
+from meterlake.parallel import run_together
+from meterlake.sources.workspace import materialise
 
-_SETTLED = 1e-12
+_POINTS_PER_TASK = 100_000
 
 
-def k_means(points: DataFrame, id_column: str, vector: str, k: int, starts: int = 12, seed: int = 0) -> DataFrame:
+def k_means(points: DataFrame, id_column: str, vector: str, k: int, starts: int = 4) -> DataFrame:
     """Add each point's ``cluster`` number and its ``squared_distance`` to that cluster's mean.
 
-    There are ``k`` non-empty clusters, or one per distinct vector if that is fewer, and every point
-    is in the cluster with the nearest mean. ``points`` is read many times and should be stored.
+    There are ``k`` clusters, or one per distinct vector if that is fewer. Every start runs until no
+    point changes its cluster, and the one with the least summed distance wins.
     """
-    candidates = _spread_seeds(points, id_column, vector, k, starts, seed)
-    best = candidates[0]
-    while best:
-        moved, costs = _lloyd_step(points, id_column, vector, candidates)
-        leader = min(range(starts), key=lambda start: round(costs[start], 9))
-        best = moved[leader]
-        if max(map(math.dist, best, candidates[leader])) < _SETTLED:
-            break
-        candidates = moved
-    distances = _distances(vector, _constant(best, "array<array<double>>"))
-    return points.withColumns(_nearest(distances))
-
-
-def _spread_seeds(points: DataFrame, id_column: str, vector: str, k: int, starts: int, seed: int) -> list[Centres]:
-    """k-means++: each next centre is a point drawn in proportion to its squared distance from the others."""
-    candidates: list[Centres] = [[] for _ in range(starts)]
-    for draw in range(k):
-        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(draw), "start", id_column), 12) + 1) / 2.0**52
-        weight = F.coalesce("squared_distance", F.lit(1.0))
-        eligible = _assign(points, vector, candidates).where(weight > 0)
-        for start, centre in eligible.groupBy("start").agg(F.max_by(vector, F.log(uniform) / weight)).collect():
-            candidates[start].append(centre)
-    return candidates
-
-
-def _lloyd_step(
-    points: DataFrame, id_column: str, vector: str, candidates: list[Centres]
-) -> tuple[list[Centres], list[float]]:
-    """Move each centre to the mean of its points; return the new centres and the old ones' costs."""
-    k, dimensions = len(candidates[0]), len(candidates[0][0])
-    mean = F.expr(f"array({', '.join(f'avg(`{vector}`[{at}])' for at in range(dimensions))})")
-    clusters = (
-        _assign(points, vector, candidates)
-        .groupBy("start", "cluster")
-        .agg(
-            mean.alias("mean"),
-            F.sum("squared_distance").alias("cost"),
-            F.max(F.struct("squared_distance", id_column, vector)).alias("farthest"),
-        )
-        .collect()
-    )
-    moved, costs = [], []
-    for start in range(len(candidates)):
-        own = {row.cluster: row for row in clusters if row.start == start}
-        # A centre that lost all its points starts over at the point that is served worst.
-        spare = max(row.farthest for row in own.values())[vector]
-        moved.append([own[cluster].mean if cluster in own else spare for cluster in range(k)])
-        costs.append(sum(row.cost for row in own.values()))
-    return moved, costs
-
-
-def _assign(points: DataFrame, vector: str, candidates: list[Centres]) -> DataFrame:
-    """Each point once per ``start``, with its nearest centre there."""
-    starts = F.posexplode(_constant(candidates, "array<array<array<double>>>")).alias("start", "centres")
-    measured = points.select("*", starts).withColumn("distances", _distances(vector, F.col("centres")))
-    return measured.withColumns(_nearest(F.col("distances")))
-
-
-def _distances(vector: str, centres: Column) -> Column:
-    def squared_distance(centre: Column) -> Column:
-        squares = F.zip_with(vector, centre, lambda a, b: (a - b) * (a - b))
-        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-
-    return F.transform(centres, squared_distance)
-
-
-def _nearest(distances: Column) -> dict[str, Column]:
-    least = F.array_min(distances)
-    return {"cluster": F.array_position(distances, least) - 1, "squared_distance": least}
-
-
-def _constant(nested: list, data_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(nested)), data_type)
+    stored = materialise(points)
+    if not stored.rows:
+        return stored.read().withColumns({"cluster": F.lit(0), "squared_distance": F.lit(0.0)})
+    vectors = stored.read().withColumn("features", array_to_vector(F.col(vector)))
+    # MLlib draws its first centres by position, so positions must follow from the ids alone.
+    ordered = vectors.repartition(math.ceil(stored.rows / _POINTS_PER_TASK), id_column).sortWithinPartitions(id_column)
+    # The block solver fails on fewer than k distinct vectors.
+    settings = {"predictionCol": "cluster", "k": k, "initSteps": k, "tol": 1e-12, "maxIter": 1000, "solver": "row"}
+    fits = (partial(KMeans(seed=start, **settings).fit, ordered) for start in range(starts))
+    best = min(run_together(points.sparkSession, fits), key=lambda model: round(model.summary.trainingCost, 9))
+
+    centre = F.get(F.lit([centre.tolist() for centre in best.clusterCenters()]), "cluster")
+    squares = F.zip_with(vector, centre, lambda a, b: (a - b) * (a - b))
+    distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+    return best.transform(vectors).withColumn("squared_distance", distance).drop("features")

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.operators.lookups import broadcast_if_small
+from meterlake.sources.workspace import materialise
+
 # Rows scoring above this are left out when the model is fitted again.
 _TRIM_SCORE = 3.0
 # A segment with fewer complete rows is judged by the model of all segments together.
@@ -23,80 +26,78 @@ def outlier_scores(
 ) -> DataFrame:
     """Add ``anomaly_score`` and the ``main_factor``, the feature that the others explain worst.
 
-    Each of the named ``segments`` gets a mean and a covariance from one aggregation, repeated
-    ``refits`` times without the outliers found so far, so that they cannot mask one another. The
-    score is the root mean square of the decorrelated features: about 1 for an ordinary row. Features
-    must be finite or null; a row is judged on those it has. ``noise`` is the least spread assumed
-    of any feature, which keeps a constant one from making every deviation infinite.
+    The score is the root mean square of the decorrelated features: about 1 for an ordinary row.
+    Features must be finite or null; a row is judged on those it has. ``noise`` is the least spread
+    assumed of any feature, which keeps a constant one from making every deviation infinite.
+
+    One scan counts the rows on a grid about as fine as that noise. Each of the named ``segments``,
+    and the rest as one more, gets a mean and a covariance from the grid, fitted ``refits`` more
+    times without the outliers found so far, so that they cannot mask one another. A second scan
+    scores the rows themselves.
     """
-    complete = rows.withColumn("_learn", F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in features)))
-    models = _fit(complete, features, segment, segments, noise)
+    numbers = (F.when(F.col(segment) == name, number) for number, name in enumerate(segments, start=1))
+    numbered = rows.withColumn("_segment", F.coalesce(*numbers, F.lit(0)))
+    snapped = [(F.rint(F.col(name) / (2 * noise)) * (2 * noise)).alias(name) for name in features]
+    grid = materialise(numbered.groupBy("_segment", *snapped).count()).read().dropna()
+    models = _fit(grid, features, len(segments) + 1, noise)
     for _ in range(refits):
-        ordinary = F.col("_learn") & (F.col("anomaly_score") <= _TRIM_SCORE)
-        trimmed = _score(complete, features, segment, models).withColumn("_learn", ordinary)
-        models = _fit(trimmed, features, segment, segments, noise)
-    return _score(rows, features, segment, models)
+        # Outliers lose their weight: a filter would have the whole score inlined into it.
+        weight = F.when(F.col("anomaly_score") <= _TRIM_SCORE, F.col("count")).otherwise(0)
+        models = _fit(_score(grid, features, models).withColumn("count", weight), features, len(models), noise)
+    return _score(numbered, features, models).drop("_segment")
 
 
-def _fit(
-    rows: DataFrame, features: Sequence[str], segment: str, segments: Sequence[str], noise: float
-) -> dict[str, Gaussian]:
-    """Each segment's model, from its rows marked ``_learn``."""
+def _fit(grid: DataFrame, features: Sequence[str], segments: int, noise: float) -> list[Gaussian]:
+    """Each segment's mean and covariance, from the weighted products of its features and a constant 1."""
     terms = ["1D", *(f"`{name}`" for name in features)]
-    products = F.expr(f"array({', '.join(f'sum({a} * {b})' for a, b in combinations_with_replacement(terms, 2))})")
-    # The mark goes into the key: as a filter it would be inlined, with the whole score, into the scan.
-    learning = F.when(F.col("_learn") & F.col(segment).isin(*segments), F.col(segment))
-    totals = {name: sums for name, sums in rows.groupBy(learning).agg(products).collect() if name is not None}
+    products = F.array(*(F.expr(f"sum(count * {a} * {b})") for a, b in combinations_with_replacement(terms, 2)))
+    moments = np.zeros((segments, len(terms), len(terms)))
+    for number, upper_triangle in grid.groupBy("_segment").agg(products).collect():
+        moments[number][np.triu_indices(len(terms))] = upper_triangle
 
-    def gaussian(upper_triangle: Sequence[float]) -> Gaussian:
-        moments = np.zeros((len(terms), len(terms)))
-        moments[np.triu_indices(len(terms))] = upper_triangle
-        moments = (moments + np.triu(moments, 1).T) / max(moments[0, 0], 1.0)
-        mean = moments[0, 1:]
-        return mean, moments[1:, 1:] - np.outer(mean, mean) + noise**2 * np.eye(len(features))
+    def gaussian(sums: np.ndarray) -> Gaussian:
+        means = (sums + np.triu(sums, 1).T) / max(sums[0, 0], 1.0)
+        centre = means[0, 1:]
+        return centre, means[1:, 1:] - np.outer(centre, centre) + noise**2 * np.eye(len(features))
 
-    pooled = gaussian(np.sum(list(totals.values()), axis=0))
-    return {name: gaussian(totals[name]) if totals.get(name, [0])[0] >= _LEAST_ROWS else pooled for name in segments}
+    return [gaussian(own if own[0, 0] >= _LEAST_ROWS else moments.sum(axis=0)) for own in moments]
 
 
-def _score(rows: DataFrame, features: Sequence[str], segment: str, models: dict[str, Gaussian]) -> DataFrame:
-    size, positions = len(features), range(len(features))
+def _score(rows: DataFrame, features: Sequence[str], models: Sequence[Gaussian]) -> DataFrame:
+    """A feature's surprise is how many standard deviations it lies from what the other features predict."""
+    places = range(len(features))
     pattern = " + ".join(f"IF(`{name}` IS NULL, 0, {1 << at})" for at, name in enumerate(features))
-    means = _by_segment({name: mean.tolist() for name, (mean, _) in models.items()}, segment, "array<double>")
-    precisions = _by_segment(
-        {name: _precisions(covariance) for name, (_, covariance) in models.items()}, segment, "array<array<double>>"
-    )
-    offsets = {f"_offset{at}": F.expr(f"coalesce(`{name}` - _mean[{at}], 0D)") for at, name in enumerate(features)}
-    pulls = {
-        f"_pull{row}": F.expr(" + ".join(f"_precision[{row * size + at}] * _offset{at}" for at in positions))
-        for row in positions
-    }
-    squared_distance = " + ".join(f"_offset{at} * _pull{at}" for at in positions)
-    # How many standard deviations each feature lies from what the other features predict, squared.
-    surprises = F.array(*(F.expr(f"try_divide(_pull{at} * _pull{at}, _precision[{at * size + at}])") for at in positions))
-    worst = F.array_position(surprises, F.array_max(surprises)).cast("int")
+    offsets = [f"coalesce(`{name}` - _mean{at}, 0D) AS _offset{at}" for at, name in enumerate(features)]
+    surprises = [" + ".join(f"_weight{of}_{at} * _offset{at}" for at in places) + f" AS _surprise{of}" for of in places]
+    squared_distance = " + ".join(f"_surprise{at} * _weight{at}_{at} * _offset{at}" for at in places)
+    score = F.expr(f"sqrt(abs({squared_distance}) / _present)")
+    worst = F.get(F.lit(list(features)), F.array_position("_sizes", F.array_max("_sizes")).cast("int") - 1)
     return (
-        rows.withColumns({"_mean": means, "_pattern": F.expr(pattern)})
-        .withColumns({"_precision": F.get(precisions, "_pattern"), **offsets})
-        .withColumns(pulls)
-        .select(
-            *rows.columns,
-            F.expr(f"sqrt(greatest({squared_distance}, 0D) / greatest(bit_count(_pattern), 1))").alias("anomaly_score"),
-            F.element_at(F.lit(list(features)), worst).alias("main_factor"),
-        )
+        rows.withColumn("_model", F.shiftleft("_segment", len(features)) + F.expr(pattern))
+        .join(broadcast_if_small(rows.sparkSession.createDataFrame(_parameters(models, len(features)))), "_model")
+        .selectExpr("*", *offsets)
+        .selectExpr("*", *surprises)
+        .withColumn("_sizes", F.array(*(F.abs(f"_surprise{at}") for at in places)))
+        .select(*rows.columns, score.alias("anomaly_score"), worst.alias("main_factor"))
     )
 
 
-def _precisions(covariance: np.ndarray) -> list[list[float]]:
-    """The flattened inverse covariance of each subset of the features, indexed by its bit pattern."""
-    size, inverses = len(covariance), []
-    for pattern in range(1 << size):
-        present = [at for at in range(size) if pattern >> at & 1]
-        block, inverse = np.ix_(present, present), np.zeros_like(covariance)
-        inverse[block] = np.linalg.inv(covariance[block])
-        inverses.append(inverse.ravel().tolist())
-    return inverses
+def _parameters(models: Sequence[Gaussian], features: int) -> pa.Table:
+    """For every segment and every subset of features a row may have: the means and the surprises' weights.
 
-
-def _by_segment(values: dict[str, list], segment: str, data_type: str) -> Column:
-    return F.try_element_at(F.from_json(F.lit(json.dumps(values)), f"map<string, {data_type}>"), segment)
+    The weights are the inverse covariance of the subset, each row divided by the root of its diagonal.
+    """
+    entries = []
+    for number, ((mean, covariance), pattern) in enumerate(product(models, range(1 << features))):
+        present = [at for at in range(features) if pattern >> at & 1]
+        block, weights = np.ix_(present, present), np.zeros_like(covariance)
+        precision = np.linalg.inv(covariance[block])
+        weights[block] = precision / np.sqrt(precision.diagonal())[:, None]
+        entries.append(
+            {"_model": number, "_present": max(len(present), 1)}
+            | {f"_mean{at}": value for at, value in enumerate(mean)}
+            | {f"_weight{of}_{at}": value for (of, at), value in np.ndenumerate(weights)}
+        )
+    table = pa.Table.from_pylist(entries)
+    # With a null check on every weight, the generated method would be too long for the JVM to compile.
+    return table.cast(pa.schema(field.with_nullable(False) for field in table.schema))

@@ -1,4 +1,4 @@
-"""Independent writes submitted side by side, so that a small one does not leave the cluster idle."""
+"""Independent Spark actions submitted side by side, so that a small one does not leave the cluster idle."""
 
 from __future__ import annotations
 

@@ -17,7 +17,8 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def named_queries() -> dict[str, Query]:
     """Every public function of ``(spark, data_dir)`` in this package, but for the plain table readers."""
-    modules = (importlib.import_module(found.name) for found in pkgutil.walk_packages(plans.__path__, "meterlake.plans."))
+    found = pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")
+    modules = (importlib.import_module(module.name) for module in found)
     return {
         name: function
         for module in modules

@@ -1,8 +1,8 @@
 -- Each clean, priced trip marked as a copy, as cancelled, or as standing, and summed by month.
 WITH marked AS (
     SELECT *, row_number() OVER (PARTITION BY struct_pack(*COLUMNS(* EXCLUDE (file_month)))) > 1 AS copied,
-           (vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid, abs(total_amount))::VARCHAR
-               AS bill
+           (vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid,
+            abs(total_amount))::VARCHAR AS bill
     FROM trips
     WHERE isfinite(total_amount)
 ), reversals AS (

@@ -24,7 +24,8 @@ def revenue_cube(trips: DataFrame, zones: DataFrame, dictionary: DataFrame) -> D
     dimensions = ["pickup_month", "borough", "payment_method"]
     totals = trips.groupBy(pickup_month(), "pulocationid", "payment_type").agg(*traffic())
     labelled = with_code_labels(with_borough(totals, zones), dictionary, "payment_type")
-    cube = labelled.cube(*dimensions).agg(F.grouping_id().cast("int").alias("rolled_up"), *sums("trip_count", "revenue"))
+    rolled_up = F.grouping_id().cast("int").alias("rolled_up")
+    cube = labelled.cube(*dimensions).agg(rolled_up, *sums("trip_count", "revenue"))
     return cube.select("rolled_up", *dimensions, "trip_count", "revenue")
 
 
@@ -41,7 +42,8 @@ def revenue_components(trips: DataFrame, zones: DataFrame) -> DataFrame:
     ]
     per_zone = trips.groupBy(pickup_month(), "pulocationid").agg(F.array(*figures).alias("figures"))
     stacked = with_borough(per_zone, zones).select("pickup_month", "borough", F.inline("figures"))
-    return stacked.groupBy("pickup_month", "borough", "component").agg(*sums("amount", "charged_trips", "missing_trips"))
+    components = stacked.groupBy("pickup_month", "borough", "component")
+    return components.agg(*sums("amount", "charged_trips", "missing_trips"))
 
 
 def tipping(trips: DataFrame, zones: DataFrame) -> DataFrame:

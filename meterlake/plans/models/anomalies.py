@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.functions.measures import finite
+from meterlake.functions.measures import is_finite
 from meterlake.functions.times import duration_minutes
 from meterlake.operators.labels import with_zone
 from meterlake.operators.outliers import outlier_scores
@@ -24,23 +24,24 @@ def score_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add each trip's ``segment``, its ``anomaly_score`` there, and the ``main_factor`` behind the score.
 
     Ordinary trips score about 1; those above 3 are worth a look. The factor is 'distance',
-    'duration', 'fare', 'tip' or 'bill'.
+    'duration', 'fare', 'tip' or 'extras', which is the rest of the bill.
     """
+    fare, tip = F.col("fare_amount"), F.col("tip_amount")
     features = {
-        "distance": finite("trip_distance"),
+        "distance": F.col("trip_distance"),
         "duration": duration_minutes(),
-        "fare": finite("fare_amount"),
-        "tip": finite("tip_amount"),
-        "bill": finite("total_amount"),
+        "fare": fare,
+        "tip": tip,
+        # Not the bill itself: a mistyped fare is in the bill too, and each would vouch for the other.
+        "extras": F.col("total_amount") - fare - tip,
     }
     located = with_zone(trips, zones, "pulocationid", pickup_service="service_zone")
     located = with_zone(located, zones, "dolocationid", dropoff_service="service_zone")
     at_airport = F.lit(AIRPORT_SERVICE_ZONE).isin(F.col("pickup_service"), F.col("dropoff_service"))
     place = F.when(at_airport, "airport").otherwise("city")
     tariff = F.when(F.col("ratecodeid") == METERED_RATE, "metered").otherwise("other")
-    described = located.withColumns(
-        {"segment": F.concat_ws("_", place, tariff), **{name: _signed_log(value) for name, value in features.items()}}
-    )
+    described = located.withColumns({"segment": F.concat_ws("_", place, tariff), **features})
+    described = described.withColumns({name: _signed_log(name) for name in features})
     scored = outlier_scores(described, list(features), "segment", SEGMENTS, _NOISE)
     return scored.select(*trips.columns, "segment", "anomaly_score", "main_factor")
 
@@ -52,5 +53,6 @@ def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*TRIP_KEY, *measures, "segment", "anomaly_score", "main_factor")
 
 
-def _signed_log(value: Column) -> Column:
-    return F.signum(value) * F.log1p(F.abs(value))
+def _signed_log(name: str) -> Column:
+    """A logarithm that also takes zero and negative values; null for those that are not finite."""
+    return F.when(is_finite(name), F.signum(name) * F.log1p(F.abs(name)))

@@ -27,7 +27,9 @@ def fit_tariffs(trips: DataFrame) -> DataFrame:
     miles_spread, minutes_spread, shared = F.var_pop(miles), F.var_pop("minutes"), F.covar_pop(miles, "minutes")
     with_miles, with_minutes = F.covar_pop(fare, miles), F.covar_pop(fare, "minutes")
     determinant = miles_spread * minutes_spread - shared * shared
-    divisor = F.when(determinant > _COLLINEAR * miles_spread * minutes_spread, determinant)
+    # Merging partial variances can leave a constant column a spread of rounding error instead of zero.
+    both_vary = (F.min(miles) < F.max(miles)) & (F.min("minutes") < F.max("minutes"))
+    divisor = F.when(both_vary & (determinant > _COLLINEAR * miles_spread * minutes_spread), determinant)
     per_mile = (with_miles * minutes_spread - with_minutes * shared) / divisor
     per_minute = (with_minutes * miles_spread - with_miles * shared) / divisor
     unexplained = F.var_pop(fare) - per_mile * with_miles - per_minute * with_minutes

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.measures import sum_or_zero
 from meterlake.functions.times import pickup_hour
 from meterlake.operators.cleaning import keep_clean
 from meterlake.operators.kmeans import k_means
+from meterlake.operators.lookups import broadcast_if_small
 from meterlake.plans.inputs import clean_trips, file_range, raw_trips
 from meterlake.sources.schemas import PICKUP
 from meterlake.sources.workspace import materialise
@@ -24,6 +25,7 @@ def forecast(trips: DataFrame, cutoff: Column, history_days: int = 84, horizon_d
 
     The forecast is the city's typical volume on that weekday times the zone's share of it. A zone's
     share on one weekday is pulled towards its overall share, the more so the fewer trips it has.
+    Both are learnt from typical days only, so that one festival does not inflate its zone for weeks.
     """
     opens, closes = (F.date_add(cutoff, days).cast("timestamp_ntz") for days in (-history_days, horizon_days))
     in_range = trips.where(F.isnotnull("pulocationid") & (F.col(PICKUP) >= opens) & (F.col(PICKUP) < closes))
@@ -31,20 +33,25 @@ def forecast(trips: DataFrame, cutoff: Column, history_days: int = 84, horizon_d
 
     day, count = F.col("day"), F.col("count")
     days = daily.read().withColumn("weekday", F.pmod(day, F.lit(7)))
-    history = days.where(day < 0)
-    zones = history.groupBy("pulocationid").agg(F.sum(count).alias("zone_trips"))
+    city_days = materialise(_typical_days(days.where(day < 0)), F.sum("volume").alias("trips"))
+    city_weekdays = city_days.read().groupBy("weekday").agg(
+        F.sum("volume").alias("city_trips"), F.avg("volume").alias("typical")
+    )
+    history = days.where(day < 0).join(broadcast_if_small(city_days.read()), ["weekday", "day"], "left")
+    typical_trips = sum_or_zero(F.when(F.isnotnull("volume"), count))
+    zones = history.groupBy("pulocationid").agg(typical_trips.alias("zone_trips"))
     zone_weekdays = history.groupBy("pulocationid", "weekday").agg(
-        F.sum(count).alias("seen"), sum_or_zero(F.when(day >= -7, count)).alias("naive_trips")
+        typical_trips.alias("seen"), sum_or_zero(F.when(day >= -7, count)).alias("naive_trips")
     )
     grid = (
         zones.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1))))
         .withColumn("weekday", day % 7)
         .join(zone_weekdays, ["pulocationid", "weekday"], "left")
-        .join(_city_weekdays(history), "weekday", "left")
+        .join(city_weekdays, "weekday", "left")
         .join(days.select("pulocationid", "day", count.alias("actual_trips")), ["pulocationid", "day"], "left")
         .fillna(0)
     )
-    share = F.col("zone_trips") / history.agg(F.sum(count)).scalar()
+    share = F.col("zone_trips") / F.lit(city_days.metrics["trips"])
     weekday_factor = (F.col("seen") + _PRIOR_TRIPS) / (share * F.col("city_trips") + _PRIOR_TRIPS)
     return grid.select(
         "pulocationid",
@@ -68,7 +75,7 @@ def demand_clusters(trips: DataFrame, clusters: int = 4, least_trips: int = 20)
         lambda hour: F.coalesce(F.try_element_at("by_hour", hour), F.lit(0)) / F.col("trip_count"),
     )
     profiles = zones.where(F.col("trip_count") >= least_trips).withColumn("profile", shares).drop("by_hour")
-    members = k_means(materialise(profiles).read(), "pulocationid", "profile", clusters)
+    members = k_means(profiles, "pulocationid", "profile", clusters)
     names = members.groupBy("cluster").agg(F.min("pulocationid").alias("cluster_id"))
     return members.join(names, "cluster").select(
         "pulocationid", "trip_count", "peak_hour", "cluster_id", "squared_distance"
@@ -87,10 +94,9 @@ def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand_clusters(clean_trips(spark, data_dir))
 
 
-def _city_weekdays(history: DataFrame) -> DataFrame:
-    """Per weekday, all the city's trips, and their mean on its typical days."""
+def _typical_days(history: DataFrame) -> DataFrame:
+    """The city's ``volume`` on the days near their weekday's median, which is itself one of the days."""
     volume, usual = F.col("volume"), F.col("usual")
     days = history.groupBy("weekday", "day").agg(F.sum("count").alias("volume"))
-    days = days.withColumn("usual", F.median(volume).over(Window.partitionBy("weekday")))
-    typical = F.avg(F.when(F.abs(volume - usual) <= _TYPICAL_DEVIATION * usual, volume))
-    return days.groupBy("weekday").agg(F.sum(volume).alias("city_trips"), F.coalesce(typical, F.max(usual)).alias("typical"))
+    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY volume) OVER (PARTITION BY weekday)")
+    return days.withColumn("usual", median).where(F.abs(volume - usual) <= _TYPICAL_DEVIATION * usual).drop("usual")

@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A delivery of a few megabytes holds many thousand trips, and is worth splitting over the cores.
+    "spark.sql.files.openCostInBytes": "1m",
+    # A task that feeds only a few partition folders writes to them directly, without sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # The default, INT96, stores zoned timestamps without column statistics.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of each column expression slows plan building severalfold.

@@ -29,7 +29,8 @@ def read_landing(
 
     Deliveries must appear whole: write them elsewhere, or under a name starting with ``_``, and rename.
     """
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path, recursiveFileLookup=True)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path, recursiveFileLookup=True)
 
 
 def start(writer: DataStreamWriter, root: str, name: str, every: str | None) -> StreamingQuery:

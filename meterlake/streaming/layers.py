@@ -6,12 +6,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from meterlake.jobs import silver
 from meterlake.jobs.bronze import DATE_PARTS, Bronze, with_ingest_date
 from meterlake.operators.cleaning import keep_clean
 from meterlake.operators.labels import check_silver_lookups, with_silver_labels
 from meterlake.sources.run_record import RunRecord
+from meterlake.sources.schemas import TRIP_SCHEMA
 from meterlake.streaming.batches import append_batch, read_batches, start
 
 
@@ -26,6 +28,12 @@ def start_bronze(arrivals: DataFrame, bronze_root: str, ingest_date: date, every
     return start(writer.options(path=path, compression="snappy"), bronze_root, "trips", every)
 
 
+def read_bronze(spark: SparkSession, bronze_root: str, schema: StructType = TRIP_SCHEMA) -> DataFrame:
+    """The trips that ``start_bronze`` has written so far, under the declared schema even if there are none."""
+    dated = StructType([*schema, *(StructField(part, IntegerType()) for part in DATE_PARTS)])
+    return spark.read.schema(dated).parquet(Bronze(spark, bronze_root).trips_path)
+
+
 def start_silver(
     arrivals: DataFrame, zones: DataFrame, dictionary: DataFrame, silver_root: str, every: str | None = None
 ) -> StreamingQuery:

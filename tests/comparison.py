@@ -9,6 +9,7 @@ from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
@@ -60,10 +61,15 @@ def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection,
     assert_rows(found.except_(wanted).fetchall(), wanted.except_(found).fetchall())
 
 
-def plan_of(result: DataFrame) -> str:
+def chance_to_outscore(scores: pd.Series, marked: pd.Series) -> float:
+    """The chance that a marked row scores higher than an unmarked one; ties count half."""
+    return (scores.rank()[marked].mean() - (marked.sum() + 1) / 2) / (~marked).sum()
+
+
+def plan_of(result: DataFrame, mode: str = "formatted") -> str:
     """The physical plan as ``explain`` prints it."""
     with redirect_stdout(StringIO()) as printed:
-        result.explain("formatted")
+        result.explain(mode)
     return printed.getvalue()
 
 

@@ -33,6 +33,7 @@ ODD_PICKUPS = [
     "2025-11-02 01:30",
     "9999-12-20 23:00",
 ]
+ODD_PAYMENT_TEXTS = ["1", " 1 ", "01", "1.0", "CARD", "", None, "-1", "1\n", "\t2", "9" * 18, "9" * 19]
 FILES = [date(2024, 12, 1), JAN, FEB, APR]
 
 ZONE_LINES = [
@@ -133,11 +134,12 @@ def _trips(chance: random.Random, count: int) -> list[dict]:
 
 
 def _corrections(chance: random.Random, trips: list[dict]) -> list[dict]:
+    bills = [25.0, 30.0, 0.0, None, NAN]
     corrections = [
         correction(
             number,
             f"2025-03-09 0{chance.randint(1, 3)}:30",
-            row | {"total_amount": chance.choice([25.0, 30.0, 0.0, None, NAN]), "payment_type": chance.choice([1, None])},
+            row | {"total_amount": chance.choice(bills), "payment_type": chance.choice([1, None])},
             withdrawn=chance.random() < 0.2,
         )
         for number, row in enumerate(chance.choices(trips[:120] + _trips(chance, 20), k=200))
@@ -151,7 +153,7 @@ def _archive(chance: random.Random) -> pa.Table:
         "vendorid": ([1, None, 2**40], pa.int64()),
         "passenger_count": ([0, 3, None], pa.int32()),
         "ratecodeid": ([1.0, -2.0, 1.5, NAN, INF, None, 2.0**62, 2.0**63, -(2.0**63)], pa.float64()),
-        "payment_type": (["1", " 1 ", "01", "1.0", "CARD", "", None, "-1", "1\n", "\t2", "9" * 18, "9" * 19], pa.string()),
+        "payment_type": (ODD_PAYMENT_TEXTS, pa.string()),
     }
     for name, (values, kind) in retyped.items():
         column = pa.array(chance.choices(values, k=len(table)), kind)
@@ -171,8 +173,8 @@ def _csv_lines() -> pa.Table:
 
 
 def _zones() -> pa.Table:
-    rows = [*ZONES, (5, "harbour ", "Old Docks", "Airport Zone"), (6, None, None, None), (50, "Marsh", "Unvisited", None)]
-    return pa.table(list(zip(*rows)), names=["locationid", "borough", "zone", "service_zone"])
+    odd = [(5, "harbour ", "Old Docks", "Airport Zone"), (6, None, None, None), (50, "Marsh", "Unvisited", None)]
+    return pa.table(list(zip(*ZONES, *odd)), names=["locationid", "borough", "zone", "service_zone"])
 
 
 def _dictionary() -> pa.Table:

@@ -36,7 +36,8 @@ def test_ingestion_lands_three_snappy_datasets_and_doubles_nothing_on_a_rerun(sp
 
     assert_rows(bronze.trips(), [(*row.values(), 2026, 5, 10) for row in TRIPS])
     assert_rows(bronze.zones(), ZONES)
-    assert_rows(bronze.dictionary().groupBy("category").count(), [("payment_type", 6), ("RatecodeID", 6), ("VendorID", 2)])
+    categories = bronze.dictionary().groupBy("category").count()
+    assert_rows(categories, [("payment_type", 6), ("RatecodeID", 6), ("VendorID", 2)])
     stored = data_files(bronze.root)
     assert {str(path.parent.relative_to(bronze.root)) for path in stored} == {
         "trips/year=2026/month=05/day=10",

@@ -45,7 +45,8 @@ def test_a_sample_has_exact_sizes_and_does_not_depend_on_input_order(spark):
     drawn = stratified_sample(table_of(spark, COLUMNS, rows), "stratum", 100, seed=42).collect()
 
     due = {name: math.ceil(size / 100) for name, size in sizes.items()}
-    assert Counter((row.stratum, row.weight) for row in drawn) == {(name, sizes[name] / n): n for name, n in due.items()}
+    assert Counter(row.stratum for row in drawn) == due
+    assert all(row.weight == sizes[row.stratum] / due[row.stratum] for row in drawn)
     reordered = table_of(spark, COLUMNS, reversed(rows)).repartition(5)
     assert_rows(stratified_sample(reordered, "stratum", 100, seed=42), drawn)
     with pytest.raises(AssertionError):

@@ -19,7 +19,7 @@ from meterlake.plans.models.tariff import fit_tariffs
 from meterlake.plans.models.zone_demand import demand_clusters, demand_forecast
 from meterlake.sources.schemas import DROPOFF, PICKUP
 from tests.builders import APR, FEB, INF, JAN, MAR, NAN, clean_rows, trip, trips_of, write_trips, zones_of
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, chance_to_outscore
 
 WITHOUT_ZONES = trip("2025-04-02", pulocationid=None, dolocationid=999, passenger_count=NAN, file_month=APR)
 ODD_TRIPS = [
@@ -73,11 +73,12 @@ def test_tariffs_are_the_least_squares_solution(spark, city):
     assert_rows(fit_tariffs(trips_of(spark, city + ODD_TRIPS + unmetered)), expected)
 
 
-def test_a_tariff_that_the_trips_do_not_determine_is_null(spark):
+@pytest.mark.parametrize("partitions", [1, 2, 3])
+def test_a_tariff_that_the_trips_do_not_determine_is_null(spark, partitions):
     too_few = [trip(), trip(minutes=17, trip_distance=3.3)]
     same_distance = [trip(minutes=n, trip_distance=0.1, fare_amount=n, file_month=FEB) for n in range(1, 8)]
     same_speed = [trip(minutes=3 * n, trip_distance=n / 10, fare_amount=n, file_month=MAR) for n in range(1, 8)]
-    tariffs = fit_tariffs(trips_of(spark, too_few + same_distance + same_speed))
+    tariffs = fit_tariffs(trips_of(spark, too_few + same_distance + same_speed).repartition(partitions))
     assert_rows(tariffs, [(month, count, None, None, None, None) for month, count in [(JAN, 2), (FEB, 7), (MAR, 7)]])
 
 
@@ -85,9 +86,9 @@ def test_durations_are_predicted_far_better_than_by_an_average_pace(spark, city,
     found = duration_model(spark, city_dir).toPandas()
     assert len(found) == 1 + sum(row["file_month"] == APR for row in city)
     assert found.predicted_minutes.between(1, 180).all()
-    at_one_pace = found.trip_distance * found.actual_minutes.sum() / found.trip_distance.sum()
-    model_error, pace_error = ((guess - found.actual_minutes).abs().mean() for guess in (found.predicted_minutes, at_one_pace))
-    assert model_error < 0.3 * pace_error
+    actual = found.actual_minutes
+    at_one_pace = found.trip_distance * actual.sum() / found.trip_distance.sum()
+    assert (found.predicted_minutes - actual).abs().mean() < 0.3 * (at_one_pace - actual).abs().mean()
 
 
 def test_models_without_earlier_files_make_no_claims(spark, tmp_path):
@@ -102,8 +103,7 @@ def test_cash_probabilities_rank_and_average_rightly_on_the_newest_file(spark, c
     assert found.cash_probability.between(0, 1).all() and (found.kind == "unknown").sum() == 2
     check = found[found.kind == "check"]
     cash = check.payment_type == 2
-    outscores_card = (check.cash_probability.rank()[cash].mean() - (cash.sum() + 1) / 2) / (~cash).sum()
-    assert set(check.file_month) == {APR} and outscores_card > 0.75
+    assert set(check.file_month) == {APR} and chance_to_outscore(check.cash_probability, cash) > 0.75
     assert check.cash_probability.mean() == pytest.approx(cash.mean(), abs=0.03)
 
 
@@ -123,11 +123,20 @@ def test_the_forecast_beats_repeating_last_week_and_learns_from_history_alone(sp
     assert_rows(forecast.drop("forecast_trips"), counted)
 
     found = forecast.where("forecast_date < '2025-04-28'").toPandas()
-    assert ((found.forecast_trips - found.actual_trips) ** 2).sum() < 0.8 * ((found.naive_trips - found.actual_trips) ** 2).sum()
+    actual = found.actual_trips
+    assert ((found.forecast_trips - actual) ** 2).sum() < 0.8 * ((found.naive_trips - actual) ** 2).sum()
     write_trips(tmp_path / "trips.parquet", [row for row in city if row["file_month"] < APR] + ODD_TRIPS)
     assert_rows(demand_forecast(spark, str(tmp_path)).drop("actual_trips"), forecast.drop("actual_trips"))
 
 
+def test_one_festival_does_not_inflate_the_forecast_of_its_zone(spark, tmp_path, city, city_dir):
+    def per_zone(data_dir):
+        return dict(demand_forecast(spark, data_dir).groupBy("pulocationid").sum("forecast_trips").collect())
+
+    write_trips(tmp_path / "trips.parquet", city + [trip("2025-02-11", pulocationid=2)] * 3000)
+    assert per_zone(str(tmp_path)) == pytest.approx(per_zone(city_dir), rel=0.02)
+
+
 def test_zones_with_the_same_rhythm_share_a_cluster_in_any_input_order(spark):
     chance = random.Random(9)
     hours = {zone: [round(chance.gauss(6 * zone, 1.5)) % 24 for _ in range(20 + 5 * zone)] for zone in range(16)}
@@ -135,8 +144,9 @@ def test_zones_with_the_same_rhythm_share_a_cluster_in_any_input_order(spark):
     rows += [trip(pulocationid=99)] * 19 + [trip(pulocationid=None), trip(None, pulocationid=99)] * 20
 
     profiles = np.array([np.bincount(own, minlength=24) / len(own) for own in hours.values()])
+    centres = [profiles[kind::4].mean(axis=0) for kind in range(4)]
     expected = [
-        (zone, len(hours[zone]), int(own.argmax()), zone % 4, float(((own - profiles[zone % 4 :: 4].mean(0)) ** 2).sum()))
+        (zone, len(hours[zone]), int(own.argmax()), zone % 4, math.dist(own, centres[zone % 4]) ** 2)
         for zone, own in enumerate(profiles)
     ]
     assert_rows(demand_clusters(trips_of(spark, rows)), expected)
@@ -153,7 +163,9 @@ def test_planted_oddities_get_the_highest_scores_and_the_right_reason(spark, cit
     usual = {"trip_distance": 3.0, "fare_amount": 14.5, "total_amount": 15.5}
     planted = {
         "duration": trip(minutes=-60, vendorid=11, **usual),
-        "tip": trip(vendorid=12, tip_amount=90.0, **usual),
+        "tip": trip(vendorid=12, tip_amount=90.0, **usual | {"total_amount": 105.5}),
+        "extras": trip(vendorid=14, **usual | {"total_amount": 60.0}),
+        "fare": trip(vendorid=15, **usual | {"fare_amount": 1450.0, "total_amount": 1451.0}),
         "distance": trip(vendorid=13, **usual | {"trip_distance": 30.0}),
     }
     scored = score_trips(trips_of(spark, [*city, *planted.values()]), zones_of(spark)).toPandas()

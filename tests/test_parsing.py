@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import calendar
+import random
 from itertools import product
 
 from pyspark.sql import functions as F
 
 from meterlake.functions.parsing import TIME_PATTERN, matches, parse_id
+from meterlake.sources.zone_csv import parse_zone_lines
 from tests.builders import table_of
 from tests.comparison import assert_rows
 
@@ -18,7 +20,8 @@ def test_the_time_pattern_knows_the_calendar(spark):
 
     dates = [*product([0, 2024, 2025], range(14), range(33)), *((year, 2, 29) for year in range(2500))]
     expected = [("{:04d}-{:02d}-{:02d} 23:59:59".format(*parts), exists(*parts)) for parts in dates]
-    expected += [(f"2025-01-01 {time}", False) for time in ("24:00:00", "00:60:00", "00:00:60", "0:00:00", "00:00:00\n")]
+    bad_times = ["24:00:00", "00:60:00", "00:00:60", "0:00:00", "00:00:00\n"]
+    expected += [(f"2025-01-01 {time}", False) for time in bad_times]
     texts = table_of(spark, "text string", expected)
     assert_rows(texts.select("text", matches(F.col("text"), TIME_PATTERN)), expected)
 
@@ -27,3 +30,19 @@ def test_an_id_is_plain_ascii_digits(spark):
     refused = ["", " 1", "+1", "-1", "1.0", "1\n", "١", "9" * 19, None]
     expected = [("007", 7), ("9" * 18, 10**18 - 1), *((text, None) for text in refused)]
     assert_rows(table_of(spark, "text string", expected).select("text", parse_id(F.col("text"))), expected)
+
+
+def test_any_labels_survive_a_round_trip_through_a_zone_line(spark):
+    chance = random.Random(10)
+
+    def label():
+        return "".join(chance.choices('"",, a\\\t#é\'', k=chance.randrange(5)))
+
+    def field(text):
+        needs_quotes = '"' in text or "," in text or chance.random() < 0.5
+        return '"{}"'.format(text.replace('"', '""')) if needs_quotes else text
+
+    zones = [(number, label(), label(), label()) for number in range(3000)]
+    lines = [(number, ",".join([str(number), *map(field, labels)])) for number, *labels in zones]
+    parsed = parse_zone_lines(table_of(spark, "line_no bigint, line string", lines)).drop("line_no")
+    assert_rows(parsed, [(number, *(text or None for text in labels)) for number, *labels in zones[1:]])

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from meterlake import plans
-from meterlake.jobs.parallel import run_together
+from meterlake.parallel import run_together
 from meterlake.plans.catalog import named_queries
 from tests.comparison import assert_matches_sql, connect
 

@@ -7,12 +7,13 @@ from functools import partial
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from meterlake.errors import LakeError
 from meterlake.jobs.bronze import Bronze, ingest
-from meterlake.jobs.parallel import run_together
 from meterlake.jobs.silver import silver_rows
 from meterlake.operators import lookups
+from meterlake.parallel import run_together
 from meterlake.plans.catalog import named_queries
 from meterlake.sources.workspace import materialise, session_with, shared_folder
 from tests.builders import DAY, Stop, stop
@@ -20,6 +21,7 @@ from tests.comparison import assert_rows, plan_of
 
 QUERIES = named_queries()
 CLEANING = {"trip_distance", "total_amount"}
+HINTS_ONLY = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def operators(plan: str) -> list[str]:
@@ -52,8 +54,14 @@ def test_reports_scan_few_columns_once_and_aggregate_before_any_shuffle_or_join(
     assert set(steps[: steps.index("HashAggregate")]) <= {"Scan", "Filter", "Project", "Generate"}
 
 
+@pytest.mark.parametrize("name", ["silver_all_labels", "gold_revenue_components", "trip_anomaly_scores"])
+def test_the_widest_queries_generate_no_method_too_long_for_the_jvm_to_compile(spark, odd_dir, name):
+    code = plan_of(QUERIES[name](session_with(spark, {"spark.sql.adaptive.enabled": "false"}), odd_dir), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_a_lookup_over_the_limit_is_joined_by_shuffle_with_the_same_result(spark, monkeypatch, odd_dir):
-    labelled = partial(QUERIES["silver_all_labels"], session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}))
+    labelled = partial(QUERIES["silver_all_labels"], session_with(spark, HINTS_ONLY))
     broadcast = labelled(odd_dir)
     monkeypatch.setattr(lookups, "BROADCAST_LIMIT_BYTES", 10)
     shuffled = labelled(odd_dir)
@@ -62,6 +70,35 @@ def test_a_lookup_over_the_limit_is_joined_by_shuffle_with_the_same_result(spark
     assert_rows(shuffled, broadcast)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "reversal_matching",
+        "route_fare_outliers",
+        "silver_merge_corrections",
+        "exploration_sample",
+        "measure_correlations",
+    ],
+)
+def test_queries_whose_broadcasts_grow_with_the_data_can_do_without_them(spark, monkeypatch, odd_dir, name):
+    usual = QUERIES[name](spark, odd_dir)
+    monkeypatch.setattr(lookups, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(lookups, "BROADCAST_LIMIT_ROWS", -1)
+    shuffled = QUERIES[name](session_with(spark, HINTS_ONLY), odd_dir)
+    assert "BroadcastExchange" not in operators(plan_of(shuffled))
+    assert_rows(shuffled, usual)
+
+
+def test_a_task_that_dies_in_mid_write_is_neither_stored_nor_counted_twice(spark):
+    def die_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("a loss made up for the test")
+
+    stored = materialise(spark.range(50_000, numPartitions=2).mapInArrow(die_on_the_first_attempt, "id bigint"))
+    assert stored.rows == stored.read().count() == 50_000
+
+
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     assert materialise(spark.range(3)).path.startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -66,7 +66,8 @@ def test_silver_keeps_real_trips_even_if_their_labels_are_unknown(spark, bronze,
 
 
 def test_a_row_group_whose_only_passing_value_is_nan_is_not_skipped(spark, tmp_path, bronze, root):
-    delivery = spark.read.parquet(write_trips(tmp_path / "t.parquet", [trip(trip_distance=v) for v in (0.0, NAN, -1.0)]))
+    rows = [trip(trip_distance=miles) for miles in (0.0, NAN, -1.0)]
+    delivery = spark.read.parquet(write_trips(tmp_path / "trips.parquet", rows))
     assert keep_clean(delivery).count() == 1
     bronze.land_trips(delivery, DAY)
     assert silver.build(spark, bronze.root, root).rows == 1

@@ -64,7 +64,8 @@ def test_recoding_fails_before_writing_if_the_input_is_missing_or_in_the_way(spa
 
 
 @pytest.mark.parametrize(
-    ("change", "error"), [(lambda rows: rows.distinct(), ReconciliationError), (lambda rows: rows.drop("extra"), SchemaError)]
+    ("change", "error"),
+    [(lambda rows: rows.distinct(), ReconciliationError), (lambda rows: rows.drop("extra"), SchemaError)],
 )
 def test_a_copy_that_differs_fails_the_recoding(spark, tmp_path, monkeypatch, delivery, change, error):
     tamper_with_writes(monkeypatch, change)

@@ -46,7 +46,8 @@ def landing(spark, tmp_path):
 
 def test_bronze_takes_each_file_once_and_keeps_repeated_rows(spark, landing):
     landing.deliver(lambda stream, root: layers.start_bronze(stream, root, DAY), FIRST, SECOND)
-    assert_rows(Bronze(spark, landing.root).trips(), [(*row.values(), 2026, 5, 10) for row in FIRST + SECOND])
+    for stored in (layers.read_bronze(spark, landing.root), Bronze(spark, landing.root).trips()):
+        assert_rows(stored, [(*row.values(), 2026, 5, 10) for row in FIRST + SECOND])
 
 
 def test_silver_labels_each_clean_trip_once_and_records_its_batches(spark, landing):
