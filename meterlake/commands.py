@@ -160,7 +160,7 @@ def lay_out_silver(spark: SparkSession, silver_root: str) -> int:
 def merge_daily(spark: SparkSession, trips: str, gold_root: str) -> DataFrame:
     """Fold new monthly files into the daily zone mart, and show which were new."""
     applied = gold.merge_new_files(read_parquet(spark, trips), gold_root)
-    return spark.createDataFrame([[month] for month in applied], "file_month date")
+    return spark.createDataFrame([[month] for month in applied], "file_month string")
 
 
 @command("publish")

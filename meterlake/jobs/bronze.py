@@ -48,11 +48,11 @@ def write_dated(rows: DataFrame, path: str, ingest_date: date, keep_history: boo
 
 
 def read_dated(spark: SparkSession, path: str, ingest_date: date | None = None) -> DataFrame:
-    """A finished dated dataset, or one date of it, with ``year``, ``month`` and ``day`` as integers."""
+    """A finished dataset, or one date folder of it, with any ``year``, ``month`` and ``day`` as integers."""
     files.require_complete(spark, path)
     folder = f"{path}/{date_folder(ingest_date)}" if ingest_date else path
     rows = spark.read.option("basePath", path).parquet(folder)
-    return rows.withColumns({part: F.col(part).cast("int") for part in DATE_PARTS})
+    return rows.withColumns({part: F.col(part).cast("int") for part in DATE_PARTS if part in rows.columns})
 
 
 def ingest_dates(spark: SparkSession, path: str) -> list[date]:

@@ -15,6 +15,9 @@ from meterlake.sources.readers import read_parquet
 
 CODECS = ("snappy", "zstd", "gzip", "uncompressed")
 
+# Stated outright, so that the copy has them whatever the cluster's Parquet defaults are.
+_ENCODING = {"parquet.enable.dictionary": "true", "parquet.column.statistics.enabled": "true"}
+
 log = logging.getLogger(__name__)
 
 
@@ -36,7 +39,7 @@ def recode(spark: SparkSession, source: str, target: str, codec: str = "snappy")
         raise ValueError(f"codec must be one of {CODECS}, not {codec!r}")
     files.require_apart(spark, source, target)
     original = read_parquet(spark, source)
-    sinks.replace(original, target, compression=codec)
+    sinks.replace(original, target, compression=codec, **_ENCODING)
 
     copy = read_parquet(spark, target)
     if differences := schema_differences(original.schema, copy.schema):

@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.errors import LakeError, ReconciliationError
 from meterlake.functions.times import pickup_date
-from meterlake.jobs.bronze import Bronze, folder_date, write_dated
+from meterlake.jobs.bronze import Bronze, folder_date, read_dated, write_dated
 from meterlake.operators.cleaning import keep_clean, rejected
 from meterlake.operators.labels import check_silver_lookups, with_silver_labels
 from meterlake.parallel import run_together
 from meterlake.sources import files, sinks
 from meterlake.sources.listing import list_folders
-from meterlake.sources.readers import read_parquet
 from meterlake.sources.run_record import RunRecord
 
 TRIPS = "trips_cleaned"
@@ -30,7 +29,8 @@ _PROCESSED_MARKER = "_processed.json"
 
 def silver_rows(bronze: Bronze) -> DataFrame:
     """What Silver holds for a Bronze layer: one scan, with two lookups joined and no shuffle."""
-    return _refine(bronze.trips(), *_checked_lookups(bronze))
+    trips, lookups = run_together(bronze.spark, [bronze.trips, partial(_checked_lookups, bronze)])
+    return _refine(trips, *lookups)
 
 
 def build(spark: SparkSession, bronze_root: str, silver_root: str) -> sinks.Stored:
@@ -67,9 +67,7 @@ def update(spark: SparkSession, bronze_root: str, silver_root: str) -> dict[date
 
 def read_trips(spark: SparkSession, silver_root: str) -> DataFrame:
     """The stored Silver trips. A dataset whose write did not finish is refused."""
-    path = f"{silver_root}/{TRIPS}"
-    files.require_complete(spark, path)
-    return read_parquet(spark, path)
+    return read_dated(spark, f"{silver_root}/{TRIPS}")
 
 
 def preview(spark: SparkSession, silver_root: str, rows: int = 10) -> DataFrame:
@@ -99,7 +97,7 @@ def lay_out_by_pickup_date(trips: DataFrame, silver_root: str) -> sinks.Stored:
 
 
 def _checked_lookups(bronze: Bronze) -> tuple[DataFrame, DataFrame]:
-    zones, dictionary = bronze.zones(), bronze.dictionary()
+    zones, dictionary = run_together(bronze.spark, [bronze.zones, bronze.dictionary])
     check_silver_lookups(zones, dictionary)
     return zones, dictionary
 

@@ -15,7 +15,7 @@ from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, MapType
+from pyspark.sql.types import ArrayType, DataType
 
 from meterlake.sources.workspace import materialise
 
@@ -41,9 +41,7 @@ class EffectsModel:
         """
         total = F.lit(self.intercept).cast("double")
         for factor, levels in self.effects.items():
-            listed = json.dumps({level: effect for level, effect in levels.items() if level is not None})
-            typed = MapType(rows.select(factor).schema[0].dataType, DoubleType())
-            effect = F.try_element_at(F.from_json(F.lit(listed), "map<string, double>").cast(typed), factor)
+            effect = F.try_element_at(_constant_map(levels, rows.select(factor).schema[0].dataType), factor)
             total += F.when(F.isnull(factor), levels.get(None, 0.0)).otherwise(F.coalesce(effect, F.lit(0.0)))
         for name, slope in self.slopes.items():
             total += slope * F.col(name)
@@ -103,3 +101,11 @@ def _solver(logistic: bool, penalty: float) -> Estimator:
 def _levels(factors: Sequence[str]) -> Column:
     """A row's terms: 'factor=level', or the bare factor for a null."""
     return F.array(*(F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in factors))
+
+
+def _constant_map(levels: Mapping[str | None, float], level_type: DataType) -> Column:
+    """The effects of the non-null levels. As JSON they reach the JVM in two calls instead of thousands."""
+    listed = [level for level in levels if level is not None]
+    keys = F.from_json(F.lit(json.dumps(listed)), "array<string>").cast(ArrayType(level_type))
+    effects = F.from_json(F.lit(json.dumps([levels[level] for level in listed])), "array<double>")
+    return F.map_from_arrays(keys, effects)

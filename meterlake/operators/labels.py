@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from meterlake.operators.lookups import lookup, require_unique
+from meterlake.parallel import run_together
 from meterlake.sources.dictionary import codes_of
 from meterlake.sources.schemas import ZONE_LABELS
 
@@ -45,5 +48,8 @@ def with_silver_labels(trips: DataFrame, zones: DataFrame, dictionary: DataFrame
 
 def check_silver_lookups(zones: DataFrame, dictionary: DataFrame) -> None:
     """Fail if labelling with these lookups would multiply trips."""
-    require_unique(zones, "locationid", "zone ids are")
-    require_unique(codes_of(dictionary, "payment_type"), "code", "payment codes are")
+    checks = [
+        partial(require_unique, zones, "locationid", "zone ids are"),
+        partial(require_unique, codes_of(dictionary, "payment_type"), "code", "payment codes are"),
+    ]
+    run_together(zones.sparkSession, checks)

@@ -6,7 +6,6 @@ import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterlake.jobs import gold
 from meterlake.jobs.medallion import Medallion
@@ -51,7 +50,7 @@ def gold_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     trips, gold_root = raw_trips(spark, data_dir), work_folder(spark, "gold")
     applied = gold.merge_new_files(trips, gold_root)
-    gold.merge_new_files(trips.where(F.col("file_month").isin(applied[-1:])), gold_root)
+    gold.merge_new_files(trips.where(gold.from_files(applied[-1:])), gold_root)
     return gold.daily_mart(spark, gold_root).read()
 
 

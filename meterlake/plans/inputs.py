@@ -36,5 +36,6 @@ def code_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_range(trips: DataFrame) -> tuple[Column, Column]:
     """The oldest and the newest ``file_month``, as constants so that filters on them reach the scan."""
-    oldest, newest = trips.agg(F.min("file_month"), F.max("file_month")).first()
+    # As text, because PySpark cannot pass dates before the year 1000 back to the JVM.
+    oldest, newest = trips.agg(F.min("file_month").cast("string"), F.max("file_month").cast("string")).first()
     return F.lit(oldest).cast("date"), F.lit(newest).cast("date")

@@ -17,6 +17,10 @@ SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # The default, INT96, stores zoned timestamps without column statistics.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streams and iterations repeat their plans. Without a class loader per session, and with room in
+    # the cache, generated code is compiled once for all of them.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

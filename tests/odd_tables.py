@@ -34,7 +34,7 @@ ODD_PICKUPS = [
     "9999-12-20 23:00",
 ]
 ODD_PAYMENT_TEXTS = ["1", " 1 ", "01", "1.0", "CARD", "", None, "-1", "1\n", "\t2", "9" * 18, "9" * 19]
-FILES = [date(2024, 12, 1), JAN, FEB, APR]
+FILES = [date.min, date(2024, 12, 1), JAN, FEB, date(2025, 2, 14), APR]
 
 ZONE_LINES = [
     '7,"A header","that looks","like a zone"',

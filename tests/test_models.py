@@ -18,6 +18,7 @@ from meterlake.plans.models.payment import fit_cash_model, predict_cash, unknown
 from meterlake.plans.models.tariff import fit_tariffs
 from meterlake.plans.models.zone_demand import demand_clusters, demand_forecast
 from meterlake.sources.schemas import DROPOFF, PICKUP
+from meterlake.sources.workspace import session_with
 from tests.builders import APR, FEB, INF, JAN, MAR, NAN, clean_rows, trip, trips_of, write_trips, zones_of
 from tests.comparison import assert_rows, chance_to_outscore
 
@@ -174,7 +175,9 @@ def test_planted_oddities_get_the_highest_scores_and_the_right_reason(spark, cit
     assert scored.anomaly_score.quantile(0.99) < 3
 
 
-def test_every_odd_trip_gets_a_finite_score_and_prediction(spark, odd_dir):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_every_odd_trip_gets_a_finite_score_and_prediction(spark, odd_dir, ansi):
+    spark = session_with(spark, {"spark.sql.ansi.enabled": ansi})
     scores = [row.anomaly_score for row in trip_anomaly_scores(spark, odd_dir).select("anomaly_score").collect()]
     assert len(scores) == len(clean_rows(odd_dir)) and all(0 <= score < INF for score in scores)
     assert duration_model(spark, odd_dir).where("(predicted_minutes BETWEEN 1 AND 180) IS NOT TRUE").isEmpty()
