@@ -35,7 +35,7 @@ OPTIONS = {
     "bronze_root": {"help": "folder of the Bronze layer"},
     "silver_root": {"help": "folder of the Silver layer"},
     "gold_root": {"help": "folder of the Gold layer"},
-    "ingest_date": {"help": "YYYY-MM-DD (default: today)", "type": date.fromisoformat, "default": date.today()},
+    "ingest_date": {"help": "YYYY-MM-DD (default: today)", "type": date.fromisoformat},
     "keep_history": {"help": "replace this ingestion date only", "action": "store_true"},
     "incremental": {"help": "process only the ingestion dates that Silver lacks", "action": "store_true"},
     "file_count": {"help": "spread the trips evenly over this many files, at the cost of a shuffle", "type": int},
@@ -59,9 +59,8 @@ def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
         options = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         _, *parameters = inspect.signature(function).parameters.values()
         for parameter in parameters:
-            settings = {"default": parameter.default, **OPTIONS[parameter.name]}
-            flag = "--" + parameter.name.replace("_", "-")
-            options.add_argument(flag, required=settings["default"] is parameter.empty, **settings)
+            flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
+            options.add_argument(flag, default=default, required=default is parameter.empty, **OPTIONS[parameter.name])
         options.add_argument("--log-file", help="local file to append the log to")
         options.add_argument("--show", type=int, default=50, help="rows of a resulting table to print (default: 50)")
     return parser.parse_args(argv)

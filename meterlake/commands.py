@@ -40,10 +40,15 @@ def command(name: str) -> Callable[[Command], Command]:
 
 @command("run")
 def run_all_layers(
-    spark: SparkSession, trips: str, zones: str, root: str, ingest_date: date, dictionary: str | None = None
+    spark: SparkSession,
+    trips: str,
+    zones: str,
+    root: str,
+    ingest_date: date | None = None,
+    dictionary: str | None = None,
 ) -> DataFrame:
     """Take raw inputs through Bronze and Silver to Gold, keeping the stages that an earlier start finished."""
-    return Medallion(spark, trips, zones, root, ingest_date, dictionary).run()
+    return Medallion(spark, trips, zones, root, ingest_date or date.today(), dictionary).run()
 
 
 @command("bronze")
@@ -52,13 +57,14 @@ def land_bronze(
     trips: str,
     zones: str,
     bronze_root: str,
-    ingest_date: date,
+    ingest_date: date | None = None,
     dictionary: str | None = None,
     keep_history: bool = False,
     file_count: int | None = None,
 ) -> int:
     """Land trips, the zone CSV and the code dictionary in Bronze."""
-    return bronze.ingest(spark, trips, zones, bronze_root, ingest_date, dictionary, keep_history, file_count)
+    day = ingest_date or date.today()
+    return bronze.ingest(spark, trips, zones, bronze_root, day, dictionary, keep_history, file_count)
 
 
 @command("silver")
@@ -173,7 +179,7 @@ def publish_tables(spark: SparkSession, bronze_root: str, silver_root: str, targ
 
 @command("stream-bronze")
 def stream_bronze(
-    spark: SparkSession, landing: str, bronze_root: str, ingest_date: date, every: str | None = None
+    spark: SparkSession, landing: str, bronze_root: str, ingest_date: date | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Add each arriving trip file to Bronze exactly once."""
     return layers.start_bronze(read_landing(spark, landing), bronze_root, ingest_date, every)

@@ -6,7 +6,7 @@ import logging
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.measures import revenue
@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 def date_folder(ingest_date: date) -> str:
     """The folder of an ingestion date, such as ``year=2026/month=05/day=10``."""
-    return "/".join(f"{part}={value}" for part, value in _date_parts(ingest_date).items())
+    return "/".join(f"{part}={value}" for part, value in zip(DATE_PARTS, ingest_date.isoformat().split("-")))
 
 
 def folder_date(folder: str) -> date:
@@ -32,9 +32,10 @@ def folder_date(folder: str) -> date:
     return date(*(int(name.partition("=")[2]) for name in folder.split("/")))
 
 
-def with_ingest_date(rows: DataFrame, ingest_date: date) -> DataFrame:
+def with_ingest_date(rows: DataFrame, ingest_date: date | Column) -> DataFrame:
     """Add the partition columns. They are written zero-padded, so that folders sort by date."""
-    return rows.withColumns({part: F.lit(value) for part, value in _date_parts(ingest_date).items()})
+    fields = F.split(F.lit(ingest_date).cast("string"), "-")
+    return rows.withColumns({part: fields[at] for at, part in enumerate(DATE_PARTS)})
 
 
 def write_dated(rows: DataFrame, path: str, ingest_date: date, keep_history: bool) -> int:
@@ -162,9 +163,5 @@ def ingest_trips(spark: SparkSession, trips_path: str, root: str, ingest_date: d
     return stage.rows
 
 
-def _date_parts(ingest_date: date) -> dict[str, str]:
-    return dict(zip(DATE_PARTS, ingest_date.isoformat().split("-")))
-
-
 def _report_schema(dataset: str, rows: DataFrame) -> None:
     log.info("Schema of %s: %s", dataset, rows.schema.simpleString())

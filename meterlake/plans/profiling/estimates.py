@@ -7,11 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.functions.measures import is_finite, sums
+from meterlake.functions.measures import finite, sums
 from meterlake.functions.times import pickup_date
 from meterlake.operators.labels import with_borough
-from meterlake.operators.ordering import exact_quantiles
-from meterlake.operators.profiling import count_cells
 from meterlake.operators.sampling import stratified_sample
 from meterlake.plans.inputs import clean_trips, zone_lookup
 from meterlake.sources import sinks
@@ -21,18 +19,28 @@ from meterlake.sources.workspace import materialise, work_folder
 # 2**14 registers: at most 8 KB per sketch, with a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
+PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+# An estimated percentile is at most one position in this many away from the true one.
+RANK_ACCURACY = 4000
+
 
 def zone_quantiles(trips: DataFrame, columns: Sequence[str] = ("total_amount", "trip_distance")) -> DataFrame:
     """The median, 90th and 99th percentile of each column's finite values per pickup zone.
 
-    Meters record cents and hundredths of a mile, so counts per value are smaller than quantile
-    sketches would be, and unlike those they are not merged in a single task per zone. The
-    estimates therefore come out exact.
+    Each task sends one sketch of bounded size per zone, however many different values it has seen.
     """
-    keys = ["pulocationid", "column_name"]
-    cells = count_cells(trips, ["pulocationid"], {name: F.col(name) for name in columns})
-    counts = materialise(cells.where(is_finite("value")))
-    return exact_quantiles(counts, keys, {"p50": 50, "p90": 90, "p99": 99}, F.sum("n").alias("n"))
+    summaries = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(finite(name)).alias("n"),
+            F.percentile_approx(finite(name), list(PERCENTILES.values()), RANK_ACCURACY).alias("estimates"),
+        )
+        for name in columns
+    ]
+    zones = trips.groupBy("pulocationid").agg(F.array(*summaries).alias("summaries"))
+    stacked = zones.select("pulocationid", F.inline("summaries")).where(F.col("n") > 0)
+    estimates = (F.get("estimates", at).alias(name) for at, name in enumerate(PERCENTILES))
+    return stacked.select("pulocationid", "column_name", "n", *estimates)
 
 
 def daily_route_sketches(trips: DataFrame) -> DataFrame:

@@ -29,7 +29,8 @@ def read_landing(
 
     Deliveries must appear whole: write them elsewhere, or under a name starting with ``_``, and rename.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark ignores a file that was written a week before the newest one, whenever it arrives.
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     return reader.parquet(path, recursiveFileLookup=True)
 
 

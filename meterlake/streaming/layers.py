@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -17,13 +18,16 @@ from meterlake.sources.schemas import TRIP_SCHEMA
 from meterlake.streaming.batches import append_batch, read_batches, start
 
 
-def start_bronze(arrivals: DataFrame, bronze_root: str, ingest_date: date, every: str | None = None) -> StreamingQuery:
-    """Append arriving trips to Bronze, unchanged, under the ingestion date.
+def start_bronze(
+    arrivals: DataFrame, bronze_root: str, ingest_date: date | None = None, every: str | None = None
+) -> StreamingQuery:
+    """Append arriving trips to Bronze, unchanged, under the ingestion date, or else the day of their batch.
 
     Spark's file sink logs the files of each finished batch, and readers see only those, so every
     file is loaded exactly once. For the same reason batch loads need a Bronze root of their own.
     """
-    writer = with_ingest_date(arrivals, ingest_date).writeStream.format("parquet").partitionBy(*DATE_PARTS)
+    dated = with_ingest_date(arrivals, ingest_date or F.current_date())
+    writer = dated.writeStream.format("parquet").partitionBy(*DATE_PARTS)
     path = Bronze(arrivals.sparkSession, bronze_root).trips_path
     return start(writer.options(path=path, compression="snappy"), bronze_root, "trips", every)
 

@@ -25,10 +25,10 @@ def zone_hourly(spark: SparkSession, gold_root: str) -> VersionedTable:
 
 def start_zone_hourly(arrivals: DataFrame, gold_root: str, every: str | None = None) -> StreamingQuery:
     """Keep traffic and revenue per hour and pickup zone, revising past hours when late trips come."""
+    mart, keys = zone_hourly(arrivals.sparkSession, gold_root), ["hour_start", "pulocationid"]
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        keys = ["hour_start", "pulocationid"]
-        add_totals(zone_hourly(batch.sparkSession, gold_root), batch.groupBy(*keys).agg(*traffic()), keys, batch_id)
+        add_totals(mart, batch.groupBy(*keys).agg(*traffic()), keys, batch_id)
 
     timed = keep_clean(arrivals).where(F.isnotnull(PICKUP))
     needed = timed.select(hour_start(PICKUP).alias("hour_start"), "pulocationid", "total_amount")
@@ -61,6 +61,7 @@ def start_daily_close(
 
     A trip is judged by its own file, not by when it arrives, so batch boundaries do not matter.
     """
+    mart = daily_close(arrivals.sparkSession, gold_root)
     booked, bill = makes_the_close(grace_hours), finite("total_amount")
     totals = [
         F.count_if(booked).alias("booked_trips"),
@@ -70,7 +71,6 @@ def start_daily_close(
     ]
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        mart = daily_close(batch.sparkSession, gold_root)
         if not is_applied(mart, batch_id):
             # The totals come last: committing them is what makes the batch count in both outputs.
             append_batch(batch.where(~booked).hint("rebalance"), f"{gold_root}/{_SET_ASIDE}", batch_id)

@@ -11,15 +11,35 @@ import pytest
 
 from meterlake.operators import sampling
 from meterlake.operators.sampling import stratified_sample
-from meterlake.plans.profiling.estimates import approx_distinct_routes, exploration_sample
+from meterlake.plans.profiling.estimates import (
+    PERCENTILES,
+    RANK_ACCURACY,
+    approx_distinct_routes,
+    exploration_sample,
+    zone_quantiles,
+)
 from meterlake.plans.silver.refining import clean_positive
 from meterlake.sources.schemas import PICKUP
-from tests.builders import NAN, table_of, trip, write_trips
+from tests.builders import INF, NAN, table_of, trip, write_trips
 from tests.comparison import assert_rows
 
 COLUMNS = "stratum string, a double, b double"
 
 
+def test_estimated_percentiles_are_values_near_the_true_position(spark):
+    chance = random.Random(11)
+    bills = {1: [chance.lognormvariate(3, 1) for _ in range(60_000)], None: [7.0, 5.0, 6.0], 2: [9.0]}
+    rows = [(zone, bill) for zone, own in bills.items() for bill in own] + [(1, INF), (2, NAN), (3, NAN), (3, None)]
+    trips = table_of(spark, "pulocationid bigint, total_amount double", rows).repartition(7)
+
+    found = zone_quantiles(trips, ["total_amount"]).collect()
+    assert {row.pulocationid: row.n for row in found} == {zone: len(own) for zone, own in bills.items()}
+    for row in found:
+        ordered = sorted(bills[row.pulocationid])
+        for name, share in PERCENTILES.items():
+            assert ordered.index(row[name]) + 1 == pytest.approx(share * row.n, abs=row.n / RANK_ACCURACY + 1)
+
+
 def test_routes_served_on_several_days_count_once_in_their_week_and_month(spark, tmp_path):
     chance = random.Random(6)
     days = [datetime(2024, 12, 27) + timedelta(days=offset) for offset in range(12)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from datetime import date, datetime
 
 import pytest
@@ -32,7 +34,9 @@ class Landing:
         """Drain the stream after each delivery, then lose its note that the batch was done, as a crash would."""
         for rows in deliveries:
             self.deliveries += 1
-            write_trips(self.folder / f"landing/{self.deliveries}.parquet", rows, schema)
+            path = write_trips(self.folder / f"landing/{self.deliveries}.parquet", rows, schema)
+            # Moved files keep their times, so each delivery here is a month older than the one before.
+            os.utime(path, (0, time.time() - self.deliveries * 30 * 86_400))
             start(read_landing(self.spark, str(self.folder / "landing"), schema), self.root).awaitTermination()
             last = max(self.folder.glob("lake/checkpoints/*/commits/[0-9]*"), key=lambda path: int(path.name))
             last.unlink()
@@ -50,6 +54,12 @@ def test_bronze_takes_each_file_once_and_keeps_repeated_rows(spark, landing):
         assert_rows(stored, [(*row.values(), 2026, 5, 10) for row in FIRST + SECOND])
 
 
+def test_without_an_ingestion_date_each_batch_lands_under_its_own_day(spark, landing):
+    landing.deliver(layers.start_bronze, SECOND)
+    recent = layers.read_bronze(spark, landing.root).where("datediff(current_date(), make_date(year, month, day)) <= 1")
+    assert recent.count() == len(SECOND)
+
+
 def test_silver_labels_each_clean_trip_once_and_records_its_batches(spark, landing):
     lookups = zones_of(spark), standard_dictionary(spark)
     landing.deliver(lambda stream, root: layers.start_silver(stream, *lookups, root), FIRST[-1:])
