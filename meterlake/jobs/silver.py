@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.errors import LakeError, ReconciliationError
 from meterlake.functions.times import pickup_date
 from meterlake.jobs.bronze import Bronze, folder_date, read_dated, write_dated
+from meterlake.operators.balancing import balance_by
 from meterlake.operators.cleaning import keep_clean, rejected
 from meterlake.operators.labels import check_silver_lookups, with_silver_labels
 from meterlake.parallel import run_together
@@ -88,11 +89,8 @@ def quarantine(trips: DataFrame, silver_root: str) -> tuple[sinks.Stored, sinks.
 
 
 def lay_out_by_pickup_date(trips: DataFrame, silver_root: str) -> sinks.Stored:
-    """Store trips in one folder per pickup date, so that a date range is read without the rest.
-
-    Rebalancing gives a quiet day a single file, and spreads a busy one over as many tasks as it needs.
-    """
-    dated = trips.select("*", pickup_date()).hint("rebalance", "pickup_date")
+    """Store trips in one folder per pickup date, so that a date range is read without the rest."""
+    dated = balance_by(trips.select("*", pickup_date()), "pickup_date")
     return sinks.replace(dated, f"{silver_root}/{BY_PICKUP_DATE}", ["pickup_date"])
 
 

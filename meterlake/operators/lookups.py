@@ -29,9 +29,9 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
-def broadcast_if_few(table: DataFrame, counted_rows: int) -> DataFrame:
-    """``broadcast_if_small`` for a counted part of a table of numbers, which file sizes would overstate."""
-    return F.broadcast(table) if counted_rows <= BROADCAST_LIMIT_ROWS else table
+def broadcast_if_few(table: DataFrame, most_rows: int) -> DataFrame:
+    """``broadcast_if_small`` for narrow rows of a known greatest number, which file sizes would overstate."""
+    return F.broadcast(table) if most_rows <= BROADCAST_LIMIT_ROWS else table
 
 
 def require_unique(table: DataFrame, key: str, what: str) -> None:

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from functools import partial
 from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from meterlake.errors import LakeError
 from meterlake.jobs.bronze import Bronze, ingest
 from meterlake.jobs.silver import silver_rows
-from meterlake.operators import lookups
+from meterlake.operators import balancing, lookups
 from meterlake.parallel import run_together
 from meterlake.plans.catalog import named_queries
 from meterlake.sources.workspace import materialise, session_with, shared_folder
@@ -89,6 +91,18 @@ def test_queries_whose_broadcasts_grow_with_the_data_can_do_without_them(spark,
     assert_rows(shuffled, usual)
 
 
+@pytest.mark.parametrize("hot", [-1, None])
+def test_identical_rows_of_a_hot_key_are_spread_and_quiet_keys_are_not(spark, monkeypatch, hot):
+    monkeypatch.setattr(balancing, "LEAST_ROWS_PER_TASK", 100)
+    uncoalesced = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    key = F.when(F.col("id") % 3 > 0, hot).otherwise(F.col("id") % 100).alias("key")
+    balanced = balancing.balance_by(uncoalesced.range(9000, numPartitions=8).select(key), "key")
+
+    placed = Counter(balanced.withColumn("task", F.spark_partition_id()).collect())
+    tasks = Counter(row.key for row in placed)
+    assert placed.total() == 9000 and tasks.pop(hot) > 1 and set(tasks.values()) == {1}
+
+
 def test_a_task_that_dies_in_mid_write_is_neither_stored_nor_counted_twice(spark):
     def die_on_the_first_attempt(batches):
         yield from batches
