@@ -8,6 +8,7 @@ import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -61,25 +62,27 @@ def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
         for parameter in parameters:
             flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
             options.add_argument(flag, default=default, required=default is parameter.empty, **OPTIONS[parameter.name])
+        options.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, as KEY=VALUE")
         options.add_argument("--log-file", help="local file to append the log to")
         options.add_argument("--show", type=int, default=50, help="rows of a resulting table to print (default: 50)")
     return parser.parse_args(argv)
 
 
-def execute(spark: SparkSession, command: str, log_file: str | None, show: int, **options: object) -> None:
-    """Run a command to its end. A failure is logged and raised again."""
-    with _logging_to(log_file):
+def execute(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run a parsed command to its end. A failure is logged and raised again."""
+    options = {name: value for name, value in vars(arguments).items() if name in OPTIONS}
+    with _logging_to(arguments.log_file):
         log.info(START_MESSAGE)
         try:
-            outcome = COMMANDS[command](spark, **options)
+            outcome = COMMANDS[arguments.command](spark, **options)
             if isinstance(outcome, DataFrame):
-                outcome.show(show, truncate=False)
+                outcome.show(arguments.show, truncate=False)
             elif isinstance(outcome, StreamingQuery):
                 outcome.awaitTermination()
             else:
                 log.info("%s%d", ROWS_MESSAGE, outcome)
         except Exception as error:
-            log.error("Command %s failed: %s", command, error)
+            log.error("Command %s failed: %s", arguments.command, error)
             raise
         log.info(END_MESSAGE)
 
@@ -87,14 +90,22 @@ def execute(spark: SparkSession, command: str, log_file: str | None, show: int,
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in a session of its own."""
     arguments = parse(argv)
-    with build_session(f"meterlake {arguments.command}") as spark:
-        execute(spark, **vars(arguments))
+    with build_session(f"meterlake {arguments.command}", dict(arguments.conf)) as spark:
+        execute(spark, arguments)
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value
 
 
 @contextmanager
 def _logging_to(log_file: str | None) -> Iterator[None]:
     handlers: list[logging.Handler] = [logging.StreamHandler()]
     if log_file:
+        Path(log_file).parent.mkdir(parents=True, exist_ok=True)
         handlers.append(logging.FileHandler(log_file, encoding="utf-8"))
     log.setLevel(logging.INFO)
     for handler in handlers:

@@ -13,7 +13,7 @@ from meterlake.functions.measures import revenue
 from meterlake.parallel import run_together
 from meterlake.sources import files, sinks
 from meterlake.sources.dictionary import conform_dictionary, read_dictionary
-from meterlake.sources.readers import read_parquet
+from meterlake.sources.readers import read_delivery, read_parquet
 from meterlake.sources.run_record import RunRecord
 from meterlake.sources.zone_csv import read_zones
 
@@ -49,22 +49,24 @@ def write_dated(rows: DataFrame, path: str, ingest_date: date, keep_history: boo
 
 
 def read_dated(spark: SparkSession, path: str, ingest_date: date | None = None) -> DataFrame:
-    """A finished dataset, or one date folder of it, with any ``year``, ``month`` and ``day`` as integers."""
+    """A finished dataset, or one date of it, with any ``year``, ``month`` and ``day`` as integers.
+
+    A column that only some dates were delivered with is null for the others.
+    """
     files.require_complete(spark, path)
-    folder = f"{path}/{date_folder(ingest_date)}" if ingest_date else path
-    rows = spark.read.option("basePath", path).parquet(folder)
-    return rows.withColumns({part: F.col(part).cast("int") for part in DATE_PARTS if part in rows.columns})
+    # Only the log at the top of a stream's dataset knows which files belong to finished batches.
+    if ingest_date and not files.exists(spark, f"{path}/{files.STREAM_LOG}"):
+        rows = spark.read.option("basePath", path).parquet(f"{path}/{date_folder(ingest_date)}")
+    else:
+        rows = spark.read.parquet(path, mergeSchema=len(ingest_dates(spark, path)) > 1)
+    rows = rows.withColumns({part: F.col(part).cast("int") for part in DATE_PARTS if part in rows.columns})
+    return rows.where(F.make_date(*DATE_PARTS) == ingest_date) if ingest_date else rows
 
 
 def ingest_dates(spark: SparkSession, path: str) -> list[date]:
-    """The ingestion dates of a finished dated dataset, oldest first, from its folder names alone."""
+    """The ingestion dates of a finished dataset, oldest first, from its folder names alone."""
     files.require_complete(spark, path)
-    return sorted(
-        folder_date(f"{year}/{month}/{day}")
-        for year in files.children(spark, path)
-        for month in files.children(spark, f"{path}/{year}")
-        for day in files.children(spark, f"{path}/{year}/{month}")
-    )
+    return [folder_date(folder) for folder in files.matching(spark, path, "year=*/month=*/day=*")]
 
 
 class Bronze:
@@ -142,7 +144,7 @@ def ingest(
     with RunRecord(spark, root, "bronze").stage("ingest") as stage:
         for source in filter(None, (trips_path, zones_path, dictionary_path)):
             bronze.require_outside(source)
-        trips = read_parquet(spark, trips_path)
+        trips = read_delivery(spark, trips_path)
         zones = read_zones(spark, zones_path)
         dictionary = conform_dictionary(read_dictionary(spark, dictionary_path))
         writes = [
@@ -159,7 +161,7 @@ def ingest_trips(spark: SparkSession, trips_path: str, root: str, ingest_date: d
     bronze = Bronze(spark, root)
     with RunRecord(spark, root, "bronze").stage("trips") as stage:
         bronze.require_outside(trips_path)
-        stage.rows = bronze.land_trips(read_parquet(spark, trips_path), ingest_date, keep_history)
+        stage.rows = bronze.land_trips(read_delivery(spark, trips_path), ingest_date, keep_history)
     return stage.rows
 
 

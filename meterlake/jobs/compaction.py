@@ -14,6 +14,7 @@ from meterlake.errors import LakeError, ReconciliationError
 from meterlake.parallel import run_together
 from meterlake.sources import files, sinks
 from meterlake.sources.listing import list_folders
+from meterlake.sources.readers import read_delivery
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
@@ -57,7 +58,7 @@ def compact(
 
 
 def _rewrite(spark: SparkSession, path: str, work: str, listed: Row) -> Compacted:
-    rows = spark.read.parquet(f"{path}/{listed.folder}", mergeSchema=True)
+    rows = read_delivery(spark, f"{path}/{listed.folder}")
     packed = sinks.replace(rows.coalesce(listed.quota), f"{work}/new/{_flat(listed.folder)}", maxRecordsPerFile="0")
     before, after = rows.count(), packed.read().count()
     if before != after:

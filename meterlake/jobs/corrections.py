@@ -31,16 +31,18 @@ class CorrectedTrips:
             rows = keep_clean(raw_trips).withColumn("correction_id", F.lit(None).cast("bigint"))
             if self.ledger.exists:
                 rows = apply_corrections(rows, self.ledger.read())
-            stage.rows = self.trips.commit(rows, self.trips.periods, regroup=False)
+            stage.rows = self.trips.commit(rows, self.trips.periods, regroup=False, ledger=self.ledger.commits)
 
     def merge(self, corrections: DataFrame) -> int:
         """Update, insert and withdraw trips. Readers see the earlier table until the merge is whole.
 
         Merging the same corrections again changes nothing, so a merge that stopped is simply repeated.
-        Returns the number of rows in the periods that were rewritten.
+        If it got as far as the ledger, any later merge completes it. Returns the number of rows in the
+        periods that were rewritten.
         """
         with self._record.stage("merge") as stage:
-            periods = self.ledger.merge(corrections, latest_corrections)
+            self.ledger.merge(corrections, latest_corrections)
+            periods = self.ledger.written_after(self.trips.progress.get("ledger", 0))
             merged = apply_corrections(self.trips.read(periods), self.ledger.read(periods))
-            stage.rows = self.trips.commit(merged, periods, regroup=False)
+            stage.rows = self.trips.commit(merged, periods, regroup=False, ledger=self.ledger.commits)
         return stage.rows

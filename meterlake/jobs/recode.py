@@ -11,7 +11,7 @@ from meterlake.errors import ReconciliationError, SchemaError
 from meterlake.operators.layouts import schema_differences
 from meterlake.sources import files, sinks
 from meterlake.sources.footers import column_chunks
-from meterlake.sources.readers import read_parquet
+from meterlake.sources.readers import read_delivery, read_parquet
 
 CODECS = ("snappy", "zstd", "gzip", "uncompressed")
 
@@ -34,11 +34,12 @@ def recode(spark: SparkSession, source: str, target: str, codec: str = "snappy")
     """Rewrite ``source`` at ``target`` under another codec, split by split and without a shuffle.
 
     Fails if the copy differs in schema or row count, or if any of its row groups has another codec.
+    The partition folders of a source become ordinary columns of the copy.
     """
     if codec not in CODECS:
         raise ValueError(f"codec must be one of {CODECS}, not {codec!r}")
     files.require_apart(spark, source, target)
-    original = read_parquet(spark, source)
+    original = read_delivery(spark, source)
     sinks.replace(original, target, compression=codec, **_ENCODING)
 
     copy = read_parquet(spark, target)

@@ -29,6 +29,13 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def matching(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """Sorted paths, relative to the folder ``path``, that fit a glob pattern."""
+    file_system, location = _resolve(spark, f"{path}/{pattern}")
+    found = (status.getPath().toString() for status in file_system.globStatus(location) or [])
+    return sorted("/".join(match.split("/")[-len(pattern.split("/")) :]) for match in found)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder. Nothing is ever replaced: an existing target is an error."""
     file_system, destination = _resolve(spark, target)

@@ -10,10 +10,15 @@ CSV_DIALECT = {"quote": '"', "escape": '"'}
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet file or folder, with the schema of its footers and any partition columns."""
+    """A Parquet file or folder, with the schema of one of its footers and any partition columns."""
     return spark.read.parquet(path)
 
 
+def read_delivery(spark: SparkSession, path: str) -> DataFrame:
+    """``read_parquet`` for files that must be copied whole: a column that only some of them have is kept."""
+    return spark.read.parquet(path, mergeSchema=True)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where the raw table ``name`` lies in a folder of raw tables."""
     return f"{data_dir}/{name}.parquet"

@@ -37,10 +37,15 @@ class VersionedTable:
         if self._version.get("layout", self._layout) != self._layout:
             raise ValueError(f"{path} is laid out by {self._version['layout']}, not {self._layout}")
 
+    @property
+    def commits(self) -> int:
+        """The number of commits so far."""
+        return self._version["number"]
+
     @property
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return self._version["number"] > 0
+        return self.commits > 0
 
     @property
     def periods(self) -> list[str]:
@@ -52,6 +57,10 @@ class VersionedTable:
         """The notes that commits have left, such as the inputs applied so far."""
         return self._version["progress"]
 
+    def written_after(self, commits: int) -> list[str]:
+        """The periods whose rows were written by a later commit than the given one."""
+        return [period for period in self.periods if _commit_of(self._version["folders"][period]) > commits]
+
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The rows of the given periods, or of all. Files of other periods are not opened."""
         return _read_version(self._spark, self.path, self._version if self.exists else None, periods)
@@ -73,7 +82,7 @@ class VersionedTable:
         Rows are shuffled into files of a good size, unless ``regroup`` is off because they come in
         files of about one period each. Returns the number of rows written.
         """
-        number = self._version["number"] + 1
+        number = self.commits + 1
         folder = f"data/{number}-{uuid.uuid4().hex[:12]}"
         laid_out = rows.withColumn("period", self._period())
         if regroup:
@@ -112,11 +121,15 @@ def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     version = _latest_version(spark, path)
     if version is None:
         return []
-    writes = [name for name in files.children(spark, f"{path}/data") if int(name.split("-")[0]) <= version["number"]]
-    stored = {f"data/{write}/{name}" for write in writes for name in files.children(spark, f"{path}/data/{write}")}
+    number = version["number"]
+    stored = {folder for folder in files.matching(spark, path, "data/*/period=*") if _commit_of(folder) <= number}
     return sorted(f"{path}/{folder}" for folder in stored - set(version["folders"].values()))
 
 
+def _commit_of(folder: str) -> int:
+    return int(folder.removeprefix("data/").partition("-")[0])
+
+
 def _latest_version(spark: SparkSession, path: str) -> dict[str, Any] | None:
     names = files.children(spark, f"{path}/versions")
     return files.read_json(spark, f"{path}/versions/{names[-1]}") if names else None

@@ -13,8 +13,21 @@ from meterlake.jobs.zones import upsert
 from meterlake.sources.readers import read_lines
 from meterlake.sources.run_record import read_runs
 from meterlake.sources.zone_csv import parse_zone_lines, read_zone_lines, read_zones
-from tests.builders import DAY, FEB, JAN, NAN, NEXT_DAY, ZONES
-from tests.builders import data_files, table_of, trip, trips_of, write_trips, write_zone_csv, zones_of
+from tests.builders import (
+    DAY,
+    FEB,
+    JAN,
+    NAN,
+    NEXT_DAY,
+    ZONES,
+    data_files,
+    table_of,
+    trip,
+    trips_of,
+    write_trips,
+    write_zone_csv,
+    zones_of,
+)
 from tests.comparison import assert_rows
 from tests.odd_tables import GOOD_CSV_LINE
 

@@ -31,8 +31,8 @@ def run(spark, tmp_path, capsys):
     """Runs a command line in which ``@`` stands for the test's folder, and returns all it printed."""
 
     def run_line(line: str) -> str:
-        words = [word.replace("@", f"{tmp_path}/") for word in f"{line} --log-file @job.log".split()]
-        cli.execute(spark, **vars(cli.parse(words)))
+        words = [word.replace("@", f"{tmp_path}/") for word in f"{line} --log-file @logs/job.log".split()]
+        cli.execute(spark, cli.parse(words))
         return "".join(capsys.readouterr())
 
     write_zone_csv(tmp_path / "zones.csv")
@@ -109,7 +109,7 @@ def test_a_failure_is_raised_and_the_log_reads_back_as_runs(spark, tmp_path, run
     run("recode --source @landing --target @copy")
     with pytest.raises(IncompleteDatasetError):
         run("silver --bronze-root @absent --silver-root @silver")
-    runs = summarise_logs(spark, f"{tmp_path}/job.log").select("status", "rows_processed")
+    runs = summarise_logs(spark, f"{tmp_path}/logs").select("status", "rows_processed")
     assert_rows(runs, [("succeeded", 3), ("failed", None)])
 
 

@@ -68,7 +68,8 @@ def test_the_latest_correction_wins_in_any_order_of_arrival(spark, tmp_path, bat
     assert_rows(table.trips.read().select("vendorid", "total_amount", "correction_id"), MERGED)
 
 
-def test_a_stopped_merge_leaves_the_earlier_table_and_a_reload_keeps_the_corrections(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("next_batch", [NEWER, []], ids=["repeated", "followed by another"])
+def test_a_stopped_merge_leaves_the_earlier_table_and_is_not_lost(spark, tmp_path, monkeypatch, next_batch):
     table = CorrectedTrips(spark, str(tmp_path))
     table.load(trips_of(spark, TRIPS))
     loaded = bills(spark, tmp_path).collect()
@@ -78,7 +79,7 @@ def test_a_stopped_merge_leaves_the_earlier_table_and_a_reload_keeps_the_correct
     assert_rows(bills(spark, tmp_path), loaded)
 
     restarted = CorrectedTrips(spark, str(tmp_path))
-    restarted.merge(corrections_of(spark, NEWER))
+    restarted.merge(corrections_of(spark, next_batch))
     assert_rows(bills(spark, tmp_path), MERGED)
     restarted.load(trips_of(spark, TRIPS))
     assert_rows(bills(spark, tmp_path), MERGED)

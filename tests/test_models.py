@@ -74,13 +74,18 @@ def test_tariffs_are_the_least_squares_solution(spark, city):
     assert_rows(fit_tariffs(trips_of(spark, city + ODD_TRIPS + unmetered)), expected)
 
 
-@pytest.mark.parametrize("partitions", [1, 2, 3])
-def test_a_tariff_that_the_trips_do_not_determine_is_null(spark, partitions):
-    too_few = [trip(), trip(minutes=17, trip_distance=3.3)]
-    same_distance = [trip(minutes=n, trip_distance=0.1, fare_amount=n, file_month=FEB) for n in range(1, 8)]
-    same_speed = [trip(minutes=3 * n, trip_distance=n / 10, fare_amount=n, file_month=MAR) for n in range(1, 8)]
-    tariffs = fit_tariffs(trips_of(spark, too_few + same_distance + same_speed).repartition(partitions))
-    assert_rows(tariffs, [(month, count, None, None, None, None) for month, count in [(JAN, 2), (FEB, 7), (MAR, 7)]])
+@pytest.mark.parametrize(
+    "rows",
+    [
+        [trip(), trip(minutes=17, trip_distance=3.3)],
+        [trip(minutes=3 * n, trip_distance=n / 10, fare_amount=n) for n in range(1, 8)],
+        # 0.9 / 7 * 7 is not 0.9, so merging the means of two partitions leaves a tiny variance.
+        [trip(minutes=n, trip_distance=0.9, fare_amount=n) for n in range(1, 15)],
+    ],
+    ids=["too few trips", "one speed", "one distance"],
+)
+def test_a_tariff_that_the_trips_do_not_determine_is_null(spark, rows):
+    assert_rows(fit_tariffs(trips_of(spark, rows)), [(JAN, len(rows), None, None, None, None)])
 
 
 def test_durations_are_predicted_far_better_than_by_an_average_pace(spark, city, city_dir):

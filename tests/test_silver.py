@@ -15,8 +15,20 @@ from meterlake.operators.cleaning import keep_clean
 from meterlake.sources import sinks
 from meterlake.sources.dictionary import standard_dictionary
 from meterlake.sources.run_record import read_runs
-from tests.builders import DAY, JAN, NAN, NEXT_DAY, ZONES, Stop
-from tests.builders import data_files, stop, trip, trips_of, write_trips, zones_of
+from tests.builders import (
+    DAY,
+    JAN,
+    NAN,
+    NEXT_DAY,
+    ZONES,
+    Stop,
+    data_files,
+    stop,
+    trip,
+    trips_of,
+    write_trips,
+    zones_of,
+)
 from tests.comparison import assert_rows
 
 # The vendor id numbers these trips.
@@ -120,6 +132,13 @@ def test_a_date_that_stopped_after_its_write_is_redone_without_doubling(spark, m
     assert_rows(labels(spark, root), LABELLED)
 
 
+@pytest.mark.parametrize("job", [silver.build, silver.update])
+def test_a_column_that_a_later_delivery_adds_reaches_silver(spark, bronze, root, job):
+    bronze.land_trips(trips_of(spark, [trip()]).selectExpr("*", "1.5D AS bridge_fee"), NEXT_DAY, keep_history=True)
+    job(spark, bronze.root, root)
+    assert_rows(silver.read_trips(spark, root).select("day", "bridge_fee"), [(10, None)] * 5 + [(11, 1.5)])
+
+
 def test_a_full_rebuild_cannot_be_extended_by_date(spark, bronze, root):
     silver.build(spark, bronze.root, root)
     with pytest.raises(LakeError, match="no date folders"):

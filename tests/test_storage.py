@@ -17,7 +17,7 @@ from meterlake.operators.layouts import compare_copy
 from meterlake.sources import files, sinks
 from meterlake.sources.footers import codec_usage
 from meterlake.sources.schemas import TRIP_SCHEMA
-from tests.builders import NAN, Stop, data_files, stop, trip, trips_of, write_trips
+from tests.builders import NAN, Stop, arrow_table, data_files, stop, trip, trips_of, write_trips
 from tests.comparison import assert_rows
 
 TRIPS = [trip(), trip(), trip("2025-03-09 02:30", total_amount=NAN), trip(None, store_and_fwd_flag=" é")]
@@ -55,6 +55,13 @@ def test_recoding_keeps_rows_and_writes_statistics(spark, tmp_path, delivery, co
     assert pq.read_metadata(copy).row_group(0).column(1).statistics.has_min_max
 
 
+def test_a_column_that_only_some_files_have_survives_recoding(spark, tmp_path):
+    write_trips(tmp_path / "raw/2025.parquet", [trip(cbd_congestion_fee=0.75)])
+    pq.write_table(arrow_table([trip()]).drop_columns("cbd_congestion_fee"), tmp_path / "raw/2024.parquet")
+    recoded = recode(spark, str(tmp_path / "raw"), str(tmp_path / "copy"))
+    assert_rows(recoded.copy.select("cbd_congestion_fee"), [(0.75,), (None,)])
+
+
 def test_recoding_fails_before_writing_if_the_input_is_missing_or_in_the_way(spark, tmp_path, delivery):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         recode(spark, str(tmp_path / "absent.parquet"), str(tmp_path / "copy"))

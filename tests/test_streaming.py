@@ -50,7 +50,9 @@ def landing(spark, tmp_path):
 
 def test_bronze_takes_each_file_once_and_keeps_repeated_rows(spark, landing):
     landing.deliver(lambda stream, root: layers.start_bronze(stream, root, DAY), FIRST, SECOND)
-    for stored in (layers.read_bronze(spark, landing.root), Bronze(spark, landing.root).trips()):
+    write_trips(landing.folder / "lake/trips/year=2026/month=05/day=10/left-by-a-lost-task.parquet", FIRST)
+    bronze = Bronze(spark, landing.root)
+    for stored in (layers.read_bronze(spark, landing.root), bronze.trips(), bronze.trips(DAY)):
         assert_rows(stored, [(*row.values(), 2026, 5, 10) for row in FIRST + SECOND])
 
 
