@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, LongType
 
 from meterlake.operators.layouts import unify_layouts
+from meterlake.parallel import run_together
 from meterlake.sources import sinks
 from meterlake.sources.run_record import RunRecord
 from meterlake.sources.trip_csv import malformed_trip_lines, parse_trip_lines
@@ -35,12 +37,15 @@ def land_csv_trips(lines: DataFrame, bronze_root: str) -> tuple[sinks.Stored, si
 
     ``lines`` has ``line_id``, ``file_name`` and ``line``. Returns both datasets; no line fails the job.
     """
-    malformed = malformed_trip_lines(lines).hint("rebalance")
     record = RunRecord(lines.sparkSession, bronze_root, "bronze")
-    with record.stage("trips_csv") as stage:
-        trips = sinks.replace(parse_trip_lines(lines), f"{bronze_root}/trips_csv")
-        stage.rows = trips.rows
-    with record.stage("trips_csv_quarantine") as stage:
-        quarantine = sinks.replace(malformed, f"{bronze_root}/trips_csv_quarantine")
-        stage.rows = quarantine.rows
+
+    def land(dataset: str, rows: DataFrame) -> sinks.Stored:
+        with record.stage(dataset) as stage:
+            stored = sinks.replace(rows, f"{bronze_root}/{dataset}")
+            stage.rows = stored.rows
+        return stored
+
+    land_trips = partial(land, "trips_csv", parse_trip_lines(lines))
+    land_malformed = partial(land, "trips_csv_quarantine", malformed_trip_lines(lines).hint("rebalance"))
+    trips, quarantine = run_together(lines.sparkSession, [land_trips, land_malformed])
     return trips, quarantine

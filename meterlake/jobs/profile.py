@@ -5,12 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import NumericType, StructType
 
 from meterlake.errors import SchemaError
 from meterlake.operators.profiling import describe
+from meterlake.parallel import run_together
 from meterlake.sources.readers import read_csv, read_parquet
 from meterlake.sources.schemas import MEASURES
 
@@ -34,14 +36,13 @@ def profile(spark: SparkSession, path: str, columns: Sequence[str] | None = None
     without any has all its numeric columns profiled.
     """
     table = read_csv(spark, path) if path.lower().endswith(".csv") else read_parquet(spark, path)
-    found = Profile(
-        table.count(), table.schema, table.take(preview_rows), describe(table, columns or _quantities(table))
-    )
-    log.info("%s has %d rows and %d columns", path, found.n_rows, len(found.schema))
-    log.info("Schema:\n%s", found.schema.treeString())
-    for row in found.first_rows:
+    findings = [table.count, partial(table.take, preview_rows), partial(describe, table, columns or _quantities(table))]
+    n_rows, first_rows, statistics = run_together(spark, findings)
+    log.info("%s has %d rows and %d columns", path, n_rows, len(table.columns))
+    log.info("Schema:\n%s", table.schema.treeString())
+    for row in first_rows:
         log.info("Row: %s", row.asDict())
-    return found
+    return Profile(n_rows, table.schema, first_rows, statistics)
 
 
 def _quantities(table: DataFrame) -> list[str]:

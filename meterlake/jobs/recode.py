@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.errors import ReconciliationError, SchemaError
 from meterlake.operators.layouts import schema_differences
+from meterlake.parallel import run_together
 from meterlake.sources import files, sinks
 from meterlake.sources.footers import column_chunks
 from meterlake.sources.readers import read_delivery, read_parquet
@@ -47,13 +48,13 @@ def recode(spark: SparkSession, source: str, target: str, codec: str = "snappy")
         raise SchemaError(f"recoding changed the schema: {'; '.join(differences)}")
     log.info("Schema unchanged: %s", copy.schema.simpleString())
 
-    rows_in, rows_out = original.count(), copy.count()
+    codecs = column_chunks(spark, target).select("column_name", "codec").distinct()
+    rows_in, rows_out, stored = run_together(spark, [original.count, copy.count, codecs.collect])
     if rows_in != rows_out:
         raise ReconciliationError(f"recoding turned {rows_in} rows into {rows_out}")
     log.info("Rows converted: %d", rows_out)
 
-    stored = sorted(column_chunks(spark, target).select("column_name", "codec").distinct().collect())
     if strays := [tuple(row) for row in stored if row.codec != codec.upper()]:
         raise ReconciliationError(f"columns are not stored as {codec}: {strays}")
-    log.info("Stored codecs: %s", dict(stored))
+    log.info("Stored codecs: %s", dict(sorted(stored)))
     return Recoded(copy, rows_out, dict(stored))
