@@ -117,12 +117,21 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     assert materialise(spark.range(3)).path.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(LakeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_only_a_local_session_gets_a_temporary_folder_and_keeps_it(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    folders = [None]
+    context = SimpleNamespace(master="local[4]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_folder(session) == shared_folder(session) == str(next(tmp_path.iterdir()))
+
+
 def test_actions_run_together_keep_the_job_group_and_all_end_before_a_failure_is_raised(spark):
     context, groups = spark.sparkContext, []
     context.setLocalProperty("spark.jobGroup.id", "nightly")
