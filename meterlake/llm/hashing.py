@@ -56,25 +56,24 @@ def sequence_hashes(items: np.ndarray, length: int) -> np.ndarray:
 
 
 def shingle_hashes(text: bytes, words: int) -> np.ndarray:
-    """The sorted 64-bit hashes of ``shingles``."""
+    """The sorted 64-bit hashes of the distinct runs of so many words, with A to Z in lower case.
+
+    A text with fewer words has them all as its one shingle, and a text without words has none.
+    """
     hashes = word_hashes(text.lower())
     return distinct(sequence_hashes(hashes, min(words, len(hashes))))
 
 
-def shingles(text: bytes, words: int) -> set[tuple[bytes, ...]]:
-    """The distinct runs of so many words, with A to Z in lower case. Fewer words make one run, and none make none."""
-    split = text.lower().split()
-    return set(zip(*(split[shift:] for shift in range(min(words, len(split))))))
-
-
 def character_gram_buckets(text: str, lengths: Sequence[int], bits: int) -> np.ndarray:
-    """The bucket, one of ``2 ** bits``, of every character n-gram of the text with a space on either side."""
+    """The bucket, one of ``2 ** bits``, of every character n-gram of each word with a space on either side."""
     characters = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4").astype(np.uint64)
+    solid, in_one_word = characters > ord(" "), np.ones(len(characters) + 1, bool)
     hashes, buckets = np.full(len(characters) + 1, GOLDEN), []
     for length in range(1, max(lengths) + 1):
         hashes = (hashes[:-1] ^ characters[length - 1 :]) * _FIRST
+        in_one_word = in_one_word[:-1] & (solid[length - 2 : -1] if length > 2 else True)
         if length in lengths:
-            buckets.append(top_bits(hashes, bits))
+            buckets.append(top_bits(hashes, bits).compress(in_one_word))
     return np.concatenate(buckets)
 
 

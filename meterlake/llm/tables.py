@@ -50,13 +50,13 @@ def one_per_id(rows: DataFrame, key: str, value: str) -> DataFrame:
     Only the keys are shuffled to find out, and only repeated rows to choose among them.
     """
     rows = rows.where(F.isnotnull(key))
-    counts = rows.groupBy(key).agg(F.count("*").alias("_rows"))
-    repeated = store(counts.where(F.col("_rows") > 1).select(key))
+    repeated = store(rows.groupBy(key).count().where("count > 1").select(key))
     if not repeated.rows:
         return rows
-    rivals = join_stored(rows, repeated, key, "left_semi").select(key, value, F.struct("*").alias("_row"))
-    chosen = rivals.groupBy(key).agg(F.max_by("_row", F.struct(value)).alias("_row")).select("_row.*")
-    return join_stored(rows, repeated, key, "left_anti").unionByName(chosen).to(rows.schema)
+    whole = rows.select(key, F.struct("*").alias("row"))
+    greatest = F.max_by("row", F.struct(F.col("row")[value]))
+    chosen = join_stored(whole, repeated, key, "left_semi").groupBy(key).agg(greatest)
+    return join_stored(whole, repeated, key, "left_anti").union(chosen).select("row.*")
 
 
 def group_count(total: int | None, per_group: int) -> int:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import wraps
 from pathlib import Path
 from typing import Any
@@ -17,6 +17,7 @@ from pyspark.sql.types import DataType
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 8 << 20
+_PLAIN_TYPES = {"long": pa.int64(), "boolean": pa.bool_(), "binary": pa.binary(), "string": pa.string()}
 
 
 def prepare(spark: SparkSession) -> None:
@@ -64,6 +65,13 @@ def utf8(text: str) -> Column:
     return F.coalesce(F.col(text).cast("binary"), F.lit(b""))
 
 
+def table_of(schema: str, rows: Collection[tuple]) -> pa.Table:
+    """Rows as an Arrow table, for a ``schema`` such as "id long, text binary" of plain types."""
+    fields = [field.split() for field in schema.split(",")]
+    columns = zip(*rows) if rows else [()] * len(fields)
+    return pa.table({name: pa.array(values, _PLAIN_TYPES[kind]) for (name, kind), values in zip(fields, columns)})
+
+
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where consecutive runs of the given lengths start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
