@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.llm import encoding, packing, search
+from meterlake.llm.jaccard import jaccard_join
+from meterlake.llm.quality import QualityModel
+from meterlake.llm.repeats import remove_repeats
 from meterlake.llm.token_counts import count_tokens
+from meterlake.llm.toxicity import ToxicityModel
+from meterlake.llm.training import in_fold
 from meterlake.llm.vocabulary import tokenizer_file
 from meterlake.llm.workers import from_lists, per_batch, utf8
 from meterlake.sources.readers import read_table
@@ -17,6 +22,62 @@ from meterlake.sources.readers import read_table
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 CONTEXT_TOKENS = 1024
 END_OF_DOCUMENT = 1
+# The number of folds, and the one that each classifier never learns from.
+QUALITY_HOLD_OUT, TOXICITY_HOLD_OUT = (3, 1), (5, 0)
+
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id WHERE q.vec_id % 100 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM scored QUALIFY rank <= 10
+"""
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of each document, and whether it was held out from learning."""
+    scored = quality_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))
+    return scored.select("doc_id", in_fold(*QUALITY_HOLD_OUT).alias("held_out"), "score", "predicted")
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The quality classifier, trained on the labels that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(*QUALITY_HOLD_OUT))
+    return QualityModel.fit(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of each document, and whether it was held out from learning."""
+    scored = toxicity_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))
+    return scored.select("doc_id", in_fold(*TOXICITY_HOLD_OUT).alias("held_out"), "score", "predicted")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity classifier, trained on the labels that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(*TOXICITY_HOLD_OUT))
+    return ToxicityModel.fit(read_table(spark, data_dir, "documents"), labels)
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.9 on three-word shingles, and its number of links."""
+    return jaccard_join(read_table(spark, data_dir, "documents"), words=3, threshold=0.9).classes()
+
+
+def repeated_passage_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier ones, and a digest of the rest."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents"))
+    n_bytes = F.length(utf8("text")).cast("long")
+    return cut.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
