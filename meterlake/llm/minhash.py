@@ -1,23 +1,25 @@
 """MinHash fingerprints (Broder, 1997), and near duplicates by joining their bands.
 
-Each permutation of the 32-bit shingle hashes is a universal multiply-add hash with an odd factor. The share
-of permutations under which two sets have the same minimum estimates their Jaccard similarity.
+Each permutation of the 32-bit shingle hashes multiplies them by an odd number, which is the universal family
+of Dietzfelbinger et al. (1997). The share of permutations under which two sets have the same minimum estimates
+their Jaccard similarity.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.hashing import GOLDEN, mix, shingle_hashes
 from meterlake.llm.linking import SETS_PER_TILE, SHINGLE_WORDS, THRESHOLD, Links, ShingleSets, exact_share
 from meterlake.llm.tables import store
-from meterlake.llm.workers import per_value, utf8
+from meterlake.llm.workers import per_batch, utf8
 
 _MINIMUM_BYTES = 4
 _SHINGLES_AT_ONCE = 1024
@@ -41,9 +43,16 @@ class MinHash:
         By default that is ``fingerprint`` for ``text``. Equal texts have equal signatures, and all without words,
         null included, have the same. Every row stays with all its columns; those named like a result are replaced.
         """
-        signature = per_value(documents, self._signature, "binary")
         columns = columns or {"fingerprint": "text"}
-        return documents.withColumns({name: signature(utf8(text)) for name, text in columns.items()})
+
+        def signatures(*texts: pa.Array) -> pa.Array:
+            once_per_text = cache(self._signature)
+            rows = zip(*(map(once_per_text, column.to_pylist()) for column in texts))
+            return pa.array(list(rows), pa.list_(pa.binary()))
+
+        first = next(iter(columns))
+        signed = documents.withColumn(first, per_batch(documents, signatures, "array<binary>")(*map(utf8, columns.values())))
+        return signed.withColumns({name: F.col(first)[place] for place, name in enumerate(columns)})
 
     def likeness(self, one: str, other: str) -> Column:
         """The estimated Jaccard similarity, from 0 to 1, of two columns of fingerprints."""
@@ -71,20 +80,18 @@ class MinHash:
         return Links.among(sets, sets.representatives(), keys, share, sets_per_tile)
 
     def _signature(self, text: bytes) -> bytes:
-        factors, offsets = self._permutations
         shingles = shingle_hashes(text, self.words).astype(np.uint32)
-        minima = np.full(len(factors), np.iinfo(np.uint32).max, np.uint32)
+        minima = np.full(len(self._factors), np.iinfo(np.uint32).max, np.uint32)
         for start in range(0, len(shingles), _SHINGLES_AT_ONCE):
-            permuted = factors * shingles[start : start + _SHINGLES_AT_ONCE]
-            permuted += offsets
+            permuted = self._factors * shingles[start : start + _SHINGLES_AT_ONCE]
             np.minimum(minima, permuted.min(axis=1), out=minima)
         return minima.astype(">u4").tobytes()
 
     @cached_property
-    def _permutations(self) -> tuple[np.ndarray, np.ndarray]:
+    def _factors(self) -> np.ndarray:
         """Made by a fixed rule, so that stored fingerprints stay comparable with later ones."""
-        numbers = mix(np.arange(1, 2 * self.bands * self.rows + 1, dtype=np.uint64) * GOLDEN).astype(np.uint32)
-        return numbers[::2, None] | 1, numbers[1::2, None]
+        numbers = mix(np.arange(1, self.bands * self.rows + 1, dtype=np.uint64) * GOLDEN).astype(np.uint32)
+        return numbers[:, None] | 1
 
     def _starts(self, minima: int) -> Column:
         """Where in a signature each run of so many minima begins, from 1."""
