@@ -13,14 +13,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from meterlake.llm.workers import offsets_of
+from meterlake.llm.workers import offsets_of, run_starts
 
 # Symbols are bytes plus two. A separator stands around every text and matches nothing, not even itself.
 _SEPARATOR = 1
 _SYMBOL_BITS, _SYMBOLS_PER_KEY = 9, 7
 # What an interval's suffixes have to their left, when that is not one and the same byte.
 _DIVERSE = _SEPARATOR
-_COMPARISONS_AT_ONCE = 1 << 16
+_COMPARISONS_AT_ONCE = _SUFFIXES_AT_ONCE = 1 << 16
 
 
 @dataclass(slots=True)
@@ -57,15 +57,15 @@ class IntervalTree:
         run = np.cumsum(common == 0, dtype=np.int32)
         diverse = np.zeros(run[-1] + 1, bool)
         diverse[run[left_differs & (common > 0)]] = True
-        self._suffixes = order[diverse[run]]
-        self._ages = ages[self._locate(self._suffixes)[0]].tolist()
-        self._scan(common[diverse[run]].tolist(), symbols[self._suffixes - 1].tolist())
+        self._suffixes, self._common = order[diverse[run]], common[diverse[run]]
+        self._lefts, self._ages = symbols[self._suffixes - 1], ages
 
     def maximal_repeats(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """The length of each maximal repeat, with the text and the offset of all its occurrences."""
-        for interval in self._intervals:
-            if interval.left == _DIVERSE:
-                yield interval.length, *self._locate(self._suffixes[interval.first : interval.end])
+        for suffixes, _, intervals, _ in self._subtrees():
+            for interval in intervals:
+                if interval.left == _DIVERSE:
+                    yield interval.length, *self._locate(suffixes[interval.first : interval.end])
 
     def later_occurrences(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, start and end of each stretch covered by maximal repeats that an older text has too.
@@ -73,32 +73,28 @@ class IntervalTree:
         Of the nested repeats that begin at one place only the longest counts, so the work is linear
         even where listing all occurrences would not be.
         """
-        for interval in reversed(self._intervals):
-            parent = interval.parent
-            interval.older = parent if parent.oldest < interval.oldest else parent.older
-        repeats = (inner if inner.oldest < age else inner.older for inner, age in zip(self._innermost, self._ages))
-        lengths = np.array([repeat.length if repeat and repeat.left == _DIVERSE else 0 for repeat in repeats], int)
+
+        def longest_older_repeats() -> Iterator[int]:
+            for _, ages, intervals, innermost in self._subtrees():
+                for interval in reversed(intervals):
+                    parent = interval.parent
+                    interval.older = parent if parent.oldest < interval.oldest else parent.older
+                for interval, age in zip(innermost, ages):
+                    repeat = interval if interval.oldest < age else interval.older
+                    yield repeat.length if repeat and repeat.left == _DIVERSE else 0
+
+        lengths = np.fromiter(longest_older_repeats(), np.int32)
         starts, ends = merge_spans(self._suffixes[lengths > 0], (self._suffixes + lengths)[lengths > 0])
         texts, offsets = self._locate(starts)
         return texts, offsets, offsets + ends - starts
 
-    def _scan(self, common: list[int], lefts: list[int]) -> None:
-        """Find all intervals, inner ones first, in one pass with a stack of those still open."""
-        self._intervals: list[_Interval] = []
-        self._innermost: list[_Interval] = []
-        stack = [_Interval(0, 0)]
-        for place, (with_next, left, age) in enumerate(zip([*common[1:], 0], lefts, self._ages)):
-            if with_next > stack[-1].length:
-                stack.append(_Interval(with_next, place))
-            stack[-1].include(left, age)
-            self._innermost.append(stack[-1])
-            while stack[-1].length > with_next:
-                closed = stack.pop()
-                if with_next > stack[-1].length:
-                    stack.append(_Interval(with_next, closed.first))
-                closed.end, closed.parent = place + 1, stack[-1]
-                stack[-1].include(closed.left, closed.oldest)
-                self._intervals.append(closed)
+    def _subtrees(self) -> Iterator[tuple[np.ndarray, list[int], list[_Interval], list[_Interval]]]:
+        """Suffixes, their ages and what ``_scan`` finds, a few whole runs at a time so that few nodes are in memory."""
+        runs = np.flatnonzero(self._common == 0)
+        cuts = runs[run_starts(runs // _SUFFIXES_AT_ONCE)][1:]
+        for suffixes, common, lefts in zip(*(np.split(part, cuts) for part in (self._suffixes, self._common, self._lefts))):
+            ages = self._ages[self._locate(suffixes)[0]].tolist()
+            yield suffixes, ages, *_scan(common.tolist(), lefts.tolist(), ages)
 
     def _locate(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         texts = np.searchsorted(self._starts, positions, side="right") - 1
@@ -106,25 +102,34 @@ class IntervalTree:
 
 
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
-    """The suffix array, by prefix doubling. Only suffixes that are still tied are sorted again."""
+    """The suffix array, by prefix doubling. Only suffixes that are still tied are sorted again, a few ties at a time.
+
+    A rank that is refined early can only tell more suffixes apart (Larsson and Sadakane, 2007).
+    """
     size, depth = len(symbols), _SYMBOLS_PER_KEY
     padded, keys = np.pad(symbols, (0, depth)), np.zeros(size, np.int64)
     for shift in range(depth):
         keys <<= _SYMBOL_BITS
         keys |= padded[shift : shift + size]
-    order, rank = np.empty(size, np.int32), np.zeros(size + 1, np.int32)
-    places = suffixes = np.arange(size, dtype=np.int32)
-    while len(places):
-        by_key = np.argsort(keys)
-        keys, suffixes = keys[by_key], suffixes[by_key]
-        order[places] = suffixes
+    order, rank = np.arange(size, dtype=np.int32), np.zeros(size + 1, np.int32)
+
+    def refine(places: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Sort the suffixes at these places of the order, and return the places that are still tied."""
+        order[places] = suffixes = order[places][np.argsort(keys)]
+        keys.sort()
         differs = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
         rank[suffixes] = np.maximum.accumulate(places * differs[:-1]) + 1
-        tied = ~(differs[:-1] & differs[1:])
-        places, suffixes = places[tied], suffixes[tied]
-        keys = rank[suffixes].astype(np.int64)
-        keys <<= 32
-        keys |= rank.take(suffixes + depth, mode="clip")
+        return places[~(differs[:-1] & differs[1:])]
+
+    def rank_pairs(places: np.ndarray) -> np.ndarray:
+        return rank[order[places]].astype(np.int64) << 32 | rank.take(order[places] + depth, mode="clip")
+
+    tied = refine(order.copy(), keys)
+    del keys
+    while len(tied):
+        ties = run_starts(rank[order[tied]])
+        parts = np.split(tied, ties[run_starts(ties // _SUFFIXES_AT_ONCE)][1:])
+        tied = np.concatenate([refine(places, rank_pairs(places)) for places in parts])
         depth *= 2
     return order
 
@@ -151,6 +156,24 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts[begins], reach[np.roll(begins, -1)]
 
 
+def _scan(common: list[int], lefts: list[int], ages: list[int]) -> tuple[list[_Interval], list[_Interval]]:
+    """All intervals, inner ones first, and each suffix's innermost, in one pass with a stack of those still open."""
+    intervals, innermost, stack = [], [], [_Interval(0, 0)]
+    for place, (with_next, left, age) in enumerate(zip([*common[1:], 0], lefts, ages)):
+        if with_next > stack[-1].length:
+            stack.append(_Interval(with_next, place))
+        stack[-1].include(left, age)
+        innermost.append(stack[-1])
+        while stack[-1].length > with_next:
+            closed = stack.pop()
+            if with_next > stack[-1].length:
+                stack.append(_Interval(with_next, closed.first))
+            closed.end, closed.parent = place + 1, stack[-1]
+            stack[-1].include(closed.left, closed.oldest)
+            intervals.append(closed)
+    return intervals, innermost
+
+
 def _match_lengths(symbols: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
     lengths, open_pairs = np.zeros(len(ones), np.int32), np.arange(len(ones))
     while len(open_pairs):
