@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlake.llm.bpe_automaton import TokenAutomaton
 from meterlake.llm.vocabulary import FragmentCache, Vocabulary
@@ -36,24 +37,35 @@ def decode(encoded: DataFrame, tokenizer_path: str, ids: str = "ids") -> DataFra
     they are, with spaces between. Null and unknown ids are skipped, and a null list gives the empty text.
     Every row stays with all its columns; an existing ``decoded`` is replaced.
     """
-    vocabulary = Vocabulary.load(tokenizer_path)
-    spellings = {number: vocabulary.spelling(token) for token, number in vocabulary.ids.items()}
-    by_id = pa.array([spellings.get(number) for number in range(max(spellings) + 1)], pa.binary())
-    labels = encoded.sparkSession.sparkContext.broadcast(by_id)
-    separator = b"" if vocabulary.decodes_bytes else b" "
+    decoder = encoded.sparkSession.sparkContext.broadcast(Decoder(Vocabulary.load(tokenizer_path)))
 
     def decoded_texts(lists: pa.Array) -> pa.Array:
-        bounds, numbers = from_lists(lists)
-        listed = (numbers >= 0) & (numbers < len(labels.value))
-        emitted = labels.value.take(pa.array(np.where(listed, numbers, 0).astype(np.int32), mask=~listed))
-        if emitted.null_count:
-            bounds, emitted = offsets_of(emitted.is_valid().to_numpy(zero_copy_only=False))[bounds], emitted.drop_null()
-        texts = pc.binary_join(as_lists(bounds, emitted), pa.scalar(separator))
-        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+        return decoder.value.decode(*from_lists(lists))
 
     return encoded.withColumn("decoded", per_batch(encoded, decoded_texts, "string")(ids))
 
 
+def round_trip(documents: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
+    """``encode`` and then ``decode``, with one Python process for each task instead of two.
+
+    Adds or replaces ``decoded``, and ``packed_ids``: the ids as little-endian 32-bit integers, the layout
+    of token files for training.
+    """
+    encoder = broadcast_encoder(documents.sparkSession, tokenizer_path)
+    decoder = documents.sparkSession.sparkContext.broadcast(Decoder(Vocabulary.load(tokenizer_path)))
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        bounds, ids = encoder.value.encode(texts.to_pylist())
+        buffers = [None, pa.py_buffer(4 * bounds.astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
+        packed = pa.Array.from_buffers(pa.binary(), len(texts), buffers)
+        return pa.StructArray.from_arrays([packed, decoder.value.decode(bounds, ids)], ["packed_ids", "decoded"])
+
+    outcome = per_batch(documents, both_ways, "packed_ids binary, decoded string")(utf8(text))
+    return documents.withColumn("decoded", outcome).withColumns(
+        {name: F.col("decoded")[name] for name in ("packed_ids", "decoded")}
+    )
+
+
 class Encoder:
     """Encodes texts, walking the automaton once for each distinct fragment."""
 
@@ -72,6 +84,24 @@ class Encoder:
         return [token for word in self._splitter.words(fragment) for token in self._automaton.encode(word)]
 
 
+class Decoder:
+    """Emits the arc label of each id."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        spellings = {number: vocabulary.spelling(token) for token, number in vocabulary.ids.items()}
+        self._labels = pa.array([spellings.get(number) for number in range(max(spellings) + 1)], pa.binary())
+        self._separator = pa.scalar(b"" if vocabulary.decodes_bytes else b" ")
+
+    def decode(self, bounds: np.ndarray, ids: np.ndarray) -> pa.Array:
+        """The texts of the runs of ``ids`` between ``bounds``."""
+        listed = (ids >= 0) & (ids < len(self._labels))
+        emitted = self._labels.take(pa.array(np.where(listed, ids, 0).astype(np.int32, copy=False), mask=~listed))
+        if emitted.null_count:
+            bounds, emitted = offsets_of(emitted.is_valid().to_numpy(zero_copy_only=False))[bounds], emitted.drop_null()
+        texts = pc.binary_join(as_lists(bounds, emitted), self._separator)
+        return pa.array((text.as_py().decode(errors="replace") for text in texts), pa.string(), size=len(texts))
+
+
 def broadcast_encoder(spark: SparkSession, tokenizer_path: str) -> Broadcast[Encoder]:
     """The compiled tables on every executor. Their size depends on the vocabulary alone."""
     return spark.sparkContext.broadcast(_compiled(tokenizer_path))

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +13,7 @@ from meterlake.llm.token_counts import count_tokens
 from meterlake.llm.toxicity import ToxicityModel
 from meterlake.llm.training import in_fold
 from meterlake.llm.vocabulary import tokenizer_file
-from meterlake.llm.workers import from_lists, per_batch, utf8
+from meterlake.llm.workers import utf8
 from meterlake.sources.readers import read_table
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -93,12 +90,11 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoding_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them, to compare tokenizer builds by."""
-    path = tokenizer_file(WORD_TOKENIZER)
-    both_ways = encoding.decode(encoding.encode(read_table(spark, data_dir, "documents"), path), path)
+    both_ways = encoding.round_trip(read_table(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER))
     return both_ways.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        per_batch(both_ways, _id_digests, "string")("ids").alias("ids_sha256"),
+        (F.length("packed_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -118,10 +114,3 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every embedding whose id is divisible by 100, the ten others of highest inner product."""
     vectors = search.quantise(read_table(spark, data_dir, "embeddings"))
     return search.top_inner_products(vectors.where(F.col("vec_id") % 100 == 0), vectors)
-
-
-def _id_digests(lists: pa.Array) -> pa.Array:
-    """The SHA-256 of each list of ids, as little-endian 32-bit integers."""
-    bounds, ids = from_lists(lists)
-    ids = ids.astype("<u4")
-    return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in zip(bounds, bounds[1:])], pa.string())
