@@ -199,7 +199,9 @@ def _require_supported(file: dict, path: str) -> None:
         and [{key: step[key] for key in step if key != "trim_offsets"} for step in steps] in _KNOWN_STEPS
         and (decoder is None or decoder["type"] == "ByteLevel")
         and not any(
-            token[option] for token in file["added_tokens"] for option in ("single_word", "lstrip", "rstrip", "normalized")
+            token[option]
+            for token in file["added_tokens"]
+            for option in ("single_word", "lstrip", "rstrip", "normalized")
         )
     )
     if not supported:
