@@ -19,3 +19,7 @@ class ReconciliationError(LakeError):
 
 class IncompleteDatasetError(LakeError):
     """A dataset is missing, or the job that was writing it never finished."""
+
+
+class ConvergenceError(LakeError):
+    """A solver reached its limit of iterations, so its model cannot be trusted."""

@@ -11,16 +11,20 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import Estimator, Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from meterlake.errors import ConvergenceError
 from meterlake.sources.workspace import materialise
 
-# MLlib's direct solvers take 4096 features. Levels too rare to fit in get no effect of their own.
-_MAX_LEVELS = 4000
+MOST_ITERATIONS = 1000
+
+_TOLERANCE = 1e-7
+_ALL_LEVELS = 2**31 - 1
 # The ridge penalty, as a number of rows that say a level has no effect.
 _PRIOR_ROWS = 4.0
 
@@ -59,8 +63,9 @@ def fit_effects(
     """Fit ``target`` as a sum of one effect per level of each factor and of linear ``slopes``.
 
     With ``logistic`` the target is 0 or 1, or a share, and the sum is its log-odds. Slope columns
-    must be finite and are averaged per cell, so a factor should band each of them. With no rows
-    the model predicts null.
+    must be finite and are averaged per cell, so a factor should band each of them. Every level
+    gets an effect, however many there are. With no rows the model predicts null, and a fit that
+    does not converge is an error.
     """
     weight = F.lit(1.0) if weight is None else weight
     averaged = {"_target": target, **{name: F.col(name) for name in slopes}}
@@ -77,11 +82,14 @@ def fit_effects(
     if stored.metrics["low"] == stored.metrics["high"]:
         return EffectsModel(intercept=stored.metrics["low"])
     stages = [
-        CountVectorizer(inputCol="_levels", outputCol="_indicators", vocabSize=_MAX_LEVELS),
+        CountVectorizer(inputCol="_levels", outputCol="_indicators", vocabSize=_ALL_LEVELS),
         VectorAssembler(inputCols=["_indicators", *slopes], outputCol="_features"),
         _solver(logistic, _PRIOR_ROWS / stored.metrics["weight"]),
     ]
-    vectorizer, _, fitted = Pipeline(stages=stages).fit(stored.read()).stages
+    examples = _by_outcome(stored.read()) if logistic else stored.read()
+    vectorizer, _, fitted = Pipeline(stages=stages).fit(examples).stages
+    if fitted.summary.totalIterations >= MOST_ITERATIONS:
+        raise ConvergenceError(f"the effects of {list(factors)} still moved after {MOST_ITERATIONS} iterations")
 
     vocabulary, coefficients = vectorizer.vocabulary, fitted.coefficients.toArray().tolist()
     effects: dict[str, dict[str | None, float]] = {factor: {} for factor in factors}
@@ -92,10 +100,17 @@ def fit_effects(
 
 
 def _solver(logistic: bool, penalty: float) -> Estimator:
+    # A row tells at most a quarter as much about log-odds as it does about a mean.
+    penalty = penalty / 4 if logistic else penalty
     common = {"featuresCol": "_features", "labelCol": "_target", "weightCol": "_weight", "regParam": penalty}
-    if logistic:
-        return GeneralizedLinearRegression(family="binomial", tol=1e-2, maxIter=10, **common)
-    return LinearRegression(solver="normal", standardization=False, **common)
+    common |= {"standardization": False, "tol": _TOLERANCE, "maxIter": MOST_ITERATIONS}
+    return LogisticRegression(**common) if logistic else LinearRegression(solver="l-bfgs", **common)
+
+
+def _by_outcome(cells: DataFrame) -> DataFrame:
+    """Each cell as one row for its ones and one for its zeros, since the classifier takes no shares."""
+    outcomes = "stack(2, 1D, _weight * _target, 0D, _weight * (1 - _target)) AS (_target, _weight)"
+    return cells.selectExpr("* EXCEPT (_target, _weight)", outcomes).where(F.col("_weight") > 0)
 
 
 def _levels(factors: Sequence[str]) -> Column:

@@ -10,9 +10,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.errors import ConvergenceError
 from meterlake.parallel import run_together
 from meterlake.sources.workspace import materialise
 
+MOST_ITERATIONS = 1000
+
 _POINTS_PER_TASK = 100_000
 
 
@@ -29,9 +32,11 @@ def k_means(points: DataFrame, id_column: str, vector: str, k: int, starts: int
     # MLlib draws its first centres by position, so positions must follow from the ids alone.
     ordered = vectors.repartition(math.ceil(stored.rows / _POINTS_PER_TASK), id_column).sortWithinPartitions(id_column)
     # The block solver fails on fewer than k distinct vectors.
-    settings = {"predictionCol": "cluster", "k": k, "initSteps": k, "tol": 1e-12, "maxIter": 1000, "solver": "row"}
-    fits = (partial(KMeans(seed=start, **settings).fit, ordered) for start in range(starts))
+    settings = {"predictionCol": "cluster", "k": k, "initSteps": k, "tol": 1e-12, "solver": "row"}
+    fits = (partial(KMeans(seed=start, maxIter=MOST_ITERATIONS, **settings).fit, ordered) for start in range(starts))
     best = min(run_together(points.sparkSession, fits), key=lambda model: round(model.summary.trainingCost, 9))
+    if best.summary.numIter >= MOST_ITERATIONS:
+        raise ConvergenceError(f"points still changed their clusters after {MOST_ITERATIONS} iterations")
 
     centre = F.get(F.lit([centre.tolist() for centre in best.clusterCenters()]), "cluster")
     squares = F.zip_with(vector, centre, lambda a, b: (a - b) * (a - b))

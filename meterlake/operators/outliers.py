@@ -10,13 +10,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions.measures import finite, is_finite
 from meterlake.operators.lookups import broadcast_if_small
 from meterlake.sources.workspace import materialise
 
 # Rows scoring above this are left out when the model is fitted again.
 _TRIM_SCORE = 3.0
-# A segment with fewer complete rows is judged by the model of all segments together.
-_LEAST_ROWS = 100
+# Every segment is fitted as if it also had so many rows like those of all segments together.
+_POOLED_ROWS = 25
+# What a NaN or infinite reading adds to the score that a row's other features earn.
+_NOT_FINITE_SCORE = 10.0
 
 Gaussian = tuple[np.ndarray, np.ndarray]
 
@@ -27,8 +30,9 @@ def outlier_scores(
     """Add ``anomaly_score`` and the ``main_factor``, the feature that the others explain worst.
 
     The score is the root mean square of the decorrelated features: about 1 for an ordinary row.
-    Features must be finite or null; a row is judged on those it has. ``noise`` is the least spread
-    assumed of any feature, which keeps a constant one from making every deviation infinite.
+    A null feature is left out of it. A NaN or infinite one is a surprise in itself: the row scores
+    at least 10, and the first such feature is its main factor. ``noise`` is the least spread assumed
+    of any feature, which keeps a constant one from making every deviation infinite.
 
     One scan counts the rows on a grid about as fine as that noise. Each of the named ``segments``,
     and the rest as one more, gets a mean and a covariance from the grid, fitted ``refits`` more
@@ -36,7 +40,11 @@ def outlier_scores(
     scores the rows themselves.
     """
     numbers = (F.when(F.col(segment) == name, number) for number, name in enumerate(segments, start=1))
-    numbered = rows.withColumn("_segment", F.coalesce(*numbers, F.lit(0)))
+    not_finite = F.coalesce(*(F.when(~is_finite(name), name) for name in features))
+    numbered = rows.withColumns(
+        {"_segment": F.coalesce(*numbers, F.lit(0)), "_not_finite": not_finite}
+        | {name: finite(name) for name in features}
+    )
     snapped = [(F.rint(F.col(name) / (2 * noise)) * (2 * noise)).alias(name) for name in features]
     grid = materialise(numbered.groupBy("_segment", *snapped).count()).read().dropna()
     models = _fit(grid, features, len(segments) + 1, noise)
@@ -44,7 +52,11 @@ def outlier_scores(
         # Outliers lose their weight: a filter would have the whole score inlined into it.
         weight = F.when(F.col("anomaly_score") <= _TRIM_SCORE, F.col("count")).otherwise(0)
         models = _fit(_score(grid, features, models).withColumn("count", weight), features, len(models), noise)
-    return _score(numbered, features, models).drop("_segment")
+    judged = {
+        "anomaly_score": F.col("anomaly_score") + F.nvl2("_not_finite", F.lit(_NOT_FINITE_SCORE), F.lit(0.0)),
+        "main_factor": F.coalesce("_not_finite", "main_factor"),
+    }
+    return _score(numbered, features, models).withColumns(judged).drop("_segment", "_not_finite")
 
 
 def _fit(grid: DataFrame, features: Sequence[str], segments: int, noise: float) -> list[Gaussian]:
@@ -60,7 +72,8 @@ def _fit(grid: DataFrame, features: Sequence[str], segments: int, noise: float)
         centre = means[0, 1:]
         return centre, means[1:, 1:] - np.outer(centre, centre) + noise**2 * np.eye(len(features))
 
-    return [gaussian(own if own[0, 0] >= _LEAST_ROWS else moments.sum(axis=0)) for own in moments]
+    pooled = moments.sum(axis=0)
+    return [gaussian(own + _POOLED_ROWS * pooled / max(pooled[0, 0], 1.0)) for own in moments]
 
 
 def _score(rows: DataFrame, features: Sequence[str], models: Sequence[Gaussian]) -> DataFrame:

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.functions.measures import is_finite
 from meterlake.functions.times import duration_minutes
 from meterlake.operators.labels import with_zone
 from meterlake.operators.outliers import outlier_scores
 from meterlake.plans.inputs import clean_trips, zone_lookup
 from meterlake.sources.dictionary import METERED_RATE
-from meterlake.sources.schemas import AIRPORT_SERVICE_ZONE, TRIP_KEY
+from meterlake.sources.schemas import AIRPORT_LABELS, TRIP_KEY
 
 # A flat airport fare is ordinary among its like, and would be odd among metered city trips.
 SEGMENTS = ("city_metered", "city_other", "airport_metered", "airport_other")
@@ -20,11 +21,12 @@ SEGMENTS = ("city_metered", "city_other", "airport_metered", "airport_other")
 _NOISE = 0.05
 
 
-def score_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def score_trips(trips: DataFrame, zones: DataFrame, airport_labels: Sequence[str] = AIRPORT_LABELS) -> DataFrame:
     """Add each trip's ``segment``, its ``anomaly_score`` there, and the ``main_factor`` behind the score.
 
     Ordinary trips score about 1; those above 3 are worth a look. The factor is 'distance',
-    'duration', 'fare', 'tip' or 'extras', which is the rest of the bill.
+    'duration', 'fare', 'tip' or 'extras', which is the rest of the bill. Cleaning lets NaN and
+    infinite readings through, so they are flagged here.
     """
     fare, tip = F.col("fare_amount"), F.col("tip_amount")
     features = {
@@ -37,7 +39,7 @@ def score_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     }
     located = with_zone(trips, zones, "pulocationid", pickup_service="service_zone")
     located = with_zone(located, zones, "dolocationid", dropoff_service="service_zone")
-    at_airport = F.lit(AIRPORT_SERVICE_ZONE).isin(F.col("pickup_service"), F.col("dropoff_service"))
+    at_airport = F.col("pickup_service").isin(*airport_labels) | F.col("dropoff_service").isin(*airport_labels)
     place = F.when(at_airport, "airport").otherwise("city")
     tariff = F.when(F.col("ratecodeid") == METERED_RATE, "metered").otherwise("other")
     described = located.withColumns({"segment": F.concat_ws("_", place, tariff), **features})
@@ -46,13 +48,15 @@ def score_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return scored.select(*trips.columns, "segment", "anomaly_score", "main_factor")
 
 
-def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_anomaly_scores(
+    spark: SparkSession, data_dir: str, airport_labels: Sequence[str] = AIRPORT_LABELS
+) -> DataFrame:
     """Every clean trip scored by how far it lies from the ordinary trips of its kind."""
-    scored = score_trips(clean_trips(spark, data_dir), zone_lookup(spark, data_dir))
+    scored = score_trips(clean_trips(spark, data_dir), zone_lookup(spark, data_dir), airport_labels)
     measures = ["trip_distance", "fare_amount", "tip_amount", "total_amount"]
     return scored.select(*TRIP_KEY, *measures, "segment", "anomaly_score", "main_factor")
 
 
 def _signed_log(name: str) -> Column:
-    """A logarithm that also takes zero and negative values; null for those that are not finite."""
-    return F.when(is_finite(name), F.signum(name) * F.log1p(F.abs(name)))
+    """A logarithm that also takes zero and negative values."""
+    return F.signum(name) * F.log1p(F.abs(name))

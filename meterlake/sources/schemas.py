@@ -34,7 +34,8 @@ CHARGES = (
 )
 
 ZONE_LABELS = ("borough", "zone", "service_zone")
-AIRPORT_SERVICE_ZONE = "Airport Zone"
+# The service zones under which editions of the lookup list airports.
+AIRPORT_LABELS = ("Airport Zone", "Airports", "EWR")
 
 TRIP_SCHEMA = StructType(
     [

@@ -18,8 +18,8 @@ from tests.comparison import chance_to_outscore
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "sf0.1"])
-def data_dir(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+def data_dir(request, tables_root):
+    return os.path.join(tables_root, request.param)
 
 
 @pytest.fixture(scope="module")

@@ -11,6 +11,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from meterlake.errors import ConvergenceError
+from meterlake.operators import effects, kmeans
+from meterlake.operators.outliers import outlier_scores
 from meterlake.plans.inputs import raw_trips, zone_lookup
 from meterlake.plans.models.anomalies import score_trips, trip_anomaly_scores
 from meterlake.plans.models.duration import duration_model
@@ -188,3 +191,42 @@ def test_every_odd_trip_gets_a_finite_score_and_prediction(spark, odd_dir, ansi)
     assert duration_model(spark, odd_dir).where("(predicted_minutes BETWEEN 1 AND 180) IS NOT TRUE").isEmpty()
     assert unknown_payment_model(spark, odd_dir).where("(cash_probability BETWEEN 0 AND 1) IS NOT TRUE").isEmpty()
     assert demand_forecast(spark, odd_dir).where("(forecast_trips BETWEEN 0 AND 1000) IS NOT TRUE").isEmpty()
+
+
+@pytest.mark.parametrize("logistic", [False, True])
+def test_each_of_thousands_of_zones_gets_its_effect(spark, logistic):
+    rows = spark.range(10_000).select(F.least("id", F.lit(4200)).alias("zone"))
+    model = effects.fit_effects(rows, (F.col("zone") % 2).cast("double"), ["zone"], logistic=logistic)
+    assert len(model.effects["zone"]) == 4201
+    assert all((effect > 0) == (int(zone) % 2 == 1) for zone, effect in model.effects["zone"].items())
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark, monkeypatch, city_dir, sample_dir):
+    monkeypatch.setattr(effects, "MOST_ITERATIONS", 2)
+    monkeypatch.setattr(kmeans, "MOST_ITERATIONS", 1)
+    for query in (duration_model, unknown_payment_model):
+        with pytest.raises(ConvergenceError):
+            query(spark, city_dir)
+    with pytest.raises(ConvergenceError):
+        demand_clusters(raw_trips(spark, sample_dir))
+
+
+def test_scores_change_smoothly_with_the_size_of_a_segment(spark):
+    sizes = {"a": 99, "b": 100, "c": 101}
+    rows = [("rest", n % 7 / 10) for n in range(2000)]
+    rows += [(name, 1.0) for name, size in sizes.items() for _ in range(size)]
+    points = spark.createDataFrame(rows, "segment string, x double")
+    scored = outlier_scores(points, ["x"], "segment", list(sizes), 0.05)
+    scores = dict(scored.where("segment <> 'rest'").select("segment", "anomaly_score").collect())
+    assert scores["a"] > scores["b"] > scores["c"] > 0.98 * scores["a"]
+
+
+def test_readings_that_are_not_finite_outrank_ordinary_trips(spark, city):
+    planted = [
+        trip(vendorid=11, trip_distance=INF, total_amount=INF),
+        trip(vendorid=12, fare_amount=NAN),
+        trip(vendorid=13, total_amount=NAN),
+        trip(None, vendorid=14, trip_distance=NAN, fare_amount=None, tip_amount=None),
+    ]
+    top = score_trips(trips_of(spark, city + planted), zones_of(spark)).toPandas().nlargest(4, "anomaly_score")
+    assert dict(zip(top.vendorid, top.main_factor)) == {11: "distance", 12: "fare", 13: "extras", 14: "distance"}
