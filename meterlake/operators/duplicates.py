@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.measures import is_finite
+from meterlake.functions.times import pickup_date
+from meterlake.operators import bloom
 from meterlake.operators.cleaning import keep_clean
-from meterlake.operators.lookups import broadcast_if_small, is_small, join_null_safe
+from meterlake.operators.lookups import broadcast_if_small, join_null_safe
 from meterlake.sources.schemas import TRIP_KEY
 from meterlake.sources.workspace import materialise
 
+# As numbers of days, a missing pickup comes before every date, and the last range ends after every date.
+_FIRST_DAY, _END_DAY = -(2**31), 2**31
+
 
 def collapse_copies(trips: DataFrame, delivered: str = "file_month") -> DataFrame:
     """One row per set of rows equal in all but ``delivered``, with its earliest value and their number.
@@ -21,23 +29,46 @@ def collapse_copies(trips: DataFrame, delivered: str = "file_month") -> DataFram
     return trips.groupBy(*content).agg(F.min(delivered).alias(delivered), F.count("*").alias("copies"))
 
 
+def summarise_with_reversals(billed: DataFrame, summarise: Callable[[DataFrame, Column], DataFrame]) -> DataFrame:
+    """The rows that ``summarise`` makes of finite bills, given a test for those that a reversal may concern.
+
+    Reversals are rare, so the test spares nearly all bills a shuffle. It is a Bloom filter of their trips
+    and amounts. To bound its size, each range of pickup dates with as many reversals as one filter holds
+    is summarised and stored by itself.
+    """
+    digest = F.xxhash64(*TRIP_KEY, F.abs("total_amount")).alias("digest")
+    day = F.coalesce(F.unix_date(pickup_date()), F.lit(_FIRST_DAY)).alias("day")
+    reversals = materialise(billed.where(F.col("total_amount") < 0).select(day, digest).distinct()).read()
+    starts, sizes = [_FIRST_DAY], [0]
+    for date, count in sorted(reversals.groupBy("day").count().collect()):
+        if sizes[-1] and sizes[-1] + count > bloom.CAPACITY:
+            starts.append(date)
+            sizes.append(0)
+        sizes[-1] += count
+
+    parts = []
+    for start, end, size in zip(starts, [*starts[1:], _END_DAY], sizes):
+        digests = reversals.where(F.col("day").between(start, end - 1)).select("digest")
+        summary = summarise(billed.where(day.between(start, end - 1)), bloom.might_be_among(digest, digests, size))
+        parts.append(materialise(summary).read())
+    return reduce(DataFrame.union, parts)
+
+
 def match_reversals(trips: DataFrame) -> DataFrame:
     """For each trip and amount that was billed negatively, how many charges that cancels.
 
     A reversal cancels at most one charge of exactly its amount. Both kinds are counted rather than
-    paired, so the work stays linear however often a trip repeats. Reversals are rare: if their
-    digests can be broadcast, charges that have none are dropped before the shuffle.
+    paired, so the work stays linear however often a trip repeats.
     """
-    bill, amount = F.col("total_amount"), F.abs("total_amount")
-    billed, digest = trips.where(is_finite("total_amount") & (bill != 0)), F.xxhash64(*TRIP_KEY, amount)
-    reversals = materialise(billed.where(bill < 0).select(digest.alias("_digest")).distinct()).read()
-    if is_small(reversals):
-        billed = billed.join(F.broadcast(reversals), digest == F.col("_digest"), "left_semi")
-    counts = billed.groupBy(*TRIP_KEY, amount.alias("amount")).agg(
-        F.count_if(bill > 0).alias("n_charges"), F.count_if(bill < 0).alias("n_reversals")
-    )
+    bill = F.col("total_amount")
+
+    def count(billed: DataFrame, maybe_reversed: Column) -> DataFrame:
+        bills = billed.where(maybe_reversed).groupBy(*TRIP_KEY, F.abs(bill).alias("amount"))
+        counts = bills.agg(F.count_if(bill > 0).alias("n_charges"), F.count_if(bill < 0).alias("n_reversals"))
+        return counts.where(F.col("n_reversals") > 0)
+
     matched = F.least("n_charges", "n_reversals")
-    return counts.where(F.col("n_reversals") > 0).withColumns(
+    return summarise_with_reversals(trips.where(is_finite("total_amount") & (bill != 0)), count).withColumns(
         {
             "n_matched": matched,
             "n_orphans": F.col("n_reversals") - matched,
@@ -46,19 +77,34 @@ def match_reversals(trips: DataFrame) -> DataFrame:
     )
 
 
-def latest_corrections(corrections: DataFrame) -> DataFrame:
+def latest_corrections(corrections: DataFrame, *tie_breakers: str) -> DataFrame:
     """The correction in force for each trip: the last issued, and of those the highest id."""
     rest = [name for name in corrections.columns if name.lower() not in TRIP_KEY]
-    winner = F.max_by(F.struct(*rest), F.struct("issued_at", "correction_id")).alias("winner")
+    winner = F.max_by(F.struct(*rest), F.struct("issued_at", "correction_id", *tie_breakers)).alias("winner")
     return corrections.groupBy(*TRIP_KEY).agg(winner).select(*TRIP_KEY, "winner.*").select(*corrections.columns)
 
 
-def apply_corrections(clean_trips: DataFrame, winners: DataFrame) -> DataFrame:
-    """Replace all rows of each corrected trip by its restated row, unless that is withdrawn or unclean.
+def newer_corrections(arrivals: DataFrame, known: DataFrame) -> DataFrame:
+    """The arrivals that come into force against the ``known`` corrections. A redelivery does not."""
+    together = arrivals.withColumn("_known", F.lit(False)).unionByName(known.withColumn("_known", F.lit(True)))
+    return latest_corrections(together, "_known").where(~F.col("_known")).drop("_known")
+
+
+def of_same_trips(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows whose trip is also in the ``stored`` table."""
+    return join_null_safe(rows, broadcast_if_small(stored.select(*TRIP_KEY)), TRIP_KEY, "left_semi")
+
+
+def restated_trips(winners: DataFrame) -> DataFrame:
+    """The corrections in force that stand for a clean trip."""
+    return keep_clean(winners.where(~F.col("withdrawn")))
+
+
+def apply_corrections(clean_trips: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Replace all rows of each corrected trip by its latest restated row, unless that is withdrawn or unclean.
 
-    ``winners`` holds one correction per trip. The result has the columns of ``clean_trips``.
+    The result has the columns of ``clean_trips``; those that corrections lack are null in restated rows.
     """
-    corrected = broadcast_if_small(winners.select(*TRIP_KEY))
-    untouched = join_null_safe(clean_trips, corrected, TRIP_KEY, "left_anti")
-    restated = keep_clean(winners.where(~F.col("withdrawn")))
-    return untouched.unionByName(restated.select(*clean_trips.columns))
+    untouched = join_null_safe(clean_trips, broadcast_if_small(corrections.select(*TRIP_KEY)), TRIP_KEY, "left_anti")
+    restated = restated_trips(latest_corrections(corrections))
+    return untouched.unionByName(restated, allowMissingColumns=True).select(*clean_trips.columns)

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.functions.measures import is_finite, traffic
+from meterlake.functions.measures import is_finite, sums, traffic
 from meterlake.functions.times import pickup_month
 from meterlake.jobs.backfill import UNIFIED_TYPES
 from meterlake.operators.cleaning import is_clean, keep_clean
-from meterlake.operators.duplicates import collapse_copies
+from meterlake.operators.duplicates import collapse_copies, summarise_with_reversals
 from meterlake.operators.layouts import unify_layouts
 from meterlake.plans.inputs import raw_trips
 from meterlake.sources.dictionary import CARD
@@ -25,20 +25,30 @@ def net_revenue(trips: DataFrame) -> DataFrame:
 
     Gross are the clean trips with a finite bill, as Silver counts them. Redelivered copies are taken
     off first. Each distinct reversal then cancels one remaining charge of its trip and amount.
+    All rows are shuffled once, to find the copies. Only those that may be reversed are grouped again by
+    trip; the rest shrink to one row per month.
     """
-    charged, reversed_ = is_clean(), F.col("total_amount") < 0
-    records = collapse_copies(trips.where(is_finite("total_amount") & (charged | reversed_)))
-    bills = records.groupBy(*TRIP_KEY, F.abs("total_amount").alias("amount")).agg(
-        F.sum(F.when(charged, F.col("copies"))).alias("delivered"),
-        F.count_if(charged).alias("charges"),
-        F.count_if(reversed_).alias("reversals"),
-    )
-    delivered, charges, cancelled = F.col("delivered"), F.col("charges"), F.least("charges", "reversals")
-    steps = {"gross": delivered, "copied": delivered - charges, "cancelled": cancelled, "net": charges - cancelled}
-    figures = []
-    for step, count in steps.items():
-        figures += [F.sum(count).alias(f"{step}_trips"), F.sum(count * F.col("amount")).alias(f"{step}_revenue")]
-    return bills.where(charges > 0).groupBy(pickup_month()).agg(*figures)
+    charged, reversed_, amount = is_clean(), F.col("total_amount") < 0, F.abs("total_amount")
+
+    def monthly(billed: DataFrame, maybe_reversed: Column) -> DataFrame:
+        bill = F.when(maybe_reversed, F.struct(*TRIP_KEY, amount)).alias("bill")
+        copies = F.when(charged, F.col("copies")).otherwise(0)
+        bills = collapse_copies(billed).groupBy(pickup_month(), bill).agg(
+            *_figures("gross", copies, amount),
+            *_figures("copied", F.greatest(copies - 1, F.lit(0)), amount),
+            *_figures("distinct", F.least(copies, F.lit(1)), amount),
+            F.count_if(reversed_).alias("reversals"),
+        )
+        charges, cancelled = F.col("distinct_trips"), F.least("distinct_trips", "reversals")
+        each = F.col("distinct_revenue") / charges
+        return bills.where(charges > 0).groupBy("pickup_month").agg(
+            *sums("gross_trips", "gross_revenue", "copied_trips", "copied_revenue"),
+            *_figures("cancelled", cancelled, each),
+            *_figures("net", charges - cancelled, each),
+        )
+
+    months = summarise_with_reversals(trips.where(is_finite("total_amount") & (charged | reversed_)), monthly)
+    return months.groupBy("pickup_month").agg(*sums(*months.columns[1:]))
 
 
 def monthly_history(layouts: Mapping[str, DataFrame]) -> DataFrame:
@@ -61,3 +71,7 @@ def gold_monthly_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "csv": parse_trip_lines(read_table(spark, data_dir, "trip_csv_lines")),
     }
     return monthly_history(layouts)
+
+
+def _figures(step: str, trips: Column, amount: Column) -> list[Column]:
+    return [F.sum(trips).alias(f"{step}_trips"), F.sum(trips * amount).alias(f"{step}_revenue")]

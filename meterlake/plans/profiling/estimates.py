@@ -14,7 +14,7 @@ from meterlake.operators.sampling import stratified_sample
 from meterlake.plans.inputs import clean_trips, zone_lookup
 from meterlake.sources import sinks
 from meterlake.sources.schemas import PICKUP, ROUTE
-from meterlake.sources.workspace import materialise, work_folder
+from meterlake.sources.workspace import materialise, session_with, work_folder
 
 # 2**14 registers: at most 8 KB per sketch, with a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -23,11 +23,15 @@ PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # An estimated percentile is at most one position in this many away from the true one.
 RANK_ACCURACY = 4000
 
+# By default a task keeps 128 sketches, and sorts its raw rows once it meets more zones or days than that.
+MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
+
 
 def zone_quantiles(trips: DataFrame, columns: Sequence[str] = ("total_amount", "trip_distance")) -> DataFrame:
     """The median, 90th and 99th percentile of each column's finite values per pickup zone.
 
     Each task sends one sketch of bounded size per zone, however many different values it has seen.
+    Run it in a session with the settings ``MANY_SKETCHES``.
     """
     summaries = [
         F.struct(
@@ -77,13 +81,13 @@ def heavy_routes(trips: DataFrame, one_in: int = 500) -> DataFrame:
 
 def approx_zone_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme bills and distances for every pickup zone."""
-    return zone_quantiles(clean_trips(spark, data_dir))
+    return materialise(zone_quantiles(clean_trips(session_with(spark, MANY_SKETCHES), data_dir))).read(spark)
 
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes served per day, week and month, answered from one small stored sketch per day."""
-    stored = sinks.replace(daily_route_sketches(clean_trips(spark, data_dir)), work_folder(spark, "route_sketches"))
-    return routes_per_period(stored.read())
+    sketches = daily_route_sketches(clean_trips(session_with(spark, MANY_SKETCHES), data_dir))
+    return routes_per_period(sinks.replace(sketches, work_folder(spark, "route_sketches")).read(spark))
 
 
 def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:

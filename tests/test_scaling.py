@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from meterlake.errors import LakeError
 from meterlake.jobs.bronze import Bronze, ingest
 from meterlake.jobs.silver import silver_rows
-from meterlake.operators import balancing, lookups
+from meterlake.operators import balancing, bloom, duplicates, lookups
 from meterlake.parallel import run_together
 from meterlake.plans.catalog import named_queries
+from meterlake.plans.inputs import clean_trips
+from meterlake.plans.profiling.estimates import MANY_SKETCHES, zone_quantiles
 from meterlake.sources.workspace import materialise, session_with, shared_folder
 from tests.builders import DAY, Stop, stop
 from tests.comparison import assert_rows, plan_of
@@ -24,12 +26,24 @@ from tests.comparison import assert_rows, plan_of
 QUERIES = named_queries()
 CLEANING = {"trip_distance", "total_amount"}
 HINTS_ONLY = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+FIXED_PLANS = {"spark.sql.adaptive.enabled": "false"}
 
 
 def operators(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
+def measured(result, metric: str) -> list[int]:
+    """Run a plan without adaptive execution, and return a metric of each step that has it, from the scan on."""
+    result.collect()
+    step, values = result._jdf.queryExecution().executedPlan(), []
+    while not step.children().isEmpty():
+        if step.metrics().contains(metric):
+            values.insert(0, step.metrics().apply(metric).value())
+        step = step.children().head()
+    return values
+
+
 def test_silver_is_one_filtered_scan_with_two_broadcast_joins(spark, tmp_path, odd_dir):
     ingest(spark, f"{odd_dir}/trips.parquet", f"{odd_dir}/zones.parquet", str(tmp_path), DAY)
     plan = plan_of(silver_rows(Bronze(spark, str(tmp_path))))
@@ -91,6 +105,34 @@ def test_queries_whose_broadcasts_grow_with_the_data_can_do_without_them(spark,
     assert_rows(shuffled, usual)
 
 
+@pytest.mark.parametrize(("name", "whole_shuffles"), [("reversal_matching", 0), ("gold_net_revenue", 1)])
+def test_bills_without_a_reversal_are_spared_a_shuffle(spark, monkeypatch, tables_root, name, whole_shuffles):
+    monkeypatch.setattr(lookups, "BROADCAST_LIMIT_BYTES", -1)
+    steps, data_dir = [], f"{tables_root}/sf0.1"
+    monkeypatch.setattr(duplicates, "materialise", lambda rows: steps.append(rows) or materialise(rows))
+    QUERIES[name](session_with(spark, HINTS_ONLY | FIXED_PLANS), data_dir)
+    tenth = clean_trips(spark, data_dir).count() / 10
+    shuffled = measured(steps[-1], "shuffleRecordsWritten")
+    assert shuffled and sum(rows > tenth for rows in shuffled) == whole_shuffles
+
+
+@pytest.mark.parametrize("name", ["reversal_matching", "gold_net_revenue"])
+def test_more_reversals_than_one_filter_holds_are_taken_range_by_range(spark, monkeypatch, odd_dir, name):
+    at_once = QUERIES[name](spark, odd_dir)
+    monkeypatch.setattr(bloom, "CAPACITY", 25)
+    by_ranges = QUERIES[name](spark, odd_dir)
+    assert "Union" in plan_of(by_ranges)
+    assert_rows(by_ranges, at_once)
+
+
+def test_a_sketch_for_every_zone_makes_no_task_sort_its_rows(spark, sample_dir):
+    def fallbacks(settings):
+        quantiles = zone_quantiles(clean_trips(session_with(spark, FIXED_PLANS | settings), sample_dir))
+        return sum(measured(quantiles, "numTasksFallBacked"))
+
+    assert fallbacks({}) > fallbacks(MANY_SKETCHES) == 0
+
+
 @pytest.mark.parametrize("hot", [-1, None])
 def test_identical_rows_of_a_hot_key_are_spread_and_quiet_keys_are_not(spark, monkeypatch, hot):
     monkeypatch.setattr(balancing, "LEAST_ROWS_PER_TASK", 100)
