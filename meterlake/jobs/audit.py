@@ -17,6 +17,11 @@ from meterlake.sources import sinks
 from meterlake.sources.dictionary import codes_of
 from meterlake.sources.workspace import materialise
 
+_COUNTS = (
+    "file_month date, rows_in bigint, rows_kept bigint, rows_rejected bigint, unmatched_zone bigint, "
+    "unknown_listed bigint, unknown_null bigint, unknown_unlisted bigint"
+)
+
 
 def account_for_rows(trips: DataFrame, zones: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Per monthly file: rows kept and rejected, and among the kept those that lack a label.
@@ -53,12 +58,11 @@ def audit(trips: DataFrame, zones: DataFrame, dictionary: DataFrame, audit_path:
         end = {"ended_at": F.lit(datetime.now(timezone.utc)), "outcome": F.lit(outcome)}
         sinks.append(rows.withColumns(run | end), audit_path)
 
-    counts = account_for_rows(trips, zones, dictionary)
     try:
         check_silver_lookups(zones, dictionary)
-        counts = materialise(counts).read()
+        counts = materialise(account_for_rows(trips, zones, dictionary)).read()
     except Exception:
-        append(with_blank_row(counts.limit(0)), "failed")
+        append(with_blank_row(trips.sparkSession.createDataFrame([], _COUNTS)), "failed")
         raise
     append(counts, "succeeded")
     return counts

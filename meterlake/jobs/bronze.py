@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.errors import SchemaError
 from meterlake.functions.measures import revenue
 from meterlake.parallel import run_together
 from meterlake.sources import files, sinks
@@ -19,6 +21,8 @@ from meterlake.sources.zone_csv import read_zones
 
 DATE_PARTS = ("year", "month", "day")
 
+_SNAPSHOT_MARKER = "_snapshot.json"
+
 log = logging.getLogger(__name__)
 
 
@@ -40,14 +44,43 @@ def with_ingest_date(rows: DataFrame, ingest_date: date | Column) -> DataFrame:
 
 def write_dated(rows: DataFrame, path: str, ingest_date: date, keep_history: bool) -> int:
     """Store rows under an ingestion date, replacing that date alone or the whole dataset."""
+    if keep_history:
+        require_same_types(rows, path, ingest_date)
     write = sinks.replace_partitions if keep_history else sinks.replace
     written = write(with_ingest_date(rows, ingest_date), path, DATE_PARTS).rows
     if not written:
         # An empty delivery must still replace its date, and leave its schema for readers.
         sinks.replace(rows.drop(*DATE_PARTS).limit(0), f"{path}/{date_folder(ingest_date)}")
+    if not keep_history:
+        files.write_json(rows.sparkSession, f"{path}/{_SNAPSHOT_MARKER}", uuid.uuid4().hex)
     return written
 
 
+def snapshot_id(spark: SparkSession, path: str) -> str | None:
+    """Names the last load that replaced the whole dataset, if there was one."""
+    return files.read_json(spark, f"{path}/{_SNAPSHOT_MARKER}")
+
+
+def require_same_types(rows: DataFrame, path: str, ingest_date: date) -> None:
+    """Fail if a column has another type on other dates, since the dataset could then not be read as one.
+
+    One footer is read per date.
+    """
+    spark = rows.sparkSession
+    others = [f"{path}/{folder}" for folder in date_folders(spark, path) if folder != date_folder(ingest_date)]
+    samples = [f"{folder}/{name}" for folder in others for name in files.children(spark, folder)[:1]]
+    stored = spark.read.parquet(*samples, mergeSchema=True).dtypes if samples else []
+    offered = {name.lower(): kind for name, kind in rows.dtypes}
+    for name, kind in stored:
+        if offered.get(name.lower(), kind) != kind:
+            raise SchemaError(f"{name} is {kind} in {path}, but {offered[name.lower()]} in the load of {ingest_date}")
+
+
+def date_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a dataset's ingestion dates, oldest first."""
+    return files.matching(spark, path, "year=*/month=*/day=*")
+
+
 def read_dated(spark: SparkSession, path: str, ingest_date: date | None = None) -> DataFrame:
     """A finished dataset, or one date of it, with any ``year``, ``month`` and ``day`` as integers.
 
@@ -66,7 +99,7 @@ def read_dated(spark: SparkSession, path: str, ingest_date: date | None = None)
 def ingest_dates(spark: SparkSession, path: str) -> list[date]:
     """The ingestion dates of a finished dataset, oldest first, from its folder names alone."""
     files.require_complete(spark, path)
-    return [folder_date(folder) for folder in files.matching(spark, path, "year=*/month=*/day=*")]
+    return [folder_date(folder) for folder in date_folders(spark, path)]
 
 
 class Bronze:
@@ -134,17 +167,20 @@ def ingest(
     dictionary_path: str | None = None,
     keep_history: bool = False,
     file_count: int | None = None,
+    file_month: str | None = None,
 ) -> int:
     """Land Parquet trips, the zone CSV and the code dictionary (the standard one by default).
 
     Returns the number of trips. Every input is opened and checked before anything is replaced, so
-    that a missing or faulty one leaves the last load intact.
+    that a missing or faulty one leaves the last load intact. For ``file_month`` see ``read_delivery``.
     """
     bronze = Bronze(spark, root)
     with RunRecord(spark, root, "bronze").stage("ingest") as stage:
         for source in filter(None, (trips_path, zones_path, dictionary_path)):
             bronze.require_outside(source)
-        trips = read_delivery(spark, trips_path)
+        trips = read_delivery(spark, trips_path, file_month)
+        if keep_history:
+            require_same_types(trips, bronze.trips_path, ingest_date)
         zones = read_zones(spark, zones_path)
         dictionary = conform_dictionary(read_dictionary(spark, dictionary_path))
         writes = [

@@ -18,9 +18,6 @@ from meterlake.sources.readers import read_delivery
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
-# Spark's readers skip names that start with an underscore.
-WORK_FOLDER = "_compaction"
-
 
 class Compacted(NamedTuple):
     """A folder that was rewritten, named relative to its dataset."""
@@ -40,20 +37,26 @@ def compact(
     already are not read at all. New folders are written out of sight and take over by renaming,
     only once all their row counts match. Nothing is deleted: the folders they replace stay under
     ``_compaction`` as a way back. No other job may write to the dataset meanwhile.
+
+    While folders change places, the dataset's success marker is set aside. If the job stops there,
+    readers refuse the dataset until the next compaction has put things right.
     """
     if files.exists(spark, f"{path}/{files.STREAM_LOG}"):
         raise LakeError(f"{path} belongs to a stream, whose log would still name the old files")
-    _finish_interrupted(spark, path)
+    _finish_swaps(spark, path)
     quota = F.lit(max_files) if max_files else F.ceil(F.col("n_bytes") / target_bytes)
     splintered = list_folders(spark, path).withColumn("quota", quota).where("n_files > quota").collect()
     if any(not listed.folder for listed in splintered):
         raise LakeError(f"{path} has no partition folders to swap; recode it to a new place instead")
 
-    work = f"{path}/{WORK_FOLDER}/{uuid.uuid4().hex}"
+    work = f"{path}/{files.COMPACTION_FOLDER}/{uuid.uuid4().hex}"
     rewritten = sorted(run_together(spark, (partial(_rewrite, spark, path, work, listed) for listed in splintered)))
+    if rewritten and files.exists(spark, f"{path}/{files.SUCCESS_MARKER}"):
+        files.move(spark, f"{path}/{files.SUCCESS_MARKER}", f"{work}/{files.SUCCESS_MARKER}")
     for folder, *_ in rewritten:
         files.move(spark, f"{path}/{folder}", f"{work}/old/{_flat(folder)}")
         files.move(spark, f"{work}/new/{_flat(folder)}", f"{path}/{folder}")
+    _finish_swaps(spark, path)
     return rewritten
 
 
@@ -66,13 +69,16 @@ def _rewrite(spark: SparkSession, path: str, work: str, listed: Row) -> Compacte
     return Compacted(listed.folder, after, listed.n_files, len(files.children(spark, packed.path)))
 
 
-def _finish_interrupted(spark: SparkSession, path: str) -> None:
-    """Put in place any checked folder whose run stopped between its two renames."""
-    for run in files.children(spark, f"{path}/{WORK_FOLDER}"):
-        work = f"{path}/{WORK_FOLDER}/{run}"
+def _finish_swaps(spark: SparkSession, path: str) -> None:
+    """Put in place any checked folder whose run stopped between its two renames, and then the success marker."""
+    for run in files.children(spark, f"{path}/{files.COMPACTION_FOLDER}"):
+        work = f"{path}/{files.COMPACTION_FOLDER}/{run}"
         for name in set(files.children(spark, f"{work}/old")) & set(files.children(spark, f"{work}/new")):
             if not files.exists(spark, f"{path}/{unquote(name)}"):
                 files.move(spark, f"{work}/new/{name}", f"{path}/{unquote(name)}")
+        if files.exists(spark, f"{work}/{files.SUCCESS_MARKER}"):
+            files.move(spark, f"{work}/{files.SUCCESS_MARKER}", f"{work}/finished")
+            files.mark_complete(spark, path)
 
 
 def _flat(folder: str) -> str:

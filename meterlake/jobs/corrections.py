@@ -1,48 +1,80 @@
-"""Silver trips that take in the corrections vendors send after a monthly file."""
+"""Silver trips that take in the corrections vendors send after a monthly file.
+
+Corrections scatter over all dates, so rewriting the files they touch would rewrite nearly everything.
+They are appended to a ledger instead, which readers apply and a compaction folds in now and then.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.errors import IncompleteDatasetError
 from meterlake.operators.cleaning import keep_clean
-from meterlake.operators.duplicates import apply_corrections, latest_corrections
+from meterlake.operators.duplicates import apply_corrections, latest_corrections, newer_corrections, of_same_trips
+from meterlake.sources.pickup_log import PickupLog, same_minutes
 from meterlake.sources.run_record import RunRecord
 from meterlake.sources.schemas import PICKUP
 from meterlake.sources.versioned import VersionedTable
+from meterlake.sources.workspace import materialise
 
 
-class CorrectedTrips:
-    """Clean trips under ``silver_root``, and a ledger of the correction in force for each trip.
+class Ledger(PickupLog):
+    """Per batch, the corrections that came into force with it.
 
-    The ledger keeps withdrawals too, so an older correction that arrives late can neither undo a
-    newer one nor revive a trip. The pickup time is part of a trip's key, so a merge reads and
-    rewrites only the periods (``grain`` 'month' or 'day') in which corrections fall.
+    Withdrawals are kept too, so an older correction that arrives late can neither undo a newer one nor
+    revive a trip.
     """
 
+    def take_in(self, corrections: DataFrame) -> int:
+        """Append those corrections that are newer than any in force for their trips, and return their number."""
+        winners = materialise(latest_corrections(corrections)).read()
+        if self.batches:
+            winners = newer_corrections(winners, of_same_trips(self.read(minutes=same_minutes(winners)), winners))
+        return self.append(winners)
+
+    def applied_to(self, trips: DataFrame, first_batch: int = 0) -> DataFrame:
+        """Clean trips, which reflect the batches before ``first_batch``, as corrected by the rest."""
+        pending = self.batches[first_batch:]
+        return apply_corrections(trips, self.read(pending)) if pending else trips
+
+
+class CorrectedTrips:
+    """Clean trips under ``silver_root``, stored by ``grain`` ('month' or 'day') of pickup, and their ledger."""
+
     def __init__(self, spark: SparkSession, silver_root: str, grain: str = "month"):
-        self.trips = VersionedTable(spark, f"{silver_root}/trips_corrected", PICKUP, grain)
-        self.ledger = VersionedTable(spark, f"{silver_root}/correction_ledger", PICKUP, grain)
+        self.stored = VersionedTable(spark, f"{silver_root}/trips_corrected", PICKUP, grain)
+        self.ledger = Ledger(spark, f"{silver_root}/trips_corrected_ledger")
         self._record = RunRecord(spark, silver_root, "corrections")
 
+    def read(self) -> DataFrame:
+        """The trips with every merged correction applied, and the ``correction_id`` of those restated."""
+        return self.ledger.applied_to(self.stored.read(), self.stored.progress["ledger"])
+
     def load(self, raw_trips: DataFrame) -> None:
         """Replace the table with the clean rows of ``raw_trips``; corrections merged before still hold."""
         with self._record.stage("load") as stage:
-            rows = keep_clean(raw_trips).withColumn("correction_id", F.lit(None).cast("bigint"))
-            if self.ledger.exists:
-                rows = apply_corrections(rows, self.ledger.read())
-            stage.rows = self.trips.commit(rows, self.trips.periods, regroup=False, ledger=self.ledger.commits)
+            rows = self.ledger.applied_to(keep_clean(raw_trips).withColumn("correction_id", F.lit(None).cast("bigint")))
+            stage.rows = self.stored.commit(rows, self.stored.periods, regroup=False, ledger=len(self.ledger.batches))
 
     def merge(self, corrections: DataFrame) -> int:
-        """Update, insert and withdraw trips. Readers see the earlier table until the merge is whole.
+        """Update, insert and withdraw trips, and return how many. No stored trip is read or written.
 
-        Merging the same corrections again changes nothing, so a merge that stopped is simply repeated.
-        If it got as far as the ledger, any later merge completes it. Returns the number of rows in the
-        periods that were rewritten.
+        Readers see the earlier table until the merge is whole. Merging the same corrections again changes
+        nothing, so a merge that stopped is simply repeated.
         """
         with self._record.stage("merge") as stage:
-            self.ledger.merge(corrections, latest_corrections)
-            periods = self.ledger.written_after(self.trips.progress.get("ledger", 0))
-            merged = apply_corrections(self.trips.read(periods), self.ledger.read(periods))
-            stage.rows = self.trips.commit(merged, periods, regroup=False, ledger=self.ledger.commits)
+            if not self.stored.exists:
+                raise IncompleteDatasetError(f"no trips have been loaded at {self.stored.path}")
+            stage.rows = self.ledger.take_in(corrections)
+        return stage.rows
+
+    def fold(self) -> int:
+        """Rewrite the periods with corrections pending, so that reading needs no join; return their rows."""
+        with self._record.stage("fold") as stage:
+            pending, stage.rows = self.ledger.batches[self.stored.progress.get("ledger", 0) :], 0
+            if pending:
+                periods = self.stored.periods_of(self.ledger.read(pending))
+                rows = self.ledger.applied_to(self.stored.read(periods), pending.start)
+                stage.rows = self.stored.commit(rows, periods, regroup=False, ledger=pending.stop)
         return stage.rows

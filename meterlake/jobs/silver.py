@@ -6,10 +6,12 @@ from datetime import date
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlake.errors import LakeError, ReconciliationError
 from meterlake.functions.times import pickup_date
-from meterlake.jobs.bronze import Bronze, folder_date, read_dated, write_dated
+from meterlake.jobs.bronze import DATE_PARTS, Bronze, date_folders, folder_date, read_dated, snapshot_id, write_dated
+from meterlake.jobs.corrections import Ledger
 from meterlake.operators.balancing import balance_by
 from meterlake.operators.cleaning import keep_clean, rejected
 from meterlake.operators.labels import check_silver_lookups, with_silver_labels
@@ -19,6 +21,7 @@ from meterlake.sources.listing import list_folders
 from meterlake.sources.run_record import RunRecord
 
 TRIPS = "trips_cleaned"
+CORRECTIONS = "trips_cleaned_ledger"
 KEPT = "trips_kept"
 QUARANTINE = "trips_quarantine"
 BY_PICKUP_DATE = "trips_by_pickup_date"
@@ -48,6 +51,9 @@ def update(spark: SparkSession, bronze_root: str, silver_root: str) -> dict[date
     Silver then has Bronze's date folders. Each gets a marker once it is complete, naming the
     Bronze files it was made from, so a date that stopped halfway or was landed again is redone,
     and no other date's rows are read or written. Finished dates keep the labels they were given.
+
+    Dates that have merely expired from Bronze stay. If a snapshot load has replaced them, they would
+    count twice, so the update fails.
     """
     bronze, path = Bronze(spark, bronze_root), f"{silver_root}/{TRIPS}"
     lookups = cache(partial(_checked_lookups, bronze))
@@ -56,19 +62,36 @@ def update(spark: SparkSession, bronze_root: str, silver_root: str) -> dict[date
         if not all(name.startswith("year=") for name in files.children(spark, path)):
             raise LakeError(f"{path} was made by a full rebuild or a stream, and has no date folders to extend")
         files.require_complete(spark, bronze.trips_path)
-        for load in sorted(list_folders(spark, bronze.trips_path).collect()):
-            marker = f"{path}/{load.folder}/{_PROCESSED_MARKER}"
-            if files.read_json(spark, marker) != load.fingerprint:
+        loads = sorted(list_folders(spark, bronze.trips_path).collect())
+        snapshot = snapshot_id(spark, bronze.trips_path)
+        for folder in set(date_folders(spark, path)) - {load.folder for load in loads}:
+            made_from = files.read_json(spark, f"{path}/{folder}/{_PROCESSED_MARKER}")
+            if snapshot and snapshot not in (made_from or []):
+                raise LakeError(f"a snapshot has replaced {folder} in Bronze; rebuild Silver instead of extending it")
+        for load in loads:
+            marker, made_from = f"{path}/{load.folder}/{_PROCESSED_MARKER}", [load.fingerprint, snapshot]
+            if files.read_json(spark, marker) != made_from:
                 day = folder_date(load.folder)
                 written[day] = write_dated(_refine(bronze.trips(day), *lookups()), path, day, keep_history=True)
-                files.write_json(spark, marker, load.fingerprint)
+                files.write_json(spark, marker, made_from)
         stage.rows = sum(written.values())
     return written
 
 
 def read_trips(spark: SparkSession, silver_root: str) -> DataFrame:
-    """The stored Silver trips. A dataset whose write did not finish is refused."""
-    return read_dated(spark, f"{silver_root}/{TRIPS}")
+    """The stored Silver trips, with any corrections applied. A dataset whose write did not finish is refused."""
+    return ledger(spark, silver_root).applied_to(read_dated(spark, f"{silver_root}/{TRIPS}"))
+
+
+def ledger(spark: SparkSession, silver_root: str) -> Ledger:
+    """The labelled corrections of the Silver trips. They outlast any rebuild."""
+    return Ledger(spark, f"{silver_root}/{CORRECTIONS}")
+
+
+def correct(bronze: Bronze, silver_root: str, corrections: DataFrame, ingest_date: date) -> int:
+    """Label vendors' corrections like any trip, take them into Silver, and return how many came into force."""
+    dated = corrections.withColumns({part: F.lit(getattr(ingest_date, part)) for part in DATE_PARTS})
+    return ledger(bronze.spark, silver_root).take_in(with_silver_labels(dated, *_checked_lookups(bronze)))
 
 
 def preview(spark: SparkSession, silver_root: str, rows: int = 10) -> DataFrame:

@@ -1,18 +1,27 @@
-"""Keeping Silver free of copies, up to date with corrections, and cheap to read by date."""
+"""Keeping Silver free of copies and bad files, up to date with corrections and zones, and cheap to read by date."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.functions.measures import sums
+from meterlake.functions.measures import sums, traffic
 from meterlake.jobs import silver
 from meterlake.jobs.corrections import CorrectedTrips
+from meterlake.jobs.release import STANDARD_RULES, ReleaseGate, Rule
+from meterlake.jobs.zone_history import ZoneHistory
 from meterlake.operators.duplicates import collapse_copies
-from meterlake.plans.inputs import clean_trips, raw_trips
+from meterlake.operators.lookups import join_null_safe
+from meterlake.plans.inputs import clean_trips, raw_trips, zone_lookup
 from meterlake.sources.readers import read_table
 from meterlake.sources.schemas import PICKUP
 from meterlake.sources.workspace import work_folder
+from meterlake.sources.zone_csv import parse_zone_lines
+
+EDITION_DATE = date(2025, 3, 1)
 
 
 def silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +34,7 @@ def silver_merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     table = CorrectedTrips(spark, work_folder(spark, "silver"))
     table.load(raw_trips(spark, data_dir))
     table.merge(read_table(spark, data_dir, "trip_corrections"))
-    return table.trips.read()
+    return table.read()
 
 
 def silver_by_pickup_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +49,21 @@ def silver_by_pickup_date(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("latest").alias("last_pickup"),
         F.count("file_month").alias("source_files"),
     )
+
+
+def silver_zone_history(spark: SparkSession, data_dir: str, effective: date = EDITION_DATE) -> DataFrame:
+    """Date the zone lookup by its new edition, label each trip as of its own day, and sum the trips per version."""
+    history = ZoneHistory(spark, work_folder(spark, "silver"))
+    history.begin(zone_lookup(spark, data_dir))
+    history.add_edition(parse_zone_lines(read_table(spark, data_dir, "zone_csv_lines")), effective)
+    version = ["locationid", "valid_from"]
+    totals = history.write_trips(raw_trips(spark, data_dir)).groupBy(*version).agg(*traffic())
+    return join_null_safe(history.versions(), totals, version, "left").fillna(0, "trip_count")
+
+
+def silver_release_gate(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
+    """Test each monthly file against the rules, store those that pass, and show what Silver then has of each."""
+    gate = ReleaseGate(spark, work_folder(spark, "silver"))
+    verdicts = gate.admit(raw_trips(spark, data_dir), zone_lookup(spark, data_dir), rules).drop("limit_percent")
+    stored = gate.released.read().groupBy("file_month").agg(F.count("*").alias("silver_rows"))
+    return verdicts.join(stored, "file_month", "left").fillna(0, "silver_rows")

@@ -10,8 +10,10 @@ from pyspark.sql import SparkSession
 
 from meterlake.errors import IncompleteDatasetError
 
+# Spark's readers skip names that start with an underscore.
 SUCCESS_MARKER = "_SUCCESS"
 STREAM_LOG = "_spark_metadata"
+COMPACTION_FOLDER = "_compaction"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -78,9 +80,12 @@ def mark_complete(spark: SparkSession, path: str) -> None:
 
 
 def require_complete(spark: SparkSession, path: str) -> None:
-    """Fail unless a write of the dataset was committed, by a batch job or by a stream."""
+    """Fail unless a write of the dataset was committed, by a batch job or by a stream, and no folder is missing."""
     if not any(exists(spark, f"{path}/{marker}") for marker in (SUCCESS_MARKER, STREAM_LOG)):
         raise IncompleteDatasetError(f"no finished dataset at {path}")
+    # A later load marks the dataset as complete again, so the marker that compaction set aside counts too.
+    if matching(spark, path, f"{COMPACTION_FOLDER}/*/{SUCCESS_MARKER}"):
+        raise IncompleteDatasetError(f"a compaction of {path} stopped halfway; run it again")
 
 
 def require_apart(spark: SparkSession, source: str, target: str) -> None:

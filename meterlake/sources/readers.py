@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.sources import files
+from meterlake.sources.file_months import with_file_month
+
 # RFC 4180: a quote inside a quoted field is doubled.
 CSV_DIALECT = {"quote": '"', "escape": '"'}
 
@@ -14,9 +17,15 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_delivery(spark: SparkSession, path: str) -> DataFrame:
-    """``read_parquet`` for files that must be copied whole: a column that only some of them have is kept."""
-    return spark.read.parquet(path, mergeSchema=True)
+def read_delivery(spark: SparkSession, path: str, file_month: str | None = None) -> DataFrame:
+    """``read_parquet`` for files that must be copied whole: a column that only some of them have is kept.
+
+    With a ``file_month``, as ``with_file_month`` takes it, the files may lie in any subfolders.
+    """
+    if file_month is None:
+        return spark.read.parquet(path, mergeSchema=True)
+    partitioned = any("=" in name for name in files.children(spark, path))
+    return with_file_month(spark.read.parquet(path, mergeSchema=True, recursiveFileLookup=not partitioned), file_month)
 
 
 def table_path(data_dir: str, name: str) -> str:

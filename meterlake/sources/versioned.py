@@ -61,6 +61,10 @@ class VersionedTable:
         """The periods whose rows were written by a later commit than the given one."""
         return [period for period in self.periods if _commit_of(self._version["folders"][period]) > commits]
 
+    def periods_of(self, rows: DataFrame) -> list[str]:
+        """The periods into which ``rows`` would fall."""
+        return sorted(rows.agg(F.collect_set(self._period())).first()[0])
+
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The rows of the given periods, or of all. Files of other periods are not opened."""
         return _read_version(self._spark, self.path, self._version if self.exists else None, periods)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from meterlake.sources.schemas import TRIP_SCHEMA
 from meterlake.sources.versioned import VersionedTable
 
 BATCH_COLUMN = "batch"
+_OWNER_MARKER = "_stream.json"
 
 # Bounds the work that is lost when a batch fails while a backlog is being worked off.
 FILES_PER_BATCH = 10_000
@@ -37,7 +38,29 @@ def read_landing(
 def start(writer: DataStreamWriter, root: str, name: str, every: str | None) -> StreamingQuery:
     """Start a stream whose progress is kept beside its output, so that the two stay together."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{root}/checkpoints/{name}").trigger(**trigger).start()
+    return writer.option("checkpointLocation", _checkpoint(root, name)).trigger(**trigger).start()
+
+
+def start_batches(
+    rows: DataFrame, write: Callable[[DataFrame, int], None], root: str, name: str, every: str | None
+) -> StreamingQuery:
+    """``start`` a stream that hands each batch to ``write``, for the dataset ``name`` under ``root``.
+
+    Writers know a replay by its batch number, which means something under one checkpoint only. So the
+    dataset notes the id of its stream, and a batch fails before it writes if either of the two was lost.
+    """
+    spark, output = rows.sparkSession, f"{root}/{name}"
+
+    def write_if_owner(batch: DataFrame, batch_id: int) -> None:
+        stream = files.read_json(spark, f"{_checkpoint(root, name)}/metadata")["id"]
+        owner = files.read_json(spark, f"{output}/{_OWNER_MARKER}")
+        if owner is None and batch_id == 0 and not files.children(spark, output):
+            files.write_json(spark, f"{output}/{_OWNER_MARKER}", stream)
+        elif owner != stream:
+            raise LakeError(f"{output} does not belong to this checkpoint: restore the lost one, or use a new root")
+        write(batch, batch_id)
+
+    return start(rows.writeStream.foreachBatch(write_if_owner), root, name, every)
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> int:
@@ -67,3 +90,7 @@ def add_totals(mart: VersionedTable, totals: DataFrame, keys: Sequence[str], bat
     if not is_applied(mart, batch_id):
         additive = sums(*(name for name in totals.columns if name not in keys))
         mart.merge(totals, lambda rows: rows.groupBy(*keys).agg(*additive), batch=batch_id)
+
+
+def _checkpoint(root: str, name: str) -> str:
+    return f"{root}/checkpoints/{name}"

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterlake.functions.measures import traffic
+from meterlake.functions.measures import finite, is_finite, sums
 from meterlake.functions.times import pickup_date
+from meterlake.jobs.corrections import Ledger
 from meterlake.operators.cleaning import keep_clean
-from meterlake.operators.duplicates import apply_corrections, latest_corrections
-from meterlake.sources.schemas import PICKUP, TRIP_KEY
+from meterlake.operators.duplicates import apply_corrections, of_same_trips, restated_trips
+from meterlake.sources.pickup_log import PickupLog, same_minutes
+from meterlake.sources.schemas import TRIP_KEY
 from meterlake.sources.versioned import VersionedTable
-from meterlake.streaming.batches import is_applied, start
+from meterlake.streaming.batches import add_totals, start_batches
+
+_LEDGER = "daily_revenue_ledger"
+_CELL = ("pickup_date", "payment_type")
+
+# A bill is a whole number of units. The unit depends on its magnitude, of which each spans so many bits.
+_MAGNITUDE_BITS, _FRACTION_BITS, _LEAST_MAGNITUDE = 8, 52, -120
 
 
 def daily_revenue(spark: SparkSession, gold_root: str, grain: str = "month") -> VersionedTable:
@@ -24,28 +33,54 @@ def start_corrections(
 ) -> StreamingQuery:
     """Build the mart from raw ``trips`` on the first start, then revise it as corrections arrive.
 
-    A batch goes into a ledger of the correction in force for each trip, withdrawals included. The
-    periods it touches are then summed afresh from a narrow copy of the bills and the ledger. That
-    reads no more than looking up the replaced bills would, and unlike subtracting them it leaves
-    no floating-point residue when a huge bill is taken back.
+    A batch goes into the ledger. The bills that it replaces are looked up, by their minutes of pickup, in a
+    narrow sorted copy of the originals and in the ledger. They are subtracted and the new ones added. The
+    sums behind the mart are whole numbers, so taking back a huge bill leaves no floating-point residue.
     """
     spark = corrections.sparkSession
-    bills = VersionedTable(spark, f"{gold_root}/original_bills", PICKUP, grain)
-    ledger = VersionedTable(spark, f"{gold_root}/correction_ledger", PICKUP, grain)
+    originals, ledger = PickupLog(spark, f"{gold_root}/original_bills"), Ledger(spark, f"{gold_root}/{_LEDGER}")
+    exact = VersionedTable(spark, f"{gold_root}/daily_revenue_exact", "pickup_date", grain)
     mart = daily_revenue(spark, gold_root, grain)
-    if not bills.exists:
-        bills.commit(keep_clean(trips).select(*TRIP_KEY, "payment_type", "total_amount"), [], regroup=False)
-    if not mart.exists:
-        mart.commit(_daily_totals(bills.read()), [])
+
+    def publish() -> None:
+        published = mart.progress.get("exact", 0)
+        if published < exact.commits:
+            periods = exact.written_after(published)
+            mart.commit(_as_revenue(exact.read(periods)), periods, exact=exact.commits)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if not is_applied(mart, batch_id):
-            periods = ledger.merge(batch, latest_corrections)
-            corrected = apply_corrections(bills.read(periods), ledger.read(periods))
-            mart.commit(_daily_totals(corrected), periods, batch=batch_id)
+        if batch_id not in ledger.batches:
+            ledger.take_in(batch)
+        winners = ledger.read([batch_id])
+        minutes = same_minutes(winners)
+        replaced = of_same_trips(originals.read(minutes=minutes), winners)
+        if batch_id:
+            replaced = apply_corrections(replaced, of_same_trips(ledger.read(range(batch_id), minutes), winners))
+        changes = _exact_totals(restated_trips(winners), 1).union(_exact_totals(replaced, -1))
+        add_totals(exact, changes, [*_CELL, "magnitude"], batch_id)
+        publish()
+
+    if not originals.batches:
+        originals.append(keep_clean(trips).select(*TRIP_KEY, "payment_type", "total_amount"))
+    if not exact.exists:
+        exact.commit(_exact_totals(originals.read(), 1), [])
+    publish()
+    return start_batches(corrections, update, gold_root, _LEDGER, every)
+
+
+def _exact_totals(bills: DataFrame, sign: int) -> DataFrame:
+    """Trips and units per cell and magnitude, which is null for bills that are not finite."""
+    magnitude = F.greatest(F.floor(F.log2("total_amount") / _MAGNITUDE_BITS), F.lit(_LEAST_MAGNITUDE))
+    sized = bills.withColumn("magnitude", F.when(is_finite("total_amount"), magnitude))
+    units = (sign * finite("total_amount") / _unit()).cast("bigint").cast("decimal(38, 0)")
+    cells = sized.groupBy(pickup_date(), "payment_type", "magnitude")
+    return cells.agg((sign * F.count("*")).alias("trip_count"), F.sum(units).alias("units"))
+
 
-    return start(corrections.writeStream.foreachBatch(update), gold_root, "daily_revenue", every)
+def _as_revenue(totals: DataFrame) -> DataFrame:
+    revenue = F.sum(F.col("units").cast("double") * _unit()).alias("revenue")
+    return totals.where(F.col("trip_count") > 0).groupBy(*_CELL).agg(*sums("trip_count"), revenue)
 
 
-def _daily_totals(bills: DataFrame) -> DataFrame:
-    return bills.groupBy(pickup_date(), "payment_type").agg(*traffic())
+def _unit() -> Column:
+    return F.pow(2.0, F.col("magnitude") * _MAGNITUDE_BITS - _FRACTION_BITS)

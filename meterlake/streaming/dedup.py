@@ -2,64 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterlake.streaming.batches import append_batch, read_batches, start
+from meterlake.sources.pickup_log import PickupLog, same_minutes
+from meterlake.streaming.batches import start_batches
 
 DATASET = "trips_distinct"
 
-# The state has an entry for every record ever seen, so it belongs on disk and not on the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def start_dedup(
     arrivals: DataFrame, root: str, ignore: Sequence[str] = ("file_month",), every: str | None = None
 ) -> StreamingQuery:
     """Append each record, without the ``ignore`` columns, in the batch in which it is first seen.
 
-    ``dropDuplicates`` would send every copy of a record to one task. An aggregation merges copies
-    before the shuffle, and treats all NaNs, and both zeros, as equal. It keeps the times of the
-    first and the last batch that held a record, which are the same only while the record is new.
+    The stream has no state beside its output. Copies share their pickup time, so a batch is compared
+    with the stored records of its own minutes only. The comparison is an aggregation, which merges
+    copies before the shuffle and treats all NaNs, and both zeros, as equal.
     """
-    records = arrivals.drop(*ignore)
-    sightings = (
-        records.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*records.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-    )
+    output = PickupLog(arrivals.sparkSession, f"{root}/{DATASET}")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, f"{root}/{DATASET}", batch_id)
+        if batch_id in output.batches:
+            return
+        sightings = batch.withColumn("_is_new", F.lit(True))
+        if output.batches:
+            earlier = output.read(minutes=same_minutes(batch))
+            sightings = sightings.unionByName(earlier.withColumn("_is_new", F.lit(False)))
+        records = sightings.groupBy(*batch.columns).agg(F.bool_and("_is_new").alias("_is_new"))
+        output.append(records.where("_is_new").drop("_is_new"))
 
-    writer = sightings.where("_is_new").drop("_is_new").writeStream.outputMode("update").foreachBatch(write)
-    with _defaults(arrivals.sparkSession, _STATE_ON_DISK):
-        return start(writer, root, DATASET, every)
+    return start_batches(arrivals.drop(*ignore), write, root, DATASET, every)
 
 
 def read_distinct(spark: SparkSession, root: str) -> DataFrame:
     """The records that ``start_dedup`` has let through so far."""
-    return read_batches(spark, f"{root}/{DATASET}")
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves open. A stream copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return PickupLog(spark, f"{root}/{DATASET}").read()

@@ -15,7 +15,7 @@ from meterlake.operators.cleaning import keep_clean
 from meterlake.operators.labels import check_silver_lookups, with_silver_labels
 from meterlake.sources.run_record import RunRecord
 from meterlake.sources.schemas import TRIP_SCHEMA
-from meterlake.streaming.batches import append_batch, read_batches, start
+from meterlake.streaming.batches import append_batch, read_batches, start, start_batches
 
 
 def start_bronze(
@@ -50,7 +50,7 @@ def start_silver(
             stage.rows = append_batch(batch, f"{silver_root}/{silver.TRIPS}", batch_id)
 
     labelled = with_silver_labels(keep_clean(arrivals), zones, dictionary)
-    return start(labelled.writeStream.foreachBatch(write), silver_root, silver.TRIPS, every)
+    return start_batches(labelled, write, silver_root, silver.TRIPS, every)
 
 
 def read_silver(spark: SparkSession, silver_root: str) -> DataFrame:

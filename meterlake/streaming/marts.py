@@ -11,7 +11,7 @@ from meterlake.functions.times import hour_start, minutes, pickup_date
 from meterlake.operators.cleaning import keep_clean
 from meterlake.sources.schemas import PICKUP
 from meterlake.sources.versioned import VersionedTable
-from meterlake.streaming.batches import BATCH_COLUMN, add_totals, append_batch, is_applied, start
+from meterlake.streaming.batches import BATCH_COLUMN, add_totals, append_batch, is_applied, start_batches
 
 GRACE_HOURS = 48
 
@@ -32,7 +32,7 @@ def start_zone_hourly(arrivals: DataFrame, gold_root: str, every: str | None = N
 
     timed = keep_clean(arrivals).where(F.isnotnull(PICKUP))
     needed = timed.select(hour_start(PICKUP).alias("hour_start"), "pulocationid", "total_amount")
-    return start(needed.writeStream.foreachBatch(update), gold_root, "zone_hourly", every)
+    return start_batches(needed, update, gold_root, "zone_hourly", every)
 
 
 def makes_the_close(grace_hours: int = GRACE_HOURS) -> Column:
@@ -60,6 +60,7 @@ def start_daily_close(
     """Book clean trips to daily totals, and copy those that miss their file's close to a side table.
 
     A trip is judged by its own file, not by when it arrives, so batch boundaries do not matter.
+    A trip without a ``file_month`` could never be booked, and so fails the stream.
     """
     mart = daily_close(arrivals.sparkSession, gold_root)
     booked, bill = makes_the_close(grace_hours), finite("total_amount")
@@ -76,4 +77,5 @@ def start_daily_close(
             append_batch(batch.where(~booked).hint("rebalance"), f"{gold_root}/{_SET_ASIDE}", batch_id)
             add_totals(mart, batch.groupBy(pickup_date()).agg(*totals), ["pickup_date"], batch_id)
 
-    return start(keep_clean(arrivals).writeStream.foreachBatch(update), gold_root, "daily_close", every)
+    month = F.coalesce("file_month", F.raise_error("a trip has no file_month; see sources.file_months"))
+    return start_batches(keep_clean(arrivals).withColumn("file_month", month), update, gold_root, "daily_close", every)

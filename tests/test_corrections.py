@@ -3,12 +3,33 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterlake.errors import IncompleteDatasetError
+from meterlake.jobs import gold
 from meterlake.jobs.corrections import CorrectedTrips
+from meterlake.jobs.medallion import Medallion, correct_lake
+from meterlake.sources import files
+from meterlake.sources.pickup_log import PickupLog, same_minutes
+from meterlake.sources.schemas import PICKUP
 from meterlake.sources.versioned import VersionedTable, read_versioned, superseded_folders
-from tests.builders import FEB, JAN, Stop, correction, corrections_of, stop, table_of, trip, trips_of
-from tests.comparison import assert_rows
+from meterlake.sources.workspace import session_with
+from tests.builders import (
+    DAY,
+    FEB,
+    JAN,
+    Stop,
+    correction,
+    corrections_of,
+    data_files,
+    stop,
+    table_of,
+    trip,
+    trips_of,
+    write_trips,
+    write_zone_csv,
+)
+from tests.comparison import assert_rows, plan_of
 
 REPEATED, NAMELESS, FAULTY = trip(vendorid=1), trip(None, vendorid=None), trip(vendorid=3, trip_distance=0.0)
 UNTOUCHED = trip("2025-02-03", vendorid=4)
@@ -30,7 +51,7 @@ def days(spark, *rows):
 
 
 def bills(spark, root):
-    return CorrectedTrips(spark, str(root)).trips.read().select("vendorid", "total_amount", "correction_id")
+    return CorrectedTrips(spark, str(root)).read().select("vendorid", "total_amount", "correction_id")
 
 
 def test_a_merge_rewrites_only_the_periods_it_touches_and_disturbs_no_reader(spark, tmp_path):
@@ -60,12 +81,17 @@ def test_commits_that_would_lose_rows_are_refused(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("batches", "grain"), [([OLDER, NEWER], "month"), ([NEWER * 2, OLDER], "day")])
-def test_the_latest_correction_wins_in_any_order_of_arrival(spark, tmp_path, batches, grain):
+@pytest.mark.parametrize("folding", [False, True])
+def test_the_latest_correction_wins_in_any_order_of_arrival(spark, tmp_path, batches, grain, folding):
     table = CorrectedTrips(spark, str(tmp_path), grain)
     table.load(trips_of(spark, TRIPS))
     for batch in batches:
         table.merge(corrections_of(spark, batch))
-    assert_rows(table.trips.read().select("vendorid", "total_amount", "correction_id"), MERGED)
+        if folding:
+            table.fold()
+    assert_rows(table.read().select("vendorid", "total_amount", "correction_id"), MERGED)
+    assert ("Join" in plan_of(table.read())) != folding
+    assert table.merge(corrections_of(spark, OLDER + NEWER)) == 0
 
 
 @pytest.mark.parametrize("next_batch", [NEWER, []], ids=["repeated", "followed by another"])
@@ -73,13 +99,58 @@ def test_a_stopped_merge_leaves_the_earlier_table_and_is_not_lost(spark, tmp_pat
     table = CorrectedTrips(spark, str(tmp_path))
     table.load(trips_of(spark, TRIPS))
     loaded = bills(spark, tmp_path).collect()
-    monkeypatch.setattr(table.trips, "commit", stop)
-    with pytest.raises(Stop):
+    move = files.move
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(files, "move", lambda *paths: stop() if "batch=" in paths[-1] else move(*paths))
         table.merge(corrections_of(spark, NEWER))
     assert_rows(bills(spark, tmp_path), loaded)
 
+    table.merge(corrections_of(spark, NEWER))
+    monkeypatch.setattr(table.stored, "commit", stop)
+    with pytest.raises(Stop):
+        table.fold()
+
     restarted = CorrectedTrips(spark, str(tmp_path))
     restarted.merge(corrections_of(spark, next_batch))
     assert_rows(bills(spark, tmp_path), MERGED)
     restarted.load(trips_of(spark, TRIPS))
     assert_rows(bills(spark, tmp_path), MERGED)
+
+
+def test_scattered_corrections_read_and_write_a_small_part_of_the_table(spark, tmp_path):
+    spark = session_with(spark, {"spark.sql.adaptive.enabled": "false", "parquet.page.row.count.limit": "200"})
+    pickup = F.col(PICKUP) + F.expr("INTERVAL 3 MINUTES") * F.col("id")
+    trips = trips_of(spark, [trip()]).withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(60_000))))
+    trips = trips.withColumn(PICKUP, pickup).repartition(8)
+    marks = {"correction_id": F.col("id").cast("bigint"), "issued_at": F.col(PICKUP), "withdrawn": F.lit(True)}
+    corrections = trips.where("id % 3000 = 0").withColumns(marks)
+
+    table = CorrectedTrips(spark, str(tmp_path))
+    table.load(trips)
+    before = data_files(tmp_path)
+    assert table.merge(corrections) == 20 and table.read().count() == 60_000 - 20
+    assert before.items() < data_files(tmp_path).items()
+    assert spark.read.parquet(*map(str, data_files(tmp_path).keys() - before.keys())).count() == 20
+
+    originals = PickupLog(spark, str(tmp_path / "bills"))
+    originals.append(trips)
+    lookup = originals.read(minutes=same_minutes(corrections))
+    assert len(lookup.collect()) == 20
+    scan = lookup._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 6000
+
+
+def test_corrections_reach_every_mart_even_after_a_stop_between_silver_and_gold(spark, tmp_path, monkeypatch):
+    inputs = write_trips(tmp_path / "trips.parquet", [trip(), trip()]), write_zone_csv(tmp_path / "zones.csv")
+    lake = Medallion(spark, *inputs, str(tmp_path / "lake"), DAY)
+    lake.run()
+    elsewhere = trip(pulocationid=3, payment_type=2)
+    moved = [correction(1, "2025-03-01", trip(), withdrawn=True), correction(2, "2025-03-01", elsewhere)]
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(gold, "build", stop)
+        correct_lake(spark, lake.root, corrections_of(spark, moved), DAY)
+
+    for finish in (lake.run, lambda: correct_lake(spark, lake.root, corrections_of(spark, moved), DAY)):
+        finish()
+        assert_rows(gold.read_mart(spark, lake.gold_root, "borough"), [("Uplands", 1, 10.0)])
+        assert_rows(gold.read_mart(spark, lake.gold_root, "payment"), [("Cash", 1, 10.0, 10.0, 1.0)])

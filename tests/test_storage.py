@@ -121,9 +121,14 @@ def test_compacted_files_that_lack_rows_never_take_over(spark, monkeypatch, data
 def test_a_compaction_that_stopped_between_its_renames_is_finished_by_the_next(spark, monkeypatch, dataset):
     move = files.move
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(files, "move", lambda *arguments: stop(move(*arguments)))
+        patch.setattr(files, "move", lambda *paths: stop(move(*paths)) if "/old/" in paths[-1] else move(*paths))
+        files.mark_complete(spark, dataset)
         compact(spark, dataset)
+    files.mark_complete(spark, dataset)
+    with pytest.raises(LakeError, match="stopped halfway"):
+        files.require_complete(spark, dataset)
     compact(spark, dataset)
+    files.require_complete(spark, dataset)
     assert (spark.read.parquet(dataset).count(), len(data_files(dataset))) == (52, 2)
 
 

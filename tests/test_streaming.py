@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import time
 from datetime import date, datetime
 
@@ -16,7 +17,21 @@ from meterlake.sources.schemas import CORRECTION_SCHEMA, TRIP_SCHEMA
 from meterlake.sources.versioned import VersionedTable
 from meterlake.streaming import corrections, dedup, layers, marts
 from meterlake.streaming.batches import is_applied, read_landing
-from tests.builders import DAY, FEB, JAN, MAR, NAN, correction, stop, table_of, trip, trips_of, write_trips, zones_of
+from tests.builders import (
+    DAY,
+    FEB,
+    JAN,
+    MAR,
+    NAN,
+    correction,
+    data_files,
+    stop,
+    table_of,
+    trip,
+    trips_of,
+    write_trips,
+    zones_of,
+)
 from tests.comparison import assert_rows
 
 FIRST = [trip(), trip(), trip("2088-01-01 00:30"), trip(None, total_amount=NAN), trip(trip_distance=0.0)]
@@ -136,3 +151,44 @@ def test_a_stream_that_lost_its_checkpoint_may_not_add_to_its_mart(spark, tmp_pa
     assert [is_applied(mart, batch) for batch in (3, 4)] == [True, False]
     with pytest.raises(LakeError, match="checkpoint was lost"):
         is_applied(mart, 0)
+
+
+@pytest.mark.parametrize("batches", [1, 2])
+@pytest.mark.parametrize("name", ["silver", "hourly", "close", "dedup", "corrections"])
+def test_a_fresh_checkpoint_may_not_touch_existing_output(spark, landing, name, batches):
+    lookups, trips = (zones_of(spark), standard_dictionary(spark)), trips_of(spark, FIRST)
+    start = {
+        "silver": lambda stream, root: layers.start_silver(stream, *lookups, root),
+        "hourly": marts.start_zone_hourly,
+        "close": marts.start_daily_close,
+        "dedup": dedup.start_dedup,
+        "corrections": lambda stream, root: corrections.start_corrections(stream, trips, root),
+    }[name]
+    deliveries = [[correction(number, "2025-04-01", trip(vendorid=number))] for number in range(batches + 1)]
+    landing.deliver(start, *deliveries[:-1], schema=CORRECTION_SCHEMA)
+    shutil.rmtree(landing.folder / "lake/checkpoints")
+    before = data_files(landing.root)
+    with pytest.raises(Exception, match="does not belong to this checkpoint"):
+        landing.deliver(start, deliveries[-1], schema=CORRECTION_SCHEMA)
+    assert data_files(landing.root) == before
+
+
+def test_a_trip_without_a_file_month_fails_the_close(landing):
+    with pytest.raises(Exception, match="no file_month"):
+        landing.deliver(marts.start_daily_close, [trip(file_month=None)])
+
+
+def test_a_correction_takes_back_the_one_before_even_after_a_stop_behind_the_ledger(spark, landing, monkeypatch):
+    def deliver(number, restated):
+        rows = [correction(number, f"2025-04-0{number}", restated)]
+        landing.deliver(lambda s, root: corrections.start_corrections(s, trips, root), rows, schema=CORRECTION_SCHEMA)
+
+    trips = trips_of(spark, [trip(), trip(vendorid=2, total_amount=NAN)])
+    deliver(1, trip(total_amount=1e300, payment_type=3))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="Stop"):
+        add = corrections.add_totals
+        patch.setattr(corrections, "add_totals", lambda *given: stop() if given[-1] else add(*given))
+        deliver(2, trip(total_amount=7.0, payment_type=4))
+    deliver(3, trip(total_amount=0.1, payment_type=2))
+    expected = [(date(2025, 1, 15), 1, 1, None), (date(2025, 1, 15), 2, 1, 0.1)]
+    assert_rows(corrections.daily_revenue(spark, landing.root).read(), expected)
