@@ -37,15 +37,19 @@ OPTIONS = {
     "silver_root": {"help": "folder of the Silver layer"},
     "gold_root": {"help": "folder of the Gold layer"},
     "ingest_date": {"help": "YYYY-MM-DD (default: today)", "type": date.fromisoformat},
+    "effective": {"help": "YYYY-MM-DD from which the edition holds", "type": date.fromisoformat},
     "keep_history": {"help": "replace this ingestion date only", "action": "store_true"},
     "incremental": {"help": "process only the ingestion dates that Silver lacks", "action": "store_true"},
     "file_count": {"help": "spread the trips evenly over this many files, at the cost of a shuffle", "type": int},
+    "file_month": {"help": "for files without that column: YYYY-MM, or 'path' for the month in each file's path"},
+    "fold": {"help": "also rewrite the corrected periods, so that readers need no ledger", "action": "store_true"},
+    "airport_labels": {"help": "service zones that mark airports (default: %(default)s)", "nargs": "+"},
     "max_files": {"help": "most files per folder (default: as many as its size calls for)", "type": int},
     "mart": {"help": "marts to build (default: the four core marts)", "nargs": "+", "choices": list(MARTS)},
     "rows": {"help": "number of rows", "type": int},
     "columns": {"help": "numeric columns to profile (default: the trip measures)", "nargs": "+"},
     "codec": {"help": "codec of the copy (default: snappy)", "choices": CODECS},
-    "grain": {"help": "stretch of pickups that one correction rewrites (default: month)", "choices": GRAINS},
+    "grain": {"help": "stretch of pickups that is stored and rewritten together (default: month)", "choices": GRAINS},
     "database": {"help": "catalog database of the tables"},
     "every": {"help": "keep watching at this interval, such as '1 minute' (default: take what is there and stop)"},
     "name": {"help": "one of: %(choices)s", "metavar": "NAME", "choices": sorted(named_queries())},

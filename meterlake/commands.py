@@ -14,16 +14,20 @@ from pyspark.sql.streaming import StreamingQuery
 from meterlake.jobs import audit, backfill, bronze, compaction, gold, profile, recode, silver
 from meterlake.jobs.bronze import Bronze
 from meterlake.jobs.corrections import CorrectedTrips
-from meterlake.jobs.medallion import Medallion
+from meterlake.jobs.medallion import Medallion, correct_lake
+from meterlake.jobs.release import ReleaseGate
+from meterlake.jobs.star import StarSchema
+from meterlake.jobs.zone_history import ZoneHistory
 from meterlake.jobs.zones import upsert
-from meterlake.plans.catalog import named_queries
+from meterlake.plans.catalog import named_queries, run_on_lake
 from meterlake.plans.quality.run_logs import summarise_runs
 from meterlake.sources import files, sinks
+from meterlake.sources.file_months import FROM_PATH, with_file_month
 from meterlake.sources.footers import codec_usage
-from meterlake.sources.readers import read_lines, read_parquet
+from meterlake.sources.readers import read_delivery, read_lines, read_parquet
 from meterlake.sources.run_record import read_runs
-from meterlake.sources.schemas import CORRECTION_SCHEMA
-from meterlake.sources.zone_csv import parse_zone_lines, read_zone_lines
+from meterlake.sources.schemas import AIRPORT_LABELS, CORRECTION_SCHEMA
+from meterlake.sources.zone_csv import parse_by_header, read_zone_lines
 from meterlake.streaming import dedup, layers, marts
 from meterlake.streaming.batches import read_landing
 from meterlake.streaming.corrections import start_corrections
@@ -46,9 +50,10 @@ def run_all_layers(
     root: str,
     ingest_date: date | None = None,
     dictionary: str | None = None,
+    file_month: str | None = None,
 ) -> DataFrame:
     """Take raw inputs through Bronze and Silver to Gold, keeping the stages that an earlier start finished."""
-    return Medallion(spark, trips, zones, root, ingest_date or date.today(), dictionary).run()
+    return Medallion(spark, trips, zones, root, ingest_date or date.today(), dictionary, file_month=file_month).run()
 
 
 @command("bronze")
@@ -61,10 +66,11 @@ def land_bronze(
     dictionary: str | None = None,
     keep_history: bool = False,
     file_count: int | None = None,
+    file_month: str | None = None,
 ) -> int:
     """Land trips, the zone CSV and the code dictionary in Bronze."""
     day = ingest_date or date.today()
-    return bronze.ingest(spark, trips, zones, bronze_root, day, dictionary, keep_history, file_count)
+    return bronze.ingest(spark, trips, zones, bronze_root, day, dictionary, keep_history, file_count, file_month)
 
 
 @command("silver")
@@ -128,10 +134,35 @@ def backfill_archive(spark: SparkSession, trips: str, archive: str, bronze_root:
 @command("update-zones")
 def update_zones(spark: SparkSession, zones: str, bronze_root: str) -> DataFrame:
     """Merge a new edition of the zone CSV into the Bronze lookup, and show what changed."""
-    merged = upsert(Bronze(spark, bronze_root), parse_zone_lines(read_zone_lines(spark, zones)))
+    merged = upsert(Bronze(spark, bronze_root), parse_by_header(read_zone_lines(spark, zones)))
     return merged.where("status <> 'unchanged'").orderBy("locationid")
 
 
+@command("zone-history")
+def date_zones(spark: SparkSession, zones: str, effective: date, bronze_root: str, silver_root: str) -> DataFrame:
+    """Add an edition to the dated zone lookup, label each clean trip as of its own day, and show what changed."""
+    landed, history = Bronze(spark, bronze_root), ZoneHistory(spark, silver_root)
+    history.begin(landed.zones())
+    history.add_edition(parse_by_header(read_zone_lines(spark, zones)), effective)
+    history.write_trips(landed.trips())
+    versions = history.versions()
+    return versions.where(versions.valid_from == effective).orderBy("locationid")
+
+
+@command("release")
+def release_files(spark: SparkSession, bronze_root: str, silver_root: str) -> DataFrame:
+    """Test each monthly file in Bronze against the standard limits, and release or hold it whole."""
+    landed = Bronze(spark, bronze_root)
+    return ReleaseGate(spark, silver_root).admit(landed.trips(), landed.zones()).orderBy("file_month", "rule")
+
+
+@command("star")
+def load_star(spark: SparkSession, bronze_root: str, gold_root: str) -> int:
+    """Load the monthly files in Bronze into the fact and dimension tables."""
+    landed = Bronze(spark, bronze_root)
+    return StarSchema(spark, gold_root).load(landed.trips(), landed.zones(), landed.dictionary())
+
+
 @command("quarantine")
 def quarantine_rejects(spark: SparkSession, bronze_root: str, silver_root: str) -> int:
     """Store the Bronze trips that cleaning keeps and rejects apart, the latter with their faults."""
@@ -147,13 +178,25 @@ def audit_load(spark: SparkSession, bronze_root: str, target: str) -> DataFrame:
 
 @command("correct")
 def merge_corrections(
-    spark: SparkSession, source: str, silver_root: str, trips: str | None = None, grain: str = "month"
+    spark: SparkSession,
+    source: str,
+    silver_root: str,
+    trips: str | None = None,
+    grain: str = "month",
+    fold: bool = False,
 ) -> int:
     """Merge vendors' corrections into stored trips, which are first loaded anew if trips are given."""
     table = CorrectedTrips(spark, silver_root, grain)
     if trips:
         table.load(read_parquet(spark, trips))
-    return table.merge(read_parquet(spark, source))
+    merged = table.merge(read_parquet(spark, source))
+    return table.fold() if fold else merged
+
+
+@command("correct-lake")
+def correct_all_layers(spark: SparkSession, source: str, root: str, ingest_date: date | None = None) -> DataFrame:
+    """Carry vendors' corrections through a lake's Silver into its Gold marts."""
+    return correct_lake(spark, root, read_parquet(spark, source), ingest_date or date.today())
 
 
 @command("by-pickup-date")
@@ -163,9 +206,9 @@ def lay_out_silver(spark: SparkSession, silver_root: str) -> int:
 
 
 @command("merge-daily")
-def merge_daily(spark: SparkSession, trips: str, gold_root: str) -> DataFrame:
+def merge_daily(spark: SparkSession, trips: str, gold_root: str, file_month: str = FROM_PATH) -> DataFrame:
     """Fold new monthly files into the daily zone mart, and show which were new."""
-    applied = gold.merge_new_files(read_parquet(spark, trips), gold_root)
+    applied = gold.merge_new_files(read_delivery(spark, trips, file_month), gold_root)
     return spark.createDataFrame([[month] for month in applied], "file_month string")
 
 
@@ -207,9 +250,11 @@ def stream_hourly(spark: SparkSession, landing: str, gold_root: str, every: str
 
 
 @command("stream-close")
-def stream_close(spark: SparkSession, landing: str, gold_root: str, every: str | None = None) -> StreamingQuery:
+def stream_close(
+    spark: SparkSession, landing: str, gold_root: str, file_month: str = FROM_PATH, every: str | None = None
+) -> StreamingQuery:
     """Book arriving trips to daily totals, setting aside those that miss their file's close."""
-    return marts.start_daily_close(read_landing(spark, landing), gold_root, every=every)
+    return marts.start_daily_close(with_file_month(read_landing(spark, landing), file_month), gold_root, every=every)
 
 
 @command("stream-corrections")
@@ -242,3 +287,14 @@ def run_query(spark: SparkSession, name: str, data_dir: str, target: str | None
         return query(spark, data_dir)
     files.require_apart(spark, data_dir, target)
     return sinks.replace(query(spark, data_dir), target).rows
+
+
+@command("report")
+def run_report(
+    spark: SparkSession, name: str, root: str, target: str | None = None, airport_labels: Sequence[str] = AIRPORT_LABELS
+) -> int | DataFrame:
+    """Run a named query over the stored layers of a lake, and show its result or store it at the target."""
+    for layer in ("bronze", "silver") if target else ():
+        files.require_apart(spark, f"{root}/{layer}", target)
+    report = run_on_lake(spark, name, root, airport_labels=airport_labels)
+    return sinks.replace(report, target).rows if target else report

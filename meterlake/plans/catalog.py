@@ -10,7 +10,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake import plans
+from meterlake.jobs import silver
 from meterlake.plans import inputs
+from meterlake.sources import files
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -27,6 +29,14 @@ def named_queries() -> dict[str, Query]:
     }
 
 
+def run_on_lake(spark: SparkSession, name: str, root: str, **options: object) -> DataFrame:
+    """A query of trips, zones and codes over a lake's stored layers, with those ``options`` that it takes."""
+    files.require_complete(spark, f"{root}/silver/{silver.TRIPS}")
+    query = named_queries()[name]
+    taken = inspect.signature(query).parameters
+    return query(spark, root, **{option: value for option, value in options.items() if option in taken})
+
+
 def _is_query(function: Callable) -> bool:
     parameters = list(inspect.signature(function).parameters)
     return not function.__name__.startswith("_") and parameters[:2] == ["spark", "data_dir"]

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import uuid
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlake.jobs import gold
-from meterlake.jobs.medallion import Medallion
+from meterlake.jobs.medallion import Medallion, correct_lake
 from meterlake.operators.labels import with_code_labels, with_pickup_zone
 from meterlake.operators.marts import trip_totals
 from meterlake.plans.inputs import INGEST_DATE, clean_trips, code_dictionary, raw_trips, zone_lookup
-from meterlake.sources.readers import table_path
+from meterlake.sources.readers import read_table, table_path
 from meterlake.sources.workspace import materialise, work_folder
 
 
@@ -39,8 +41,18 @@ def gold_payment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def medallion_run(spark: SparkSession, data_dir: str, ingest_date: date = INGEST_DATE) -> DataFrame:
     """Run Bronze, Silver and the four core marts, and return the reconciled totals of each dataset."""
-    trips, zones, dictionary = (table_path(data_dir, name) for name in ("trips", "zones", "data_dictionary"))
-    return Medallion(spark, trips, zones, work_folder(spark, "lake"), ingest_date, dictionary).run()
+    return _new_lake(spark, data_dir, ingest_date).run()
+
+
+def medallion_corrections(spark: SparkSession, data_dir: str, ingest_date: date = INGEST_DATE) -> DataFrame:
+    """Build a lake, carry the vendors' corrections through it, and return the four stored marts as one table."""
+    lake = _new_lake(spark, data_dir, ingest_date)
+    lake.run()
+    correct_lake(spark, lake.root, read_table(spark, data_dir, "trip_corrections"), ingest_date)
+    marts = (gold.read_mart(spark, lake.gold_root, name).withColumn("mart", F.lit(name)) for name in gold.CORE_MARTS)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marts).select(
+        "mart", "pulocationid", "borough", "payment_method", "trip_count", "revenue", "amount_per_mile"
+    )
 
 
 def gold_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +82,11 @@ def gold_publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _new_lake(spark: SparkSession, data_dir: str, ingest_date: date) -> Medallion:
+    trips, zones, dictionary = (table_path(data_dir, name) for name in ("trips", "zones", "data_dictionary"))
+    return Medallion(spark, trips, zones, work_folder(spark, "lake"), ingest_date, dictionary)
+
+
 def _zone_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_pickup_zone(trip_totals(clean_trips(spark, data_dir), "pulocationid"), zone_lookup(spark, data_dir))
 

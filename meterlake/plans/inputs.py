@@ -1,4 +1,7 @@
-"""The raw tables that most queries start from."""
+"""The tables that most queries start from.
+
+``data_dir`` is a folder of raw tables, or the root of a lake, whose stored layers then take their place.
+"""
 
 from __future__ import annotations
 
@@ -7,8 +10,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.jobs import silver
+from meterlake.jobs.bronze import DATE_PARTS, Bronze
 from meterlake.operators.cleaning import keep_clean
+from meterlake.sources import files
 from meterlake.sources.readers import read_table
+from meterlake.sources.schemas import ZONE_LABELS
 
 # Queries that land data do so under a fixed date unless given another, which makes them repeatable.
 INGEST_DATE = date(2026, 5, 10)
@@ -16,22 +23,27 @@ INGEST_DATE = date(2026, 5, 10)
 
 def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every meter record, as delivered."""
-    return read_table(spark, data_dir, "trips")
+    bronze = _bronze(spark, data_dir)
+    return bronze.trips().drop(*DATE_PARTS) if bronze else read_table(spark, data_dir, "trips")
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips with a positive distance and bill, all columns unchanged; repeated rows stay."""
+    """The trips with a positive distance and bill, without labels; repeated rows stay. A lake's are corrected."""
+    if _bronze(spark, data_dir):
+        return silver.read_trips(spark, f"{data_dir}/silver").drop(*DATE_PARTS, *ZONE_LABELS, "payment_method")
     return keep_clean(raw_trips(spark, data_dir))
 
 
 def zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone lookup in use."""
-    return read_table(spark, data_dir, "zones")
+    bronze = _bronze(spark, data_dir)
+    return bronze.zones() if bronze else read_table(spark, data_dir, "zones")
 
 
 def code_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels of payment, rate and vendor codes."""
-    return read_table(spark, data_dir, "data_dictionary")
+    bronze = _bronze(spark, data_dir)
+    return bronze.dictionary().drop(*DATE_PARTS) if bronze else read_table(spark, data_dir, "data_dictionary")
 
 
 def file_range(trips: DataFrame) -> tuple[Column, Column]:
@@ -39,3 +51,8 @@ def file_range(trips: DataFrame) -> tuple[Column, Column]:
     # As text, because PySpark cannot pass dates before the year 1000 back to the JVM.
     oldest, newest = trips.agg(F.min("file_month").cast("string"), F.max("file_month").cast("string")).first()
     return F.lit(oldest).cast("date"), F.lit(newest).cast("date")
+
+
+def _bronze(spark: SparkSession, data_dir: str) -> Bronze | None:
+    bronze = Bronze(spark, f"{data_dir}/bronze")
+    return bronze if files.exists(spark, bronze.root) else None

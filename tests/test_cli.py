@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pyarrow.parquet as pq
 import pytest
 
 from meterlake import cli
 from meterlake.commands import COMMANDS, summarise_logs
-from meterlake.errors import IncompleteDatasetError
+from meterlake.errors import IncompleteDatasetError, SchemaError
 from meterlake.jobs import gold, silver
 from meterlake.sources.schemas import CORRECTION_SCHEMA
-from tests.builders import ZONES, arrow_table, correction, trip, write_trips, write_zone_csv
+from meterlake.streaming.marts import daily_close
+from tests.builders import JAN, ZONES, arrow_table, correction, trip, write_trips, write_zone_csv
 from tests.comparison import assert_rows
 from tests.odd_tables import GOOD_CSV_LINE
 
@@ -61,9 +64,39 @@ def test_a_published_file_goes_from_recoding_to_gold(spark, tmp_path, run):
     assert_rows(gold.read_mart(spark, f"{tmp_path}/gold", "profitability"), expected)
 
 
+def test_published_files_reach_the_audit_the_daily_marts_and_the_reports(spark, tmp_path, run):
+    published = arrow_table(TRIPS).drop_columns("file_month").rename_columns(PUBLISHED_NAMES)
+    for name in ("nameless", "trips_2025-01"):
+        pq.write_table(published, tmp_path / f"{name}.parquet")
+    lookup = ["\ufeffZone,SERVICE_ZONE,LocationID,Borough,Edition", "Docks,,1,Harbour,A", "Airfield,EWR,3,Uplands,A"]
+    (tmp_path / "reordered.csv").write_text("\n".join(lookup), "utf-8")
+    (tmp_path / "short.csv").write_text("LocationID,Borough,Zone\n1,Harbour,Docks")
+
+    for trips, zones in [("nameless", "reordered"), ("trips_2025-01", "short")]:
+        with pytest.raises(SchemaError):
+            run(f"run --trips @{trips}.parquet --zones @{zones}.csv --root @lake --file-month path")
+        assert not (tmp_path / "lake/bronze").exists()
+    run("run --trips @trips_2025-01.parquet --zones @reordered.csv --root @lake --file-month path")
+    zones = [(1, "Harbour", "Docks", None, "A"), (3, "Uplands", "Airfield", "EWR", "A")]
+    assert_rows(spark.read.parquet(f"{tmp_path}/lake/bronze/zones"), zones)
+
+    assert "|2025-01-01|3      |2 " in run("audit --bronze-root @lake/bronze --target @audit")
+    run("merge-daily --trips @lake/bronze/trips --gold-root @daily")
+    daily = gold.daily_mart(spark, f"{tmp_path}/daily").read()
+    assert_rows(daily.drop("pickup_date"), [(1, 1, 10.0, JAN), (3, 1, 50.0, JAN)])
+    run("stream-close --landing @lake/bronze/trips --gold-root @daily")
+    run("stream-close --landing @trips_2025-0*.parquet --gold-root @direct")
+    for root in ("daily", "direct"):
+        assert_rows(daily_close(spark, f"{tmp_path}/{root}").read(), [(date(2025, 1, 15), 2, 60.0, 0, 0.0)])
+    run("report --name gold_airport_traffic --root @lake --target @airports")
+    assert_rows(spark.read.parquet(f"{tmp_path}/airports"), [(3, "from", None, "Airfield", 1, 50.0, None)])
+    assert "Airfield" not in run("report --name gold_airport_traffic --root @lake --airport-labels Heliport")
+
+
 def test_upkeep_commands_work_on_a_finished_lake(tmp_path, run):
     (tmp_path / "export.csv").write_text(GOOD_CSV_LINE)
     write_zone_csv(tmp_path / "edition.csv", ZONES[1:])
+    write_zone_csv(tmp_path / "renamed.csv", [(1, "Harbour", "New Docks", "Core Zone")])
     bronze, layers = "--bronze-root @lake/bronze", "--bronze-root @lake/bronze --silver-root @lake/silver"
     outcomes = {
         "run --trips @landing --zones @zones.csv --root @lake": "gold_profitability",
@@ -74,6 +107,12 @@ def test_upkeep_commands_work_on_a_finished_lake(tmp_path, run):
         "by-pickup-date --silver-root @lake/silver": "Rows processed: 2",
         "compact --target @lake/bronze/trips": "Rows processed: 0",
         "correct --source @fixes --silver-root @lake/silver --trips @landing": "Rows processed: 1",
+        "correct --source @fixes --silver-root @lake/silver --fold": "Rows processed: 1",
+        "correct-lake --source @fixes --root @lake": "|silver_trips      |1 ",
+        "report --name gold_borough --root @lake --target @lake/gold/corrected": "Rows processed: 1",
+        f"release {layers}": "|not_clean ",
+        f"star {bronze} --gold-root @lake/gold": "Rows processed: 2",
+        f"zone-history --zones @renamed.csv --effective 2025-03-01 {layers}": "|New Docks",
         "merge-daily --trips @landing --gold-root @lake/gold": "|2025-01-01|",
         f"backfill-csv --source @export.csv {bronze}": "Rows processed: 1",
         f"backfill-archive --trips @landing --archive @landing {bronze}": "Rows processed: 6",

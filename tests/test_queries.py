@@ -15,6 +15,7 @@ from tests.comparison import assert_matches_sql, connect
 
 QUERIES = named_queries()
 SQL_FILES = {path.stem: path for path in Path(plans.__file__).parent.rglob("*.sql")}
+ALWAYS_WITH_ROWS = {"measure_correlations", "congestion_fee_effect"}
 
 database = cache(connect)
 
@@ -27,7 +28,7 @@ def test_query_matches_its_sql(spark, sample_dir, odd_dir, empty_dir, name):
     run_together(spark, (partial(check, data_dir) for data_dir in (sample_dir, odd_dir, empty_dir)))
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - SQL_FILES.keys() - {"measure_correlations"}))
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - SQL_FILES.keys() - ALWAYS_WITH_ROWS))
 def test_query_without_sql_gives_nothing_for_nothing(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
 
