@@ -11,6 +11,8 @@ much is eliminated depends on the data: much for clustered vectors, little for e
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -19,8 +21,7 @@ from pyspark.sql import functions as F
 from meterlake.llm.tables import group_count, hashed_group, one_per_id, store
 from meterlake.llm.workers import as_lists, from_lists, per_batch
 
-# Below this squared length, no inner product overflows 64 bits.
-_GREATEST_SQUARE = 9e18
+_GREATEST_SCORE = 2**63 - 1
 # Bounds are raised by this share of the squares they are made from, far more than rounding can take away.
 _ROUNDING_MARGIN = 1e-9
 _FIRST_STEP = 64
@@ -29,13 +30,12 @@ _FIRST_STEP = 64
 def quantise(embeddings: DataFrame, scale: int = 1024, embedding: str = "embedding") -> DataFrame:
     """``vec_id`` and the integer ``vector`` with components ``floor(scale * x)``; other columns are ignored.
 
-    Rows take no part if their id or vector is null, if a component is null or not finite, or if the vector
-    is so long that its scores would not fit in 64 bits. Rows that share an id count once.
+    Rows take no part if their id or vector is null, or if a component is null or not finite. Rows that
+    share an id count once. Components, like scores, stop at the limits of 64 bits.
     """
-    scaled = F.transform(embedding, lambda component: component.cast("double") * scale)
-    # Null spreads through the sum, and Spark orders NaN above every number.
-    usable = F.aggregate(scaled, F.lit(0.0), lambda total, part: total + part * part) < _GREATEST_SQUARE
-    vector = F.transform(scaled, lambda component: F.floor(component))
+    # Spark orders NaN above infinity, so one comparison rules out both.
+    usable = F.forall(embedding, lambda component: F.abs(component) < math.inf)
+    vector = F.transform(embedding, lambda component: F.floor(component.cast("double") * scale))
     vectors = embeddings.where(usable).select(F.col("vec_id").cast("long"), vector.alias("vector"))
     return one_per_id(vectors, "vec_id", "vector")
 
@@ -104,13 +104,16 @@ class PivotTable:
             np.maximum(apart, np.abs(to_pivot - own), out=apart)
         square = np.square(vector, dtype=float).sum()
         bounds = (square + _ROUNDING_MARGIN * (square + distances.max() ** 2) + self._squares - apart**2) / 2
+        if square * self._squares.max() > (_GREATEST_SCORE / 2) ** 2:
+            # Scores may overflow, so they are taken in Python's own integers.
+            vector, bounds = vector.astype(object), bounds.clip(-_GREATEST_SCORE)
         waiting = np.argsort(-bounds)
         waiting = waiting[self._ids[waiting] != query_id]
 
         ids, scores, step = np.zeros(0, np.int64), np.zeros(0, np.int64), max(k, _FIRST_STEP)
         while len(waiting):
             rows, waiting, step = waiting[:step], waiting[step:], 2 * step
-            products = self._vectors[rows] @ vector
+            products = (self._vectors[rows] @ vector).clip(-_GREATEST_SCORE, _GREATEST_SCORE).astype(np.int64)
             self.scored += len(rows)
             if len(scores) == k:
                 rows, products = rows[products >= scores[-1]], products[products >= scores[-1]]

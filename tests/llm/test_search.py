@@ -24,8 +24,8 @@ def plain_top(vectors, k):
 def test_ties_copies_and_odd_vectors_across_many_blocks(spark):
     chance = random.Random(1)
     vectors = {number: [chance.randint(-2, 2) / 3 for _ in range(3)] for number in range(-20, 100)}
-    vectors |= dict.fromkeys(range(100, 160), [0.5, 0.5, -0.25]) | {200: [], 201: [9.0], 202: [2e6, 0.0, 1.0, -7.5]}
-    unusable = [(300, None), (301, [1.0, None]), (302, [math.nan]), (303, [-math.inf]), (304, [1e300]), (None, [1.0])]
+    vectors |= dict.fromkeys(range(100, 160), [0.5, 0.5, -0.25]) | {200: [], 201: [9.0], 202: [3e10, 0.0, 1.0, -7.5]}
+    unusable = [(300, None), (301, [1.0, None]), (302, [math.nan]), (303, [-math.inf]), (None, [1.0])]
     rows = spark.createDataFrame([*vectors.items(), (5, vectors[5]), *unusable], COLUMNS)
     usable = quantise(rows.withColumns({"vector": F.lit(0), "score": F.lit(0)}))
     found = top_inner_products(usable, usable, k=7, pivots=5, candidates_per_block=90, queries_per_block=70)
@@ -40,6 +40,12 @@ def test_fewer_candidates_than_k_and_empty_sides(spark):
         assert top_inner_products(queries, candidates).collect() == []
 
 
+def test_scores_stop_at_the_limits_of_64_bits(spark):
+    vectors = quantise(spark.createDataFrame([(1, [1e30]), (2, [1e9]), (3, [-1e30])], COLUMNS))
+    found = top_inner_products(vectors.where("vec_id = 1"), vectors)
+    assert sorted(found.collect()) == [(1, 1, 2, 2**63 - 1), (1, 2, 3, 1 - 2**63)]
+
+
 def test_most_clustered_candidates_are_never_scored():
     chance = np.random.default_rng(2)
     vectors = (chance.normal(0, 1000, (40, 16)).repeat(200, axis=0) + chance.normal(0, 30, (8000, 16))).astype(int)
