@@ -50,8 +50,10 @@ def medallion_corrections(spark: SparkSession, data_dir: str, ingest_date: date
     lake.run()
     correct_lake(spark, lake.root, read_table(spark, data_dir, "trip_corrections"), ingest_date)
     marts = (gold.read_mart(spark, lake.gold_root, name).withColumn("mart", F.lit(name)) for name in gold.CORE_MARTS)
+    # In the zone mart the borough is a label, not a group.
+    borough = F.when(F.col("mart") != "zone", F.col("borough")).alias("borough")
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marts).select(
-        "mart", "pulocationid", "borough", "payment_method", "trip_count", "revenue", "amount_per_mile"
+        "mart", "pulocationid", borough, "payment_method", "trip_count", "revenue", "amount_per_mile"
     )
 
 

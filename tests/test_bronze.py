@@ -120,7 +120,8 @@ def test_a_dictionary_that_does_not_fit_its_schema_is_refused(spark, bronze, col
 
 def test_zone_files_keep_their_text_and_their_faulty_lines(spark, tmp_path):
     path = tmp_path / "zones.csv"
-    path.write_bytes('\ufeffid,a,b,c\r\n1,"Île, The","Say ""hi"" ",N/A\r\n\r\nx,"",b\r\n2,a,b,c,d'.encode())
+    header = "\ufeffLocationID,Borough,Zone,service_zone"
+    path.write_bytes(f'{header}\r\n1,"Île, The","Say ""hi"" ",N/A\r\n\r\nx,"",b\r\n2,a,b,c,d'.encode())
     expected = [(1, "Île, The", 'Say "hi" ', "N/A"), (None, None, "b", None), (2, "a", "b", "c")]
     assert_rows(read_zones(spark, str(path)), expected)
 

@@ -69,7 +69,7 @@ def test_the_cube_tells_an_unknown_borough_from_the_total_over_boroughs(spark):
 
 def test_a_trip_between_airports_counts_in_both_directions(spark):
     zones = zones_of(spark, [(1, "East", "Airfield", "Airports"), (2, "West", "Heliport", "Airports")])
-    traffic = airport_traffic(trips_of(spark, [trip()]), zones, service_zone="Airports")
+    traffic = airport_traffic(trips_of(spark, [trip()]), zones, airport_labels=["Airports"])
     assert_rows(traffic.select("locationid", "direction", "other_borough"), [(1, "from", "West"), (2, "to", "East")])
 
 
