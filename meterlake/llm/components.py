@@ -6,24 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.tables import join_stored, store
+from meterlake.sources.sinks import Stored
 
 
-def lowest_reachable(edges: DataFrame) -> DataFrame:
+def lowest_reachable(edges: DataFrame, like: Stored | None = None) -> DataFrame:
     """For edges from a ``node`` to a smaller ``parent``, each node's ``lowest`` connected one, if that is another.
 
     A step hooks the parents of each node to the lowest of them, and then lets every edge skip a
-    generation. Paths halve, so a chain of n nodes takes about log2(n) steps. Every step is stored.
+    generation. Paths halve, so a chain of n nodes takes about log2(n) steps. Every step is stored;
+    for ``like`` see ``tables.store``.
     """
-    state = store(edges.distinct())
+    state = store(edges.distinct(), like=like)
     while True:
-        lowest = store(state.read().groupBy("node").agg(F.min("parent").alias("lowest")))
+        lowest = store(state.read().groupBy("node").agg(F.min("parent").alias("lowest")), like=state)
         child = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
         hooked = join_stored(state.read(), lowest, "node").select(child.alias("child"), F.col("lowest").alias("node"))
         skipped = join_stored(hooked, lowest, "node", "left").select(
-            F.col("child").alias("node"), F.coalesce("lowest", "node").alias("parent"), F.isnotnull("lowest").alias("moved")
+            F.col("child").alias("node"),
+            F.coalesce("lowest", "node").alias("parent"),
+            F.isnotnull("lowest").alias("moved"),
         )
         one_parent_each = lowest.rows == state.rows
         merged = skipped.groupBy("node", "parent").agg(F.bool_or("moved").alias("moved"))
-        state = store(merged, F.count_if("moved").alias("moved"))
+        state = store(merged, F.count_if("moved").alias("moved"), like=state)
         if one_parent_each and not state.metrics["moved"]:
             return lowest.read()

@@ -50,7 +50,7 @@ class ShingleSets:
 
     words: int
     texts: DataFrame
-    sizes: DataFrame
+    sizes: Stored
     copies: Stored
 
     @classmethod
@@ -63,15 +63,15 @@ class ShingleSets:
 
         texts = one_per_id(documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text")), "doc_id", "text")
         measured = per_value(texts, measure, "n_shingles long, digest binary")("text")
-        sizes = store(texts.select("doc_id", measured.alias("set")).select("doc_id", "set.*")).read()
-        equal = sizes.where("n_shingles > 0").groupBy("digest")
-        groups = store(equal.agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies")).where("copies > 1"))
-        copies = store(join_stored(sizes, groups, "digest").select("doc_id", "set_id", "copies"))
-        return cls(words, texts, sizes.drop("digest"), copies)
+        sizes = store(texts.select("doc_id", measured.alias("set")).select("doc_id", "set.*"))
+        equal = sizes.read().where("n_shingles > 0").groupBy("digest")
+        groups = equal.agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies")).where("copies > 1")
+        copies = join_stored(sizes.read(), store(groups, like=sizes), "digest").select("doc_id", "set_id", "copies")
+        return cls(words, texts, sizes, store(copies, like=sizes))
 
     def members(self) -> DataFrame:
         """Each ``doc_id`` with its ``n_shingles``, the ``set_id`` that stands for it, and that set's ``copies``."""
-        return self._with_set(self.sizes)
+        return self._with_set(self.sizes.read().drop("digest"))
 
     def representatives(self) -> DataFrame:
         """The ``doc_id``, ``text`` and number of ``copies`` of each distinct set."""
@@ -99,7 +99,7 @@ class Links:
         """
         roles = [F.bool_or(role).alias(role) for role in ("probes", "posts")]
         uses = keys.groupBy("key").agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest"), *roles)
-        matched = store(uses.where("probes AND posts AND lowest < highest").select("key", "lowest"))
+        matched = store(uses.where("probes AND posts AND lowest < highest").select("key", "lowest"), like=sets.sizes)
         # The lowest id under any of a set's keys names its family. That only decides which sets share a tile.
         listed = store(
             join_stored(keys, matched, "key")
@@ -107,13 +107,14 @@ class Links:
             .agg(F.min("lowest").alias("family"), F.collect_list(F.struct("key", "probes", "posts")).alias("keys"))
         )
         room = F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_SET))
-        large = store(listed.read().groupBy("family").agg(F.ceil(room / per_tile).alias("tiles")).where("tiles > 1"))
+        families = listed.read().groupBy("family").agg(F.ceil(room / per_tile).alias("tiles"))
+        large = store(families.where("tiles > 1"), like=listed)
         tile = F.xxhash64("family", hashed_group("doc_id", F.coalesce("tiles", F.lit(1)))).alias("tile")
         tiled = join_stored(listed.read(), large, "family", "left").select("doc_id", tile, F.inline("keys"))
 
-        hosts = store(tiled.groupBy("key", "tile").agg(*roles).toDF("key", "host", "host_probes", "host_posts"))
+        hosts = tiled.groupBy("key", "tile").agg(*roles).toDF("key", "host", "host_probes", "host_posts")
         visits = (
-            join_stored(tiled, hosts, "key")
+            join_stored(tiled, store(hosts, like=matched), "key")
             .where("(probes AND host_posts) OR (posts AND host_probes)")
             .groupBy("doc_id", "tile", "host")
             .agg(*(F.collect_list(F.when(F.col(role), F.col("key"))).alias(role) for role in ("probes", "posts")))
@@ -142,17 +143,17 @@ class Links:
                 root[united[root]] = united.argmax()
             return pa.table({"node": ids, "parent": ids[root], "links": links}).filter(links > 0)
 
-        found = store(self.meetings.applyInArrow(summarise, "node long, parent long, links long")).read()
-        roots = lowest_reachable(found.where("parent < node").drop("links"))
-        totals = found.groupBy("node").agg(F.sum("links").alias("links"))
-        linked = store(totals.join(roots, "node", "left").withColumnRenamed("node", "set_id"))
+        found = store(self.meetings.applyInArrow(summarise, "node long, parent long, links long"), like=self.sets.sizes)
+        roots = lowest_reachable(found.read().where("parent < node").drop("links"), like=found)
+        totals = found.read().groupBy("node").agg(F.sum("links").alias("links"))
+        linked = store(totals.join(roots, "node", "left").withColumnRenamed("node", "set_id"), like=found)
         classes = join_stored(self.sets.members(), linked, "set_id", "left").select(
             "doc_id",
             "n_shingles",
             F.coalesce("lowest", "set_id").alias("component_id"),
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
-        return store(classes).read()
+        return store(classes, like=self.sets.sizes).read()
 
     def pairs(self) -> DataFrame:
         """Each link between different sets once: ``left_id`` below ``right_id``, ``n_common`` and ``n_union``.
@@ -171,7 +172,9 @@ class Links:
         return store(self.meetings.applyInArrow(list_pairs, ", ".join(f"{name} long" for name in names))).read()
 
 
-def _verify(meeting: pa.Table, words: int, threshold: Fraction) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+def _verify(
+    meeting: pa.Table, words: int, threshold: Fraction
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """Each row that links with smaller sets, with their rows and the sizes of intersection and union."""
     members = _bitmaps(*_number_shingles(meeting["text"].to_pylist(), words))
     sizes = np.bitwise_count(members).sum(axis=1, dtype=np.int64)

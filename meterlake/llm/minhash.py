@@ -51,7 +51,8 @@ class MinHash:
             return pa.array(list(rows), pa.list_(pa.binary()))
 
         first = next(iter(columns))
-        signed = documents.withColumn(first, per_batch(documents, signatures, "array<binary>")(*map(utf8, columns.values())))
+        sign = per_batch(documents, signatures, "array<binary>")
+        signed = documents.withColumn(first, sign(*map(utf8, columns.values())))
         return signed.withColumns({name: F.col(first)[place] for place, name in enumerate(columns)})
 
     def likeness(self, one: str, other: str) -> Column:
@@ -75,7 +76,7 @@ class MinHash:
             lambda start: F.xxhash64(start, F.substring("fingerprint", start, _MINIMUM_BYTES * self.rows)),
         )
         banded = self.fingerprint(sets.representatives()).select("doc_id", band_keys.alias("keys"))
-        sized = store(banded.join(sets.sizes.where("n_shingles > 0"), "doc_id")).read()
+        sized = store(banded.join(sets.sizes.read().where("n_shingles > 0").drop("digest"), "doc_id")).read()
         keys = sized.selectExpr("doc_id", "n_shingles", "explode(keys) AS key", "true AS probes", "true AS posts")
         return Links.among(sets, sets.representatives(), keys, share, sets_per_tile)
 

@@ -15,6 +15,7 @@ from meterlake.sources.workspace import work_folder
 
 BROADCAST_LIMIT_ROWS = 200_000
 
+_NARROW_ROWS_PER_FILE = 200_000
 _STEP_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -24,11 +25,15 @@ _STEP_SETTINGS = {
 }
 
 
-def store(rows: DataFrame, *metrics: Column) -> Stored:
+def store(rows: DataFrame, *metrics: Column, like: Stored | None = None) -> Stored:
     """Compute a step into the shared folder, where it outlives any executor.
 
     While it runs, Spark splits the hot partitions of its joins, whatever the session's own settings.
+    Narrow rows that are at most about as many as those of another table, ``like``, go into few files
+    instead of one for every task.
     """
+    if like:
+        rows = rows.repartition(group_count(like.rows, _NARROW_ROWS_PER_FILE))
     with _settings(rows.sparkSession, _STEP_SETTINGS):
         return sinks.replace(rows, work_folder(rows.sparkSession, "corpus"), metrics=metrics, compression="zstd")
 
