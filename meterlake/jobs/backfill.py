@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, LongType
 
 from meterlake.operators.layouts import unify_layouts
 from meterlake.parallel import run_together
-from meterlake.sources import sinks
+from meterlake.sources import files, sinks
+from meterlake.sources.readers import read_parquet
 from meterlake.sources.run_record import RunRecord
 from meterlake.sources.trip_csv import malformed_trip_lines, parse_trip_lines
 
@@ -49,3 +50,14 @@ def land_csv_trips(lines: DataFrame, bronze_root: str) -> tuple[sinks.Stored, si
     land_malformed = partial(land, "trips_csv_quarantine", malformed_trip_lines(lines).hint("rebalance"))
     trips, quarantine = run_together(lines.sparkSession, [land_trips, land_malformed])
     return trips, quarantine
+
+
+def stored_history(spark: SparkSession, bronze_root: str) -> dict[str, DataFrame]:
+    """The trips of the 'archive' layout and of 'csv' exports, as far as they have been landed."""
+    history = {}
+    for layout, dataset in (("archive", "trips_unified"), ("csv", "trips_csv")):
+        if files.exists(spark, path := f"{bronze_root}/{dataset}"):
+            files.require_complete(spark, path)
+            trips = read_parquet(spark, path)
+            history[layout] = trips.where(trips.layout == layout).drop("layout") if "layout" in trips.columns else trips
+    return history

@@ -13,11 +13,9 @@ from meterlake.jobs.backfill import UNIFIED_TYPES
 from meterlake.operators.cleaning import is_clean, keep_clean
 from meterlake.operators.duplicates import collapse_copies, summarise_with_reversals
 from meterlake.operators.layouts import unify_layouts
-from meterlake.plans.inputs import raw_trips
+from meterlake.plans.inputs import clean_trips, older_trips, raw_trips
 from meterlake.sources.dictionary import CARD
-from meterlake.sources.readers import read_table
 from meterlake.sources.schemas import TRIP_KEY
-from meterlake.sources.trip_csv import parse_trip_lines
 
 
 def net_revenue(trips: DataFrame) -> DataFrame:
@@ -65,12 +63,7 @@ def gold_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_monthly_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One monthly series across the CSV exports, the archive and the current files."""
-    layouts = {
-        "current": raw_trips(spark, data_dir),
-        "archive": read_table(spark, data_dir, "trips_archive"),
-        "csv": parse_trip_lines(read_table(spark, data_dir, "trip_csv_lines")),
-    }
-    return monthly_history(layouts)
+    return monthly_history({"current": clean_trips(spark, data_dir), **older_trips(spark, data_dir)})
 
 
 def _figures(step: str, trips: Column, amount: Column) -> list[Column]:

@@ -10,12 +10,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.jobs import silver
+from meterlake.jobs import backfill, silver
 from meterlake.jobs.bronze import DATE_PARTS, Bronze
 from meterlake.operators.cleaning import keep_clean
 from meterlake.sources import files
 from meterlake.sources.readers import read_table
 from meterlake.sources.schemas import ZONE_LABELS
+from meterlake.sources.trip_csv import parse_trip_lines
 
 # Queries that land data do so under a fixed date unless given another, which makes them repeatable.
 INGEST_DATE = date(2026, 5, 10)
@@ -34,6 +35,15 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_clean(raw_trips(spark, data_dir))
 
 
+def older_trips(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The trips of the 'archive' and of the 'csv' exports; of a lake, those that have been backfilled."""
+    bronze = _bronze(spark, data_dir)
+    if not bronze:
+        lines = read_table(spark, data_dir, "trip_csv_lines")
+        return {"archive": read_table(spark, data_dir, "trips_archive"), "csv": parse_trip_lines(lines)}
+    return backfill.stored_history(spark, bronze.root)
+
+
 def zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone lookup in use."""
     bronze = _bronze(spark, data_dir)

@@ -76,7 +76,8 @@ def test_published_files_reach_the_audit_the_daily_marts_and_the_reports(spark,
         with pytest.raises(SchemaError):
             run(f"run --trips @{trips}.parquet --zones @{zones}.csv --root @lake --file-month path")
         assert not (tmp_path / "lake/bronze").exists()
-    run("run --trips @trips_2025-01.parquet --zones @reordered.csv --root @lake --file-month path")
+    for option in ("", "--file-month path"):
+        run(f"run --trips @trips_2025-01.parquet --zones @reordered.csv --root @lake {option}")
     zones = [(1, "Harbour", "Docks", None, "A"), (3, "Uplands", "Airfield", "EWR", "A")]
     assert_rows(spark.read.parquet(f"{tmp_path}/lake/bronze/zones"), zones)
 
@@ -116,6 +117,7 @@ def test_upkeep_commands_work_on_a_finished_lake(tmp_path, run):
         "merge-daily --trips @landing --gold-root @lake/gold": "|2025-01-01|",
         f"backfill-csv --source @export.csv {bronze}": "Rows processed: 1",
         f"backfill-archive --trips @landing --archive @landing {bronze}": "Rows processed: 6",
+        "report --name gold_monthly_history --root @lake --target @history": "Rows processed: 3",
         f"update-zones --zones @edition.csv {bronze}": "retired",
         "profile --source @zones.csv": "|LocationID |4 ",
     }
