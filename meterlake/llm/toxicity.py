@@ -60,8 +60,8 @@ class ToxicityModel:
             weights[grams] += learning_rate * step * values
             weights[-1] += _BIAS_RATE * step
 
-        untrained = np.zeros(len(ratios) + 1, np.float32)
-        return cls(ratios, sample.descend(untrained, epochs, learn, lambda text: _features(text, ratios)))
+        untrained, shared = np.zeros(len(ratios) + 1, np.float32), documents.sparkSession.sparkContext.broadcast(ratios)
+        return cls(ratios, sample.descend(untrained, epochs, learn, lambda text: _features(text, shared.value)))
 
     def score(self, documents: DataFrame, text: str = "text") -> DataFrame:
         """Add ``score``, the chance of label 1 given the whole text, and ``predicted``.

@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.tables import group_count, hashed_group, join_stored, one_per_id, store
-from meterlake.llm.workers import prepare, utf8
+from meterlake.llm.workers import as_lists, from_lists, prepare, utf8
 from meterlake.sources.sinks import Stored
 
 SAMPLE_ROWS = 20_000
 
 _ROWS_PER_SHARD = 2_500
 _LEAST_STEPS_PER_EPOCH = 2_000
+_NUMBERS_PER_SLICE = 1 << 16
 
 ShardWork = Callable[[np.ndarray, list[bytes], list[int]], np.ndarray]
 
@@ -57,7 +58,10 @@ class Sample:
         return self.stored.rows
 
     def total(self, work: ShardWork, given: np.ndarray) -> np.ndarray:
-        """The sum over all shards of ``work(given, texts, labels)``, an array of the shape of ``given``."""
+        """The sum over all shards of ``work(given, texts, labels)``, an array of the shape of ``given``.
+
+        Results are added up slice by slice in tasks, so one array is collected however many shards there are.
+        """
         spark, shards = self.stored.spark, group_count(self.rows, _ROWS_PER_SHARD)
         prepare(spark)
         shared = spark.sparkContext.broadcast(given)
@@ -65,15 +69,21 @@ class Sample:
         def on_shard(shard: pa.Table) -> pa.Table:
             shard = shard.sort_by("doc_id")
             result = work(shared.value.copy(), shard["text"].to_pylist(), shard["label"].to_pylist())
-            return pa.table({"result": [result.astype(np.float32).tobytes()]})
+            starts = np.arange(0, result.size, _NUMBERS_PER_SLICE)
+            slices = as_lists(np.append(starts, result.size), result.astype(np.float32).ravel())
+            return pa.table({"start": starts, "numbers": slices})
+
+        def add_up(slices: pa.Table) -> pa.Table:
+            numbers = from_lists(slices["numbers"])[1].reshape(len(slices), -1)
+            # Sorted first, so that the order in which shards arrive cannot change the last digit.
+            return pa.table({"start": slices["start"][:1], "numbers": [np.sort(numbers, axis=0).sum(axis=0).tobytes()]})
 
         dealt = self.stored.read().withColumn("shard", hashed_group("doc_id", shards))
-        results = dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(on_shard, "result binary")
-        total = np.zeros(given.shape, np.float32)
-        for (result,) in results.collect():
-            total += np.frombuffer(result, np.float32).reshape(given.shape)
+        per_shard = dealt.repartitionById(shards, "shard").groupBy("shard")
+        results = per_shard.applyInArrow(on_shard, "start long, numbers array<float>")
+        sums = sorted(results.groupBy("start").applyInArrow(add_up, "start long, numbers binary").collect())
         shared.destroy()
-        return total
+        return np.concatenate([np.frombuffer(row.numbers, np.float32) for row in sums]).reshape(given.shape)
 
     def descend(self, weights: np.ndarray, epochs: int, learn: Callable, features: Callable) -> np.ndarray:
         """Train by local SGD: in each epoch, all shards descend from the same weights, which are then averaged.
