@@ -8,42 +8,45 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+from xxhash import xxh3_64_intdigest
 
-from meterlake.llm.workers import run_starts
-
-# The increment and the two multipliers of the SplitMix64 generator.
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_FIRST, _SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+# The increment, the multipliers and the shifts of the SplitMix64 generator. As arrays they need no conversion.
+GOLDEN = np.array(0x9E3779B97F4A7C15, np.uint64)
+_FIRST, _SECOND = np.array(0xBF58476D1CE4E5B9, np.uint64), np.array(0x94D049BB133111EB, np.uint64)
+_SHIFTS = [np.array(bits, np.uint64) for bits in (30, 27, 31)]
 
 _IN_WORD = bytes(not bytes([byte]).isspace() for byte in range(256))
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_READ = np.dtype("S16")
+_MASKS = np.array([b"\xff" * count for count in range(_READ.itemsize + 1)], _READ)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, so that every bit depends on all others."""
-    values = (values ^ (values >> 30)) * _FIRST
-    values = (values ^ (values >> 27)) * _SECOND
-    return values ^ (values >> 31)
+    values = values ^ (values >> _SHIFTS[0])
+    values *= _FIRST
+    values ^= values >> _SHIFTS[1]
+    values *= _SECOND
+    values ^= values >> _SHIFTS[2]
+    return values
 
 
 def distinct(values: np.ndarray) -> np.ndarray:
     """The different values, in ascending order."""
     ordered = np.sort(values)
-    return ordered[run_starts(ordered)]
+    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
 def word_hashes(text: bytes) -> np.ndarray:
-    """A 64-bit hash of each word, which is read eight bytes at a time."""
+    """A 64-bit hash of each word. Nearly all fit in one read of 16 bytes, and are hashed together."""
     inside = np.frombuffer(b"\0" + text.translate(_IN_WORD) + b"\0", bool)
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    reads = (ends - starts + 7) >> 3
-    first_read = np.cumsum(reads) - reads
-    position = np.repeat(starts - 8 * first_read, reads) + np.arange(0, 8 * reads.sum(), 8)
-    remaining = np.repeat(ends, reads) - position
-    eight_bytes = np.ndarray(len(text) + 1, "<u8", text + bytes(8), strides=(1,))
-    parts = mix(eight_bytes[position] & _LOW_BYTES[np.minimum(remaining, 8)])
-    return np.add.reduceat(mix(parts + remaining.view(np.uint64) * GOLDEN), first_read)
+    (edges,) = (inside[1:] != inside[:-1]).nonzero()
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    read = np.ndarray(len(text) + 1, _READ, text + bytes(_READ.itemsize), strides=(1,))[starts].view("<u8")
+    read &= _MASKS.take(lengths, mode="clip").view("<u8")
+    hashes = mix(mix(read[::2] + lengths.view(np.uint64) * GOLDEN) + read[1::2])
+    for word in (lengths > _READ.itemsize).nonzero()[0].tolist():
+        hashes[word] = xxh3_64_intdigest(text[edges[2 * word] : edges[2 * word + 1]])
+    return hashes
 
 
 def sequence_hashes(items: np.ndarray, length: int) -> np.ndarray:
@@ -51,7 +54,7 @@ def sequence_hashes(items: np.ndarray, length: int) -> np.ndarray:
     count = max(len(items) - length + 1, 0)
     hashes = items[:count]
     for shift in range(1, length):
-        hashes = mix(hashes * GOLDEN + items[shift : shift + count])
+        hashes = hashes * GOLDEN + items[shift : shift + count]
     return hashes
 
 

@@ -16,9 +16,8 @@ Most sets have more than H subsets that no other has. They are ruled out before
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from fractions import Fraction
-from functools import lru_cache, partial
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -26,18 +25,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.llm.hashing import mix, shingle_hashes
+from meterlake.llm.hashing import shingle_hashes
 from meterlake.llm.linking import SETS_PER_TILE, SHINGLE_WORDS, THRESHOLD, Links, ShingleSets, exact_share
-from meterlake.llm.shared_keys import BLOCK_BYTES, SharedKeys, with_shared_keys
+from meterlake.llm.shared_keys import BLOCK_BYTES, Keys, SharedKeys, block_count, with_shared_keys
 from meterlake.llm.tables import join_stored, store
+from meterlake.llm.workers import offsets_of, table_of
+from meterlake.sources.sinks import Stored
 
 _BAND_RATIO = 1.5
 # Segments beyond the necessary number leave a choice even to the largest sets of a band.
 _SPARE_SEGMENTS = 1.15
-_SIGNATURES = (
-    "doc_id long, n_shingles long, band long, indexed boolean, spare_steps long, segment long, deleted boolean, key long"
-)
-_ROWS_PER_BATCH = 100_000
+# With its deletions a text has several times as many keys, so blocks are that much smaller.
+_DELETION_BLOCKS = 4
+_ENTRY = "n_shingles long, band long, indexed boolean, spare_steps long"
 
 
 class _Band(NamedTuple):
@@ -66,38 +66,58 @@ def jaccard_join(
     """
     share = exact_share(threshold)
     sets = ShingleSets.of(documents, words)
+    remaining = store(_screen(sets.representatives(), words, share, block_count(sets.texts, block_bytes))).read()
+    blocks = block_count(remaining, block_bytes // _DELETION_BLOCKS)
+    signatures = store(_shared_signatures(remaining, words, share, blocks))
+    return Links.among(sets, remaining, _allocate(signatures), share, sets_per_tile)
 
-    def subsets_of(text: bytes) -> np.ndarray:
-        tokens = shingle_hashes(text, words)
-        return np.concatenate([tokens[:0], *(_subsets(tokens, band)[0] for band in _bands(len(tokens), share))])
 
-    def screen(block: pa.Table, shared: SharedKeys) -> pa.Table:
-        open_bands = []
-        for text in block["text"].to_pylist():
-            tokens = shingle_hashes(text, words)
-            unshared = {band: (~shared.look_up(_subsets(tokens, band)[0])[0]).sum() for band in _bands(len(tokens), share)}
-            open_bands.append([band.top for band, count in unshared.items() if count <= band.from_any] or None)
-        return block.drop_columns("block").append_column("bands", pa.array(open_bands, pa.list_(pa.int64()))).drop_null()
+def _screen(texts: DataFrame, words: int, share: Fraction, blocks: int) -> DataFrame:
+    """The texts that share enough subsets with others, in some band, to possibly have a partner."""
+
+    def keep(block: pa.Table, shared: SharedKeys) -> pa.Table:
+        entries, keys, entry, _ = _signatures(block["text"].to_pylist(), words, share, deletions=False)
+        unshared = np.bincount(entry.compress(~shared.look_up(keys.values)[0]), minlength=len(entries))
+        rows = np.unique(entries["row"].to_numpy()[unshared <= entries["from_any"].to_numpy()])
+        return block.drop_columns("block").take(rows)
+
+    def subsets_of(texts: list[bytes]) -> Keys:
+        return _signatures(texts, words, share, deletions=False)[1]
+
+    return with_shared_keys(texts, subsets_of, keep, "doc_id long, text binary, copies long", blocks)
+
 
-    schema = "doc_id long, text binary, copies long, bands array<long>"
-    remaining = store(with_shared_keys(sets.representatives(), subsets_of, screen, schema, block_bytes)).read()
-    signatures = remaining.mapInArrow(partial(_signatures, words=words, share=share), _SIGNATURES)
-    return Links.among(sets, remaining.drop("bands"), _allocate(signatures), share, sets_per_tile)
+def _shared_signatures(texts: DataFrame, words: int, share: Fraction, blocks: int) -> DataFrame:
+    """A row for each subset or deletion that another set has too. Two deletions do not match each other."""
 
+    def list_shared(block: pa.Table, shared: SharedKeys) -> pa.Table:
+        entries, keys, entry, segment = _signatures(block["text"].to_pylist(), words, share, deletions=True)
+        (found,) = shared.look_up(keys.values)[0].nonzero()
+        columns = {name: entries[name].take(entry[found]) for name in ("n_shingles", "band", "indexed", "spare_steps")}
+        columns |= {"segment": segment[found], "deleted": ~keys.active[found], "key": keys.values[found].view(np.int64)}
+        return pa.table({"doc_id": block["doc_id"].take(keys.rows[found]), **columns})
 
-def _allocate(signatures: DataFrame) -> DataFrame:
+    def signatures_of(texts: list[bytes]) -> Keys:
+        return _signatures(texts, words, share, deletions=True)[1]
+
+    schema = f"doc_id long, {_ENTRY}, segment long, deleted boolean, key long"
+    return with_shared_keys(texts, signatures_of, list_shared, schema, blocks)
+
+
+def _allocate(signatures: Stored) -> DataFrame:
     """The keys that each set posts, and those of its cheapest sufficient steps, which it probes.
 
     Each signature has two lists: under its key stand the sets that have it as a subset, and under the
     key's complement those that have it after a deletion. A step costs the length of the lists it reads.
     """
     key, deleted, indexed, step = F.col("key"), F.col("deleted"), F.col("indexed"), F.col("step")
-    lengths = signatures.groupBy("key").agg(
+    lengths = signatures.read().groupBy("key").agg(
         F.count_if(indexed & ~deleted).alias("subsets"),
         F.count_if(indexed & deleted).alias("deletions"),
         ((F.count("*") > 1) & ~F.bool_and(deleted)).alias("matched"),
     )
-    matched = store(join_stored(signatures, store(lengths.where("matched").drop("matched")), "key")).read()
+    lists = store(lengths.where("matched").drop("matched"), like=signatures)
+    matched = store(join_stored(signatures.read(), lists, "key")).read()
     posted_key = F.when(deleted, F.bitwise_not(key)).otherwise(key).alias("key")
     posts = matched.where(indexed).select("doc_id", "n_shingles", posted_key, F.lit(False).alias("probes"))
 
@@ -122,13 +142,14 @@ def _allocate(signatures: DataFrame) -> DataFrame:
 @lru_cache(maxsize=1 << 16)
 def _bands(size: int, share: Fraction) -> list[_Band]:
     """The bands in which a set may have a partner other than its own copies, or be found by one."""
+    common, whole = share.as_integer_ratio()
     bands, below = [], 0
     while below < size:
         top = math.floor(below * _BAND_RATIO) + 1
-        from_smaller = math.floor((1 - share) / (1 + share) * (size + min(size, top)))
-        from_any = math.floor((1 - share) / share * size) if top >= size else from_smaller
-        if top >= share * size and from_any:
-            segments = math.ceil(_SPARE_SEGMENTS * (math.floor((1 - share) / share * top) + 1))
+        from_smaller = (whole - common) * (size + min(size, top)) // (whole + common)
+        from_any = (whole - common) * size // common if top >= size else from_smaller
+        if whole * top >= common * size and from_any:
+            segments = math.ceil(_SPARE_SEGMENTS * ((whole - common) * top // common + 1))
             bands.append(_Band(top, segments, top >= size, from_smaller, from_any))
         below = top
     return bands
@@ -140,37 +161,28 @@ def _subsets(tokens: np.ndarray, band: _Band) -> tuple[np.ndarray, np.ndarray]:
     A key is the sum of the tokens and of a number that stands for the segment, so deleting is subtracting.
     """
     segment = ((tokens >> 32) * band.segments >> 32).view(np.int64)
-    keys = mix(np.arange(band.segments, dtype=np.uint64) + (band.top << 32))
+    keys = np.arange(band.top << 32, (band.top << 32) + band.segments, dtype=np.uint64)
     np.add.at(keys, segment, tokens)
     return keys, segment
 
 
-def _signatures(batches: Iterator[pa.RecordBatch], words: int, share: Fraction) -> Iterator[pa.RecordBatch]:
-    """A row for each subset and each deletion of a set, in the bands in which it was not ruled out."""
-    for batch in batches:
-        parts, rows = [], 0
-        for row in batch.to_pylist():
-            tokens = shingle_hashes(row["text"], words)
-            for band in _bands(len(tokens), share):
-                if band.top in row["bands"]:
-                    parts.append(_signatures_in_band(row["doc_id"], tokens, band))
-                    rows += len(parts[-1])
-            if rows >= _ROWS_PER_BATCH:
-                yield pa.concat_batches(parts)
-                parts, rows = [], 0
-        if parts:
-            yield pa.concat_batches(parts)
-
-
-def _signatures_in_band(doc_id: int, tokens: np.ndarray, band: _Band) -> pa.RecordBatch:
-    subsets, segment = _subsets(tokens, band)
-    keys = np.append(subsets, subsets[segment] - tokens).view(np.int64)
-    constants = {
-        "doc_id": doc_id,
-        "n_shingles": len(tokens),
-        "band": band.top,
-        "indexed": band.indexed,
-        "spare_steps": 2 * band.segments - (band.from_smaller + 1),
-    }
-    varying = {"segment": np.append(np.arange(band.segments), segment), "deleted": np.arange(len(keys)) >= band.segments}
-    return pa.record_batch({name: np.full(len(keys), value) for name, value in constants.items()} | varying | {"key": keys})
+def _signatures(
+    texts: list[bytes], words: int, share: Fraction, deletions: bool
+) -> tuple[pa.Table, Keys, np.ndarray, np.ndarray]:
+    """An entry for each set and band; and the keys, active for subsets, with their entries and segments."""
+    entries, keys, segments, subset_counts = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], []
+    for row, text in enumerate(texts):
+        tokens = shingle_hashes(text, words)
+        for band in _bands(len(tokens), share):
+            subsets, segment = _subsets(tokens, band)
+            keys.append(np.append(subsets, subsets[segment] - tokens) if deletions else subsets)
+            segments.append(np.append(np.arange(band.segments), segment) if deletions else np.arange(band.segments))
+            subset_counts.append(band.segments)
+            spare_steps = 2 * band.segments - (band.from_smaller + 1)
+            entries.append((row, band.from_any, len(tokens), band.top, band.indexed, spare_steps))
+    counts = np.array(list(map(len, keys[1:])), np.int64)
+    entry = np.arange(len(entries)).repeat(counts)
+    table = table_of(f"row long, from_any long, {_ENTRY}", entries)
+    active = np.arange(len(entry)) < (offsets_of(counts)[:-1] + subset_counts).take(entry) if deletions else None
+    rows = table["row"].to_numpy().take(entry)
+    return table, Keys(np.concatenate(keys), rows, active), entry, np.concatenate(segments)

@@ -25,18 +25,20 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from meterlake.llm.hashing import GOLDEN, mix, sequence_hashes
-from meterlake.llm.shared_keys import BLOCK_BYTES, SharedKeys, with_shared_keys
-from meterlake.llm.suffix_array import IntervalTree, merge_spans
+from meterlake.llm.shared_keys import BLOCK_BYTES, Keys, SharedKeys, block_count, with_shared_keys
+from meterlake.llm.suffix_array import IntervalTree
 from meterlake.llm.tables import group_count, hashed_group, join_stored, one_per_id, store
-from meterlake.llm.workers import per_value, run_starts, table_of, utf8
+from meterlake.llm.workers import offsets_of, per_value, run_starts, table_of, utf8
 
 MIN_LENGTH = 50
-# Sorting takes about 50 bytes of memory for each byte of text.
+# Sorting takes about 35 bytes of memory for each byte of text.
 HOME_BYTES = 4 << 20
 
-_HOMES_PER_LIMIT = 16
+# Small homes share a suffix array, whose usual size is this fraction of the limit.
+_ARRAYS_PER_LIMIT = 32
+_WINDOWS_AT_ONCE = 1 << 14
 _STRETCH = "doc_id long, start long, home long, text binary"
-_BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64))
+_STRETCH_NAMES = [field.split()[0] for field in _STRETCH.split(",")]
 
 
 def remove_repeats(
@@ -119,31 +121,30 @@ def _homes(documents: DataFrame, min_length: int, home_bytes: int, block_bytes:
     if min_length < 1:
         raise ValueError("min_length must be positive")
 
-    def anchors_of(text: bytes) -> np.ndarray:
-        anchors = _window_anchors(text, min_length)
-        return anchors[run_starts(anchors)]
+    def anchors_of(texts: list[bytes]) -> Keys:
+        return _anchor_runs(texts, min_length)[0]
 
     def by_first_document(block: pa.Table, shared: SharedKeys) -> pa.Table:
-        rows = []
-        for doc_id, text in zip(block["doc_id"].to_pylist(), block["text"].to_pylist()):
-            anchors = _window_anchors(text, min_length)
-            edges = np.append(run_starts(anchors), len(anchors))
-            is_shared, homes = shared.look_up(anchors[edges[:-1]])
-            goes_on = np.concatenate([[False], is_shared[1:] & is_shared[:-1] & (homes[1:] == homes[:-1]), [False]])
-            runs = np.flatnonzero(is_shared)
-            for first, last in zip(runs[~goes_on[runs]], runs[~goes_on[runs + 1]]):
-                rows.append((doc_id, edges[first], homes[first], text[edges[first] : edges[last + 1] + min_length - 1]))
-        return table_of(_STRETCH, rows)
+        texts = block["text"].to_pylist()
+        anchors, starts, ends = _anchor_runs(texts, min_length)
+        is_shared, homes = shared.look_up(anchors.values)
+        rows, starts, ends, homes = (column.compress(is_shared) for column in (anchors.rows, starts, ends, homes))
+        begins = np.ones(len(rows), bool)
+        begins[1:] = (rows[1:] != rows[:-1]) | (starts[1:] != ends[:-1]) | (homes[1:] != homes[:-1])
+        rows, starts, ends = rows[begins], starts[begins], ends[np.roll(begins, -1)] + min_length - 1
+        cut = [texts[row][start:end] for row, start, end in zip(rows.tolist(), starts.tolist(), ends.tolist())]
+        return pa.table([block["doc_id"].take(rows), starts, homes[begins], pa.array(cut, pa.binary())], _STRETCH_NAMES)
 
     texts = documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-    pending = with_shared_keys(texts, anchors_of, by_first_document, _STRETCH, block_bytes)
+    pending = with_shared_keys(texts, anchors_of, by_first_document, _STRETCH, block_count(texts, block_bytes))
     measures = {"digest": F.unhex(F.sha2("text", 256)), "bytes": F.length("text")}
     settled, total = None, 0
     for finer_homes in (_window_anchors, _window_hashes, None):
         stretches = store(pending.withColumns(measures)).read()
         loads = stretches.select("home", "digest", "bytes").distinct().groupBy("home").agg(F.sum("bytes").alias("load"))
         too_large = (F.col("load") > home_bytes) & F.lit(finer_homes is not None)
-        loads = store(loads, F.count_if(too_large).alias("large"), F.sum(F.when(~too_large, F.col("load"))).alias("rest"))
+        rest = F.sum(F.when(~too_large, F.col("load"))).alias("rest")
+        loads = store(loads, F.count_if(too_large).alias("large"), rest)
         total += loads.metrics["rest"] or 0
         if loads.metrics["large"]:
             large = store(loads.read().where(too_large))
@@ -154,8 +155,9 @@ def _homes(documents: DataFrame, min_length: int, home_bytes: int, block_bytes:
         if not loads.metrics["large"]:
             break
 
-    different = settled.groupBy("home", "text").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-    arrays = group_count(total * _HOMES_PER_LIMIT, home_bytes)
+    holders = F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
+    different = settled.groupBy("home", "text").agg(*holders)
+    arrays = group_count(total * _ARRAYS_PER_LIMIT, home_bytes)
     grouped = different.withColumn("array", hashed_group("home", arrays)).groupBy("array")
     return settled.select("doc_id", "start", "digest"), grouped
 
@@ -171,12 +173,32 @@ def _split_stretches(
             starts = run_starts(homes)
             parts = [text[start : end + min_length - 1] for start, end in zip(starts, [*starts[1:], len(homes)])]
             columns = [np.full(len(starts), stretch["doc_id"]), stretch["start"] + starts, homes[starts], parts]
-            yield pa.record_batch(columns, ["doc_id", "start", "home", "text"])
+            yield pa.record_batch(columns, _STRETCH_NAMES)
+
+
+def _anchor_runs(texts: list[bytes], min_length: int) -> tuple[Keys, np.ndarray, np.ndarray]:
+    """Each run of windows with one anchor: that anchor, and the start and end of the run in its text."""
+    joined, bounds = b"".join(texts), offsets_of([len(text) for text in texts])
+    windows, anchors = max(len(joined) - min_length + 1, 0), [np.zeros(0, np.uint64)]
+    begins = np.zeros(len(joined) + 1, bool)
+    begins[bounds] = begins[(bounds - min_length + 1).clip(0)] = True
+    for first in range(0, windows, _WINDOWS_AT_ONCE):
+        hashes = _window_anchors(joined[first : first + _WINDOWS_AT_ONCE + min_length - 1], min_length)
+        begins[first] = True
+        begins[first + 1 : first + len(hashes)] |= hashes[1:] != hashes[:-1]
+        anchors.append(hashes.compress(begins[first : first + len(hashes)]))
+    edges = np.append(np.flatnonzero(begins[:windows]), windows)
+    rows = np.arange(len(texts)).repeat(np.diff(np.searchsorted(edges[:-1], bounds)))
+    (within,) = (edges[:-1] + min_length <= bounds[1:].take(rows)).nonzero()
+    keys = Keys(np.concatenate(anchors).take(within), rows.take(within))
+    return keys, edges.take(within) - bounds.take(keys.rows), edges[1:].take(within) - bounds.take(keys.rows)
 
 
 def _window_anchors(text: bytes, min_length: int) -> np.ndarray:
     """For each window, the least hash of its substrings of about two thirds its length, both by doubling."""
-    hashes, width = _BYTE_HASHES.take(np.frombuffer(text, np.uint8)), 1
+    width = 8 if min_length >= 12 else 1
+    reads = np.ndarray(max(len(text) - width + 1, 0), f"<u{width}", text, strides=(1,))
+    hashes = mix(reads.astype(np.uint64))
     while 3 * width <= min_length:
         hashes, width = hashes[:-width] * (GOLDEN + 2 * width) + hashes[width:], 2 * width
     covered, choices = 1, min_length - width + 1
@@ -187,15 +209,21 @@ def _window_anchors(text: bytes, min_length: int) -> np.ndarray:
 
 
 def _window_hashes(text: bytes, min_length: int) -> np.ndarray:
-    return sequence_hashes(_BYTE_HASHES.take(np.frombuffer(text, np.uint8)), min_length)
+    return sequence_hashes(mix(np.frombuffer(text, np.uint8).astype(np.uint64)), min_length)
 
 
 def _cut_out(text: bytes, edges: list[int], whole_characters: bool) -> dict:
     def inside_character(position: int) -> bool:
         return whole_characters and position < len(text) and text[position] >> 6 == 0b10
 
+    runs: list[list[int]] = []
+    for start, end in sorted(zip(edges[::2], edges[1::2])):
+        if runs and start <= runs[-1][1]:
+            runs[-1][1] = max(runs[-1][1], end)
+        else:
+            runs.append([start, end])
     removed, kept, resume = [], [], 0
-    for start, end in zip(*merge_spans(np.array(edges[::2], int), np.array(edges[1::2], int))):
+    for start, end in runs:
         while inside_character(start):
             start += 1
         while end > start and inside_character(end):

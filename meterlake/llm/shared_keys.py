@@ -11,63 +11,86 @@ one key in some thousands is falsely reported as shared. None that is shared is
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.hashing import mix
 from meterlake.llm.tables import group_count, hashed_group
-from meterlake.llm.workers import as_lists, from_lists, prepare, run_starts
+from meterlake.llm.workers import as_lists, from_lists, prepare, run_starts, sort_with_order
 
 BLOCK_BYTES = 8 << 20
 _ROW_BYTES = 64
 
 
+class Keys(NamedTuple):
+    """The 64-bit keys of some texts, each with the row of its text.
+
+    Where keys are marked as ``active`` or not, a key counts as shared only if it is active in some text.
+    """
+
+    values: np.ndarray
+    rows: np.ndarray
+    active: np.ndarray | None = None
+
+
 class SharedKeys:
     """The answers that one block got."""
 
     def __init__(self, answers: pa.Table, buckets: int) -> None:
         bounds, keys = from_lists(answers["keys"])
         slots = np.repeat(answers["bucket"].to_numpy(), np.diff(bounds)) << 32 | keys.view(np.uint32)
-        order = np.argsort(slots)
-        self._slots = np.append(slots[order], np.iinfo(np.int64).max)
-        self._first_docs = np.append(from_lists(answers["first_docs"])[1][order], 0)
+        self._slots, self._first_docs = pa.array(slots), np.append(from_lists(answers["first_docs"])[1], 0)
         self._buckets = buckets
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Whether each key is shared, and for those that are, the smallest ``doc_id`` that has it."""
-        slots = _slots(keys, self._buckets)
-        places = np.searchsorted(self._slots, slots)
-        return self._slots[places] == slots, self._first_docs[places]
+        places = pc.index_in(_slots(keys, self._buckets), self._slots).fill_null(-1).to_numpy()
+        return places >= 0, self._first_docs.take(places)
+
+
+def block_count(texts: DataFrame, block_bytes: int) -> int:
+    """How many blocks of about that size a column of binary ``text`` makes."""
+    return group_count(texts.agg(F.sum(F.length("text") + _ROW_BYTES)).first()[0], block_bytes)
 
 
 def with_shared_keys(
     texts: DataFrame,
-    keys_of: Callable[[bytes], np.ndarray],
+    keys_of: Callable[[list[bytes]], Keys],
     finish: Callable[[pa.Table, SharedKeys], pa.Table],
     schema: str,
-    block_bytes: int = BLOCK_BYTES,
+    groups: int,
 ) -> DataFrame:
-    """What ``finish`` makes of each block of ``texts``, rows with a unique ``doc_id`` and a binary ``text``."""
+    """What ``finish`` makes of each block of ``texts``, rows with a unique ``doc_id`` and a binary ``text``.
+
+    There are so many ``groups`` of both kinds, blocks and buckets.
+    """
     prepare(texts.sparkSession)
-    groups = group_count(texts.agg(F.sum(F.length("text") + _ROW_BYTES)).first()[0], block_bytes)
 
     def offer(block: pa.Table) -> pa.Table:
-        per_text = [_slots(keys_of(text), groups) for text in block["text"].to_pylist()]
-        slots, docs = np.concatenate(per_text), np.repeat(block["doc_id"].to_numpy(), list(map(len, per_text)))
-        order, starts, first_docs, last_docs = _by_key(slots, docs)
-        slots = slots[order[starts]]
+        keys = keys_of(block["text"].to_pylist())
+        slots = _slots(keys.values, groups)
+        order, starts, first_docs, last_docs = _by_key(slots, block["doc_id"].to_numpy().take(keys.rows))
+        slots = slots.take(order.take(starts))
         lists = {"keys": slots.astype(np.int32), "first_docs": first_docs, "several": first_docs != last_docs}
+        lists["active"] = np.ones(len(starts), bool)
+        if keys.active is not None:
+            lists["active"] = np.logical_or.reduceat(keys.active.take(order), starts)
         return _parcels("bucket", slots >> 32, "block", block["block"][0].as_py(), lists)
 
     def answer(offers: pa.Table) -> pa.Table:
         bounds, keys = from_lists(offers["keys"])
-        order, starts, first_docs, last_docs = _by_key(keys, from_lists(offers["first_docs"])[1])
+        slots = keys.view(np.uint32).astype(np.int64)
+        order, starts, first_docs, last_docs = _by_key(slots, from_lists(offers["first_docs"])[1])
         group = np.empty(len(keys), np.int64)
         group[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(keys)))
         shared = (first_docs != last_docs)[group] | from_lists(offers["several"])[1]
+        if not (active := from_lists(offers["active"])[1]).all():
+            shared &= np.logical_or.reduceat(active.take(order), starts).take(group)
         senders = np.repeat(offers["block"].to_numpy(), np.diff(bounds))[shared]
         lists = {"keys": keys[shared], "first_docs": first_docs[group[shared]]}
         return _parcels("block", senders, "bucket", offers["bucket"][0].as_py(), lists)
@@ -75,7 +98,7 @@ def with_shared_keys(
     # Both passes over the blocks read the same shuffle.
     blocks = texts.withColumn("block", hashed_group("doc_id", groups).cast("long")).groupBy("block")
     parcel = "bucket long, block long, keys array<int>, first_docs array<long>"
-    offers = blocks.applyInArrow(offer, f"{parcel}, several array<boolean>")
+    offers = blocks.applyInArrow(offer, f"{parcel}, several array<boolean>, active array<boolean>")
     answers = offers.groupBy("bucket").applyInArrow(answer, parcel).groupBy("block")
     return blocks.cogroup(answers).applyInArrow(lambda block, got: finish(block, SharedKeys(got, groups)), schema)
 
@@ -83,14 +106,20 @@ def with_shared_keys(
 def _slots(keys: np.ndarray, buckets: int) -> np.ndarray:
     """Each key's bucket in the high half of an integer, and what is kept of the key in the low half."""
     mixed = mix(keys)
-    return ((mixed >> 32) * buckets >> 32 << 32 | mixed & 0xFFFFFFFF).view(np.int64)
+    mixed -= mixed // (buckets << 32) * (buckets << 32)
+    return mixed.view(np.int64)
 
 
 def _by_key(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, ...]:
     """The order that sorts the keys, and for each distinct one its start there and its least and greatest document."""
-    order = np.argsort(keys)
-    starts, docs = run_starts(keys[order]), docs[order]
-    return order, starts, np.minimum.reduceat(docs, starts), np.maximum.reduceat(docs, starts)
+    order, keys = sort_with_order(keys)
+    starts, docs = run_starts(keys), docs.take(order)
+    # Most keys come once, so only the further entries are reduced.
+    (further,) = (keys[1:] == keys[:-1]).nonzero()
+    key_number, least, greatest = further - np.arange(len(further)), docs.take(starts), docs.take(starts)
+    np.minimum.at(least, key_number, docs[1:].take(further))
+    np.maximum.at(greatest, key_number, docs[1:].take(further))
+    return order, starts, least, greatest
 
 
 def _parcels(to: str, receivers: np.ndarray, origin: str, sender: int, lists: dict[str, np.ndarray]) -> pa.Table:

@@ -93,3 +93,16 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     begins = np.ones(len(values), bool)
     np.not_equal(values[1:], values[:-1], out=begins[1:])
     return np.flatnonzero(begins)
+
+
+def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts 64-bit keys from 0 up, and the sorted keys.
+
+    Where there is room, each key carries its own index through a plain sort, which is several times faster.
+    """
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits >= 64:
+        order = np.argsort(keys)
+        return order, keys.take(order)
+    packed = np.sort(keys << bits | np.arange(len(keys)))
+    return packed & ((1 << bits) - 1), packed >> bits
