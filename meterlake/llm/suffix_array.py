@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from meterlake.llm.workers import offsets_of, run_starts
+from meterlake.llm.workers import offsets_of, run_starts, sort_with_order
 
 # Symbols are bytes plus two. A separator stands around every text and matches nothing, not even itself.
 _SEPARATOR = 1
@@ -57,7 +57,8 @@ class IntervalTree:
         run = np.cumsum(common == 0, dtype=np.int32)
         diverse = np.zeros(run[-1] + 1, bool)
         diverse[run[left_differs & (common > 0)]] = True
-        self._suffixes, self._common = order[diverse[run]], common[diverse[run]]
+        scanned = np.flatnonzero(diverse.take(run))
+        self._suffixes, self._common = order[scanned], common[scanned]
         self._lefts, self._ages = symbols[self._suffixes - 1], ages
 
     def maximal_repeats(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -84,7 +85,7 @@ class IntervalTree:
                     yield repeat.length if repeat and repeat.left == _DIVERSE else 0
 
         lengths = np.fromiter(longest_older_repeats(), np.int32)
-        starts, ends = merge_spans(self._suffixes[lengths > 0], (self._suffixes + lengths)[lengths > 0])
+        starts, ends = _merge_spans(self._suffixes[lengths > 0], (self._suffixes + lengths)[lengths > 0])
         texts, offsets = self._locate(starts)
         return texts, offsets, offsets + ends - starts
 
@@ -92,7 +93,8 @@ class IntervalTree:
         """Suffixes, their ages and what ``_scan`` finds, a few whole runs at a time so that few nodes are in memory."""
         runs = np.flatnonzero(self._common == 0)
         cuts = runs[run_starts(runs // _SUFFIXES_AT_ONCE)][1:]
-        for suffixes, common, lefts in zip(*(np.split(part, cuts) for part in (self._suffixes, self._common, self._lefts))):
+        columns = (np.split(column, cuts) for column in (self._suffixes, self._common, self._lefts))
+        for suffixes, common, lefts in zip(*columns):
             ages = self._ages[self._locate(suffixes)[0]].tolist()
             yield suffixes, ages, *_scan(common.tolist(), lefts.tolist(), ages)
 
@@ -113,23 +115,25 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
         keys |= padded[shift : shift + size]
     order, rank = np.arange(size, dtype=np.int32), np.zeros(size + 1, np.int32)
 
-    def refine(places: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    def refine(places: np.ndarray, suffixes: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """Sort the suffixes at these places of the order, and return the places that are still tied."""
-        order[places] = suffixes = order[places][np.argsort(keys)]
-        keys.sort()
+        by_key, keys = sort_with_order(keys)
+        order[places] = suffixes = suffixes.take(by_key)
         differs = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
         rank[suffixes] = np.maximum.accumulate(places * differs[:-1]) + 1
-        return places[~(differs[:-1] & differs[1:])]
+        return places.compress(~(differs[:-1] & differs[1:])).astype(np.int32)
 
-    def rank_pairs(places: np.ndarray) -> np.ndarray:
-        return rank[order[places]].astype(np.int64) << 32 | rank.take(order[places] + depth, mode="clip")
+    def by_next_rank(places: np.ndarray) -> np.ndarray:
+        places = places.astype(np.intp)
+        suffixes = order.take(places).astype(np.intp)
+        return refine(places, suffixes, rank.take(suffixes) * np.int64(size + 1) + rank[depth:].take(suffixes))
 
-    tied = refine(order.copy(), keys)
+    tied = refine(order.copy(), order.copy(), keys)
     del keys
     while len(tied):
-        ties = run_starts(rank[order[tied]])
-        parts = np.split(tied, ties[run_starts(ties // _SUFFIXES_AT_ONCE)][1:])
-        tied = np.concatenate([refine(places, rank_pairs(places)) for places in parts])
+        # A suffix's rank is the place where its tie begins, plus one.
+        cuts = np.searchsorted(tied, rank[order[tied[::_SUFFIXES_AT_ONCE]]] - 1)
+        tied = np.concatenate([by_next_rank(places) for places in np.split(tied, cuts) if len(places)])
         depth *= 2
     return order
 
@@ -139,15 +143,15 @@ def common_prefixes(symbols: np.ndarray, order: np.ndarray) -> tuple[np.ndarray,
 
     Where they do not, the length is one less than one position earlier, so only the others are compared.
     """
-    lefts = symbols[order - 1]
+    lefts = symbols.take(order - 1)
     left_differs = np.concatenate([[True], lefts[1:] != lefts[:-1]]) | (lefts == _SEPARATOR)
     compared = np.flatnonzero(left_differs)
     reach = np.zeros(len(symbols), np.int32)
     reach[order[compared]] = order[compared] + _match_lengths(symbols, order[compared], order[compared - 1])
-    return np.maximum.accumulate(reach)[order] - order, left_differs
+    return np.maximum.accumulate(reach).take(order) - order, left_differs
 
 
-def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The maximal runs that the given spans cover, in order. Spans that touch are one run."""
     order = np.argsort(starts)
     starts, reach = starts[order], np.maximum.accumulate(ends[order])
@@ -175,12 +179,17 @@ def _scan(common: list[int], lefts: list[int], ages: list[int]) -> tuple[list[_I
 
 
 def _match_lengths(symbols: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    lengths, open_pairs = np.zeros(len(ones), np.int32), np.arange(len(ones))
-    while len(open_pairs):
-        width = max(_COMPARISONS_AT_ONCE // len(open_pairs), 1)
-        steps = lengths[open_pairs, None] + np.arange(width, dtype=np.int32)
-        one, other = (symbols.take(side[open_pairs, None] + steps, mode="clip") for side in (ones, others))
-        matched = np.logical_and.accumulate((one == other) & (one != _SEPARATOR), axis=1).sum(axis=1)
-        lengths[open_pairs] += matched
-        open_pairs = open_pairs[matched == width]
+    """For how many symbols each pair of suffixes agrees. Many pairs advance by one at a time, the last few by many."""
+    lengths, pairs, matched = np.zeros(len(ones), np.int32), np.arange(len(ones), dtype=np.int32), 0
+    unlike_separators = np.where(symbols == _SEPARATOR, 0, symbols)
+    while len(pairs) > _COMPARISONS_AT_ONCE // 16:
+        equal = symbols[matched:].take(ones) == unlike_separators[matched:].take(others)
+        pairs, ones, others = (column.compress(equal) for column in (pairs, ones, others))
+        lengths[pairs] = matched = matched + 1
+    while len(pairs):
+        steps = matched + np.arange(_COMPARISONS_AT_ONCE // len(pairs))
+        one = symbols.take(ones[:, None] + steps, mode="clip")
+        equal = one == unlike_separators.take(others[:, None] + steps, mode="clip")
+        lengths[pairs], matched, goes_on = matched + equal.argmin(axis=1), matched + len(steps), equal.all(axis=1)
+        pairs, ones, others = pairs[goes_on], ones[goes_on], others[goes_on]
     return lengths
