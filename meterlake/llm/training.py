@@ -62,6 +62,8 @@ class Sample:
 
         Results are added up slice by slice in tasks, so one array is collected however many shards there are.
         """
+        if not self.rows:
+            return np.zeros(given.shape, np.float32)
         spark, shards = self.stored.spark, group_count(self.rows, _ROWS_PER_SHARD)
         prepare(spark)
         shared = spark.sparkContext.broadcast(given)
