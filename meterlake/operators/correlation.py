@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.measures import is_finite
-from meterlake.operators.lookups import broadcast_if_few, lookup
+from meterlake.operators.lookups import are_few
 from meterlake.operators.ordering import mean_ranks
 from meterlake.operators.profiling import count_cells
+from meterlake.operators.skew import join_salted
 from meterlake.sources.workspace import materialise
 
 
@@ -22,7 +23,7 @@ def correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Both are null if either column is constant. The first scan ranks each column's distinct values;
     the second looks up every row's centred values and ranks, and sums their products. Only a column
-    with too many distinct values to broadcast costs a shuffle of the rows.
+    with too many distinct values to broadcast costs a shuffle of the rows, in which its common values are salted.
     """
     rows = table.select(*columns).where(reduce(and_, map(is_finite, columns)))
     counts = materialise(count_cells(rows, [], {name: F.col(name).cast("double") for name in columns}))
@@ -31,9 +32,14 @@ def correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         _centre(mean_ranks(counts, ["column_name"]), counts.read()),
         F.array(*map(F.count_if, belongs.values())).alias("sizes"),
     )
+    ranked = rows
     for at, name in enumerate(columns):
-        own = broadcast_if_few(centred.read().where(belongs[name]), centred.metrics["sizes"][at])
-        rows = lookup(rows, own, name, "value", {f"_value{at}": "centred_value", f"_rank{at}": "centred_rank"})
+        own = centred.read().where(belongs[name]).select("value", "centred_value", "centred_rank")
+        own = own.toDF(name, f"_value{at}", f"_rank{at}")
+        if are_few(centred.metrics["sizes"][at]):
+            ranked = ranked.join(F.broadcast(own), name, "left")
+        else:
+            ranked = join_salted(ranked, own, [name], "left", counted=rows)
 
     pairs = [
         F.struct(
@@ -44,7 +50,7 @@ def correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
         for a, b in combinations(range(len(columns)), 2)
     ]
-    summed = rows.agg(F.count("*").alias("n"), F.array(*pairs).alias("pairs")).select("n", F.inline("pairs"))
+    summed = ranked.agg(F.count("*").alias("n"), F.array(*pairs).alias("pairs")).select("n", F.inline("pairs"))
     return summed.select("column_a", "column_b", "n", _cosine("pearson"), _cosine("spearman"))
 
 

@@ -12,7 +12,7 @@ from meterlake.functions.measures import is_finite
 from meterlake.functions.times import pickup_date
 from meterlake.operators import bloom
 from meterlake.operators.cleaning import keep_clean
-from meterlake.operators.lookups import broadcast_if_small, join_null_safe
+from meterlake.operators.skew import join_any_size
 from meterlake.sources.schemas import TRIP_KEY
 from meterlake.sources.workspace import materialise
 
@@ -92,7 +92,7 @@ def newer_corrections(arrivals: DataFrame, known: DataFrame) -> DataFrame:
 
 def of_same_trips(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows whose trip is also in the ``stored`` table."""
-    return join_null_safe(rows, broadcast_if_small(stored.select(*TRIP_KEY)), TRIP_KEY, "left_semi")
+    return join_any_size(rows, stored.select(*TRIP_KEY), TRIP_KEY, "left_semi", null_safe=True)
 
 
 def restated_trips(winners: DataFrame) -> DataFrame:
@@ -105,6 +105,6 @@ def apply_corrections(clean_trips: DataFrame, corrections: DataFrame) -> DataFra
 
     The result has the columns of ``clean_trips``; those that corrections lack are null in restated rows.
     """
-    untouched = join_null_safe(clean_trips, broadcast_if_small(corrections.select(*TRIP_KEY)), TRIP_KEY, "left_anti")
+    untouched = join_any_size(clean_trips, corrections.select(*TRIP_KEY), TRIP_KEY, "left_anti", null_safe=True)
     restated = restated_trips(latest_corrections(corrections))
     return untouched.unionByName(restated, allowMissingColumns=True).select(*clean_trips.columns)

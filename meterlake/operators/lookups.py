@@ -21,6 +21,11 @@ def is_small(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= BROADCAST_LIMIT_BYTES
 
 
+def are_few(rows: int) -> bool:
+    """Whether so many narrow rows are within the broadcast limit."""
+    return rows <= BROADCAST_LIMIT_ROWS
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if it is small.
 
@@ -31,7 +36,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 def broadcast_if_few(table: DataFrame, most_rows: int) -> DataFrame:
     """``broadcast_if_small`` for narrow rows of a known greatest number, which file sizes would overstate."""
-    return F.broadcast(table) if most_rows <= BROADCAST_LIMIT_ROWS else table
+    return F.broadcast(table) if are_few(most_rows) else table
 
 
 def require_unique(table: DataFrame, key: str, what: str) -> None:

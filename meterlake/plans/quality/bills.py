@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.measures import is_finite, sum_or_zero
 from meterlake.operators.duplicates import match_reversals
-from meterlake.operators.lookups import broadcast_if_small
 from meterlake.operators.ordering import count_values, exact_quantiles
+from meterlake.operators.skew import join_any_size
 from meterlake.plans.inputs import clean_trips, raw_trips
 from meterlake.sources.schemas import CHARGES, PICKUP, ROUTE
 from meterlake.sources.workspace import materialise
@@ -52,7 +52,7 @@ def fare_outliers(trips: DataFrame, least_trips: int = 10, spreads: float = 3.0)
     judged = materialise(quartiles.where(F.col("route_trips") >= least_trips)).read()
     fence = F.col("q3") + spreads * (F.col("q3") - F.col("q1"))
     return (
-        priced.join(broadcast_if_small(judged), list(ROUTE))
+        join_any_size(priced, judged, ROUTE)
         .where(F.col("total_amount") - fence > HALF_CENT)
         .select("vendorid", PICKUP, *ROUTE, "trip_distance", "total_amount", "route_trips", "q1", "q3")
     )

@@ -10,7 +10,8 @@ from meterlake.jobs.zones import merge_edition
 from meterlake.operators.cleaning import is_clean
 from meterlake.operators.duplicates import latest_corrections
 from meterlake.operators.labels import with_zone
-from meterlake.operators.lookups import broadcast_if_small, join_null_safe
+from meterlake.operators.lookups import join_null_safe
+from meterlake.operators.skew import join_any_size
 from meterlake.plans.inputs import clean_trips, zone_lookup
 from meterlake.sources.readers import read_table
 from meterlake.sources.schemas import TRIP_KEY
@@ -25,7 +26,7 @@ def correction_effects(trips: DataFrame, corrections: DataFrame) -> DataFrame:
     absent trip absent has the effect 'none'.
     """
     winners = materialise(latest_corrections(corrections)).read()
-    affected = join_null_safe(trips, broadcast_if_small(winners.select(*TRIP_KEY)), TRIP_KEY, "left_semi")
+    affected = join_any_size(trips, winners.select(*TRIP_KEY), TRIP_KEY, "left_semi", null_safe=True)
     replaced = affected.groupBy(*TRIP_KEY).agg(F.count("*").alias("rows_replaced"), revenue().alias("revenue_before"))
 
     was_in, stays_in = F.isnotnull("rows_replaced"), is_clean() & ~F.col("withdrawn")
