@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from meterlake.llm.components import lowest_reachable
 from meterlake.llm.hashing import shingle_hashes
-from meterlake.llm.tables import hashed_group, join_stored, one_per_id, store
+from meterlake.llm.tables import hashed_group, join_by_id, join_stored, one_per_id, store
 from meterlake.llm.workers import from_lists, offsets_of, per_value, utf8
 from meterlake.sources.sinks import Stored
 
@@ -79,7 +79,7 @@ class ShingleSets:
 
     def _with_set(self, rows: DataFrame) -> DataFrame:
         defaults = {"set_id": F.coalesce("set_id", "doc_id"), "copies": F.coalesce("copies", F.lit(1))}
-        return join_stored(rows, self.copies, "doc_id", "left").withColumns(defaults)
+        return join_by_id(rows, self.copies, "left").withColumns(defaults)
 
 
 @dataclass(frozen=True)
@@ -120,7 +120,7 @@ class Links:
             .agg(*(F.collect_list(F.when(F.col(role), F.col("key"))).alias(role) for role in ("probes", "posts")))
         )
         meeting = {"one": F.least("tile", "host"), "other": F.greatest("tile", "host")}
-        attending = visits.join(join_stored(texts, listed, "doc_id", "left_semi"), "doc_id")
+        attending = visits.join(join_by_id(texts, listed, "left_semi"), "doc_id")
         return cls(sets, threshold, attending.withColumns(meeting).groupBy(*meeting))
 
     def classes(self) -> DataFrame:

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.operators.skew import join_salted
 from meterlake.sources import sinks
 from meterlake.sources.sinks import Stored
 from meterlake.sources.workspace import work_folder
@@ -38,15 +39,21 @@ def store(rows: DataFrame, *metrics: Column, like: Stored | None = None) -> Stor
         return sinks.replace(rows, work_folder(rows.sparkSession, "corpus"), metrics=metrics, compression="zstd")
 
 
-def join_stored(rows: DataFrame, table: Stored, on: str | list[str], how: str = "inner") -> DataFrame:
+def join_stored(rows: DataFrame, table: Stored, on: str, how: str = "inner") -> DataFrame:
     """Join rows, of which any share may have one key, to a stored table of narrow rows.
 
-    The table is broadcast if it was counted to be small. Otherwise both sides reach the join straight
-    from a shuffle, which is what Spark needs to split a hot key over many tasks. It cannot do so when
-    one side is an aggregate of the same plan, and that is why the table has to be stored.
+    The table is broadcast if it was counted to be small. Otherwise the keys of ``rows`` are counted, and
+    the hot ones are salted.
     """
+    if table.rows <= BROADCAST_LIMIT_ROWS:
+        return rows.join(F.broadcast(table.read()), on, how)
+    return join_salted(rows, table.read(), [on], how)
+
+
+def join_by_id(documents: DataFrame, table: Stored, how: str = "inner") -> DataFrame:
+    """``join_stored`` for rows with a unique ``doc_id``, among which there is no hot key to look for."""
     side = table.read()
-    return rows.join(F.broadcast(side) if table.rows <= BROADCAST_LIMIT_ROWS else side, on, how)
+    return documents.join(F.broadcast(side) if table.rows <= BROADCAST_LIMIT_ROWS else side, "doc_id", how)
 
 
 def one_per_id(rows: DataFrame, key: str, value: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.tables import group_count, hashed_group, join_stored, one_per_id, store
+from meterlake.llm.tables import group_count, hashed_group, join_by_id, one_per_id, store
 from meterlake.llm.workers import as_lists, from_lists, prepare, utf8
 from meterlake.sources.sinks import Stored
 
@@ -50,7 +50,7 @@ class Sample:
         usable = agreed.where("label = highest").join(documents.select("doc_id"), "doc_id", "left_semi")
         chosen = store(usable.orderBy(F.hash("doc_id"), "doc_id").limit(most_rows).drop("highest"))
         texts = one_per_id(documents.select("doc_id", utf8("text").alias("text")), "doc_id", "text")
-        return cls(store(join_stored(texts, chosen, "doc_id")))
+        return cls(store(join_by_id(texts, chosen)))
 
     @property
     def rows(self) -> int:

@@ -16,6 +16,7 @@ from meterlake.llm.components import lowest_reachable
 from meterlake.llm.hashing import shingle_hashes
 from meterlake.llm.jaccard import jaccard_join
 from meterlake.llm.minhash import MinHash
+from meterlake.operators import balancing
 from tests.llm import corpora
 
 word_soup = st.lists(st.sampled_from(["a", "A", "É", "é", "\0", "longerword", " ", " ", "\x0b", "\xa0"])).map("".join)
@@ -94,3 +95,12 @@ def test_components_of_a_long_chain_and_a_star(spark):
     edges = [sorted(pair, reverse=True) for pair in zip(chain, chain[1:])] + [(999, node) for node in range(900, 999)]
     lowest = dict(lowest_reachable(spark.createDataFrame(edges, "node long, parent long")).collect())
     assert lowest == dict.fromkeys(range(1, 200), 0) | dict.fromkeys(range(901, 1000), 900)
+
+
+def test_hot_groups_of_copies_and_near_copies_keep_their_links_when_joins_are_salted(spark, monkeypatch):
+    monkeypatch.setattr(tables, "BROADCAST_LIMIT_ROWS", -1)
+    monkeypatch.setattr(balancing, "LEAST_ROWS_PER_TASK", 1)
+    common = " ".join(f"w{number}" for number in range(60))
+    texts = dict(enumerate([common] * 60 + [f"{common} end{number}" for number in range(60)] + corpora.ODD_TEXTS))
+    links = jaccard_join(corpora.documents(spark, texts), sets_per_tile=16)
+    assert as_set(links.classes()) == corpora.plain_classes(texts, 5, "0.8")
