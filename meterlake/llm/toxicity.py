@@ -3,6 +3,8 @@
 See Wang and Manning, "Baselines and Bigrams" (2012). N-grams are taken inside words, without regard to
 case or punctuation, so that they also catch inflected and decorated forms. A feature is the square root
 of an n-gram's rate, which keeps one stray word in a long text from counting like one in a short text.
+The ratios come from the same features, and descent starts from the naive Bayes model, where all weights are
+equal. Both matter most when labels are few.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from meterlake.llm.hashing import character_gram_buckets, distinct
+from meterlake.llm.hashing import character_gram_buckets
 from meterlake.llm.training import SAMPLE_ROWS, Sample, with_decision
 from meterlake.llm.workers import per_value, utf8
 
@@ -27,6 +29,9 @@ _SMOOTHING = 10
 _LEAST_EVIDENCE = 10.83
 # Rates are per so many bytes, and every text counts as a little longer than it is.
 _RATE_BYTES, _PADDING_BYTES = 2000, 300
+# However often one text repeats an n-gram, it adds no more than this to its class's count.
+_MOST_PER_TEXT = 3
+_FIRST_WEIGHT = 0.05
 _BIAS_RATE = 0.2
 
 
@@ -52,7 +57,7 @@ class ToxicityModel:
         Without any, every score is one half. With one class only, every text is given that class.
         """
         sample = Sample.draw(documents, labels, label, sample_rows)
-        ratios = log_count_ratios(sample.total(_count_documents, np.zeros((2, 2**_BUCKET_BITS), np.float32)))
+        ratios = log_count_ratios(sample.total(_count_grams, np.zeros((2, 2**_BUCKET_BITS), np.float32)))
 
         def learn(weights: np.ndarray, example: tuple[np.ndarray, np.ndarray], truth: int, pace: float) -> None:
             grams, values = example
@@ -60,8 +65,9 @@ class ToxicityModel:
             weights[grams] += learning_rate * step * values
             weights[-1] += _BIAS_RATE * step
 
-        untrained, shared = np.zeros(len(ratios) + 1, np.float32), documents.sparkSession.sparkContext.broadcast(ratios)
-        return cls(ratios, sample.descend(untrained, epochs, learn, lambda text: _features(text, shared.value)))
+        naive_bayes = np.append(np.full(len(ratios), _FIRST_WEIGHT), 0).astype(np.float32)
+        shared = documents.sparkSession.sparkContext.broadcast(ratios)
+        return cls(ratios, sample.descend(naive_bayes, epochs, learn, lambda text: _features(text, shared.value)))
 
     def score(self, documents: DataFrame, text: str = "text") -> DataFrame:
         """Add ``score``, the chance of label 1 given the whole text, and ``predicted``.
@@ -78,7 +84,7 @@ class ToxicityModel:
 
 
 def log_count_ratios(counts: np.ndarray) -> np.ndarray:
-    """From the documents per class and n-gram, the logarithm of how much likelier each is in class 1."""
+    """From the counts per class and n-gram, the logarithm of how much likelier each is in class 1."""
     totals = counts.sum(axis=1, keepdims=True)
     if not totals.all():
         return np.zeros(counts.shape[1], np.float32)
@@ -93,16 +99,21 @@ def _grams(text: bytes) -> np.ndarray:
     return character_gram_buckets(words, _GRAM_LENGTHS, _BUCKET_BITS)
 
 
-def _count_documents(counts: np.ndarray, texts: list[bytes], labels: list[int]) -> np.ndarray:
+def _root_rates(occurrences: np.ndarray, text: bytes) -> np.ndarray:
+    return np.sqrt(occurrences * _RATE_BYTES / (len(text) + _PADDING_BYTES))
+
+
+def _count_grams(counts: np.ndarray, texts: list[bytes], labels: list[int]) -> np.ndarray:
     for text, label in zip(texts, labels):
-        counts[label, distinct(_grams(text))] += 1
+        grams, occurrences = np.unique(_grams(text), return_counts=True)
+        counts[label, grams] += _root_rates(occurrences, text).clip(max=_MOST_PER_TEXT)
     return counts
 
 
 def _features(text: bytes, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     grams = _grams(text)
-    grams, counts = np.unique(grams[ratios.take(grams) != 0], return_counts=True)
-    return grams, ratios[grams] * np.sqrt(counts * _RATE_BYTES / (len(text) + _PADDING_BYTES))
+    grams, occurrences = np.unique(grams[ratios.take(grams) != 0], return_counts=True)
+    return grams, ratios[grams] * _root_rates(occurrences, text)
 
 
 def _chance(weights: np.ndarray, grams: np.ndarray, values: np.ndarray) -> float:

@@ -82,6 +82,13 @@ def test_held_out_documents_of_both_classes_are_classified_well(spark, tables_ro
     assert ((held_out.predicted == held_out[label]).groupby(held_out[label]).mean() > 0.9).all()
 
 
+def test_a_few_hundred_labels_catch_most_toxic_documents_of_another_corpus(spark, sample_dir, tables_root):
+    documents, labels = (read_table(spark, f"{tables_root}/sf0.1", name) for name in ("documents", "labels"))
+    unseen = documents.join(read_table(spark, sample_dir, "documents"), "text", "left_anti").join(labels, "doc_id")
+    flagged = dict(queries.toxicity_model(spark, sample_dir).score(unseen).groupBy("toxic").avg("predicted").collect())
+    assert flagged[1] > 0.8 and flagged[0] < 0.005
+
+
 def test_each_stage_catches_what_is_planted_for_it_and_nothing_else(spark, sample_dir):
     labelled = read_table(spark, sample_dir, "documents").join(read_table(spark, sample_dir, "labels"), "doc_id")
     good = labelled.where("quality = 1 AND toxic = 0 AND lang = 'en' AND n_chars > 3000").orderBy("doc_id").take(4)
