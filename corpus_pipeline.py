@@ -14,7 +14,7 @@ from meterlake.llm import queries
 from meterlake.llm.jaccard import jaccard_join
 from meterlake.llm.quality import QualityModel
 from meterlake.llm.repeats import remove_repeats
-from meterlake.llm.tables import join_stored, one_per_id, store
+from meterlake.llm.tables import join_by_id, one_per_id, store
 from meterlake.llm.toxicity import ToxicityModel
 from meterlake.sources.readers import read_table
 
@@ -36,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     docs = one_per_id(docs, "doc_id", "text")
     classes = jaccard_join(docs, words=5, threshold=0.8).classes()
-    return join_stored(docs, store(classes.where("doc_id != component_id").select("doc_id")), "doc_id", "left_anti")
+    return join_by_id(docs, store(classes.where("doc_id != component_id").select("doc_id")), "left_anti")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
