@@ -13,6 +13,7 @@ from meterlake.jobs import silver
 from meterlake.jobs.bronze import DATE_PARTS, Bronze, with_ingest_date
 from meterlake.operators.cleaning import keep_clean
 from meterlake.operators.labels import check_silver_lookups, with_silver_labels
+from meterlake.sources import sinks
 from meterlake.sources.run_record import RunRecord
 from meterlake.sources.schemas import TRIP_SCHEMA
 from meterlake.streaming.batches import append_batch, read_batches, start, start_batches
@@ -25,9 +26,12 @@ def start_bronze(
 
     Spark's file sink logs the files of each finished batch, and readers see only those, so every
     file is loaded exactly once. For the same reason batch loads need a Bronze root of their own.
+
+    Unless the session limits open files, as that of ``build_session`` does, the stream runs in a sibling
+    session, and is watched and stopped through the returned query rather than ``spark.streams``.
     """
     dated = with_ingest_date(arrivals, ingest_date or F.current_date())
-    writer = dated.writeStream.format("parquet").partitionBy(*DATE_PARTS)
+    writer = sinks.straight_to_folders(dated).writeStream.format("parquet").partitionBy(*DATE_PARTS)
     path = Bronze(arrivals.sparkSession, bronze_root).trips_path
     return start(writer.options(path=path, compression="snappy"), bronze_root, "trips", every)
 

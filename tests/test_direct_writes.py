@@ -7,8 +7,11 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from meterlake.jobs.bronze import Bronze
 from meterlake.sources import sinks
 from meterlake.sources.workspace import session_with
+from meterlake.streaming import layers
+from tests.builders import DAY
 from tests.comparison import assert_rows
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -51,3 +54,12 @@ def test_more_folders_than_open_files_lose_no_row_and_leave_the_session_as_it_wa
     assert stored.rows == 200 and stored.spark is untuned and untuned.conf.getAll == settings
     assert rows.storageLevel.useMemory and not untuned.catalog.listTables("global_temp")
     rows.unpersist()
+
+
+def test_a_stream_writes_to_bronze_before_its_rows_end(untuned, tmp_path):
+    untuned.range(ROWS, numPartitions=1).write.parquet(str(tmp_path / "landing"))
+    arrivals = untuned.readStream.schema("id bigint").parquet(str(tmp_path / "landing"))
+    root = tmp_path / "bronze"
+    layers.start_bronze(watched(arrivals, root, tmp_path / "begun"), str(root), DAY).awaitTermination()
+    assert (tmp_path / "begun").exists()
+    assert Bronze(untuned, str(root)).trips(DAY).count() == ROWS
