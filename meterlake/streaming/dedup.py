@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meterlake.operators.duplicates import aggregate_copies
 from meterlake.sources.pickup_log import PickupLog, same_minutes
 from meterlake.streaming.batches import start_batches
 
@@ -20,8 +21,8 @@ def start_dedup(
     """Append each record, without the ``ignore`` columns, in the batch in which it is first seen.
 
     The stream has no state beside its output. Copies share their pickup time, so a batch is compared
-    with the stored records of its own minutes only. The comparison is an aggregation, which merges
-    copies before the shuffle and treats all NaNs, and both zeros, as equal.
+    with the stored records of its own minutes only. The comparison is an aggregation, which takes
+    more tasks for a larger batch and treats all NaNs, and both zeros, as equal.
     """
     output = PickupLog(arrivals.sparkSession, f"{root}/{DATASET}")
 
@@ -32,7 +33,7 @@ def start_dedup(
         if output.batches:
             earlier = output.read(minutes=same_minutes(batch))
             sightings = sightings.unionByName(earlier.withColumn("_is_new", F.lit(False)))
-        records = sightings.groupBy(*batch.columns).agg(F.bool_and("_is_new").alias("_is_new"))
+        records = aggregate_copies(sightings, batch.columns, F.bool_and("_is_new").alias("_is_new"))
         output.append(records.where("_is_new").drop("_is_new"))
 
     return start_batches(arrivals.drop(*ignore), write, root, DATASET, every)
