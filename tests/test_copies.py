@@ -9,9 +9,9 @@ from meterlake.operators import duplicates
 from meterlake.sources.pickup_log import PickupLog
 from meterlake.sources.workspace import session_with
 from meterlake.streaming import batches, dedup
-from tests.builders import trip, trips_of, write_trips
+from tests.builders import FEB, JAN, NAN, trip, trips_of, write_trips
 from tests.comparison import assert_rows
-from tests.test_scaling import FIXED_PLANS
+from tests.test_scaling import FIXED_PLANS, measured
 
 PER_TASK = 50
 DIFFERENT = [trip(fare_amount=float(number)) for number in range(1000)]
@@ -28,6 +28,29 @@ def largest_task(rows) -> int:
     return max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
 
 
+def test_records_are_shuffled_once_and_only_then_merged_in_tasks_of_a_bounded_size(cramped):
+    collapsed = duplicates.collapse_copies(trips_of(cramped, DIFFERENT * 2).coalesce(1))
+    assert measured(collapsed, "shuffleRecordsWritten") == [2000]
+    assert largest_task(collapsed) <= 2 * PER_TASK
+    assert_rows(collapsed, [(*row.values(), 2) for row in DIFFERENT])
+
+
+@pytest.mark.parametrize("times", [1, 500])
+def test_a_frequent_record_is_merged_before_the_shuffle_and_equals_the_same_values(cramped, times):
+    first = trip(None, total_amount=NAN, extra=0.0, file_month=JAN)
+    again = trip(None, total_amount=-NAN, extra=-0.0, file_month=FEB)
+    collapsed = duplicates.collapse_copies(trips_of(cramped, DIFFERENT[:100] + [again, first] * times))
+    collapsed.collect()
+
+    steps, shuffled = [collapsed._jdf.queryExecution().executedPlan()], 0
+    for step in steps:
+        steps.extend(step.children().apply(at) for at in range(step.children().size()))
+        if step.metrics().contains("shuffleRecordsWritten"):
+            shuffled += step.metrics().apply("shuffleRecordsWritten").value()
+    assert 101 <= shuffled <= 102
+    assert_rows(collapsed, [(*first.values(), 2 * times), *((*row.values(), 1) for row in DIFFERENT[:100])])
+
+
 def test_a_large_batch_of_a_stream_is_compared_in_tasks_of_a_bounded_size(cramped, tmp_path, monkeypatch):
     sizes, append = [], PickupLog.append
     monkeypatch.setattr(PickupLog, "append", lambda log, rows: sizes.append(largest_task(rows)) or append(log, rows))
