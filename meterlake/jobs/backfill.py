@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, LongType
 
+from meterlake.operators.balancing import balance_if_scattered
 from meterlake.operators.layouts import unify_layouts
 from meterlake.parallel import run_together
 from meterlake.sources import files, sinks
@@ -28,7 +29,8 @@ def land_layouts(layouts: Mapping[str, DataFrame], bronze_root: str) -> sinks.St
     """Store deliveries of several named layouts under one schema, in folders by ``file_month``."""
     trips = unify_layouts(layouts, UNIFIED_TYPES)
     with RunRecord(trips.sparkSession, bronze_root, "bronze").stage("trips_unified") as stage:
-        stored = sinks.replace(trips, f"{bronze_root}/trips_unified", ["file_month"])
+        monthly = balance_if_scattered(trips, "file_month")
+        stored = sinks.replace(monthly, f"{bronze_root}/trips_unified", ["file_month"])
         stage.rows = stored.rows
     return stored
 
