@@ -63,7 +63,7 @@ class VersionedTable:
 
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The periods into which ``rows`` would fall."""
-        return sorted(rows.agg(F.collect_set(self._period())).first()[0])
+        return sorted(rows.agg(F.collect_set(self.period())).first()[0])
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The rows of the given periods, or of all. Files of other periods are not opened."""
@@ -74,7 +74,7 @@ class VersionedTable:
 
         Returns those periods.
         """
-        staged = materialise(changes, F.collect_set(self._period()).alias("periods"))
+        staged = materialise(changes, F.collect_set(self.period()).alias("periods"))
         periods = sorted(staged.metrics["periods"])
         together = self.read(periods).unionByName(staged.read()) if self.exists else staged.read()
         self.commit(combine(together), periods, **progress)
@@ -88,7 +88,7 @@ class VersionedTable:
         """
         number = self.commits + 1
         folder = f"data/{number}-{uuid.uuid4().hex[:12]}"
-        laid_out = rows.withColumn("period", self._period())
+        laid_out = rows.withColumn("period", self.period())
         if regroup:
             laid_out = laid_out.hint("rebalance", "period")
         stored = sinks.replace(laid_out, f"{self.path}/{folder}", partition_by=["period"])
@@ -109,7 +109,8 @@ class VersionedTable:
         self._version = version
         return stored.rows
 
-    def _period(self) -> Column:
+    def period(self) -> Column:
+        """The period into which a row falls."""
         dated_by, grain = self._layout
         first_day = F.to_date(dated_by) if grain == "day" else F.trunc(dated_by, grain)
         return F.coalesce(first_day.cast("string"), F.lit(UNDATED))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake.jobs import backfill
+from meterlake.jobs.corrections import CorrectedTrips
 from meterlake.operators import balancing
 from tests import scattered
 from tests.comparison import assert_rows
@@ -28,3 +29,10 @@ def test_a_backfill_of_mixed_months_gives_each_task_few_folders(trips, tmp_path)
     stored = backfill.land_layouts({"current": trips, "archive": trips}, str(tmp_path))
     assert scattered.most_folders_of_a_task(stored.path) < scattered.OPEN_FILES
     assert_rows(stored.read().select(*trips.columns), trips.union(trips))
+
+
+def test_pickups_of_many_months_give_each_task_few_folders(trips, tmp_path):
+    table = CorrectedTrips(trips.sparkSession, str(tmp_path))
+    table.load(trips)
+    assert scattered.most_folders_of_a_task(table.stored.path) < scattered.OPEN_FILES
+    assert_rows(table.read().drop("correction_id"), trips)
