@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterlake.jobs import backfill
 from meterlake.jobs.corrections import CorrectedTrips
+from meterlake.jobs.release import ReleaseGate, Rule
 from meterlake.operators import balancing
 from tests import scattered
 from tests.comparison import assert_rows
@@ -36,3 +37,11 @@ def test_pickups_of_many_months_give_each_task_few_folders(trips, tmp_path):
     table.load(trips)
     assert scattered.most_folders_of_a_task(table.stored.path) < scattered.OPEN_FILES
     assert_rows(table.read().drop("correction_id"), trips)
+
+
+def test_released_and_held_files_of_mixed_months_give_each_task_few_folders(trips, tmp_path):
+    gate, first_half = ReleaseGate(trips.sparkSession, str(tmp_path)), "month(file_month) <= 6"
+    gate.admit(trips, scattered.only_zone(trips.sparkSession), [Rule("second_half", first_half, 0)])
+    for table, expected in ((gate.released, first_half), (gate.held, f"NOT {first_half}")):
+        assert scattered.most_folders_of_a_task(table.path) < scattered.OPEN_FILES
+        assert_rows(table.read().select(*trips.columns), trips.where(expected))
