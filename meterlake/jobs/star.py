@@ -10,6 +10,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from meterlake.errors import IncompleteDatasetError, ReconciliationError
 from meterlake.functions.measures import sums, traffic
+from meterlake.operators.balancing import balance_if_scattered
 from meterlake.operators.cleaning import keep_clean
 from meterlake.operators.labels import UNKNOWN
 from meterlake.operators.lookups import join_null_safe, lookup, require_unique
@@ -59,7 +60,8 @@ class StarSchema:
             trips = lookup(trips, dimensions[DIMENSION_OF[column]], column, "code", {key: "member_key"})
         keys = (F.when(F.isnull(column), 0).otherwise(F.col(key)).alias(key) for column, key in KEYS.items())
         facts = trips.select(*keys, *(F.col(field.name).cast(field.dataType) for field in _CARRIED))
-        written = sinks.replace_partitions(facts, self._facts_path, ["file_month"]).rows
+        monthly = balance_if_scattered(facts, "file_month")
+        written = sinks.replace_partitions(monthly, self._facts_path, ["file_month"]).rows
         self.check()
         return written
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from meterlake.jobs import backfill
 from meterlake.jobs.corrections import CorrectedTrips
 from meterlake.jobs.release import ReleaseGate, Rule
+from meterlake.jobs.star import StarSchema
 from meterlake.operators import balancing
+from meterlake.sources.dictionary import read_dictionary
 from tests import scattered
 from tests.comparison import assert_rows
 
@@ -45,3 +47,11 @@ def test_released_and_held_files_of_mixed_months_give_each_task_few_folders(trip
     for table, expected in ((gate.released, first_half), (gate.held, f"NOT {first_half}")):
         assert scattered.most_folders_of_a_task(table.path) < scattered.OPEN_FILES
         assert_rows(table.read().select(*trips.columns), trips.where(expected))
+
+
+def test_facts_of_mixed_months_give_each_task_few_folders(trips, tmp_path):
+    spark = trips.sparkSession
+    star = StarSchema(spark, str(tmp_path))
+    assert star.load(trips, scattered.only_zone(spark), read_dictionary(spark, None)) == scattered.ROWS
+    assert scattered.most_folders_of_a_task(tmp_path / "fact_trip") < scattered.OPEN_FILES
+    assert_rows(star.facts().select("file_month", "total_amount"), trips.select("file_month", "total_amount"))
