Compare each batch of stream_dedup_trips once

Symptom: stream_dedup_trips ran its comparison twice for every batch, and read each batch after the first three times.
Evidence: the range shuffle before the write sampled the aggregation, which read its shuffle again (909 MB read for 577 MB written). Pickup minutes and hash buckets came from separate scans.
Fix: one scan counts a batch per minute and per bucket. Those counts give the lookup, the hot records and the bounds of the new files, so nothing is sampled. Stored records are counted on one column.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1737 -> 1183 s, shuffle 6.06 -> 6.07 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 3.75 GB, longest task 43 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 11561 -> 4612 s, shuffle 38.04 -> 37.91 GB, spill 11.02 -> 4.87 GB, read 25.17 -> 21.51 GB, longest task 172 -> 24 s, peak JVM execution memory of a task 1376 -> 1208 MB; with hot keys, at 1 GB of input CPU 1898 -> 1039 s, shuffle 6.05 -> 6.07 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 3.75 GB, longest task 40 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -25,18 +25,33 @@ RECORDS_PER_TASK = 500_000
 _BUCKETS = 4096
 
 
-def aggregate_copies(rows: DataFrame, content: Sequence[str], *measures: Column) -> DataFrame:
+def copy_bucket(content: Sequence[str]) -> Column:
+    """One of a few thousand hash buckets, the same for all copies of a record."""
+    return F.pmod(F.xxhash64(*content), F.lit(_BUCKETS))
+
+
+def aggregate_copies(
+    rows: DataFrame,
+    content: Sequence[str],
+    *measures: Column,
+    sizes: Mapping[int, int] | None = None,
+    distinct_rows: int = 0,
+) -> DataFrame:
     """``groupBy(content).agg(measures)`` for wide records of which most come once.
 
     Merging those before the shuffle saves nothing, and makes each task hold all that it reads. So they are
     counted, and dealt out unmerged to as many tasks as their number calls for. Only hash buckets that stand
     out in that count are merged first, so a record repeated a billion times shrinks before it is shuffled.
+
+    A caller that has the rows per ``copy_bucket`` gives them as ``sizes``, which spares the count. Rows known
+    to differ from each other make no bucket hot, so it may leave those out and give their number, ``distinct_rows``.
     """
-    bucket = F.pmod(F.xxhash64(*content), F.lit(_BUCKETS))
-    sizes = dict(rows.groupBy(bucket).count().collect())
+    bucket = copy_bucket(content)
+    if sizes is None:
+        sizes = dict(rows.groupBy(bucket).count().collect())
     most = sum(sizes.values()) / _BUCKETS + RECORDS_PER_TASK
     hot = [number for number, size in sizes.items() if size > most]
-    needed = math.ceil(sum(size for size in sizes.values() if size <= most) / RECORDS_PER_TASK)
+    needed = math.ceil((distinct_rows + sum(size for size in sizes.values() if size <= most)) / RECORDS_PER_TASK)
     tasks = max(needed, rows.sparkSession.sparkContext.defaultParallelism)
 
     quiet = rows.where(~bucket.isin(hot)) if hot else rows

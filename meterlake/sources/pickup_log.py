@@ -7,9 +7,10 @@ because Spark skips row groups and pages by the statistics of numbers, but not o
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,14 +23,23 @@ MINUTE = "pickup_minute"
 
 _NO_PICKUP = -(2**62)
 _MOST_RANGES = 64
+# From one Parquet page up to what a task sorts in about 80 MB.
+_LEAST_ROWS_PER_FILE, _MOST_ROWS_PER_FILE = 20_000, 250_000
+# Before any timestamp, yet small enough that a double can hold fractions of it.
+_EARLIEST_MINUTE = -(2**38)
 
 
 class PickupLog:
-    """The numbered batches at ``path``. One job may write to them at a time."""
+    """The numbered batches at ``path``. One job may write to them at a time.
 
-    def __init__(self, spark: SparkSession, path: str):
+    To cut a new batch into files, Spark samples its rows and so computes them twice. A writer that knows at most
+    how many rows each ``pickup_minute`` will bring gives that as ``expected``, and they are computed once.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, expected: Mapping[int, int] | None = None):
         self.spark = spark
         self.path = path
+        self.expected = expected
 
     @property
     def batches(self) -> range:
@@ -38,9 +48,9 @@ class PickupLog:
 
     def append(self, rows: DataFrame) -> int:
         """Add a batch, which readers see whole or not at all, and return its number of rows."""
-        timed = rows.withColumn(MINUTE, _minute())
-        ordered = timed.repartitionByRange(MINUTE, F.xxhash64(*rows.columns)).sortWithinPartitions(MINUTE)
-        draft = sinks.replace(ordered, f"{self.path}/_draft-{uuid.uuid4().hex}")
+        timed, digest = rows.withColumn(MINUTE, pickup_minute()), F.xxhash64(*rows.columns)
+        dealt = _deal(timed, digest, self.expected) if self.expected else timed.repartitionByRange(MINUTE, digest)
+        draft = sinks.replace(dealt.sortWithinPartitions(MINUTE), f"{self.path}/_draft-{uuid.uuid4().hex}")
         files.move(self.spark, draft.path, f"{self.path}/batch={len(self.batches)}")
         return draft.rows
 
@@ -53,17 +63,43 @@ class PickupLog:
         return (rows if minutes is None else rows.where(minutes)).drop(MINUTE)
 
 
-def same_minutes(trips: DataFrame) -> Column:
+def same_minutes(trips: DataFrame | Mapping[int, int]) -> Column:
     """A filter for ``PickupLog.read`` that lets through at least the rows picked up in a minute of ``trips``.
 
     What is collected is bounded by the calendar. The closest minutes are joined until few ranges are left.
+    Trips that are counted per ``pickup_minute`` already can be given as those counts, which spares a scan.
     """
-    minutes = np.sort(trips.select(_minute()).distinct().toArrow()[0].to_numpy())
+    if isinstance(trips, DataFrame):
+        minutes = np.sort(trips.select(pickup_minute()).distinct().toArrow()[0].to_numpy())
+    else:
+        minutes = np.sort(list(trips))
     widest_gaps = np.sort(np.argsort(-np.diff(minutes))[: _MOST_RANGES - 1])
     runs = np.split(minutes, widest_gaps + 1)
     ranges = [f"{MINUTE} >= {run[0]} AND {MINUTE} <= {run[-1]}" for run in runs if len(run)]
     return F.expr(" OR ".join(ranges) or "false")
 
 
-def _minute() -> Column:
+def pickup_minute() -> Column:
+    """The minute of pickup, counted from 1970. A missing pickup comes before all others."""
     return F.coalesce(F.call_function("div", to_ticks(PICKUP), F.lit(60_000_000)), F.lit(_NO_PICKUP))
+
+
+def _deal(rows: DataFrame, digest: Column, expected: Mapping[int, int]) -> DataFrame:
+    """``repartitionByRange(MINUTE, digest)``, with bounds from the ``expected`` rows per minute instead of a sample.
+
+    The digest gives each row a place within its minute, so a busy minute is cut like any other stretch of time.
+    """
+    minutes, counts = np.array(sorted(expected.items())).T
+    ends = np.cumsum(counts)
+    per_core = ends[-1] // rows.sparkSession.sparkContext.defaultParallelism + 1
+    per_file = np.clip(per_core, _LEAST_ROWS_PER_FILE, _MOST_ROWS_PER_FILE)
+    cuts = np.arange(per_file, ends[-1], per_file)
+    if not len(cuts):
+        return rows.repartition(1)
+    at = np.searchsorted(ends, cuts)
+    bounds = np.unique(minutes[at].clip(_EARLIEST_MINUTE) + 1 - (ends[at] - cuts) / counts[at])
+
+    place = F.greatest(MINUTE, F.lit(_EARLIEST_MINUTE)) + (digest / 2.0**64 + 0.5)
+    numbering = Bucketizer(splits=[-np.inf, *bounds, np.inf], inputCol="_place", outputCol="_file")
+    numbered = numbering.transform(rows.withColumn("_place", place)).drop("_place")
+    return numbered.repartitionById(len(bounds) + 1, F.col("_file").cast("int")).drop("_file")

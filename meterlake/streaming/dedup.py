@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterlake.operators.duplicates import aggregate_copies
-from meterlake.sources.pickup_log import PickupLog, same_minutes
+from meterlake.operators.duplicates import aggregate_copies, copy_bucket
+from meterlake.sources.pickup_log import PickupLog, pickup_minute, same_minutes
 from meterlake.streaming.batches import start_batches
 
 DATASET = "trips_distinct"
@@ -29,12 +29,15 @@ def start_dedup(
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch_id in output.batches:
             return
-        sightings = batch.withColumn("_is_new", F.lit(True))
+        per_minute, per_bucket = _count_arrivals(batch)
+        sightings, n_earlier = batch.withColumn("_is_new", F.lit(True)), 0
         if output.batches:
-            earlier = output.read(minutes=same_minutes(batch))
+            earlier = output.read(minutes=same_minutes(per_minute))
+            n_earlier = earlier.count()
             sightings = sightings.unionByName(earlier.withColumn("_is_new", F.lit(False)))
-        records = aggregate_copies(sightings, batch.columns, F.bool_and("_is_new").alias("_is_new"))
-        output.append(records.where("_is_new").drop("_is_new"))
+        is_new = F.bool_and("_is_new").alias("_is_new")
+        records = aggregate_copies(sightings, batch.columns, is_new, sizes=per_bucket, distinct_rows=n_earlier)
+        PickupLog(output.spark, output.path, expected=per_minute).append(records.where("_is_new").drop("_is_new"))
 
     return start_batches(arrivals.drop(*ignore), write, root, DATASET, every)
 
@@ -42,3 +45,15 @@ def start_dedup(
 def read_distinct(spark: SparkSession, root: str) -> DataFrame:
     """The records that ``start_dedup`` has let through so far."""
     return PickupLog(spark, f"{root}/{DATASET}").read()
+
+
+def _count_arrivals(batch: DataFrame) -> tuple[dict[int, int], dict[int, int]]:
+    """The rows per ``pickup_minute`` and per ``copy_bucket``, from one scan. The calendar bounds what is collected."""
+    keys = batch.select(pickup_minute().alias("minute"), copy_bucket(batch.columns).alias("bucket"))
+    counts = keys.groupingSets([["minute"], ["bucket"]], "minute", "bucket").count().toArrow()
+
+    def per(key: str) -> dict[int, int]:
+        own = counts.select([key, "count"]).drop_null()
+        return dict(zip(own[key].to_pylist(), own["count"].to_pylist()))
+
+    return per("minute"), per("bucket")

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from meterlake.operators import duplicates
-from meterlake.sources.pickup_log import PickupLog
+from meterlake.sources import pickup_log
+from meterlake.sources.pickup_log import MINUTE, PickupLog
 from meterlake.sources.workspace import session_with
 from meterlake.streaming import batches, dedup
-from tests.builders import FEB, JAN, NAN, trip, trips_of, write_trips
+from tests.builders import FEB, JAN, NAN, data_files, trip, trips_of, write_trips
 from tests.comparison import assert_rows
 from tests.test_scaling import FIXED_PLANS, measured
 
@@ -28,6 +30,11 @@ def largest_task(rows) -> int:
     return max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
 
 
+def tallied(rows, tally):
+    """``rows``, of which each adds one to the accumulator ``tally`` whenever it is computed."""
+    return rows.where(F.udf(lambda: tally.add(1) or True, "boolean").asNondeterministic()())
+
+
 def test_records_are_shuffled_once_and_only_then_merged_in_tasks_of_a_bounded_size(cramped):
     collapsed = duplicates.collapse_copies(trips_of(cramped, DIFFERENT * 2).coalesce(1))
     assert measured(collapsed, "shuffleRecordsWritten") == [2000]
@@ -60,3 +67,42 @@ def test_a_large_batch_of_a_stream_is_compared_in_tasks_of_a_bounded_size(crampe
 
     assert max(sizes) <= 2 * PER_TASK
     assert_rows(dedup.read_distinct(cramped, root), trips_of(cramped, DIFFERENT).drop("file_month"))
+
+
+def test_a_batch_is_read_to_count_and_to_compare_and_odd_or_empty_ones_lose_no_record(cramped, tmp_path):
+    odd = [trip(None, total_amount=NAN), trip("9999-12-30"), trip("1969-12-31 23:59:30"), dict.fromkeys(trip())]
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "lake")
+    for number, delivery in enumerate([[], odd[:2] * 2, odd + DIFFERENT[:5], [], odd]):
+        write_trips(tmp_path / f"landing/{number}.parquet", delivery)
+        read = cramped.sparkContext.accumulator(0)
+        dedup.start_dedup(tallied(batches.read_landing(cramped, landing), read), root).awaitTermination()
+        assert read.value == 2 * len(delivery)
+    assert_rows(dedup.read_distinct(cramped, root), trips_of(cramped, odd + DIFFERENT[:5]).drop("file_month"))
+
+
+def test_a_small_batch_is_compared_with_many_stored_records_in_enough_tasks(cramped, tmp_path, monkeypatch):
+    tasks, append = [], PickupLog.append
+    monkeypatch.setattr(
+        PickupLog, "append", lambda log, rows: tasks.append(rows.rdd.getNumPartitions()) or append(log, rows)
+    )
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "lake")
+    for number, delivery in enumerate([DIFFERENT, DIFFERENT[:1]]):
+        write_trips(tmp_path / f"landing/{number}.parquet", delivery)
+        dedup.start_dedup(batches.read_landing(cramped, landing), root).awaitTermination()
+    assert tasks[1] >= len(DIFFERENT) / PER_TASK
+
+
+@pytest.mark.parametrize("busy", [None, "2025-01-15 08:00"])
+def test_expected_rows_are_computed_once_and_cut_into_even_stretches_of_time(spark, tmp_path, monkeypatch, busy):
+    monkeypatch.setattr(pickup_log, "_MOST_ROWS_PER_FILE", PER_TASK)
+    spread = [trip(f"2025-01-15 {number // 60:02}:{number % 60:02}") for number in range(600)]
+    trips = trips_of(spark, spread + [trip(busy, extra=float(number)) for number in range(400)])
+    per_minute = dict(trips.groupBy(pickup_log.pickup_minute()).count().collect())
+    log, computed = PickupLog(spark, str(tmp_path), per_minute), spark.sparkContext.accumulator(0)
+
+    assert log.append(tallied(trips, computed)) == computed.value == 1000
+    assert_rows(log.read(), trips)
+    stored = [pq.read_table(path)[MINUTE].to_pylist() for path in sorted(data_files(tmp_path))]
+    assert max(map(len, stored)) <= 2 * PER_TASK
+    minutes = [minute for file in stored for minute in file]
+    assert minutes == sorted(minutes)
