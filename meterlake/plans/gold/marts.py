@@ -47,8 +47,8 @@ def medallion_run(spark: SparkSession, data_dir: str, ingest_date: date = INGEST
 def medallion_corrections(spark: SparkSession, data_dir: str, ingest_date: date = INGEST_DATE) -> DataFrame:
     """Build a lake, carry the vendors' corrections through it, and return the four stored marts as one table."""
     lake = _new_lake(spark, data_dir, ingest_date)
-    lake.run()
-    correct_lake(spark, lake.root, read_table(spark, data_dir, "trip_corrections"), ingest_date)
+    summary = lake.run()
+    correct_lake(spark, lake.root, read_table(spark, data_dir, "trip_corrections"), ingest_date, summary)
     marts = (gold.read_mart(spark, lake.gold_root, name).withColumn("mart", F.lit(name)) for name in gold.CORE_MARTS)
     # In the zone mart the borough is a label, not a group.
     borough = F.when(F.col("mart") != "zone", F.col("borough")).alias("borough")
