@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,6 +59,12 @@ class Sample:
         """The number of labelled texts."""
         return self.stored.rows
 
+    @cached_property
+    def _dealt(self) -> DataFrame:
+        """The texts with their ``shard``, each shard in a partition of its own."""
+        shards = group_count(self.rows, _ROWS_PER_SHARD)
+        return self.stored.read().withColumn("shard", hashed_group("doc_id", shards)).repartitionById(shards, "shard")
+
     def total(self, work: ShardWork, given: np.ndarray) -> np.ndarray:
         """The sum over all shards of ``work(given, texts, labels)``, an array of the shape of ``given``.
 
@@ -64,7 +72,7 @@ class Sample:
         """
         if not self.rows:
             return np.zeros(given.shape, np.float32)
-        spark, shards = self.stored.spark, group_count(self.rows, _ROWS_PER_SHARD)
+        spark = self.stored.spark
         prepare(spark)
         shared = spark.sparkContext.broadcast(given)
 
@@ -80,9 +88,7 @@ class Sample:
             # Sorted first, so that the order in which shards arrive cannot change the last digit.
             return pa.table({"start": slices["start"][:1], "numbers": [np.sort(numbers, axis=0).sum(axis=0).tobytes()]})
 
-        dealt = self.stored.read().withColumn("shard", hashed_group("doc_id", shards))
-        per_shard = dealt.repartitionById(shards, "shard").groupBy("shard")
-        results = per_shard.applyInArrow(on_shard, "start long, numbers array<float>")
+        results = self._dealt.groupBy("shard").applyInArrow(on_shard, "start long, numbers array<float>")
         sums = sorted(results.groupBy("start").applyInArrow(add_up, "start long, numbers binary").collect())
         shared.destroy()
         return np.concatenate([np.frombuffer(row.numbers, np.float32) for row in sums]).reshape(given.shape)
@@ -91,16 +97,23 @@ class Sample:
         """Train by local SGD: in each epoch, all shards descend from the same weights, which are then averaged.
 
         ``learn(weights, features(text), label, pace)`` makes one step in place; ``pace`` falls from 1 to 0.
+        The texts are shuffled once, and wait on the executors' disks between epochs. A lost shard is dealt again.
         """
-        for epoch in range(epochs if self.rows else 0):
-
-            def work(local: np.ndarray, texts: list[bytes], labels: list[int], epoch: int = epoch) -> np.ndarray:
-                examples = list(map(features, texts))
-                for row, progress in _shuffled_steps(len(texts), epoch):
-                    learn(local, examples[row], labels[row], 1 - (epoch + progress) / epochs)
-                return local * len(texts)
-
-            weights = self.total(work, weights) / self.rows
+        if not self.rows:
+            return weights
+
+        def work(epoch: int, local: np.ndarray, texts: list[bytes], labels: list[int]) -> np.ndarray:
+            examples = list(map(features, texts))
+            for row, progress in _shuffled_steps(len(texts), epoch):
+                learn(local, examples[row], labels[row], 1 - (epoch + progress) / epochs)
+            return local * len(texts)
+
+        self._dealt.persist(StorageLevel.DISK_ONLY)
+        try:
+            for epoch in range(epochs):
+                weights = self.total(partial(work, epoch), weights) / self.rows
+        finally:
+            self._dealt.unpersist()
         return weights
 
 

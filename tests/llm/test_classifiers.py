@@ -63,6 +63,32 @@ def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
     assert Sample.draw(documents, labels, "mark", 10).rows == 10
 
 
+def test_descent_shuffles_the_texts_once_and_learns_from_each_in_every_epoch(spark, monkeypatch):
+    monkeypatch.setattr(training, "_ROWS_PER_SHARD", 10)
+    odd = [(0, None), (1, ""), (2, "x"), (2, None), (3, "xxx"), (None, "x" * 30)]
+    documents = corpora.rows(spark, odd + [(n, "x" * n) for n in range(2, 30)])
+    sample = Sample.draw(documents, spark.createDataFrame([(n, 1) for n in [*range(30), 3, None]], LABELS), "mark", 50)
+
+    def mark_length(weights, length, truth, pace):
+        weights[length] = 1
+
+    def one_pass(weights, texts, labels):
+        weights[[len(text) for text in texts]] = 1
+        return weights * len(texts)
+
+    start = expected = np.zeros(31, np.float32)
+    for _ in range(3):
+        expected = sample.total(one_pass, expected) / sample.rows
+    assert np.flatnonzero(expected).tolist() == [0, *range(2, 30)]
+
+    context = spark.sparkContext._jsc.sc()
+    cached, last_shuffle = context.getPersistentRDDs().size(), context.newShuffleId()
+    assert sample.descend(start, 3, mark_length, len).tolist() == expected.tolist()
+    # One shuffle deals the texts, and one per epoch adds up the weights.
+    assert context.newShuffleId() - last_shuffle - 1 == 1 + 3
+    assert context.getPersistentRDDs().size() <= cached
+
+
 def test_ratios_have_the_sign_of_their_class_and_need_evidence():
     ratios = log_count_ratios(np.array([[95, 0, 50, 1, 0], [0, 95, 50, 0, 1]], np.float32))
     assert ratios.tolist() == pytest.approx([-np.log(20), np.log(20), 0, 0, 0])
