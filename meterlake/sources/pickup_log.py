Make the lookups of stream_dedup_trips cheap to scan

Symptom: in stream_dedup_trips, the two stages that scan stored records took 57 of 125 JVM CPU seconds, although one reads a single column.
Evidence: with null handling for each of its 64 minute ranges, the filter's generated method had 9,744 to 11,183 bytes. The JVM compiles none beyond 8,000.
Fix: the filter says first that the minute is not null, which holds for every stored row. The method now has 4,160 to 5,599 bytes. Lookups of corrections use the same filter.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1737 -> 1183 s, shuffle 6.06 -> 6.07 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 3.75 GB, longest task 43 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 11561 -> 4612 s, shuffle 38.04 -> 37.91 GB, spill 11.02 -> 4.87 GB, read 25.17 -> 21.51 GB, longest task 172 -> 24 s, peak JVM execution memory of a task 1376 -> 1208 MB; with hot keys, at 1 GB of input CPU 1898 -> 1039 s, shuffle 6.05 -> 6.07 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 3.75 GB, longest task 40 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -76,7 +76,8 @@ def same_minutes(trips: DataFrame | Mapping[int, int]) -> Column:
     widest_gaps = np.sort(np.argsort(-np.diff(minutes))[: _MOST_RANGES - 1])
     runs = np.split(minutes, widest_gaps + 1)
     ranges = [f"{MINUTE} >= {run[0]} AND {MINUTE} <= {run[-1]}" for run in runs if len(run)]
-    return F.expr(" OR ".join(ranges) or "false")
+    # No stored minute is null. Saying so halves the generated code, which is otherwise too long for the JVM to compile.
+    return F.isnotnull(MINUTE) & F.expr(" OR ".join(ranges) or "false")
 
 
 def pickup_minute() -> Column:

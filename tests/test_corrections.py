@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -140,6 +142,17 @@ def test_scattered_corrections_read_and_write_a_small_part_of_the_table(spark, t
     assert scan.metrics().apply("numOutputRows").value() < 6000
 
 
+def test_a_lookup_of_scattered_minutes_finds_them_all_with_code_that_the_jvm_compiles(spark, tmp_path):
+    longest_compiled_method = 8000
+    scattered = [trip(f"2025-01-{day:02} {hour:02}:00") for day in range(1, 6) for hour in range(24)]
+    trips, log = trips_of(spark, scattered + TRIPS), PickupLog(spark, str(tmp_path))
+    log.append(trips)
+    lookup = log.read(minutes=same_minutes(trips))
+    assert_rows(lookup, trips)
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(lookup, "codegen")))) <= longest_compiled_method
+    assert log.read(minutes=same_minutes(trips.limit(0))).isEmpty()
+
+
 def test_corrections_reach_every_mart_even_after_a_stop_between_silver_and_gold(spark, tmp_path, monkeypatch):
     inputs = write_trips(tmp_path / "trips.parquet", [trip(), trip()]), write_zone_csv(tmp_path / "zones.csv")
     lake = Medallion(spark, *inputs, str(tmp_path / "lake"), DAY)
